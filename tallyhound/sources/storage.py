@@ -1,0 +1,90 @@
+"""Small files and intermediate results, on any file system that the cluster can reach."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+
+def subfolder(folder: str, *names: str) -> str:
+    """A path below ``folder``. Jobs write only to subfolders that they name, never to the folder given."""
+    if not folder or not str(folder).strip():
+        raise ValueError("a folder is required, but the path is empty")
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate results. It has to outlive any executor, so a cluster must name one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.split("[")[0] != "local":
+        raise ValueError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhound-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return subfolder(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and keep them in the shared folder, where losing an executor does no harm."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file."""
+    files, location = _locate(spark, path)
+    stream = files.create(location, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small UTF-8 file, or None if there is no such file."""
+    files, location = _locate(spark, path)
+    if not files.exists(location):
+        return None
+    stream = files.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if the folder does not exist."""
+    files, location = _locate(spark, folder)
+    if not files.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in files.listStatus(location))
+
+
+def content_stamp(spark: SparkSession, path: str) -> str:
+    """Text that changes when the files at a path or glob pattern are added to, replaced or rewritten."""
+    files, location = _locate(spark, path)
+    stamps = []
+    for status in files.globStatus(location) or []:
+        content = files.getContentSummary(status.getPath())
+        stamps.append(
+            f"{status.getPath().toString()}: {content.getFileCount()} files, {content.getLength()} bytes, "
+            f"modified {status.getModificationTime()}"
+        )
+    return "; ".join(stamps)

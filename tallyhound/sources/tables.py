@@ -1,0 +1,98 @@
+"""The tables that the jobs read and write, and their columns."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhound.functions.names import quoted
+from tallyhound.sources.storage import subfolder
+
+# The fields of a pooled provider record, in file order.
+RECORD_FIELDS = {
+    "provider": "string",
+    "name_original": "string",
+    "name3": "string",
+    "birth_month": "string",
+    "breed": "string",
+    "sex": "string",
+    "chip": "string",
+    "chip2": "string",
+    "postcode": "string",
+    "status": "string",
+    "source_ref": "string",
+    "crossbreed": "string",
+    "colour": "string",
+    "coat": "string",
+    "neutered": "string",
+    "insured": "string",
+    "origin": "string",
+    "weight_kg": "double",
+    "visit_count": "int",
+    "birth_date": "date",
+    "registered_on": "date",
+    "last_seen_on": "date",
+    "termination_date": "date",
+    "termination_reason": "string",
+    "notes": "string",
+}
+
+# The fields of a released record, in file order.
+RELEASE_FIELDS = {
+    "provider": "string",
+    "area": "string",
+    "breed": "string",
+    "crossbreed": "string",
+    "sex": "string",
+    "status": "string",
+    "microchip": "string",
+    "age_yrs": "double",
+    "date_of_birth": "string",
+    "termination_date": "string",
+}
+
+# Records can describe one animal only if they agree on all of these: their block.
+BLOCK_COLUMNS = ("name3", "birth_month", "breed", "sex")
+# The fields that say which animal a record is about, and who sent it.
+CORE_COLUMNS = ("provider", *BLOCK_COLUMNS, "chip", "chip2", "postcode", "status")
+# The column that holds each coded provider's count in a wide count table.
+COUNT_COLUMNS = {provider: f"n_{provider.lower()}" for provider in "ABCDEFGHIJK"}
+
+# Streams need their schemas declared. Times are UTC, stored without a zone.
+FEED_FIELDS = {
+    "feed_id": "bigint",
+    **dict.fromkeys(CORE_COLUMNS, "string"),
+    "recorded_at": "timestamp_ntz",
+    "received_at": "timestamp_ntz",
+}
+DRAW_FIELDS = {"chain": "bigint", "draw": "int", "parameter": "string", "value": "double"}
+
+
+def schema_of(fields: Mapping[str, str]) -> str:
+    """Field names and types as a schema string."""
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in fields.items())
+
+
+def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
+    """Raise a ValueError that names every required column which ``rows`` lacks."""
+    absent = [name for name in names if name not in rows.columns]
+    if absent:
+        raise ValueError(f"{what} lack the required columns {absent}; their columns are {rows.columns}")
+
+
+def table_path(folder: str, name: str) -> str:
+    """Where a folder of tables keeps the named one."""
+    return subfolder(folder, f"{name}.parquet")
+
+
+def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read one table from a folder of tables."""
+    return spark.read.parquet(table_path(folder, name))
+
+
+def save_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write rows as the Parquet table ``folder/name``, in place of an earlier one, and read it back."""
+    path = subfolder(folder, name)
+    rows.write.parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
