@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhound.functions.names import quoted
 from tallyhound.operators.components import connected_components
 from tallyhound.operators.merging import NO_TALLIES, Tallies, keep_first, merge_records
 from tallyhound.sources.storage import checkpoint
@@ -109,14 +110,12 @@ def _merge_into_hosts(rows: DataFrame, tallies: Tallies) -> DataFrame:
     Chipped rows only offer their id to the first merge, so it gathers the guests under the id of their
     host. The second merge, on that id, brings the two together.
     """
-    chipped = rows.where("chip IS NOT NULL").selectExpr("*", "false AS is_guest")
-    guests = rows.where("chip IS NULL").selectExpr("*", "true AS is_guest")
-    offers = chipped.select(*LOCALITY, *FIRST, "chip", "is_guest")
-    gathered = merge_records(
-        guests.unionByName(offers, allowMissingColumns=True),
-        LOCALITY,
-        CHIPPED_FIRST,
-        {**tallies, "is_guest": "bool_or(is_guest)"},
+    offered = (*LOCALITY, *FIRST, "chip")
+    entries = rows.selectExpr(
+        *[name if name in offered else f"if(chip IS NULL, {quoted(name)}, NULL) AS {quoted(name)}" for name in rows.columns],
+        "chip IS NULL AS is_guest",
     )
+    gathered = merge_records(entries, LOCALITY, CHIPPED_FIRST, {**tallies, "is_guest": "bool_or(is_guest)"})
+    chipped = rows.where("chip IS NOT NULL").selectExpr("*", "false AS is_guest")
     together = chipped.unionByName(gathered.where("is_guest"))
     return merge_records(together, ["row_id"], ["is_guest"], tallies).drop("is_guest")

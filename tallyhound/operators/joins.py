@@ -17,6 +17,7 @@ _BUCKETS_PER_PARTITION = 128
 _MAX_BUCKETS = 1 << 20
 # A hot bucket is cut into slices of this fraction of an even partition.
 _SLICE_OF_PARTITION = 0.25
+_UNSPLIT = "1"
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -48,21 +49,49 @@ def skew_join(
     if unlike:
         raise TypeError(f"join keys must have one type on both sides to hash alike, but {unlike} do not")
     ways = _ways_to_split(left if key_source is None else key_source, keys)
-    if ways is None:
-        return null_safe_join(left, right, keys, how)
-    dealt = left.selectExpr("*", f"int(pmod(xxhash64({listed(spread_by)}), {ways})) AS _salt")
-    repeated = right.selectExpr("*", f"explode(sequence(0, {ways} - 1)) AS _salt")
-    return null_safe_join(dealt, repeated, [*keys, "_salt"], how).drop("_salt")
+    repeated = right.selectExpr("*", f"explode(sequence(0, {ways} - 1)) AS _slot")
+    repeated = repeated.withColumn("_slot", F.expr(f"xxhash64({listed(keys)}) ^ _slot"))
+    return null_safe_join(_deal(left, keys, spread_by, ways), repeated, ["_slot", *keys], how).drop("_slot")
 
 
-def _ways_to_split(rows: DataFrame, keys: Sequence[str]) -> str | None:
-    """SQL for the number of shares that a row's key is split into; None if no key needs splitting."""
+def with_group_aggregate(
+    rows: DataFrame,
+    keys: Sequence[str],
+    aggregate: str,
+    name: str,
+    *,
+    spread_by: Sequence[str],
+    key_source: DataFrame | None = None,
+) -> DataFrame:
+    """Add a SQL aggregate over the rows that share a row's keys: a window that survives hot keys.
+
+    Ordinary groups get their value from one window. Hot groups are dealt out as in ``skew_join``, and get
+    theirs from a separate aggregation of the hot keys alone.
+    """
+    source = rows if key_source is None else key_source
+    ways = _ways_to_split(source, keys)
+    within_share = F.expr(f"{aggregate} OVER (PARTITION BY _slot, {listed(keys)})")
+    shares = _deal(rows, keys, spread_by, ways).withColumn(name, within_share).drop("_slot")
+    if ways == _UNSPLIT:
+        return shares
+    wholes = source.where(f"{ways} > 1").groupBy(*map(quoted, keys)).agg(F.expr(f"{aggregate} AS _whole"))
+    joined = lookup(shares, wholes, keys, "left", spread_by=spread_by, key_source=source)
+    return joined.withColumn(name, F.expr(f"coalesce(_whole, {quoted(name)})")).drop("_whole")
+
+
+def _deal(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], ways: str) -> DataFrame:
+    """Add ``_slot``, the salted hash of the keys. Leading a sort, it also spares most key comparisons."""
+    return rows.selectExpr("*", f"xxhash64({listed(keys)}) ^ pmod(xxhash64({listed(spread_by)}), {ways}) AS _slot")
+
+
+def _ways_to_split(rows: DataFrame, keys: Sequence[str]) -> str:
+    """SQL for the number of shares that a row's key is split into."""
     partitions = shuffle_partitions(rows.sparkSession)
     bucket = f"pmod(xxhash64({listed(keys)}), {min(_BUCKETS_PER_PARTITION * partitions, _MAX_BUCKETS)})"
     sizes = dict(rows.groupBy(F.expr(bucket)).count().collect())
     share = max(sum(sizes.values()) / partitions * _SLICE_OF_PARTITION, 1)
     hot = [f"{index}L, {math.ceil(size / share)}" for index, size in sorted(sizes.items()) if size > share]
-    return f"coalesce(try_element_at(map({', '.join(hot)}), {bucket}), 1)" if hot else None
+    return f"coalesce(try_element_at(map({', '.join(hot)}), {bucket}), 1)" if hot else _UNSPLIT
 
 
 def fits_broadcast(table: DataFrame) -> bool:

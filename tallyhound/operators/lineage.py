@@ -16,7 +16,7 @@ from tallyhound.operators.dedup import (
     merge_same_anchor,
     with_anchor,
 )
-from tallyhound.operators.joins import lookup, skew_join
+from tallyhound.operators.joins import lookup, skew_join, with_group_aggregate
 from tallyhound.operators.merging import ROW_TALLY, with_row_tally
 from tallyhound.operators.tabulation import level_grid
 from tallyhound.sources.storage import checkpoint
@@ -34,17 +34,11 @@ def trace_records(rows: DataFrame) -> DataFrame:
     Rows that share an anchor share their later fate, so the trail is worked out once for each anchor.
     """
     rows = checkpoint(rows)
-    copies = (
-        rows.where("NOT is_sparse")
-        .groupBy("fingerprint")
-        .agg(F.min("row_id").alias("first_copy_id"), F.count("*").alias("copies"))
-        .where("copies > 1")
-    )
-    anchored = with_anchor(rows)
-    traced = skew_join(anchored, _anchor_fates(rows.drop("fingerprint")), ANCHOR, spread_by=["row_id"])
-    traced = skew_join(traced, copies, ["fingerprint"], "left", spread_by=["row_id"], key_source=rows)
+    copies = with_group_aggregate(rows, ["fingerprint"], "min(row_id)", "first_copy_id", spread_by=["row_id"])
+    fates = _anchor_fates(rows.drop("fingerprint"))
+    traced = skew_join(with_anchor(copies), fates, ANCHOR, spread_by=["row_id"], key_source=with_anchor(rows))
     step = """CASE
-        WHEN row_id != first_copy_id THEN struct(1 AS phase, first_copy_id AS target)
+        WHEN row_id != first_copy_id AND NOT is_sparse THEN struct(1 AS phase, first_copy_id AS target)
         WHEN row_id != anchor_head_id AND chip IS NOT NULL THEN struct(2 AS phase, anchor_head_id AS target)
         WHEN row_id != linked_head_id AND coalesce(chip, chip2) IS NOT NULL
             THEN struct(3 AS phase, linked_head_id AS target)
@@ -104,11 +98,9 @@ def provider_overlap(rows: DataFrame) -> DataFrame:
     )
     animals = deduplicate(masked, {word: f"bit_or({word})" for word in words})
     is_member = f"getbit(array({', '.join(words)})[int(code div {_WORD_BITS})], code % {_WORD_BITS}) = 1"
-    circles = (
-        animals.groupBy(*words)
-        .count()
-        .selectExpr(f"filter(sequence(1, {len(words) * _WORD_BITS - 1}), code -> {is_member}) AS codes", "count")
-    )
+    codes = f"filter(sequence(1, {len(words) * _WORD_BITS - 1}), code -> {is_member}) AS codes"
+    # Without the checkpoint Spark would unpack the mask of every animal, to filter before it counts.
+    circles = checkpoint(animals.groupBy(*words).count()).selectExpr(codes, "count")
     shared = (
         circles.selectExpr("*", "explode(codes) AS code_a")
         .selectExpr("*", "explode(codes) AS code_b")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tallyhound.functions.fields import DEAD
 from tallyhound.functions.names import quoted
 from tallyhound.operators.components import connected_components
-from tallyhound.operators.dedup import IDENTITY
-from tallyhound.operators.joins import skew_join
+from tallyhound.operators.dedup import IDENTITY, LOCALITY
+from tallyhound.operators.joins import skew_join, with_group_aggregate
 from tallyhound.sources.storage import checkpoint
 
 # What providers enter when a form demands a chip and the animal has none.
@@ -30,17 +30,12 @@ def expand_second_chips(records: DataFrame, chip: str = "chip", chip2: str = "ch
     return records.selectExpr("*", both).where("NOT is_alias OR match_chip IS NOT NULL")
 
 
-def with_group_size(
-    rows: DataFrame, keys: Sequence[str], name: str, key_source: DataFrame | None = None
-) -> DataFrame:
-    """Add the number of rows that share a row's keys. Only the sizes of repeated keys are joined back.
-
-    ``key_source`` is a cheaper way to read the same rows' keys.
-    """
-    source = rows if key_source is None else key_source
-    repeated = source.groupBy(*map(quoted, keys)).agg(F.count("*").alias(name)).where(f"{quoted(name)} > 1")
-    sized = skew_join(rows, repeated, keys, "left", spread_by=["row_id"], key_source=source)
-    return sized.withColumn(name, F.expr(f"coalesce({quoted(name)}, 1)"))
+def with_key_sizes(rows: DataFrame) -> DataFrame:
+    """Add how many rows share a row's block and chip (``identity_rows``) or postcode (``locality_rows``)."""
+    sized = rows
+    for name, keys in (("identity_rows", IDENTITY), ("locality_rows", LOCALITY)):
+        sized = with_group_aggregate(sized, keys, "count(*)", name, spread_by=["row_id"], key_source=rows)
+    return sized
 
 
 def drop_aliased(rows: DataFrame) -> DataFrame:

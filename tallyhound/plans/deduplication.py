@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import replace
 from functools import partial, reduce
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,7 @@ from tallyhound.sources.tables import (
 logger = logging.getLogger(__name__)
 
 Mode = Literal["documented", "as_coded"]
+MODES = get_args(Mode)
 
 _PHASES = (dedup.drop_exact_copies, dedup.merge_same_chip, dedup.merge_linked_chips, dedup.merge_same_postcode)
 # The core columns of a record, as they are taken from a match row that carries its provider.
@@ -46,8 +47,8 @@ def surviving_rows(records: DataFrame, spec: DedupSpec = DEFAULT_SPEC, mode: Mod
 
 
 def _spec_for(spec: DedupSpec, mode: Mode) -> DedupSpec:
-    if mode not in ("documented", "as_coded"):
-        raise ValueError(f"the mode must be 'documented' or 'as_coded', not {mode!r}")
+    if mode not in MODES:
+        raise ValueError(f"the mode must be one of {MODES}, not {mode!r}")
     # The as-coded rules count and keep every column, the original name included.
     return replace(spec, dropped=()) if mode == "as_coded" else spec
 

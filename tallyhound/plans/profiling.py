@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhound.functions.fields import month_number
 from tallyhound.operators import match_keys, profiling
-from tallyhound.operators.dedup import IDENTITY, LOCALITY
 from tallyhound.operators.match_rows import DEFAULT_SPEC, DedupSpec, match_rows
 from tallyhound.operators.ranking import first_rows
 from tallyhound.sources.storage import scratch_folder, subfolder
@@ -58,9 +57,7 @@ def preview_first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each record's block and chip, and its block and postcode, occur."""
-    rows = match_rows(load_table(spark, data_dir, "raw_records"))
-    sized = match_keys.with_group_size(rows, IDENTITY, "identity_rows")
-    return match_keys.with_group_size(sized, LOCALITY, "locality_rows", key_source=rows).selectExpr(
+    return match_keys.with_key_sizes(match_rows(load_table(spark, data_dir, "raw_records"))).selectExpr(
         "row_id",
         "identity_rows",
         "locality_rows",

@@ -72,10 +72,10 @@ class IncrementalDedup:
         self._anchors.commit(dedup.merge_same_anchor(rows), version=0)
         self._survivors.commit(_as_survivors(dedup.merge_anchors(self._anchors.read())), version=0)
 
-    def apply(self, delivery: DataFrame) -> None:
+    def merge(self, delivery: DataFrame) -> None:
         """Redo the blocks that a delivery of feed records touches, and write only what changed in them.
 
-        Applying a delivery again changes nothing, which is also how to finish one that was stopped.
+        Merging a delivery again changes nothing, which is also how to finish one that was stopped.
         """
         feed = match_rows(delivery, DedupSpec(row_id="feed_id"), carry=["provider"])
         incoming = dedup.with_anchor(_with_source(feed, from_feed=True).withColumn("is_sparse", F.lit(True)))
@@ -117,5 +117,5 @@ def incremental_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored deduplication of the pooled records, brought up to date with the feed."""
     store = IncrementalDedup(spark, scratch_folder(spark, "incremental"))
     store.load(load_table(spark, data_dir, "raw_records"))
-    store.apply(load_table(spark, data_dir, "record_feed"))
+    store.merge(load_table(spark, data_dir, "record_feed"))
     return store.read()

@@ -108,3 +108,13 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     for got, wanted in zip(actual.schema, expected.schema):
         assert got.type.id == wanted.type.id, f"{got.name} is {got.type}, not {wanted.type}"
     assert_same_rows(actual, expected)
+
+
+def exported_lines(path: str | Path) -> list[str]:
+    """The lines of a text export's files, in file order."""
+    return [line for part in sorted(Path(path).glob("part-*")) for line in part.read_text().splitlines()]
+
+
+def file_times(folder: Path) -> dict[Path, int]:
+    """When each file below a folder was written, which shows whether a rerun left it alone."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
