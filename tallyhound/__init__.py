@@ -1,8 +1,9 @@
 """From overlapping provider records to population estimates, on Apache Spark.
 
+* ``session``, ``storage``, ``tables``: settings, paths and the tables' columns.
 * ``functions``: column expressions.
-* ``sources``: readers, writers and durable intermediate tables.
 * ``operators``: DataFrame transformations that profile, deduplicate, tabulate and summarise.
+* ``sources``: text readers and exports, and stored tables that survive a stop.
 * ``model``: the N-mixture model of abundance under imperfect detection.
 * ``plans``: whole jobs, and named queries over a folder of tables.
 * ``streaming``: jobs that keep results current as files arrive.

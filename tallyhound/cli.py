@@ -25,13 +25,13 @@ from tallyhound.plans import (
     updates,
 )
 from tallyhound.session import build_session
-from tallyhound.sources.delimited import RECORD_CSV, RELEASE_TSV, parse_lines, parse_lookups
+from tallyhound.sources.delimited import RECORD_CSV, RELEASE_TSV, format_from_header, parse_lines, parse_lookups
 from tallyhound.sources.lines import read_lines
-from tallyhound.sources.tables import DRAW_FIELDS, FEED_FIELDS, save_table
 from tallyhound.streaming.chains import ChainMonitor
 from tallyhound.streaming.feed import CurrentAnimals, DailyCompleteness, LivingCounts, StoreOnce
 from tallyhound.streaming.ingest import CsvIngest
 from tallyhound.streaming.runner import watch_tables, watch_text
+from tallyhound.tables import DRAW_FIELDS, FEED_FIELDS, save_table
 
 _PLANS = (ingest, profiling, deduplication, audits, updates, tabulation, estimation, small_sites, reporting)
 _STORES = {"registry": updates.ChipRegistry, "dedup": updates.IncrementalDedup}
@@ -52,6 +52,13 @@ _PATH_HELP = {
     "tables": "a folder of NAME.parquet tables",
     "output": "the folder in whose subfolders the results go",
 }
+_ROLE_HELP = {
+    "row_id": "the unique column that orders the records",
+    "chip": "the column of the identifier",
+    "chip2": "the column of the second identifier",
+    "postcode": "the column of the locality",
+    "status": "the column of the status",
+}
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -70,7 +77,8 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     if args.kind == "lookups":
         parsed = parse_lookups(lines)
     else:
-        parsed = parse_lines(lines, RECORD_CSV if args.kind == "records" else RELEASE_TSV)
+        declared = RECORD_CSV if args.kind == "records" else RELEASE_TSV
+        parsed = parse_lines(lines, format_from_header(lines, declared) if args.own_header else declared)
     ingest.store_parsed(parsed, args.output)
 
 
@@ -81,7 +89,8 @@ def _dedup(spark: SparkSession, args: Namespace) -> None:
 
 def _dedup_csv(spark: SparkSession, args: Namespace) -> None:
     """Deduplicate pooled CSV files into a CSV export."""
-    deduplication.deduplicate_csv(spark, args.input, args.output, args.max_missing, args.mode, args.numbered)
+    layout = {"numbered": args.numbered, "own_header": args.own_header}
+    deduplication.deduplicate_csv(spark, args.input, args.output, _spec(args), args.mode, **layout)
 
 
 def _dedup_phases(spark: SparkSession, args: Namespace) -> None:
@@ -160,7 +169,8 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _spec(args: Namespace) -> DedupSpec:
-    return DedupSpec(row_id=args.row_id, max_missing=args.max_missing)
+    roles = {role: getattr(args, role) for role in _ROLE_HELP}
+    return DedupSpec(block=tuple(args.block), dropped=tuple(args.drop), max_missing=args.max_missing, **roles)
 
 
 def _settings(args: Namespace) -> estimation.EstimateSettings:
@@ -204,11 +214,14 @@ def _parser() -> ArgumentParser:
     option([_ingest], "kind", "what the files hold", choices=["records", "release", "lookups"])
     reading_text = [_ingest, _dedup_csv, _tabulate, _stream]
     option(reading_text, "--numbered", "each line starts with its own number", action="store_true")
-
-    on_tables = [_dedup, _dedup_phases, _lineage]
-    option(on_tables, "--row-id", "the unique column that orders the records", default=DEFAULT_SPEC.row_id)
-    threshold = {"type": int, "default": DEFAULT_SPEC.max_missing}
-    option([*on_tables, _dedup_csv], "--max-missing", "records that lack more fields are sparse", **threshold)
+    option([_ingest, _dedup_csv], "--own-header", "take the fields from the first line", action="store_true")
+
+    matching = [_dedup, _dedup_csv, _dedup_phases, _lineage]
+    for role, purpose in _ROLE_HELP.items():
+        option(matching, f"--{role.replace('_', '-')}", purpose, default=getattr(DEFAULT_SPEC, role))
+    option(matching, "--block", "the columns in which all matches agree", nargs="+", default=DEFAULT_SPEC.block)
+    option(matching, "--drop", "the columns to ignore and leave out", nargs="*", default=DEFAULT_SPEC.dropped)
+    option(matching, "--max-missing", "records that lack more are sparse", type=int, default=DEFAULT_SPEC.max_missing)
     option([_dedup, _dedup_csv], "--mode", "the rules", choices=deduplication.MODES, default="documented")
     option([_dedup_phases], "--last-phase", "the phase to end after", type=int, default=4)
 

@@ -61,7 +61,7 @@ def abundance_distribution(cells: DataFrame, humans: DataFrame, earlier: DataFra
         .selectExpr("*", "bigint(8 * sqrt(mode - max_count) + 25) AS reach")
         .selectExpr("*", "greatest(mode - reach, max_count) AS lowest")
         .selectExpr("*", "explode(sequence(lowest, mode + reach)) AS abundance")
-        .selectExpr("area", "max_count", "mode", "abundance", f"if(abundance > lowest, {_log_step('abundance')}, 0) AS step")
+        .selectExpr("*", f"if(abundance > lowest, {_log_step('abundance')}, 0) AS step")
         .selectExpr("*", f"sum(step) {_UP_TO_ROW} - sum(greatest(step, 0)) {_WHOLE_AREA} AS log_weight")
         .selectExpr(
             "area",
@@ -93,7 +93,8 @@ def draw_from_distribution(distribution: DataFrame, draws: int = DEFAULT_DRAWS,
     """
     uniform = f"shiftrightunsigned(xxhash64({seed}L, area, draw), 11) / pow(2, 53)"
     # Draw 0 is the distribution's own row; the row of the mode also brings the draws.
-    entries = distribution.selectExpr("*", f"explode(sequence(0, if(abundance = mode, {draws}, 0))) AS draw").selectExpr(
+    numbered = distribution.selectExpr("*", f"explode(sequence(0, if(abundance = mode, {draws}, 0))) AS draw")
+    entries = numbered.selectExpr(
         "area", "draw", "if(draw = 0, abundance, NULL) AS abundance", f"if(draw = 0, cumulative, {uniform}) AS level"
     )
     reached = "min(abundance) OVER (PARTITION BY area ORDER BY level DESC, draw ROWS UNBOUNDED PRECEDING)"

@@ -13,7 +13,7 @@ from tallyhound.operators.lookups import standardize
 from tallyhound.operators.quantiles import DRAW_KEY
 from tallyhound.operators.tabulation import complete_grid, level_grid, levels_of
 from tallyhound.session import shuffle_partitions
-from tallyhound.sources.storage import checkpoint
+from tallyhound.storage import checkpoint
 
 _CELL_KEY = ("area_index", "provider_index")
 
@@ -79,6 +79,21 @@ def draw_deviance(draws: DataFrame, cells: DataFrame) -> DataFrame:
     return every_draw.join(scores, list(DRAW_KEY), "left").fillna(0, ["scored_cells", "impossible_cells"])
 
 
+def deviance_information(deviances: DataFrame) -> DataFrame:
+    """From ``draw_deviance``, each chain's deviance information criterion, by which fits are compared.
+
+    ``dic`` is the mean deviance plus ``effective_parameters``, half the deviance's variance (Gelman et al.
+    2004). Draws that leave cells unscored are not comparable, so ``impossible_draws`` should be 0.
+    """
+    return deviances.groupBy("chain").agg(
+        F.expr("count(deviance) AS n_draws"),
+        F.expr("count_if(impossible_cells > 0) AS impossible_draws"),
+        F.expr("avg(deviance) AS mean_deviance"),
+        F.expr("var_samp(deviance) / 2 AS effective_parameters"),
+        F.expr("avg(deviance) + var_samp(deviance) / 2 AS dic"),
+    )
+
+
 def count_residuals(draws: DataFrame, cells: DataFrame) -> DataFrame:
     """For each of the ``modelled_cells``: mean detection, the expected count and the Pearson residual."""
     expectations = (

@@ -16,7 +16,7 @@ from tallyhound.operators.joins import lookup
 from tallyhound.operators.quantiles import DRAW_KEY, group_quantiles
 from tallyhound.operators.summaries import EQUAL_TAILED_95
 from tallyhound.session import rows_per_task, shuffle_partitions
-from tallyhound.sources.storage import checkpoint
+from tallyhound.storage import checkpoint
 
 
 def category_estimates(draws: DataFrame, records: DataFrame, areas: DataFrame, category: str) -> DataFrame:
@@ -58,18 +58,18 @@ def _weighted_totals(draws: DataFrame, shares: DataFrame) -> DataFrame:
     limit = rows_per_task(spark)
     strip = max(min(limit // max(n_areas, 1), math.isqrt(limit)), 1)
     draw_strips, level_strips = (max(math.ceil(size / strip), 1) for size in (zeros.count(), n_levels))
+    tasks = min(draw_strips * level_strips, shuffle_partitions(spark))
     left = entries.selectExpr(
         "*",
         f"int(pmod(xxhash64(chain, draw), {draw_strips})) AS draw_strip",
         f"explode(sequence(0, {level_strips - 1})) AS level_strip",
     )
-    right = shares.selectExpr(
+    right = shares.repartition(tasks).selectExpr(
         "*",
         f"explode(sequence(0, {draw_strips - 1})) AS draw_strip",
         f"int(pmod(xxhash64(level), {level_strips})) AS level_strip",
     )
     tile = ["draw_strip", "level_strip"]
-    tasks = min(draw_strips * level_strips, shuffle_partitions(spark))
     left, right = (side.repartition(tasks, *tile).groupBy(*tile) for side in (left, right))
     schema = f"chain bigint, draw int, level {dict(shares.dtypes)['level']}, value double"
     return left.cogroup(right).applyInPandas(_tile_multiplier(), schema)

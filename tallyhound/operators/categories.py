@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhound.functions.names import quoted
 from tallyhound.operators.joins import fits_broadcast, lookup
 from tallyhound.operators.ranking import with_position, with_rank
-from tallyhound.sources.storage import checkpoint
+from tallyhound.storage import checkpoint
 
 
 def level_codes(levels: DataFrame, column: str, code: str) -> DataFrame:

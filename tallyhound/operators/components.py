@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyhound.operators.joins import skew_join
 from tallyhound.session import rows_per_task
-from tallyhound.sources.storage import checkpoint, scratch_folder
-from tallyhound.sources.tables import save_table
+from tallyhound.storage import checkpoint, scratch_folder
+from tallyhound.tables import save_table
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -34,11 +34,7 @@ def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFra
     folder = scratch_folder(spark, "components")
     links = checkpoint(_distinct_links(links, scope))
     contractions = []
-    while True:
-        sizes = links.groupBy(*scope).count()
-        total, largest = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
-        if largest <= limit:
-            break
+    while (total := links.count()) > limit and not links.groupBy(*scope).count().where(f"count > {limit}").isEmpty():
         # Written tables reset Spark's size estimates, which would multiply from pass to pass.
         step = len(contractions)
         parents = save_table(_choose_parents(links, scope, seed=step), folder, f"parents_{step}")

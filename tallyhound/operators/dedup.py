@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyhound.functions.names import quoted
 from tallyhound.operators.components import connected_components
 from tallyhound.operators.merging import NO_TALLIES, Tallies, keep_first, merge_records
-from tallyhound.sources.storage import checkpoint
+from tallyhound.storage import checkpoint
 
 FIRST = ("is_sparse", "row_id")
 CHIPPED_FIRST = ("chip IS NULL", *FIRST)
@@ -111,9 +111,9 @@ def _merge_into_hosts(rows: DataFrame, tallies: Tallies) -> DataFrame:
     host. The second merge, on that id, brings the two together.
     """
     offered = (*LOCALITY, *FIRST, "chip")
+    withheld = [quoted(name) for name in rows.columns if name not in offered]
     entries = rows.selectExpr(
-        *[name if name in offered else f"if(chip IS NULL, {quoted(name)}, NULL) AS {quoted(name)}" for name in rows.columns],
-        "chip IS NULL AS is_guest",
+        *offered, *[f"if(chip IS NULL, {name}, NULL) AS {name}" for name in withheld], "chip IS NULL AS is_guest"
     )
     gathered = merge_records(entries, LOCALITY, CHIPPED_FIRST, {**tallies, "is_guest": "bool_or(is_guest)"})
     chipped = rows.where("chip IS NOT NULL").selectExpr("*", "false AS is_guest")

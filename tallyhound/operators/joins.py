@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhound.functions.names import listed, quoted
 from tallyhound.session import broadcast_bytes, shuffle_partitions
-from tallyhound.sources.storage import checkpoint
+from tallyhound.storage import checkpoint
 
 # Keys are counted in hash buckets. With many buckets, few ordinary keys share one with a hot key.
 _BUCKETS_PER_PARTITION = 128

@@ -17,7 +17,7 @@ from tallyhound.functions.fields import DEAD
 from tallyhound.operators.dedup import ANCHOR, FIRST, IDENTITY, LOCALITY, chip_components, with_anchor
 from tallyhound.operators.merging import keep_first, keep_last
 from tallyhound.operators.ranking import with_position
-from tallyhound.sources.storage import checkpoint
+from tallyhound.storage import checkpoint
 
 _STATUS_COUNTING_NULL = {
     "status": f"if(min(status) != max(status) OR count(status) BETWEEN 1 AND count(*) - 1, '{DEAD}', min(status))"

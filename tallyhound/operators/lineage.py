@@ -19,7 +19,7 @@ from tallyhound.operators.dedup import (
 from tallyhound.operators.joins import lookup, skew_join, with_group_aggregate
 from tallyhound.operators.merging import ROW_TALLY, with_row_tally
 from tallyhound.operators.tabulation import level_grid
-from tallyhound.sources.storage import checkpoint
+from tallyhound.storage import checkpoint
 
 _WORD_BITS = 64
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhound.functions.names import quoted
 from tallyhound.operators.categories import level_codes
-from tallyhound.sources.storage import checkpoint
+from tallyhound.storage import checkpoint
 
 
 def standardize(rows: DataFrame, column: str = "human_pop", name: str = "z") -> DataFrame:

@@ -13,7 +13,7 @@ from tallyhound.functions.names import quoted
 from tallyhound.operators.components import connected_components
 from tallyhound.operators.dedup import IDENTITY, LOCALITY
 from tallyhound.operators.joins import skew_join, with_group_aggregate
-from tallyhound.sources.storage import checkpoint
+from tallyhound.storage import checkpoint
 
 # What providers enter when a form demands a chip and the animal has none.
 STAND_IN_CHIPS = ("000000000",)

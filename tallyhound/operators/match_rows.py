@@ -15,7 +15,7 @@ from pyspark.sql.types import StructField
 
 from tallyhound.functions.missing import fingerprint, missing_count, nan_as_null
 from tallyhound.functions.names import listed, quoted
-from tallyhound.sources.tables import BLOCK_COLUMNS, require_columns
+from tallyhound.tables import BLOCK_COLUMNS, require_columns
 
 
 @dataclass(frozen=True)
@@ -87,5 +87,6 @@ def in_file_order(rows: DataFrame) -> DataFrame:
 def restore_fields(survivors: DataFrame, records: DataFrame, spec: DedupSpec = DEFAULT_SPEC) -> DataFrame:
     """The whole records of the surviving match rows, with their reconciled status."""
     statuses = survivors.selectExpr("row_id AS _survivor_id", "status AS _reconciled")
-    kept = records.join(statuses, F.expr(f"{quoted(spec.row_id)} = _survivor_id"))
+    # Both sides grow with the data, and Spark would take their size from the compressed files.
+    kept = records.join(statuses.hint("merge"), F.expr(f"{quoted(spec.row_id)} = _survivor_id"))
     return kept.withColumn(spec.status, F.col("_reconciled")).drop("_survivor_id", "_reconciled", *spec.dropped)

@@ -10,39 +10,34 @@ from pyspark.sql import functions as F
 from tallyhound.functions.missing import fingerprint, missing_count, nan_as_null
 from tallyhound.functions.names import quoted
 from tallyhound.operators.match_rows import DEFAULT_SPEC, DedupSpec
+from tallyhound.storage import checkpoint
 
 
-def column_completeness(records: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
-    """The filled share of each column, in all records (``scope`` 'all') and for each value of ``by``.
+def column_completeness(records: DataFrame, columns: Sequence[str], by: str | None = None) -> DataFrame:
+    """The filled share of each column: in all records (``scope`` 'all'), and for each value of ``by``.
 
     The records are scanned once; the overall figures are sums of the groups' figures.
     """
-    present = [f"_present_{index}" for index in range(len(columns))]
-    groups = (
+    keys = [quoted(by)] if by else []
+    present = {f"_present_{index}": quoted(column) for index, column in enumerate(columns)}
+    groups = checkpoint(
         nan_as_null(records)
-        .groupBy(quoted(by))
-        .agg(
-            F.expr("count(*) AS n_rows"),
-            *[F.expr(f"count({quoted(column)}) AS {name}") for column, name in zip(columns, present)],
-        )
-    )
-    overall = groups.selectExpr(
-        "'all' AS scope", *[f"coalesce(sum({name}), 0) AS {name}" for name in ["n_rows", *present]]
+        .groupBy(*keys)
+        .agg(F.expr("count(*) AS n_rows"), *[F.expr(f"count({column}) AS {name}") for name, column in present.items()])
     )
+    totals = [f"coalesce(sum({name}), 0) AS {name}" for name in ["n_rows", *present]]
+    scopes = groups.selectExpr("'all' AS scope", *totals)
+    if by:
+        scopes = scopes.unionByName(groups.withColumn("scope", F.lit(by)), allowMissingColumns=True)
     counts = F.map_from_arrays(F.lit(list(columns)), F.expr(f"array({', '.join(present)})"))
-    return (
-        groups.withColumn("scope", F.lit(by))
-        .unionByName(overall, allowMissingColumns=True)
-        .select("scope", quoted(by), "n_rows", F.explode(counts).alias("column_name", "n_present"))
-        .selectExpr(
-            "scope",
-            quoted(by),
-            "column_name",
-            "n_rows",
-            f"{len(columns)} AS n_columns",
-            "n_present",
-            "try_divide(n_present, n_rows) AS completeness",
-        )
+    return scopes.select("scope", *keys, "n_rows", F.explode(counts).alias("column_name", "n_present")).selectExpr(
+        "scope",
+        *keys,
+        "column_name",
+        "n_rows",
+        f"{len(columns)} AS n_columns",
+        "n_present",
+        "try_divide(n_present, n_rows) AS completeness",
     )
 
 
@@ -60,21 +55,20 @@ def threshold_sweep(records: DataFrame, spec: DedupSpec = DEFAULT_SPEC) -> DataF
     """
     fields = spec.fields(records)
     by_missing = (
-        records.groupBy(missing_count(fields).alias("threshold"), fingerprint(fields))
+        records.groupBy(missing_count(fields).alias("missing"), fingerprint(fields))
         .count()
-        .groupBy("threshold")
+        .groupBy("missing")
         .agg(F.expr("sum(count) AS n_rows"), F.expr("sum(count - 1) AS surplus"))
     )
-    thresholds = records.sparkSession.range(0, len(fields) + 1, 1, 1).selectExpr("int(id) AS threshold")
+    nothing = records.sparkSession.sql("SELECT 0 AS missing, 0L AS n_rows, 0L AS surplus")
     return (
-        thresholds.join(by_missing, "threshold", "left")
-        .fillna(0)
-        .selectExpr(f"explode(sequence(0, {len(fields)})) AS candidate", "threshold AS missing", "n_rows", "surplus")
-        .groupBy(F.expr("candidate AS threshold"))
+        by_missing.unionByName(nothing)
+        .selectExpr("*", f"explode(sequence(0, {len(fields)})) AS threshold")
+        .groupBy("threshold")
         .agg(
-            F.expr("sum(if(missing > candidate, n_rows, 0)) AS sparse_rows"),
-            F.expr("sum(if(missing <= candidate, surplus, 0)) AS removed_rows"),
-            F.expr("sum(n_rows - if(missing <= candidate, surplus, 0)) AS kept_rows"),
+            F.expr("sum(if(missing > threshold, n_rows, 0)) AS sparse_rows"),
+            F.expr("sum(if(missing <= threshold, surplus, 0)) AS removed_rows"),
+            F.expr("sum(n_rows - if(missing <= threshold, surplus, 0)) AS kept_rows"),
         )
     )
 

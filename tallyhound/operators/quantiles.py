@@ -61,29 +61,28 @@ def shortest_intervals(draws: DataFrame, keys: Sequence[str], mass: float = 0.95
     if not 0 < mass <= 1:
         raise ValueError(f"an interval's mass must be above 0 and at most 1, not {mass}")
     groups = [quoted(key) for key in keys]
-    gap = f"least(group_size - 1, greatest(1, bigint(bround(group_size * {mass!r}BD))))"
+    gap = f"greatest(1, least(group_size - 1, bigint(bround(group_size * {mass!r}BD))))"
     # A draw is the lower end of the pair that starts at its rank, and the upper end of the one a gap before.
-    ends = (
+    # Draws in the middle are neither, and stay under a null start only to count towards the mean.
+    roles = "stack(2, false, if(rank + gap <= group_size, rank, NULL), true, rank - gap) AS (is_upper, start)"
+    pairs = (
         _ranked(draws, keys)
-        .withColumn("gap", F.expr(gap))
-        .where("rank <= group_size - gap OR rank > gap")
-        .selectExpr("*", "explode(array(rank, rank - gap)) AS start")
-        .where("gap > 0 AND start BETWEEN 1 AND group_size - gap")
+        .selectExpr("*", f"{gap} AS gap")
+        .selectExpr(*groups, "value", roles)
+        .where("NOT is_upper OR start >= 1")
+        .groupBy(*groups, "start")
+        .agg(
+            F.expr("count_if(NOT is_upper) AS size"),
+            F.expr("sum(value) FILTER (WHERE NOT is_upper) AS lower"),
+            F.expr("max(value) FILTER (WHERE is_upper) AS upper"),
+        )
     )
-    shortest = (
-        ends.groupBy(*groups, "start")
-        .agg(F.min("value").alias("lower"), F.max("value").alias("upper"))
-        .selectExpr(*groups, "struct(upper - lower AS width, start, lower, upper) AS pair")
-    )
-    return (
-        draws.select(*groups, "value")
-        .groupBy(*groups)
-        .agg(F.count("*").alias("n_draws"), F.avg("value").alias("mean"))
-        .unionByName(shortest, allowMissingColumns=True)
-        .groupBy(*groups)
-        .agg(F.max("n_draws").alias("n_draws"), F.max("mean").alias("mean"), F.min("pair").alias("pair"))
-        .select(*groups, "n_draws", "mean", "pair.lower", "pair.upper")
+    shortest = pairs.groupBy(*groups).agg(
+        F.expr("coalesce(sum(size), 0) AS n_draws"),
+        F.expr("sum(lower) / sum(size) AS mean"),
+        F.expr("min(struct(upper - lower, start, lower, upper)) FILTER (WHERE upper IS NOT NULL) AS pair"),
     )
+    return shortest.select(*groups, "n_draws", "mean", "pair.lower", "pair.upper")
 
 
 def approximate_quantiles(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhound.functions.names import listed, quoted
 from tallyhound.operators.joins import lookup
 from tallyhound.session import rows_per_task, shuffle_partitions
-from tallyhound.sources.storage import checkpoint
+from tallyhound.storage import checkpoint
 
 # monotonically_increasing_id keeps a row's place in its partition in this many low bits.
 _PLACE_BITS = 33
@@ -27,8 +27,12 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str = "position")
     The rows are cut into ranges of the order. Each range is sorted and numbered by its own task, and
     then shifted by the sizes of the ranges before it.
     """
+    return _number(rows, rows.count(), order, name)
+
+
+def _number(rows: DataFrame, size: int, order: Sequence[str], name: str) -> DataFrame:
     spark = rows.sparkSession
-    ranges = min(max(math.ceil(rows.count() / rows_per_task(spark)), 1), shuffle_partitions(spark))
+    ranges = min(max(math.ceil(size / rows_per_task(spark)), 1), shuffle_partitions(spark))
     columns = [quoted(column) for column in order]
     ordered = rows.repartitionByRange(ranges, *columns).sortWithinPartitions(*columns)
     if ranges == 1:
@@ -51,17 +55,18 @@ def with_rank(
     tasks, and ``spread_ties_by`` lets even a run of equal values be cut.
     """
     if not keys:
-        numbered = with_position(rows, [*order, *spread_ties_by], "rank")
-        return numbered.withColumn("group_size", rows.selectExpr("count(*)").scalar())
+        size = rows.count()
+        return _number(rows, size, [*order, *spread_ties_by], "rank").selectExpr("*", f"{size}L AS group_size")
     groups = [quoted(key) for key in keys]
-    if rows.groupBy(*groups).count().where(f"count > {rows_per_task(rows.sparkSession)}").isEmpty():
+    size, largest = rows.groupBy(*groups).count().selectExpr("sum(count)", "coalesce(max(count), 0)").first()
+    if largest <= rows_per_task(rows.sparkSession):
         window = f"PARTITION BY {listed(keys)} ORDER BY {listed(order)}"
         return rows.selectExpr(
             "*",
             f"bigint(row_number() OVER ({window})) AS rank",
             f"count(*) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS group_size",
         )
-    numbered = with_position(rows, [*keys, *order, *spread_ties_by], "_position")
+    numbered = _number(rows, size, [*keys, *order, *spread_ties_by], "_position")
     extents = numbered.groupBy(*groups).agg(F.min("_position").alias("_first"), F.count("*").alias("group_size"))
     return lookup(numbered, extents, keys, spread_by=["_position"]).selectExpr(
         *map(quoted, rows.columns), "_position - _first + 1 AS rank", "group_size"

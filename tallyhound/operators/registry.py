@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhound.functions.fields import ALIVE, DEAD, postcode_area
 from tallyhound.operators.joins import null_safe_join
 from tallyhound.operators.merging import merge_records
-from tallyhound.sources.tables import BLOCK_COLUMNS
+from tallyhound.tables import BLOCK_COLUMNS
 
 ANIMAL_KEY = ("chip", *BLOCK_COLUMNS)
 # Records of the pooled file rank before those of the feed.
@@ -43,8 +43,8 @@ def registry_changes(registry: DataFrame | None, delivery: DataFrame) -> DataFra
     named = delivery.where("chip IS NOT NULL").select(*ANIMAL_KEY).distinct()
     known = null_safe_join(registry, named, ANIMAL_KEY, "left_semi").selectExpr("*", f"{_STATE} AS before")
     kept_from_registry = {"before": "max(before)", "loaded_status": "max(loaded_status)"}
-    merged = merge_records(known.unionByName(incoming, allowMissingColumns=True), ANIMAL_KEY, _ORDER, kept_from_registry)
-    return merged.where(f"NOT before <=> {_STATE}")
+    both = known.unionByName(incoming, allowMissingColumns=True)
+    return merge_records(both, ANIMAL_KEY, _ORDER, kept_from_registry).where(f"NOT before <=> {_STATE}")
 
 
 def with_outcome(registry: DataFrame) -> DataFrame:

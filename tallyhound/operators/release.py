@@ -12,7 +12,7 @@ from tallyhound.functions.fields import CENSUS_DATE, age_in_years, postcode_area
 from tallyhound.operators.categories import level_codes
 from tallyhound.operators.joins import lookup
 from tallyhound.operators.tabulation import levels_of
-from tallyhound.sources.storage import checkpoint
+from tallyhound.storage import checkpoint
 
 _BASE_26_DIGITS = (string.digits + string.ascii_uppercase)[:26]
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhound.functions.names import listed
 from tallyhound.operators.joins import fits_broadcast
 from tallyhound.operators.ranking import with_position
-from tallyhound.sources.storage import checkpoint
+from tallyhound.storage import checkpoint
 
 # A matrix with more columns than this is beyond what CSV readers and spreadsheets take.
 MAX_MATRIX_COLUMNS = 10_000

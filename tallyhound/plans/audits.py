@@ -11,8 +11,8 @@ from tallyhound.operators import dedup, legacy_dedup, lineage
 from tallyhound.operators.match_keys import repeat_counts
 from tallyhound.operators.match_rows import DEFAULT_SPEC, DedupSpec, match_rows
 from tallyhound.plans.deduplication import surviving_rows
-from tallyhound.sources.storage import checkpoint, scratch_folder
-from tallyhound.sources.tables import load_table, save_table
+from tallyhound.storage import checkpoint, scratch_folder
+from tallyhound.tables import load_table, save_table
 
 # Each match key's columns, and the rows that it applies to.
 _MATCH_KEYS = {

@@ -11,24 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhound.functions.fields import DEAD
+from tallyhound.functions.names import quoted
 from tallyhound.operators import dedup, legacy_dedup, match_keys
 from tallyhound.operators.match_rows import DEFAULT_SPEC, DedupSpec, in_file_order, match_rows, restore_fields
 from tallyhound.operators.merging import ROW_TALLY, keep_last, with_row_tally
 from tallyhound.operators.ranking import with_position
 from tallyhound.plans.ingest import export_records, store_parsed
 from tallyhound.plans.profiling import profile_columns
-from tallyhound.sources.delimited import RECORD_CSV, parse_lines
+from tallyhound.sources.delimited import RECORD_CSV, format_from_header, parse_lines
 from tallyhound.sources.lines import read_lines
 from tallyhound.sources.stages import Stages
-from tallyhound.sources.storage import checkpoint, scratch_folder
-from tallyhound.sources.tables import (
-    BLOCK_COLUMNS,
-    CORE_COLUMNS,
-    RECORD_FIELDS,
-    load_table,
-    save_table,
-    table_path,
-)
+from tallyhound.storage import checkpoint, scratch_folder
+from tallyhound.tables import BLOCK_COLUMNS, CORE_COLUMNS, load_table, save_table, table_path
 
 logger = logging.getLogger(__name__)
 
@@ -46,6 +40,11 @@ def surviving_rows(records: DataFrame, spec: DedupSpec = DEFAULT_SPEC, mode: Mod
     return rules.deduplicate(match_rows(records, _spec_for(spec, mode)))
 
 
+def surviving_records(records: DataFrame, spec: DedupSpec = DEFAULT_SPEC, mode: Mode = "documented") -> DataFrame:
+    """The whole records of the ``surviving_rows``, with their reconciled status."""
+    return restore_fields(surviving_rows(records, spec, mode), records, _spec_for(spec, mode))
+
+
 def _spec_for(spec: DedupSpec, mode: Mode) -> DedupSpec:
     if mode not in MODES:
         raise ValueError(f"the mode must be one of {MODES}, not {mode!r}")
@@ -57,29 +56,34 @@ def deduplicate_table(
     records: DataFrame, output: str, spec: DedupSpec = DEFAULT_SPEC, mode: Mode = "documented"
 ) -> DataFrame:
     """Deduplicate records, write the survivors with all their fields to ``survivors``, and return them."""
-    survivors = restore_fields(surviving_rows(records, spec, mode), records, _spec_for(spec, mode))
-    return save_table(survivors, output, "survivors")
+    return save_table(surviving_records(records, spec, mode), output, "survivors")
 
 
 def deduplicate_csv(
     spark: SparkSession,
     input_path: str,
     output: str,
-    max_missing: int = DEFAULT_SPEC.max_missing,
+    spec: DedupSpec = DEFAULT_SPEC,
     mode: Mode = "documented",
+    *,
     numbered: bool = False,
+    own_header: bool = False,
 ) -> DataFrame:
     """Deduplicate pooled CSV files into ``records_csv``, and return what that export holds.
 
-    Also writes the parsed ``records``, the ``quarantine`` of rejected lines and the ``completeness`` profile.
-    A record's ``row_id`` is the number of its line.
+    The files have the declared fields of a pooled record or, with ``own_header``, those that they name. A
+    record's id is the number of its line. Also writes the ``parsed`` records, the ``quarantine`` of rejected
+    lines and the ``completeness`` profile.
     """
-    parsed, _ = store_parsed(parse_lines(read_lines(spark, input_path, numbered), RECORD_CSV), output)
-    records = parsed.selectExpr("line_id AS row_id", *RECORD_FIELDS)
-    shape = save_table(profile_columns(records), output, "completeness").where("scope = 'all'").first()
-    logger.info("Read %d records with %d columns", shape.n_rows, shape.n_columns)
-    survivors = surviving_rows(records, DedupSpec(max_missing=max_missing), mode)
-    return export_records(restore_fields(survivors, records), output)
+    lines = read_lines(spark, input_path, numbered)
+    text_format = format_from_header(lines) if own_header else RECORD_CSV
+    parsed, _ = store_parsed(parse_lines(lines, text_format), output)
+    fields = [quoted(name) for name in text_format.fields]
+    profile = save_table(profile_columns(parsed.selectExpr(*fields)), output, "completeness")
+    logger.info("Read %d records with %d columns", profile.where("scope = 'all'").first().n_rows, len(fields))
+
+    records = parsed.selectExpr(f"line_id AS {quoted(spec.row_id)}", *fields)
+    return export_records(surviving_records(records, spec, mode), output)
 
 
 def deduplicate_in_phases(
@@ -140,7 +144,8 @@ def dedup_records_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_phase_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each provider loses in each phase, counted from the phases' exports."""
-    return phase_losses(deduplicate_in_phases(spark, table_path(data_dir, "raw_records"), scratch_folder(spark, "phases")))
+    tables = deduplicate_in_phases(spark, table_path(data_dir, "raw_records"), scratch_folder(spark, "phases"))
+    return phase_losses(tables)
 
 
 def dedup_complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of the deduplication queries, in DuckDB SQL that follows the rules one phase at a time."""
 
-from tallyhound.sources.tables import BLOCK_COLUMNS, CORE_COLUMNS, RECORD_FIELDS
+from tallyhound.tables import BLOCK_COLUMNS, CORE_COLUMNS, RECORD_FIELDS
 
 BLOCK = ", ".join(BLOCK_COLUMNS)
 CORE = ", ".join(CORE_COLUMNS)

@@ -13,7 +13,8 @@ pairs AS (
     SELECT area, k, z, unnest((SELECT list(provider) FROM providers)) AS provider FROM covariates WHERE z IS NOT NULL
 ),
 cells AS (
-    SELECT * REPLACE (coalesce(n, 0) AS n) FROM pairs JOIN providers USING (provider) LEFT JOIN counts USING (area, provider)
+    SELECT * REPLACE (coalesce(n, 0) AS n)
+    FROM pairs JOIN providers USING (provider) LEFT JOIN counts USING (area, provider)
 ),
 effects AS (
     SELECT a.chain, a.draw, j, a.value AS intercept, b.value AS slope
@@ -34,6 +35,13 @@ SELECT chain, draw, count(*) FILTER (n <= size) AS scored_cells, count(*) FILTER
 FROM (SELECT DISTINCT chain, draw FROM posterior_draws) LEFT JOIN cell_draws USING (chain, draw) GROUP BY ALL
 """
 
+DEVIANCE_INFORMATION = f"""
+SELECT chain, count(deviance) AS n_draws, count(*) FILTER (impossible_cells > 0) AS impossible_draws,
+    avg(deviance) AS mean_deviance, var_samp(deviance) / 2 AS effective_parameters,
+    mean_deviance + effective_parameters AS dic
+FROM ({DRAW_DEVIANCE}) GROUP BY chain
+"""
+
 COUNT_RESIDUALS = f"""
 WITH {_CELL_DRAWS},
 means AS (SELECT area, provider, avg(p) AS mean_p, avg(size * p) AS expected FROM cell_draws GROUP BY ALL)
@@ -52,7 +60,9 @@ cells AS (
     SELECT area, rate, coalesce(n, 0) AS n, 1 / (1 + exp(-intercept - slope * z)) AS p
     FROM pairs JOIN provider_effects USING (provider) LEFT JOIN counts USING (area, provider)
 ),
-ranges AS (SELECT area, rate, max(n) AS max_count, sum(n) AS seen, rate * product(1 - p) AS unseen FROM cells GROUP BY 1, 2),
+ranges AS (
+    SELECT area, rate, max(n) AS max_count, sum(n) AS seen, rate * product(1 - p) AS unseen FROM cells GROUP BY 1, 2
+),
 sizes AS (
     SELECT area, max_count, unnest(range(
         max_count + greatest(unseen - 10 * sqrt(unseen), 0)::bigint, (seen + unseen + 10 * sqrt(unseen) + 40)::bigint
@@ -71,7 +81,8 @@ FROM weights
 """
 
 ABUNDANCE_POSTERIOR = f"""
-SELECT area, max_count, any_value(mean) AS posterior_mean, sqrt(sum(probability * pow(abundance - mean, 2))) AS posterior_sd,
+SELECT area, max_count, any_value(mean) AS posterior_mean,
+    sqrt(sum(probability * pow(abundance - mean, 2))) AS posterior_sd,
     min(abundance) FILTER (cumulative >= 0.025) AS lower95, min(abundance) FILTER (cumulative >= 0.975) AS upper95
 FROM (SELECT *, sum(probability * abundance) OVER (PARTITION BY area) AS mean FROM ({ABUNDANCE_DISTRIBUTION}))
 GROUP BY area, max_count

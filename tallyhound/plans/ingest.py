@@ -20,13 +20,21 @@ from tallyhound.sources.delimited import (
     text_fields,
 )
 from tallyhound.sources.exports import read_csv, write_csv
-from tallyhound.sources.storage import scratch_folder
-from tallyhound.sources.tables import RECORD_FIELDS, RELEASE_FIELDS, load_table, save_table
+from tallyhound.storage import scratch_folder
+from tallyhound.tables import RECORD_FIELDS, RELEASE_FIELDS, load_table, save_table
 
 
 def store_parsed(parsed: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
-    """Write parsed lines to ``records`` and ``quarantine``, each line to one of them, and return both."""
-    return save_table(accepted(parsed), output, "records"), save_table(rejected(parsed), output, "quarantine")
+    """Write each parsed line to the typed table ``parsed/outcome=accepted`` or to ``quarantine``; return both.
+
+    The text is read once. The rejected lines get a subfolder of their own, and the quarantine is cut from that.
+    """
+    outcomes = parsed.selectExpr(
+        "* EXCEPT (line)", "nvl2(reason, line, NULL) AS line", "nvl2(reason, 'rejected', 'accepted') AS outcome"
+    )
+    stored = save_table(outcomes, output, "parsed", split_by="outcome")
+    quarantine = save_table(rejected(stored.where("outcome = 'rejected'")), output, "quarantine")
+    return accepted(stored.where("outcome = 'accepted'")).drop("outcome"), quarantine
 
 
 def ingest_lines(lines: DataFrame, text_format: TextFormat, output: str) -> DataFrame:
@@ -68,9 +76,8 @@ def infer_types(lines: DataFrame, text_format: TextFormat) -> DataFrame:
 
 
 def export_records(records: DataFrame, output: str) -> DataFrame:
-    """Export records without their original names to ``records_csv``, and return what the files hold."""
-    kept = records.drop(*DEFAULT_SPEC.dropped)
-    return read_csv(records.sparkSession, write_csv(kept, output, "records_csv"), kept.schema)
+    """Export records to ``records_csv``, and return what the files hold."""
+    return read_csv(records.sparkSession, write_csv(records, output, "records_csv"), records.schema)
 
 
 def read_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,4 +107,5 @@ def read_area_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_records_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pooled records as they come back from a CSV export, which shows that nothing was lost."""
-    return export_records(load_table(spark, data_dir, "raw_records"), scratch_folder(spark, "export"))
+    records = load_table(spark, data_dir, "raw_records").drop(*DEFAULT_SPEC.dropped)
+    return export_records(records, scratch_folder(spark, "export"))

@@ -1,6 +1,6 @@
 """The results of the ingest queries, in DuckDB SQL."""
 
-from tallyhound.sources.tables import RECORD_FIELDS, RELEASE_FIELDS
+from tallyhound.tables import RECORD_FIELDS, RELEASE_FIELDS
 
 _FIELD = """(?:"(?:[^"]|"")*"|[^",]*)"""
 _NUMBER = "-?[0-9]+([.][0-9]+)?"

@@ -8,8 +8,8 @@ from tallyhound.functions.fields import month_number
 from tallyhound.operators import match_keys, profiling
 from tallyhound.operators.match_rows import DEFAULT_SPEC, DedupSpec, match_rows
 from tallyhound.operators.ranking import first_rows
-from tallyhound.sources.storage import scratch_folder, subfolder
-from tallyhound.sources.tables import CORE_COLUMNS, load_table
+from tallyhound.storage import scratch_folder
+from tallyhound.tables import CORE_COLUMNS, load_table, save_table
 
 # A key with this share of all records is a stand-in value, not an animal.
 HEAVY_SHARE = 0.0015
@@ -17,15 +17,14 @@ HEAVY_SHARE = 0.0015
 
 def split_sparse_records(records: DataFrame, output: str, spec: DedupSpec = DEFAULT_SPEC) -> DataFrame:
     """Write every record to ``by_filling/filling=sparse`` or ``filling=complete`` in one pass; return both."""
-    path = subfolder(output, "by_filling")
     split = profiling.with_missingness(records, spec).selectExpr("*", "if(is_sparse, 'sparse', 'complete') AS filling")
-    split.write.partitionBy("filling").option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
-    return records.sparkSession.read.schema(split.schema).parquet(path).drop("filling")
+    return save_table(split, output, "by_filling", split_by="filling").drop("filling")
 
 
 def profile_columns(records: DataFrame) -> DataFrame:
     """The shape of the records and each field's filled share, overall and for each provider."""
-    return profiling.column_completeness(records, records.drop("row_id").columns, "provider")
+    columns = records.drop("row_id").columns
+    return profiling.column_completeness(records, columns, by="provider" if "provider" in columns else None)
 
 
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

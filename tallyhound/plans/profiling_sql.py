@@ -2,7 +2,7 @@
 
 from tallyhound.plans.deduplication_sql import BLOCK, CORE, FIELDS, components, marked
 from tallyhound.plans.profiling import HEAVY_SHARE
-from tallyhound.sources.tables import RECORD_FIELDS
+from tallyhound.tables import RECORD_FIELDS
 
 COLUMN_COMPLETENESS = f"""
 WITH counts AS (

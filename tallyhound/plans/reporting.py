@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhound.functions.fields import is_living
-from tallyhound.operators import draws as draw_tables
 from tallyhound.operators import reports, summaries, trend
+from tallyhound.operators import draws as draw_tables
 from tallyhound.operators.apportion import category_estimates
 from tallyhound.operators.quantiles import approximate_quantiles, group_quantiles, shortest_intervals
 from tallyhound.operators.tabulation import count_cells
 from tallyhound.sources.exports import write_labelled_csv
-from tallyhound.sources.storage import checkpoint, scratch_folder
-from tallyhound.sources.tables import load_table, save_table
+from tallyhound.storage import checkpoint, scratch_folder
+from tallyhound.tables import load_table, save_table
 
 _TOTAL_QUANTILES = {"median": 0.5, "lower66": 0.17, "upper66": 0.83, **summaries.EQUAL_TAILED_95}
 _AREA_REPORT_COLUMNS = (
@@ -90,7 +90,8 @@ def national_total(spark: SparkSession, data_dir: str) -> DataFrame:
 def draws_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sampler's wide output as one row for each draw and parameter, abundances labelled by area."""
     long = draw_tables.to_long(load_table(spark, data_dir, "draw_matrix"))
-    return draw_tables.with_labels(long, _humans(spark, data_dir)).select("chain", "draw", "parameter", "label", "value")
+    labelled = draw_tables.with_labels(long, _humans(spark, data_dir))
+    return labelled.select("chain", "draw", "parameter", "label", "value")
 
 
 def draws_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,6 +124,12 @@ def total_dot_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.dot_bins(checkpoint(draw_tables.draw_totals(_draws(spark, data_dir))))
 
 
+def total_density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A smooth density of the national total, to draw above its intervals."""
+    totals = checkpoint(draw_tables.draw_totals(_draws(spark, data_dir)).selectExpr("*", "'N_total' AS label"))
+    return summaries.density_curves(totals, ["label"]).drop("label")
+
+
 def compare_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's new estimate against the earlier one, with the outliers flagged."""
     estimates = reports.area_estimates(_draws(spark, data_dir), _humans(spark, data_dir))

@@ -82,7 +82,8 @@ long AS (
     UNION ALL SELECT chain, draw, 'beta[' || generate_subscripts(beta, 1) || ']', unnest(beta) FROM draw_matrix
     UNION ALL SELECT chain, draw, 'N_i[' || generate_subscripts(n_i, 1) || ']', unnest(n_i) FROM draw_matrix
 )
-SELECT chain, draw, parameter, CASE WHEN parameter = 'N' THEN 'N_total' ELSE coalesce(area, parameter) END AS label, value
+SELECT chain, draw, parameter,
+    CASE WHEN parameter = 'N' THEN 'N_total' ELSE coalesce(area, parameter) END AS label, value
 FROM long LEFT JOIN areas USING (parameter)
 """
 
@@ -102,7 +103,8 @@ FROM shortest
 POINT_INTERVALS = f"""
 WITH {_AREA_DRAWS}
 SELECT area, unnest([66, 95]) AS width_pct, quantile_cont(value, 0.5) AS median,
-    unnest(quantile_cont(value, [0.17, 0.025])) AS lower_bound, unnest(quantile_cont(value, [0.83, 0.975])) AS upper_bound
+    unnest(quantile_cont(value, [0.17, 0.025])) AS lower_bound,
+    unnest(quantile_cont(value, [0.83, 0.975])) AS upper_bound
 FROM area_draws GROUP BY area
 """
 
@@ -126,6 +128,11 @@ densities AS (
 
 DENSITY_CURVES = f"WITH {_AREA_DRAWS}, {_densities('area_draws')} FROM densities"
 
+TOTAL_DENSITY_CURVE = f"""
+WITH {_TOTALS}, nation AS (SELECT 'all' AS area, value FROM totals), {_densities("nation")}
+SELECT * EXCLUDE (area) FROM densities
+"""
+
 TOTAL_DOT_BINS = f"""
 WITH {_TOTALS},
 binned AS (
@@ -162,7 +169,8 @@ shares AS (
 breeds AS (SELECT breed, sum(n)::bigint AS n_records FROM shares GROUP BY breed),
 terms AS (
     SELECT chain, draw, breed, value * share AS term FROM area_draws JOIN shares USING (area)
-    UNION ALL SELECT *, unnest((SELECT list(breed) FROM breeds)), 0 FROM (SELECT DISTINCT chain, draw FROM posterior_draws)
+    UNION ALL SELECT *, unnest((SELECT list(breed) FROM breeds)), 0
+    FROM (SELECT DISTINCT chain, draw FROM posterior_draws)
 ),
 totals AS (SELECT breed, sum(term) AS total FROM terms GROUP BY chain, draw, breed)
 SELECT breed, n_records, avg(total) AS posterior_mean, quantile_cont(total, 0.025) AS lower95,

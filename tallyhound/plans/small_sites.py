@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tallyhound.model import scoring, sites
 from tallyhound.model.fitting import Fit, Priors, fit_model
 from tallyhound.model.quadrature import RatePrior
-from tallyhound.sources.storage import scratch_folder
-from tallyhound.sources.tables import COUNT_COLUMNS, load_table, save_table
+from tallyhound.storage import scratch_folder
+from tallyhound.tables import COUNT_COLUMNS, load_table, save_table
 
 SITE_PRIORS = Priors(learn_effect_sds=False)
 PRIOR_MEANS = (0.0, 1.0, 2.0)
@@ -78,9 +78,11 @@ def prior_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_detection_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every provider's detection intercept and slope, and the spread of abundance, learnt from the sites."""
-    return estimates_table(spark, fit_sites(load_table(spark, data_dir, "site_counts"), scratch_folder(spark, "site_fit")))
+    fit = fit_sites(load_table(spark, data_dir, "site_counts"), scratch_folder(spark, "site_fit"))
+    return estimates_table(spark, fit)
 
 
 def site_estimates_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area totals of the sites' abundances under the fitted model."""
-    return add_up_sites(write_site_estimates(load_table(spark, data_dir, "site_counts"), scratch_folder(spark, "sites")))
+    estimates = write_site_estimates(load_table(spark, data_dir, "site_counts"), scratch_folder(spark, "sites"))
+    return add_up_sites(estimates)

@@ -5,16 +5,17 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhound.functions.fields import CENSUS_DATE, age_in_years, is_living, postcode_area
 from tallyhound.operators import categories, dedup, lookups, tabulation
 from tallyhound.operators.match_rows import match_rows
 from tallyhound.operators.release import anonymise, provider_codes
-from tallyhound.sources.delimited import RELEASE_TSV, accepted, parse_lines, rejected
+from tallyhound.sources.delimited import RELEASE_TSV, parse_lines, rejected
 from tallyhound.sources.exports import read_matrix, write_matrix, write_tsv
 from tallyhound.sources.lines import read_lines
-from tallyhound.sources.storage import scratch_folder
-from tallyhound.sources.tables import COUNT_COLUMNS, load_table, save_table
+from tallyhound.storage import checkpoint, scratch_folder
+from tallyhound.tables import COUNT_COLUMNS, load_table, save_table
 
 CATEGORICAL_COLUMNS = ("provider", "breed", "crossbreed", "sex", "area", "status", "microchip")
 
@@ -54,8 +55,11 @@ def tabulate_release(spark: SparkSession, input_path: str, output: str, numbered
     Rejected lines go to ``quarantine``.
     """
     parsed = parse_lines(read_lines(spark, input_path, numbered), RELEASE_TSV)
-    save_table(rejected(parsed), output, "quarantine")
-    cells = tabulation.count_cells(accepted(parsed))
+    # Each rejected line is a group of its own, so one reading of the text gives both counts and quarantine.
+    refusal = F.expr("nvl2(reason, struct(line_id, file_name, line, reason), NULL) AS refusal")
+    groups = checkpoint(parsed.groupBy("area", "provider", refusal).agg(F.count("*").alias("n")))
+    save_table(rejected(groups.select("refusal.*")), output, "quarantine")
+    cells = groups.where("refusal IS NULL").drop("refusal")
     path = export_count_matrix(cells, tabulation.provider_names(cells), output)
 
     matrix, providers = read_matrix(spark, path, "area")

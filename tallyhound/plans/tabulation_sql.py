@@ -2,7 +2,7 @@
 
 from tallyhound.plans.deduplication_sql import phases
 from tallyhound.plans.tabulation import CATEGORICAL_COLUMNS
-from tallyhound.sources.tables import COUNT_COLUMNS
+from tallyhound.tables import COUNT_COLUMNS
 
 AREA_OF_POSTCODE = "nullif(upper(regexp_extract(postcode, '^ *([A-Za-z]{1,2})[0-9]', 1)), '')"
 IS_LIVING = "status = 'Alive' AND age_yrs <= 18.3 AND NOT isnan(age_yrs)"
@@ -37,12 +37,14 @@ living AS (
     SELECT row_id, provider, {AREA_OF_POSTCODE} AS area FROM phase_4
     WHERE status = 'Alive' AND {_IS_MONTH} AND birth_month BETWEEN '2006-03' AND '2024-06'
 )
-SELECT area, provider, count(row_id) AS n FROM {full_grid("living")} LEFT JOIN living USING (area, provider) GROUP BY ALL
+SELECT area, provider, count(row_id) AS n
+FROM {full_grid("living")} LEFT JOIN living USING (area, provider) GROUP BY ALL
 """
 
 CATEGORY_LEVELS = " UNION ALL ".join(
     f"""
-    SELECT '{name}' AS column_name, {name} AS level, row_number() OVER (ORDER BY {name})::int AS code, count(*) AS n_rows
+    SELECT '{name}' AS column_name, {name} AS level, row_number() OVER (ORDER BY {name})::int AS code,
+        count(*) AS n_rows
     FROM released_records WHERE {name} IS NOT NULL GROUP BY {name}"""
     for name in CATEGORICAL_COLUMNS
 )

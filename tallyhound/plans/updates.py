@@ -14,8 +14,8 @@ from tallyhound.operators.merging import keep_first
 from tallyhound.operators.registry import ANIMAL_KEY, pooled_animals, registry_changes, with_outcome
 from tallyhound.plans.deduplication import CORE_OF_MATCH_ROW
 from tallyhound.sources.changelog import DELETED, ChangeLogTable
-from tallyhound.sources.storage import checkpoint, scratch_folder, subfolder
-from tallyhound.sources.tables import BLOCK_COLUMNS, load_table
+from tallyhound.storage import checkpoint, scratch_folder, subfolder
+from tallyhound.tables import BLOCK_COLUMNS, load_table
 
 
 @dataclass(frozen=True)
@@ -81,7 +81,7 @@ class IncrementalDedup:
         incoming = dedup.with_anchor(_with_source(feed, from_feed=True).withColumn("is_sparse", F.lit(True)))
         touched = incoming.select("block").distinct()
 
-        stored_anchors = lookup(self._anchors.read(), touched, ["block"], "left_semi", spread_by=["anchor"])
+        stored_anchors = checkpoint(lookup(self._anchors.read(), touched, ["block"], "left_semi", spread_by=["anchor"]))
         anchors = checkpoint(dedup.merge_same_anchor(stored_anchors.unionByName(incoming).drop("anchor")))
         stored = lookup(self._survivors.read(), touched, ["block"], "left_semi", spread_by=["source_id"])
         survivors = _as_survivors(dedup.merge_anchors(anchors))

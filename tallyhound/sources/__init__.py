@@ -1 +1 @@
-"""Readers, writers and durable intermediate tables."""
+"""Text readers and exports, and stored tables that survive a stop."""

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tallyhound.functions.names import listed, quoted
 from tallyhound.operators.joins import null_safe_join
 from tallyhound.sources.stages import FINISHED_MARKER
-from tallyhound.sources.storage import list_names, read_text, subfolder, write_text
-from tallyhound.sources.tables import save_table
+from tallyhound.storage import list_names, read_text, subfolder, write_text
+from tallyhound.tables import save_table
 
 DELETED = "_deleted"
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
@@ -76,7 +76,7 @@ class ChangeLogTable:
         else:
             kind, rows = _CHANGES, changes
         save_table(rows, self.folder, version_name(version))
-        write_text(self.spark, subfolder(self.folder, version_name(version), FINISHED_MARKER), kind)
+        write_text(self.spark, subfolder(self.folder, version_name(version)), FINISHED_MARKER, kind)
 
     def _combine(self, versions: Sequence[int], pending: Sequence[DataFrame]) -> DataFrame:
         """Apply stored and pending changes to the snapshot, which is not shuffled while they are small."""

@@ -9,8 +9,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhound.sources.storage import content_stamp, read_text, subfolder, write_text
-from tallyhound.sources.tables import save_table
+from tallyhound.storage import content_stamp, read_text, subfolder, write_text
+from tallyhound.tables import save_table
 
 logger = logging.getLogger(__name__)
 
@@ -37,10 +37,10 @@ class Stages:
 
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The named table. ``build`` is called only if no finished one can be reused."""
-        marker = subfolder(self.folder, name, FINISHED_MARKER)
-        if read_text(self.spark, marker) == self.provenance:
+        path = subfolder(self.folder, name)
+        if read_text(self.spark, subfolder(path, FINISHED_MARKER)) == self.provenance:
             logger.info("Reusing the finished stage %s", name)
-            return self.spark.read.parquet(subfolder(self.folder, name))
+            return self.spark.read.parquet(path)
         table = save_table(build(), self.folder, name)
-        write_text(self.spark, marker, self.provenance)
+        write_text(self.spark, path, FINISHED_MARKER, self.provenance)
         return table

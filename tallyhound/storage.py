@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+REPLACED = "_replaced"
 
 
 def subfolder(folder: str, *names: str) -> str:
@@ -37,8 +39,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, where losing an executor does no harm."""
     context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    folder = shared_folder(rows.sparkSession)
+    if urlparse(folder).path not in (context.getCheckpointDir() or ""):
+        context.setCheckpointDir(folder)
     return rows.checkpoint()
 
 
@@ -47,10 +50,25 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file."""
+def vacant_path(spark: SparkSession, folder: str, name: str) -> str:
+    """The path ``folder/name``, ready to be written.
+
+    Whatever an earlier run left there, whole or not, is kept in ``folder/_replaced``. So a rerun replaces
+    its outputs, and yet a mistaken output path can never destroy data.
+    """
+    path = subfolder(folder, name)
     files, location = _locate(spark, path)
-    stream = files.create(location, True)
+    if files.exists(location):
+        _, kept = _locate(spark, subfolder(folder, REPLACED, f"{name}-{uuid.uuid4().hex}"))
+        if not (files.mkdirs(kept.getParent()) and files.rename(location, kept)):
+            raise OSError(f"the earlier {path} could not be moved to {kept.toString()}")
+    return path
+
+
+def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Write a small UTF-8 file, in place of an earlier one."""
+    files, location = _locate(spark, vacant_path(spark, folder, name))
+    stream = files.create(location, False)
     try:
         stream.write(bytearray(text.encode()))
     finally:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhound.operators.summaries import chain_diagnostics, chain_moments
 from tallyhound.sources.changelog import ChangeLogTable
-from tallyhound.sources.storage import subfolder
+from tallyhound.storage import subfolder
 from tallyhound.streaming.runner import StreamingJob, upsert_into
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,16 +13,25 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhound.operators.merging import ROW_TALLY, merge_records, with_row_tally
 from tallyhound.operators.registry import ANIMAL_KEY, count_changes, registry_changes
 from tallyhound.sources.changelog import DELETED, ChangeLogTable
-from tallyhound.sources.storage import subfolder
-from tallyhound.sources.tables import BLOCK_COLUMNS, FEED_FIELDS, schema_of
+from tallyhound.storage import subfolder
 from tallyhound.streaming.runner import StreamingJob, upsert_into
+from tallyhound.tables import BLOCK_COLUMNS, FEED_FIELDS, schema_of
 
 LATE_AFTER_HOURS = 24
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each ``feed_id`` once. Every id is remembered, so a repeat is caught however long it takes to come."""
-    return feed.dropDuplicates(["feed_id"])
+    """Each ``feed_id`` once. Every id is remembered, so a repeat is caught however long it takes to come.
+
+    On a stream Spark drops nothing before the shuffle, so a flood of one row would all go to one task.
+    Each Arrow batch therefore sheds its own repeats first.
+    """
+
+    def shed_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["feed_id"].to_numpy(), return_index=True)[1])
+
+    return feed.mapInArrow(shed_repeats, feed.schema).dropDuplicates(["feed_id"])
 
 
 class StoreOnce(StreamingJob):

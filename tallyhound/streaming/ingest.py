@@ -11,9 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhound.sources.delimited import RECORD_CSV, accepted, parse_lines, rejected
 from tallyhound.sources.lines import split_line_numbers
-from tallyhound.sources.storage import subfolder
-from tallyhound.sources.tables import RECORD_FIELDS, schema_of
+from tallyhound.storage import subfolder
 from tallyhound.streaming.runner import StreamingJob
+from tallyhound.tables import RECORD_FIELDS, schema_of
 
 _ORIGIN_FIELDS = {"line_id": "bigint", "file_name": "string"}
 

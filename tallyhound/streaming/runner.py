@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from tallyhound.session import session_settings
 from tallyhound.sources.changelog import ChangeLogTable
-from tallyhound.sources.storage import subfolder
-from tallyhound.sources.tables import schema_of
+from tallyhound.storage import subfolder
+from tallyhound.tables import schema_of
 
 # State grows with the number of records and animals, so it is kept on disk and not on the heap.
 _DISK_STATE = {
@@ -41,10 +41,15 @@ def watch_text(spark: SparkSession, path: str, files_per_batch: int | None = Non
 
 @dataclass(frozen=True)
 class StreamingJob(ABC):
-    """A job that turns a stream into tables in the ``output`` folder."""
+    """A job that turns a stream into tables in the ``output`` folder.
+
+    Its state is cut into ``state_partitions``, by default the session's shuffle partitions. Spark fixes that
+    number at the first start, so choose it for the size that the state will reach.
+    """
 
     spark: SparkSession
     output: str
+    state_partitions: int | None = field(default=None, kw_only=True)
 
     @abstractmethod
     def sinks(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:
@@ -57,7 +62,10 @@ class StreamingJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start a batch ``every`` so often, such as "5 minutes"; without it, take what has arrived and end."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with session_settings(self.spark, _DISK_STATE):
+        settings = {name: self.spark.conf.get(name, value) for name, value in _DISK_STATE.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with session_settings(self.spark, settings):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=subfolder(self.output, "progress", name))
                 for name, writer in self.sinks(stream).items()

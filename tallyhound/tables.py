@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhound.functions.names import quoted
-from tallyhound.sources.storage import subfolder
+from tallyhound.storage import subfolder, vacant_path
 
 # The fields of a pooled provider record, in file order.
 RECORD_FIELDS = {
@@ -91,8 +91,11 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def save_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write rows as the Parquet table ``folder/name``, in place of an earlier one, and read it back."""
-    path = subfolder(folder, name)
-    rows.write.parquet(path, mode="overwrite")
+def save_table(rows: DataFrame, folder: str, name: str, split_by: str | None = None) -> DataFrame:
+    """Write rows as the Parquet table ``folder/name``, in place of an earlier one, and read it back.
+
+    With ``split_by``, each value of that column gets a subfolder, which is a table in its own right.
+    """
+    path = vacant_path(rows.sparkSession, folder, name)
+    rows.write.parquet(path, partitionBy=split_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

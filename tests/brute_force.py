@@ -68,7 +68,9 @@ def metropolis(counts: np.ndarray, z: np.ndarray, sweeps: int) -> dict[str, np.n
         intercept = update(
             intercept, nudged(intercept, 0.3), lambda a: cells(size, a, slope).sum(axis=0) - (a / sds[1]) ** 2 / 2
         )
-        slope = update(slope, nudged(slope, 0.2), lambda b: cells(size, intercept, b).sum(axis=0) - (b / sds[2]) ** 2 / 2)
+        slope = update(
+            slope, nudged(slope, 0.2), lambda b: cells(size, intercept, b).sum(axis=0) - (b / sds[2]) ** 2 / 2
+        )
         lengths, squares = np.array([(len(x), x @ x) for x in (log_rate, intercept, slope)]).T
         moved = nudged(sds, 0.3)
         sds = update(

@@ -6,13 +6,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhound.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session, session_settings
-from tests.helpers import SCHEMAS, write_tables
+from tallyhound.session import build_session, session_settings
+from tests.helpers import SCHEMAS, SPLIT_EVERYTHING, write_tables
 from tests.odd_tables import odd_tables
 
-# Limits so low that a handful of rows takes the routes that are meant for very large data.
-SPLIT_EVERYTHING = {ROWS_PER_TASK: "4", BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:

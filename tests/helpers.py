@@ -13,14 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhound.sources.tables import (
-    COUNT_COLUMNS,
-    DRAW_FIELDS,
-    FEED_FIELDS,
-    RECORD_FIELDS,
-    RELEASE_FIELDS,
-    schema_of,
-)
+from tallyhound.session import BROADCAST_BYTES, ROWS_PER_TASK
+from tallyhound.tables import COUNT_COLUMNS, DRAW_FIELDS, FEED_FIELDS, RECORD_FIELDS, RELEASE_FIELDS, schema_of
 
 SCHEMAS = {
     "raw_records": schema_of({"row_id": "bigint", **RECORD_FIELDS}),
@@ -39,6 +33,9 @@ SCHEMAS = {
     "provider_effects": "provider string, intercept double, slope double",
 }
 
+# Limits so low that a handful of rows takes the routes that are meant for very large data.
+SPLIT_EVERYTHING = {ROWS_PER_TASK: "4", BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 Rows = Iterable[Sequence | Mapping]
 
 

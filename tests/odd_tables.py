@@ -6,7 +6,7 @@ import math
 import random
 from datetime import date, datetime, timedelta
 
-from tallyhound.sources.tables import CORE_COLUMNS, COUNT_COLUMNS, RECORD_FIELDS, RELEASE_FIELDS
+from tallyhound.tables import CORE_COLUMNS, COUNT_COLUMNS, RECORD_FIELDS, RELEASE_FIELDS
 
 NAN, INFINITY = math.nan, math.inf
 
@@ -211,7 +211,8 @@ def _posterior_draws(pick: random.Random) -> list[tuple]:
         **{f"beta[{j}]": lambda: pick.gauss(0, 1) for j in range(2, 9)},
     }
     rows = [(*key, name, make()) for key in keys for name, make in makers.items() if (key, name) != ((1, 2), "N_i[1]")]
-    rows += [(1, 1, "once", 5.0), (7, 1, "twice", 1.0), (7, 2, "twice", 2.0), (1, 1, "apart", 1.0), (2, 1, "apart", 2.0)]
+    rows += [(1, 1, "once", 5.0), (7, 1, "twice", 1.0), (7, 2, "twice", 2.0)]
+    rows += [(1, 1, "apart", 1.0), (2, 1, "apart", 2.0)]
     rows += [(chain, draw, "stuck", chain / 10) for chain in (1, 2) for draw in (1, 2, 3)]
     pick.shuffle(rows)
     return rows

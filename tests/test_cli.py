@@ -1,5 +1,6 @@
 """The subcommands, chained as a user would chain them."""
 
+import shlex
 import shutil
 
 import pytest
@@ -12,18 +13,18 @@ from tests.helpers import assert_matches_sql, exported_lines, run_sql
 @pytest.fixture
 def run(spark, sample_dir, tmp_path):
     def command(line):
-        main([word.format(data=sample_dir, out=tmp_path) for word in f"{line} --output {{out}}".split()])
+        main([word.format(data=sample_dir, out=tmp_path) for word in shlex.split(f"{line} --output {{out}}")])
 
     return command
 
 
 def test_from_pooled_records_to_reports(spark, run, tmp_path):
-    lookups = "--humans {data}/area_humans.parquet --estimates {data}/area_estimates.parquet"
+    inputs = "--records {out}/parsed/outcome=accepted --humans {data}/area_humans.parquet"
     run("release --records {data}/raw_records.parquet --census 2024-06-30")
     run("tabulate --input {out}/release_tsv")
     run("ingest release --input {out}/release_tsv")
-    run("estimate --records {out}/records --humans {data}/area_humans.parquet --draws-per-chain 20 --seed 7")
-    run("report --draws {out}/draws --records {out}/records " + lookups)
+    run("estimate --draws-per-chain 20 --seed 7 " + inputs)
+    run("report --draws {out}/draws --estimates {data}/area_estimates.parquet " + inputs)
 
     total = spark.read.parquet(str(tmp_path / "national_total")).first()
     areas = spark.read.parquet(str(tmp_path / "area_report")).collect()
@@ -36,6 +37,16 @@ def test_as_coded_mode_keeps_every_field(spark, run, tmp_path):
     assert "name_original" in spark.read.parquet(str(tmp_path / "survivors")).columns
 
 
+def test_csv_with_headings_of_its_own(run, tmp_path):
+    # The records are made up for the test.
+    header = '"Pet.name",Chip 1,ALT,Town,STATUS'
+    (tmp_path / "pooled.csv").write_text("\n".join([header, "Rex,007,NA,P,Alive", header, "Rex,,,P,Dead"]))
+    roles = "--block Pet.name --chip 'Chip 1' --chip2 ALT --postcode Town --status STATUS"
+    run("dedup-csv --input {out}/pooled.csv --own-header " + roles)
+    exported = exported_lines(tmp_path / "records_csv")
+    assert exported == ["row_id,Pet.name,Chip 1,ALT,Town,STATUS", "2,Rex,007,,P,Dead"]
+
+
 def test_phases_can_end_early(run, tmp_path):
     run("dedup-phases --records {data}/raw_records.parquet --last-phase 1")
     assert sorted(path.name for path in tmp_path.iterdir()) == ["phase_1", "phase_losses"]

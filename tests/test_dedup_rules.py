@@ -109,13 +109,15 @@ def test_unknown_mode_is_refused(spark):
         deduplication.surviving_rows(frame(spark, [], "raw_records"), mode="fuzzy")
 
 
-def test_rerun_replaces_the_survivors_and_nothing_else(spark, tmp_path):
+def test_rerun_replaces_the_survivors_and_destroys_nothing(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     records = frame(spark, [{"row_id": 1, "chip": "a"}, {"row_id": 2, "chip": "b"}], "raw_records")
     deduplication.deduplicate_table(records, str(tmp_path))
     deduplication.deduplicate_table(records.where(F.col("row_id") == 2), str(tmp_path))
     assert as_rows(spark.read.parquet(str(tmp_path / "survivors")).select("row_id")) == [(2,)]
     assert (tmp_path / "notes.txt").read_text() == "keep me"
+    (earlier,) = (tmp_path / "_replaced").iterdir()
+    assert spark.read.parquet(str(earlier)).count() == 2
 
 
 def test_verification_fails_on_duplicates(spark):

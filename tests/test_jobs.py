@@ -8,7 +8,7 @@ from tallyhound.plans import deduplication, profiling, tabulation, updates, upda
 from tallyhound.sources.changelog import DELETED, ChangeLogTable, version_name
 from tallyhound.sources.delimited import RELEASE_TSV, accepted, parse_lines
 from tallyhound.sources.lines import read_lines
-from tallyhound.sources.tables import RECORD_FIELDS, RELEASE_FIELDS, load_table
+from tallyhound.tables import RECORD_FIELDS, RELEASE_FIELDS, load_table
 from tests.helpers import as_rows, assert_matches_sql, assert_same_rows, exported_lines, file_times, frame
 
 
@@ -54,7 +54,8 @@ def test_sparse_and_complete_outputs_hold_every_record_once(spark, odd_dir, tmp_
     records = load_table(spark, odd_dir, "raw_records")
     profiling.split_sparse_records(records, str(tmp_path))
     sparse, complete = (spark.read.parquet(f"{tmp_path}/by_filling/filling={name}") for name in ("sparse", "complete"))
-    assert (sparse.agg({"missing_count": "min"}).first()[0], complete.agg({"missing_count": "max"}).first()[0]) == (15, 14)
+    assert sparse.selectExpr("min(missing_count)").first()[0] == 15
+    assert complete.selectExpr("max(missing_count)").first()[0] == 14
     assert_same_rows(sparse.union(complete).select(records.columns), records)
 
 
@@ -96,12 +97,14 @@ def test_codes_turn_back_into_text(spark, odd_dir):
 
 
 def test_registry_inserts_and_reconciles(spark, tmp_path):
+    def records(table, id_column, *rows):
+        return frame(spark, [dict(zip([id_column, "chip", "provider", "status"], row)) for row in rows], table)
+
     registry = updates.ChipRegistry(spark, str(tmp_path))
     pooled = [(5, "a", "vets", "Alive"), (6, "b", "vets", "Alive"), (7, None, "vets", "Alive")]
-    registry.load(frame(spark, [dict(zip(["row_id", "chip", "provider", "status"], row)) for row in pooled], "raw_records"))
-    for delivery in ([(9, "c", "late", None), (1, "a", "shelter", "Dead")], [(2, "c", "early", "Alive"), (3, "b", None, None)]):
-        rows = [dict(zip(["feed_id", "chip", "provider", "status"], row)) for row in delivery]
-        registry.merge(frame(spark, rows, "record_feed"))
+    registry.load(records("raw_records", "row_id", *pooled))
+    registry.merge(records("record_feed", "feed_id", (9, "c", "late", None), (1, "a", "shelter", "Dead")))
+    registry.merge(records("record_feed", "feed_id", (2, "c", "early", "Alive"), (3, "b", None, None)))
     assert as_rows(registry.read().select("chip", "provider", "status", "outcome")) == [
         ("a", "vets", "Dead", "updated"),
         ("b", "vets", "Alive", "unchanged"),

@@ -5,7 +5,8 @@ import importlib
 import pytest
 
 from tallyhound.cli import named_queries
-from tests.helpers import assert_matches_sql
+from tallyhound.session import session_settings
+from tests.helpers import SPLIT_EVERYTHING, assert_matches_sql
 
 QUERIES = named_queries()
 STATEMENTS = {
@@ -21,3 +22,22 @@ def test_query_matches_sql(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
     result = QUERIES[name](spark, data_dir)
     assert_matches_sql(result, STATEMENTS[name], data_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "area_provider_counts",
+        "breed_population_estimates",
+        "chip_link_groups",
+        "density_curves",
+        "draw_deviance",
+        "hpd_intervals",
+        "national_total",
+        "posterior_summary",
+        "second_chip_trim_audit",
+    ],
+)
+def test_routes_for_large_data_match_sql(spark, odd_dir, name):
+    with session_settings(spark, SPLIT_EVERYTHING):
+        assert_matches_sql(QUERIES[name](spark, odd_dir), STATEMENTS[name], odd_dir)

@@ -10,7 +10,7 @@ from tallyhound.model import fitting
 from tallyhound.model.quadrature import RatePrior, likelihood_derivatives, site_posterior
 from tallyhound.plans import small_sites
 from tallyhound.plans.tabulation_sql import Z_SCORE
-from tallyhound.sources.tables import COUNT_COLUMNS
+from tallyhound.tables import COUNT_COLUMNS
 from tests import brute_force
 from tests.helpers import as_rows, assert_same_rows, frame, run_sql, write_tables
 
@@ -75,7 +75,9 @@ def usable_sites(data_dir):
 def test_site_posteriors_and_prior_grid_equal_brute_force(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     sites = usable_sites(data_dir)
-    expected = [(site_id, max(counts), *brute_force.site_posterior(counts, logits, 0, 2)) for site_id, counts, logits in sites]
+    expected = [
+        (site_id, max(counts), *brute_force.site_posterior(counts, logits, 0, 2)) for site_id, counts, logits in sites
+    ]
     assert_same_rows(small_sites.site_abundance_posterior(spark, data_dir), expected, tolerance=1e-6)
 
     grid = []
@@ -105,17 +107,21 @@ def test_fit_is_the_maximum_of_the_brute_force_objective(spark, tmp_path, rate_s
     distinct, copies = np.unique(np.column_stack([z, counts]), axis=0, return_counts=True)
 
     def objective(point):
-        sites = [brute_force.site_posterior(row[1:].astype(int), point[:2] + row[0] * point[2:4], 0, point[4], 400) for row in distinct]
+        sites = [
+            brute_force.site_posterior(row[1:].astype(int), point[:2] + row[0] * point[2:4], 0, point[4], top=400)
+            for row in distinct
+        ]
         return copies @ np.array(sites)[:, 2] - point[:4] @ point[:4] / 8
 
-    steps, at = 1e-3 * np.eye(5), fit.estimates
-    gradient = np.array([objective(at + a) - objective(at - a) for a in steps]) / 2e-3
+    def slopes(function, point):
+        return np.array([function(point + step) - function(point - step) for step in 1e-3 * np.eye(5)]) / 2e-3
+
+    gradient = slopes(objective, fit.estimates)
     assert gradient[:4] == pytest.approx(0, abs=0.02)
     if rate_sd > 2:
-        assert at[4] == 2 and gradient[4] > 0
+        assert fit.rate_prior.sd == 2 and gradient[4] > 0
         return
-    hessian = [[objective(at + a + b) - objective(at + a - b) - objective(at - a + b) + objective(at - a - b) for a in steps] for b in steps]
-    covariance = np.linalg.inv(-np.array(hessian) / 4e-6)
+    covariance = np.linalg.inv(-slopes(lambda point: slopes(objective, point), fit.estimates))
     assert covariance @ gradient == pytest.approx(0, abs=1e-3)
     assert fit.covariance == pytest.approx(covariance, rel=0.01, abs=1e-5)
 
@@ -131,10 +137,15 @@ def test_fit_of_sites_without_extra_spread_ends_at_the_lower_bound(spark, tmp_pa
 def test_fit_converges_quickly_on_counts_in_the_billions(spark, tmp_path, slopes):
     random = np.random.default_rng(0)
     z, intercepts = random.normal(size=100), np.array([0.5, -0.5, -1.5, -3.0])
-    counts = brute_force.simulate_counts(z, random.integers(10**9, 10**10, 100), intercepts, slopes, random)
-    fit = fitting.fit_model(as_sites(spark, z, counts), "ABCD", str(tmp_path), fitting.Priors(rate_mean=22))
-    assert fit.converged and fit.steps < 25
-    assert np.all(np.abs(fit.effects.intercepts - intercepts) < 4 * np.sqrt(np.diag(fit.covariance))[:4])
+    abundance = random.integers(10**9, 10**10, 100)
+    sites = as_sites(spark, z, brute_force.simulate_counts(z, abundance, intercepts, slopes, random))
+    off_centre, centred = (
+        fitting.fit_model(sites, "ABCD", str(tmp_path), fitting.Priors(rate_mean=mean))
+        for mean in (22, float(np.log(abundance).mean()))
+    )
+    assert all(fit.converged and fit.steps < 25 for fit in (off_centre, centred))
+    # The counts say little about the overall level, so only a prior centred on the truth can recover it.
+    assert np.all(np.abs(centred.effects.intercepts - intercepts) < 4 * np.sqrt(np.diag(centred.covariance))[:4])
 
 
 def test_stopped_fit_resumes_from_its_last_saved_step(spark, tmp_path, monkeypatch):

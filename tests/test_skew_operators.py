@@ -10,8 +10,7 @@ from tallyhound.operators.components import connected_components
 from tallyhound.operators.joins import fits_broadcast, lookup, null_safe_join, skew_join, with_group_aggregate
 from tallyhound.operators.ranking import with_position, with_rank
 from tallyhound.session import BROADCAST_BYTES, session_settings
-from tests.conftest import SPLIT_EVERYTHING
-from tests.helpers import as_rows, assert_same_rows, frame
+from tests.helpers import SPLIT_EVERYTHING, as_rows, assert_same_rows, frame
 
 FIXED_PARTITIONS = SPLIT_EVERYTHING | {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
 
@@ -32,7 +31,8 @@ def largest_share(rows) -> float:
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_skew_join_equals_a_plain_join(spark, skewed, how):
     names = frame(spark, [(None, "none"), (None, "again"), ("5", "five"), ("x", "unused")], "key string, name string")
-    assert_same_rows(skew_join(skewed, names, ["key"], how, spread_by=["id"]), null_safe_join(skewed, names, ["key"], how))
+    expected = null_safe_join(skewed, names, ["key"], how)
+    assert_same_rows(skew_join(skewed, names, ["key"], how, spread_by=["id"]), expected)
 
 
 def test_skew_join_refuses_keys_that_would_hash_differently(spark):

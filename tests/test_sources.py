@@ -12,7 +12,7 @@ from tallyhound.sources.delimited import RECORD_CSV, TextFormat, accepted, parse
 from tallyhound.sources.exports import read_csv, read_matrix, write_csv, write_labelled_csv, write_matrix, write_tsv
 from tallyhound.sources.lines import read_lines
 from tallyhound.sources.stages import Stages
-from tallyhound.sources.storage import CHECKPOINT_DIR, shared_folder
+from tallyhound.storage import CHECKPOINT_DIR, shared_folder
 from tests.helpers import as_rows, assert_same_rows, exported_lines, frame
 from tests.odd_tables import AWKWARD_TEXTS
 

@@ -7,11 +7,11 @@ import pytest
 
 from tallyhound.plans.reporting_sql import CHAIN_DIAGNOSTICS
 from tallyhound.sources.changelog import ChangeLogTable
-from tallyhound.sources.tables import DRAW_FIELDS, FEED_FIELDS
 from tallyhound.streaming.chains import ChainMonitor
 from tallyhound.streaming.feed import CurrentAnimals, DailyCompleteness, LivingCounts, StoreOnce
 from tallyhound.streaming.ingest import CsvIngest
 from tallyhound.streaming.runner import watch_tables, watch_text
+from tallyhound.tables import DRAW_FIELDS, FEED_FIELDS
 from tests.helpers import arrow_table, as_rows, assert_matches_sql
 
 
@@ -21,6 +21,7 @@ def record(feed_id, chip, provider, postcode, status, recorded_day=1):
     return fields | {"recorded_at": recorded, "received_at": datetime(2024, 7, 3, 23, 30)}
 
 
+JULY_1, JULY_2 = date(2024, 7, 1), date(2024, 7, 2)
 FIRST_FILE = [
     record(5, "a", "vets", "QB1 1AA", "Alive", recorded_day=2),
     record(5, "a", "vets", "QB1 1AA", "Alive", recorded_day=2),
@@ -45,8 +46,8 @@ EXPECTED = {
     ),
     DailyCompleteness: (
         ["provider", "recorded_day", "n_records", "with_postcode", "late_records"],
-        [("vets", date(2024, 7, 1), 1, 1, 1), ("vets", date(2024, 7, 2), 1, 1, 0)],
-        [("shelter", date(2024, 7, 1), 1, 1, 1), ("vets", date(2024, 7, 1), 2, 1, 2), ("vets", date(2024, 7, 2), 1, 1, 0)],
+        [("vets", JULY_1, 1, 1, 1), ("vets", JULY_2, 1, 1, 0)],
+        [("shelter", JULY_1, 1, 1, 1), ("vets", JULY_1, 2, 1, 2), ("vets", JULY_2, 1, 1, 0)],
     ),
 }
 

@@ -9,14 +9,11 @@ from tallyhound.operators import summaries
 from tallyhound.operators.quantiles import group_quantiles, shortest_intervals
 from tallyhound.operators.trend import quadratic_trend, student_quantile
 from tallyhound.plans import profiling, profiling_sql, reporting, reporting_sql
-from tallyhound.session import session_settings
-from tests.conftest import SPLIT_EVERYTHING
-from tests.helpers import as_rows, assert_matches_sql, assert_same_rows, frame, run_sql, write_tables
-from tests.test_queries_against_sql import QUERIES, STATEMENTS
+from tests.helpers import as_rows, assert_same_rows, frame, run_sql, write_tables
 
 
 def draws_of(spark, *chains):
-    rows = [(chain, draw, "x", float(value)) for chain, values in enumerate(chains) for draw, value in enumerate(values)]
+    rows = [(chain, draw, "x", float(x)) for chain, values in enumerate(chains) for draw, x in enumerate(values)]
     return frame(spark, rows, "posterior_draws")
 
 
@@ -40,15 +37,6 @@ def test_diagnostics_do_not_depend_on_the_size_of_the_values(spark, offset):
     assert_same_rows(diagnostics, [(math.sqrt(2), 1.632993, 2.666667)], tolerance=1e-6)
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["posterior_summary", "hpd_intervals", "national_total", "density_curves", "breed_population_estimates", "draw_deviance"],
-)
-def test_split_routes_match_sql(spark, odd_dir, name):
-    with session_settings(spark, SPLIT_EVERYTHING):
-        assert_matches_sql(QUERIES[name](spark, odd_dir), STATEMENTS[name], odd_dir)
-
-
 @pytest.mark.parametrize(
     ("degrees", "expected"),
     [(1, math.tan(0.475 * math.pi)), (2, 0.95 / math.sqrt(2 * 0.975 * 0.025)), (10, 2.228138852), (120, 1.979930405)],
@@ -64,7 +52,8 @@ def test_trend_equals_a_direct_least_squares_fit(spark, request, tables):
     x, y = np.array([point[1:] for point in points], dtype=float).T
     q, r = np.linalg.qr(np.vander(x, 3, increasing=True))
     coefficients, fitted = np.linalg.solve(r, q.T @ y), q @ q.T @ y
-    margin = student_quantile(0.975, len(x) - 3) * np.sqrt((q**2).sum(axis=1) * ((y - fitted) ** 2).sum() / (len(x) - 3))
+    variance = ((y - fitted) ** 2).sum() / (len(x) - 3)
+    margin = student_quantile(0.975, len(x) - 3) * np.sqrt((q**2).sum(axis=1) * variance)
     expected = [(*point, *coefficients, f, f - m, f + m) for point, f, m in zip(points, fitted, margin)]
     assert_same_rows(reporting.quadratic_trend(spark, data_dir), expected)
 
