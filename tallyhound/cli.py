@@ -26,21 +26,21 @@ from tallyhound.plans import (
 )
 from tallyhound.session import build_session
 from tallyhound.sources.delimited import RECORD_CSV, RELEASE_TSV, format_from_header, parse_lines, parse_lookups
-from tallyhound.sources.lines import read_lines
+from tallyhound.sources.lines import LineLayout, read_lines
 from tallyhound.streaming.chains import ChainMonitor
 from tallyhound.streaming.feed import CurrentAnimals, DailyCompleteness, LivingCounts, StoreOnce
 from tallyhound.streaming.ingest import CsvIngest
-from tallyhound.streaming.runner import watch_tables, watch_text
-from tallyhound.tables import DRAW_FIELDS, FEED_FIELDS, save_table
+from tallyhound.tables import save_table
 
 _PLANS = (ingest, profiling, deduplication, audits, updates, tabulation, estimation, small_sites, reporting)
 _STORES = {"registry": updates.ChipRegistry, "dedup": updates.IncrementalDedup}
-_TABLE_STREAMS = {
-    "store-once": (StoreOnce, FEED_FIELDS),
-    "current-animals": (CurrentAnimals, FEED_FIELDS),
-    "living-counts": (LivingCounts, FEED_FIELDS),
-    "daily-completeness": (DailyCompleteness, FEED_FIELDS),
-    "chain-monitor": (ChainMonitor, DRAW_FIELDS),
+_STREAMS = {
+    "ingest-csv": CsvIngest,
+    "store-once": StoreOnce,
+    "current-animals": CurrentAnimals,
+    "living-counts": LivingCounts,
+    "daily-completeness": DailyCompleteness,
+    "chain-monitor": ChainMonitor,
 }
 _PATH_HELP = {
     "input": "the files to read",
@@ -48,6 +48,7 @@ _PATH_HELP = {
     "humans": "a Parquet table of area and human_pop",
     "estimates": "a Parquet table of area and previous_estimate",
     "draws": "a Parquet table of chain, draw, parameter and value",
+    "model": "the output folder of an earlier estimate or census",
     "sites": "a Parquet table of sites with a count column for each provider",
     "tables": "a folder of NAME.parquet tables",
     "output": "the folder in whose subfolders the results go",
@@ -73,7 +74,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load text files into a typed table and a quarantine."""
-    lines = read_lines(spark, args.input, args.numbered)
+    lines = read_lines(spark, args.input, _layout(args))
     if args.kind == "lookups":
         parsed = parse_lookups(lines)
     else:
@@ -89,8 +90,8 @@ def _dedup(spark: SparkSession, args: Namespace) -> None:
 
 def _dedup_csv(spark: SparkSession, args: Namespace) -> None:
     """Deduplicate pooled CSV files into a CSV export."""
-    layout = {"numbered": args.numbered, "own_header": args.own_header}
-    deduplication.deduplicate_csv(spark, args.input, args.output, _spec(args), args.mode, **layout)
+    reading = {"layout": _layout(args), "own_header": args.own_header}
+    deduplication.deduplicate_csv(spark, args.input, args.output, _spec(args), args.mode, **reading)
 
 
 def _dedup_phases(spark: SparkSession, args: Namespace) -> None:
@@ -120,7 +121,7 @@ def _release(spark: SparkSession, args: Namespace) -> None:
 
 def _tabulate(spark: SparkSession, args: Namespace) -> None:
     """Count tab-separated release files into the area by provider matrix."""
-    tabulation.tabulate_release(spark, args.input, args.output, args.numbered)
+    tabulation.tabulate_release(spark, args.input, args.output, _layout(args))
 
 
 def _estimate(spark: SparkSession, args: Namespace) -> None:
@@ -129,6 +130,12 @@ def _estimate(spark: SparkSession, args: Namespace) -> None:
     estimation.write_population_estimate(records, humans, args.output, _settings(args))
 
 
+def _draw(spark: SparkSession, args: Namespace) -> None:
+    """Make further draws from a saved model."""
+    settings = estimation.EstimateSettings(args.seed, args.chains, args.draws_per_chain)
+    save_table(estimation.draw_from_saved_model(spark, args.model, settings), args.output, "draws")
+
+
 def _census(spark: SparkSession, args: Namespace) -> None:
     """Go from pooled records to the per-area population report; resumes after a stop."""
     paths = (args.records, args.humans, args.estimates, args.output)
@@ -153,14 +160,9 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a result current as files arrive; resumes after a stop."""
-    if args.job == "ingest-csv":
-        job = CsvIngest(spark, args.output, args.numbered)
-        stream = watch_text(spark, args.input, args.files_per_batch)
-    else:
-        job_type, fields = _TABLE_STREAMS[args.job]
-        job = job_type(spark, args.output)
-        stream = watch_tables(spark, args.input, fields, args.files_per_batch)
-    job.run(stream, args.every)
+    job_type = _STREAMS[args.job]
+    job = CsvIngest(spark, args.output, _layout(args)) if job_type is CsvIngest else job_type(spark, args.output)
+    job.run(job.watch(args.input, args.files_per_batch), args.every)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -168,6 +170,10 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     save_table(named_queries()[args.name](spark, args.tables), args.output, args.name)
 
 
+def _layout(args: Namespace) -> LineLayout:
+    return LineLayout(args.numbered)
+
+
 def _spec(args: Namespace) -> DedupSpec:
     roles = {role: getattr(args, role) for role in _ROLE_HELP}
     return DedupSpec(block=tuple(args.block), dropped=tuple(args.drop), max_missing=args.max_missing, **roles)
@@ -205,6 +211,7 @@ def _parser() -> ArgumentParser:
     command(_release, "records")
     command(_tabulate, "input")
     command(_estimate, "records", "humans")
+    command(_draw, "model")
     command(_census, "records", "humans", "estimates")
     command(_fit_sites, "sites")
     command(_report, "draws", "records", "humans", "estimates")
@@ -230,14 +237,14 @@ def _parser() -> ArgumentParser:
     option([_update], "--deliveries", "Parquet tables of feed records", nargs="*", default=())
     option([_release, _census], "--census", "the day of the census", type=date.fromisoformat, default=CENSUS_DATE)
 
-    fitting, usual = [_estimate, _census], estimation.EstimateSettings()
-    option(fitting, "--seed", "equal seeds give equal results", type=int, default=usual.seed)
-    option(fitting, "--chains", "independent sets of draws", type=int, default=usual.chains)
-    option(fitting, "--draws-per-chain", "draws in each set", type=int, default=usual.draws)
+    fitting, drawing, usual = [_estimate, _census], [_estimate, _census, _draw], estimation.EstimateSettings()
+    option(drawing, "--seed", "equal seeds give equal results", type=int, default=usual.seed)
+    option(drawing, "--chains", "independent sets of draws", type=int, default=usual.chains)
+    option(drawing, "--draws-per-chain", "draws in each set", type=int, default=usual.draws)
     option(fitting, "--rate-mean", "the prior mean of log abundance", type=float, default=usual.priors.rate_mean)
     option(fitting, "--max-rate-sd", "the bound on its prior sd", type=float, default=usual.priors.max_rate_sd)
 
-    option([_stream], "job", "the result to keep", choices=["ingest-csv", *_TABLE_STREAMS])
+    option([_stream], "job", "the result to keep", choices=list(_STREAMS))
     option([_stream], "--every", "such as '5 minutes'; without it, take what has arrived and end")
     option([_stream], "--files-per-batch", "the most files that one batch takes", type=int)
     option([_query], "name", "one of: %(choices)s", choices=sorted(named_queries()), metavar="NAME")

@@ -11,6 +11,8 @@ Each phase can be run alone; ``deduplicate`` gives the result of all four in few
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ BEST_IDENTIFIED_FIRST = ("chip IS NULL", "chip2 IS NULL", *FIRST)
 IDENTITY = ("chip", "block")
 LOCALITY = ("postcode", "block")
 ANCHOR = ("anchor", "block")
+COMPONENT = ("component", "block")
 COPY_KEY = ("fingerprint", "if(is_sparse, row_id, NULL)")
 
 # A row's anchor is what it is known by within its block: a chip, or failing that its postcode. The last
@@ -53,12 +56,12 @@ def merge_linked_chips(rows: DataFrame, tallies: Tallies = NO_TALLIES) -> DataFr
     ``n_chips``, the number of distinct chips in the merged rows.
     """
     labels = chip_components(rows)
-    chips = labels.groupBy("component", "block").agg(F.count("*").alias("n_chips"))
-    groups = merge_records(with_anchor(rows.where(_HAS_IDENTIFIER)), ANCHOR, BEST_IDENTIFIED_FIRST, tallies)
-    merged = merge_components(groups, labels, tallies).join(chips, ["component", "block"], "left")
-    return merged.selectExpr("* EXCEPT (anchor, component, n_chips)", "coalesce(n_chips, 1) AS n_chips").unionByName(
-        rows.where(f"NOT {_HAS_IDENTIFIER}").selectExpr("*", "0L AS n_chips")
-    )
+    chips = labels.groupBy(*COMPONENT).agg(F.count("*").alias("n_chips"))
+    groups = checkpoint(merge_same_anchor(rows.where(_HAS_IDENTIFIER), tallies, BEST_IDENTIFIED_FIRST))
+    linked = merge_components(groups, labels, tallies).join(chips, list(COMPONENT))
+    unlinked = groups.where("NOT is_linked").selectExpr("*", "1L AS n_chips")
+    merged = linked.drop("component").unionByName(unlinked).drop("anchor", "is_linked")
+    return merged.unionByName(rows.where(f"NOT {_HAS_IDENTIFIER}").selectExpr("*", "0L AS n_chips"))
 
 
 def merge_same_postcode(rows: DataFrame, tallies: Tallies = NO_TALLIES) -> DataFrame:
@@ -76,19 +79,31 @@ def with_anchor(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"{_ANCHOR_OF_ROW} AS anchor")
 
 
-def merge_same_anchor(rows: DataFrame, tallies: Tallies = NO_TALLIES) -> DataFrame:
+def merge_same_anchor(
+    rows: DataFrame, tallies: Tallies = NO_TALLIES, order: Sequence[str] = CHIPPED_FIRST
+) -> DataFrame:
     """Do in one aggregation every merge that needs no knowledge of other groups, and add ``anchor``.
 
     That is all of phase 2, phase 3 for rows with only a second chip, and phase 4 among rows with no chip
     at all. Exact copies share an anchor, so phase 1 comes with it and whole records are never compared.
+
+    A row with two chips also leaves a weightless mention under its second. So each group learns whether it
+    may be linked to another (``is_linked``), and the many that are not can skip the rest of phase 3.
     """
-    return merge_records(with_anchor(rows), ANCHOR, CHIPPED_FIRST, tallies)
+    entries = (
+        rows.selectExpr("*", "coalesce(chip != chip2, false) AS is_linked")
+        .selectExpr("*", "explode_outer(if(is_linked, array(false, true), array(false))) AS is_mention")
+        .selectExpr("*", f"if(is_mention, concat(chip2, 'c'), {_ANCHOR_OF_ROW}) AS anchor")
+    )
+    entries = _blank_where(entries, "is_mention", ["status", *tallies])
+    groups = merge_records(entries, ANCHOR, ["is_mention", *order], {**tallies, "is_linked": "bool_or(is_linked)"})
+    return groups.where("NOT is_mention").drop("is_mention")
 
 
 def merge_anchors(groups: DataFrame, tallies: Tallies = NO_TALLIES) -> DataFrame:
     """Finish phases 3 and 4 on the stored result of ``merge_same_anchor``."""
-    linked = merge_components(groups, chip_components(groups), tallies).drop("anchor", "component")
-    return _merge_into_hosts(checkpoint(linked), tallies)
+    linked = checkpoint(merge_components(groups, chip_components(groups), tallies).drop("component"))
+    return _merge_into_hosts(groups.where("NOT is_linked").unionByName(linked).drop("anchor", "is_linked"), tallies)
 
 
 def chip_components(rows: DataFrame) -> DataFrame:
@@ -97,11 +112,19 @@ def chip_components(rows: DataFrame) -> DataFrame:
     return connected_components(links, ["block"]).withColumnRenamed("node", "anchor")
 
 
+def with_component(groups: DataFrame, labels: DataFrame) -> DataFrame:
+    """The groups that may be linked, each with its ``component``: its own anchor if it turned out not to be."""
+    labelled = groups.where("is_linked").join(labels, list(ANCHOR), "left")
+    return labelled.withColumn("component", F.expr("coalesce(component, anchor)"))
+
+
 def merge_components(groups: DataFrame, labels: DataFrame, tallies: Tallies = NO_TALLIES) -> DataFrame:
-    """Merge rows, one per anchor, by their ``chip_components``. An unlinked anchor is its own ``component``."""
-    linked = merge_records(groups.join(labels, list(ANCHOR)), ["component", "block"], BEST_IDENTIFIED_FIRST, tallies)
-    unlinked = groups.join(labels, list(ANCHOR), "left_anti").selectExpr("*", "anchor AS component")
-    return unlinked.unionByName(linked)
+    """Merge the groups that may be linked into one row for each of their ``chip_components``."""
+    return merge_records(with_component(groups, labels), COMPONENT, BEST_IDENTIFIED_FIRST, tallies)
+
+
+def _blank_where(rows: DataFrame, condition: str, columns: Sequence[str]) -> DataFrame:
+    return rows.withColumns({name: F.expr(f"if({condition}, NULL, {quoted(name)})") for name in columns})
 
 
 def _merge_into_hosts(rows: DataFrame, tallies: Tallies) -> DataFrame:
@@ -110,11 +133,8 @@ def _merge_into_hosts(rows: DataFrame, tallies: Tallies) -> DataFrame:
     Chipped rows only offer their id to the first merge, so it gathers the guests under the id of their
     host. The second merge, on that id, brings the two together.
     """
-    offered = (*LOCALITY, *FIRST, "chip")
-    withheld = [quoted(name) for name in rows.columns if name not in offered]
-    entries = rows.selectExpr(
-        *offered, *[f"if(chip IS NULL, {name}, NULL) AS {name}" for name in withheld], "chip IS NULL AS is_guest"
-    )
+    withheld = [name for name in rows.columns if name not in (*LOCALITY, *FIRST, "chip")]
+    entries = _blank_where(rows.selectExpr("*", "chip IS NULL AS is_guest"), "NOT is_guest", withheld)
     gathered = merge_records(entries, LOCALITY, CHIPPED_FIRST, {**tallies, "is_guest": "bool_or(is_guest)"})
     chipped = rows.where("chip IS NOT NULL").selectExpr("*", "false AS is_guest")
     together = chipped.unionByName(gathered.where("is_guest"))

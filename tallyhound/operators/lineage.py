@@ -9,12 +9,14 @@ from tallyhound.operators.categories import level_codes
 from tallyhound.operators.dedup import (
     ANCHOR,
     CHIPPED_FIRST,
+    COMPONENT,
     LOCALITY,
     chip_components,
     deduplicate,
     merge_components,
     merge_same_anchor,
     with_anchor,
+    with_component,
 )
 from tallyhound.operators.joins import lookup, skew_join, with_group_aggregate
 from tallyhound.operators.merging import ROW_TALLY, with_row_tally
@@ -54,10 +56,11 @@ def _anchor_fates(rows: DataFrame) -> DataFrame:
     groups = checkpoint(merge_same_anchor(with_row_tally(rows), ROW_TALLY))
     labels = chip_components(groups)
     linked = checkpoint(merge_components(groups, labels, ROW_TALLY))
+    heads = groups.where("NOT is_linked").unionByName(linked, allowMissingColumns=True)
 
     preference = f"struct({', '.join(CHIPPED_FIRST)})"
     hosts = (
-        linked.groupBy(*LOCALITY)
+        heads.groupBy(*LOCALITY)
         .agg(
             F.expr(f"min_by(row_id, {preference}) AS host_id"),
             F.expr(f"min_by(if(chip IS NULL, 0, merged_rows), {preference}) AS host_rows"),
@@ -65,17 +68,19 @@ def _anchor_fates(rows: DataFrame) -> DataFrame:
         )
         .where("guest_rows > 0")
     )
-    fates = skew_join(linked, hosts, LOCALITY, "left", spread_by=["row_id"]).selectExpr(
+    fates = skew_join(heads, hosts, LOCALITY, "left", spread_by=["row_id"]).selectExpr(
+        *ANCHOR,
         "component",
-        "block",
         "row_id AS linked_head_id",
         "if(chip IS NULL, host_id, row_id) AS survivor_id",
         "if(chip IS NULL OR row_id = host_id, host_rows + guest_rows, merged_rows) AS animal_rows",
     )
-    heads = groups.join(labels, list(ANCHOR), "left").selectExpr(
-        *ANCHOR, "row_id AS anchor_head_id", "coalesce(component, anchor) AS component"
-    )
-    return skew_join(heads, fates, ["component", "block"], spread_by=["anchor"], key_source=labels).drop("component")
+    fates = checkpoint(fates)
+    members = with_component(groups, labels).selectExpr(*ANCHOR, "component", "row_id AS anchor_head_id")
+    of_components = fates.where("component IS NOT NULL").drop("anchor")
+    shared = skew_join(members, of_components, COMPONENT, spread_by=["anchor"], key_source=labels)
+    own = fates.where("component IS NULL").selectExpr("*", "linked_head_id AS anchor_head_id")
+    return own.unionByName(shared).drop("component")
 
 
 def provider_overlap(rows: DataFrame) -> DataFrame:

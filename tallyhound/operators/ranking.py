@@ -5,7 +5,6 @@ Both operators count their input before they number it, so give them a scan or a
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhound.functions.names import listed, quoted
 from tallyhound.operators.joins import lookup
-from tallyhound.session import rows_per_task, shuffle_partitions
+from tallyhound.session import rows_per_task, task_count
 from tallyhound.storage import checkpoint
 
 # monotonically_increasing_id keeps a row's place in its partition in this many low bits.
@@ -32,7 +31,7 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str = "position")
 
 def _number(rows: DataFrame, size: int, order: Sequence[str], name: str) -> DataFrame:
     spark = rows.sparkSession
-    ranges = min(max(math.ceil(size / rows_per_task(spark)), 1), shuffle_partitions(spark))
+    ranges = task_count(spark, size, rows_per_task(spark))
     columns = [quoted(column) for column in order]
     ordered = rows.repartitionByRange(ranges, *columns).sortWithinPartitions(*columns)
     if ranges == 1:

@@ -19,7 +19,7 @@ from tallyhound.operators.ranking import with_position
 from tallyhound.plans.ingest import export_records, store_parsed
 from tallyhound.plans.profiling import profile_columns
 from tallyhound.sources.delimited import RECORD_CSV, format_from_header, parse_lines
-from tallyhound.sources.lines import read_lines
+from tallyhound.sources.lines import PLAIN_LINES, LineLayout, read_lines
 from tallyhound.sources.stages import Stages
 from tallyhound.storage import checkpoint, scratch_folder
 from tallyhound.tables import BLOCK_COLUMNS, CORE_COLUMNS, load_table, save_table, table_path
@@ -66,7 +66,7 @@ def deduplicate_csv(
     spec: DedupSpec = DEFAULT_SPEC,
     mode: Mode = "documented",
     *,
-    numbered: bool = False,
+    layout: LineLayout = PLAIN_LINES,
     own_header: bool = False,
 ) -> DataFrame:
     """Deduplicate pooled CSV files into ``records_csv``, and return what that export holds.
@@ -75,7 +75,7 @@ def deduplicate_csv(
     record's id is the number of its line. Also writes the ``parsed`` records, the ``quarantine`` of rejected
     lines and the ``completeness`` profile.
     """
-    lines = read_lines(spark, input_path, numbered)
+    lines = read_lines(spark, input_path, layout)
     text_format = format_from_header(lines) if own_header else RECORD_CSV
     parsed, _ = store_parsed(parse_lines(lines, text_format), output)
     fields = [quoted(name) for name in text_format.fields]

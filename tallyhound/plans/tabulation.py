@@ -13,7 +13,7 @@ from tallyhound.operators.match_rows import match_rows
 from tallyhound.operators.release import anonymise, provider_codes
 from tallyhound.sources.delimited import RELEASE_TSV, parse_lines, rejected
 from tallyhound.sources.exports import read_matrix, write_matrix, write_tsv
-from tallyhound.sources.lines import read_lines
+from tallyhound.sources.lines import PLAIN_LINES, LineLayout, read_lines
 from tallyhound.storage import checkpoint, scratch_folder
 from tallyhound.tables import COUNT_COLUMNS, load_table, save_table
 
@@ -49,12 +49,12 @@ def export_count_matrix(cells: DataFrame, providers: list[str], output: str) ->
     return write_matrix(tabulation.to_matrix(cells, providers), "area", providers, output, "count_matrix")
 
 
-def tabulate_release(spark: SparkSession, input_path: str, output: str, numbered: bool = False) -> DataFrame:
+def tabulate_release(spark: SparkSession, input_path: str, output: str, layout: LineLayout = PLAIN_LINES) -> DataFrame:
     """Count tab-separated release files into ``count_matrix``, and return its cells as they read back.
 
     Rejected lines go to ``quarantine``.
     """
-    parsed = parse_lines(read_lines(spark, input_path, numbered), RELEASE_TSV)
+    parsed = parse_lines(read_lines(spark, input_path, layout), RELEASE_TSV)
     # Each rejected line is a group of its own, so one reading of the text gives both counts and quarantine.
     refusal = F.expr("nvl2(reason, struct(line_id, file_name, line, reason), NULL) AS refusal")
     groups = checkpoint(parsed.groupBy("area", "provider", refusal).agg(F.count("*").alias("n")))

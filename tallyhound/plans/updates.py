@@ -78,11 +78,11 @@ class IncrementalDedup:
         Merging a delivery again changes nothing, which is also how to finish one that was stopped.
         """
         feed = match_rows(delivery, DedupSpec(row_id="feed_id"), carry=["provider"])
-        incoming = dedup.with_anchor(_with_source(feed, from_feed=True).withColumn("is_sparse", F.lit(True)))
+        incoming = _with_source(feed, from_feed=True).withColumn("is_sparse", F.lit(True))
         touched = incoming.select("block").distinct()
 
         stored_anchors = checkpoint(lookup(self._anchors.read(), touched, ["block"], "left_semi", spread_by=["anchor"]))
-        anchors = checkpoint(dedup.merge_same_anchor(stored_anchors.unionByName(incoming).drop("anchor")))
+        anchors = checkpoint(dedup.merge_same_anchor(stored_anchors.select(incoming.columns).unionByName(incoming)))
         stored = lookup(self._survivors.read(), touched, ["block"], "left_semi", spread_by=["source_id"])
         survivors = _as_survivors(dedup.merge_anchors(anchors))
         self._anchors.commit(_differences(stored_anchors, anchors, self._anchors.keys))

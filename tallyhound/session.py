@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -36,6 +37,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession, size: int, per_task: int) -> int:
+    """Enough tasks for work of this size, from one up to the session's shuffle partitions."""
+    return min(max(math.ceil(size / per_task), 1), shuffle_partitions(spark))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings inside a ``with`` block and put the earlier values back after it."""

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tallyhound.operators.summaries import chain_diagnostics, chain_moments
 from tallyhound.sources.changelog import ChangeLogTable
 from tallyhound.storage import subfolder
 from tallyhound.streaming.runner import StreamingJob, upsert_into
+from tallyhound.tables import DRAW_FIELDS, schema_of
 
 
 class ChainMonitor(StreamingJob):
@@ -23,6 +24,9 @@ class ChainMonitor(StreamingJob):
     def _diagnostics(self) -> ChangeLogTable:
         return ChangeLogTable(self.spark, subfolder(self.output, "diagnostics"), ["parameter"])
 
+    def reader(self) -> DataStreamReader:
+        return self.spark.readStream.format("parquet").schema(schema_of(DRAW_FIELDS))
+
     def sinks(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:
         writer = upsert_into(chain_moments(stream), self._diagnostics, finish=chain_diagnostics)
         # Diagnostics need all of a parameter's chains, also those that the batch did not touch.

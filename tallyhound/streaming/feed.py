@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tallyhound.operators.merging import ROW_TALLY, merge_records, with_row_tally
 from tallyhound.operators.registry import ANIMAL_KEY, count_changes, registry_changes
@@ -34,7 +34,14 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     return feed.mapInArrow(shed_repeats, feed.schema).dropDuplicates(["feed_id"])
 
 
-class StoreOnce(StreamingJob):
+class FeedJob(StreamingJob):
+    """A job on Parquet files of feed records."""
+
+    def reader(self) -> DataStreamReader:
+        return self.spark.readStream.format("parquet").schema(schema_of(FEED_FIELDS))
+
+
+class StoreOnce(FeedJob):
     """Appends each record of the feed to ``records`` exactly once."""
 
     def sinks(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:
@@ -44,7 +51,7 @@ class StoreOnce(StreamingJob):
         return self.spark.read.schema(schema_of(FEED_FIELDS)).parquet(subfolder(self.output, "records"))
 
 
-class CurrentAnimals(StreamingJob):
+class CurrentAnimals(FeedJob):
     """Keeps ``animals``: the first record of each block and chip, with its reconciled status."""
 
     @property
@@ -63,7 +70,7 @@ class CurrentAnimals(StreamingJob):
         return self._animals.read()
 
 
-class DailyCompleteness(StreamingJob):
+class DailyCompleteness(FeedJob):
     """Keeps ``days``: each provider's volume, completeness and lateness by day of recording.
 
     A late record revises its day. Records without a time of recording are set aside in ``undated``.
@@ -96,7 +103,7 @@ class DailyCompleteness(StreamingJob):
         return self._days.read()
 
 
-class LivingCounts(StreamingJob):
+class LivingCounts(FeedJob):
     """Keeps ``counts``: the distinct chipped animals of each area and provider, living and dead.
 
     A record can end an animal's life or move it to another cell, and a streaming aggregate cannot take

@@ -7,10 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tallyhound.sources.delimited import RECORD_CSV, accepted, parse_lines, rejected
-from tallyhound.sources.lines import split_line_numbers
+from tallyhound.sources.lines import PLAIN_LINES, LineLayout, split_line_numbers
 from tallyhound.storage import subfolder
 from tallyhound.streaming.runner import StreamingJob
 from tallyhound.tables import RECORD_FIELDS, schema_of
@@ -22,14 +22,17 @@ _ORIGIN_FIELDS = {"line_id": "bigint", "file_name": "string"}
 class CsvIngest(StreamingJob):
     """Appends each line of a text stream either to the typed ``records`` or to the ``quarantine``.
 
-    A stream has no file order to count lines by. So ``line_id`` is null unless the files are ``numbered``,
-    each line starting with its own number.
+    A stream has no file order to count lines by, so ``line_id`` is null unless the ``layout`` is numbered.
     """
 
-    numbered: bool = False
+    layout: LineLayout = PLAIN_LINES
+
+    def reader(self) -> DataStreamReader:
+        ending = {"lineSep": self.layout.terminator} if self.layout.terminator else {}
+        return self.spark.readStream.format("text").schema("value string").options(**ending)
 
     def sinks(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:
-        if self.numbered:
+        if self.layout.numbered:
             lines = split_line_numbers(stream)
         else:
             lines = stream.selectExpr("bigint(NULL) AS line_id", "_metadata.file_name AS file_name", "value AS line")

@@ -12,7 +12,6 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from tallyhound.session import session_settings
 from tallyhound.sources.changelog import ChangeLogTable
 from tallyhound.storage import subfolder
-from tallyhound.tables import schema_of
 
 # State grows with the number of records and animals, so it is kept on disk and not on the heap.
 _DISK_STATE = {
@@ -23,22 +22,6 @@ _DISK_STATE = {
 }
 
 
-def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    return spark.readStream.options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}))
-
-
-def watch_tables(
-    spark: SparkSession, path: str, fields: Mapping[str, str], files_per_batch: int | None = None
-) -> DataFrame:
-    """The rows of Parquet files as they arrive."""
-    return _reader(spark, files_per_batch).schema(schema_of(fields)).parquet(path)
-
-
-def watch_text(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of text files as they arrive."""
-    return _reader(spark, files_per_batch).text(path)
-
-
 @dataclass(frozen=True)
 class StreamingJob(ABC):
     """A job that turns a stream into tables in the ``output`` folder.
@@ -51,6 +34,10 @@ class StreamingJob(ABC):
     output: str
     state_partitions: int | None = field(default=None, kw_only=True)
 
+    @abstractmethod
+    def reader(self) -> DataStreamReader:
+        """The format and declared schema of the files that the job takes."""
+
     @abstractmethod
     def sinks(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:
         """The job's writers, by the name under which each keeps its progress."""
@@ -59,6 +46,11 @@ class StreamingJob(ABC):
     def read(self) -> DataFrame:
         """The job's result as it stands after the last finished batch."""
 
+    def watch(self, path: str, files_per_batch: int | None = None) -> DataFrame:
+        """The rows of files as they arrive. Any other stream with the same columns will do as well."""
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        return self.reader().options(**limit).load(path)
+
     def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start a batch ``every`` so often, such as "5 minutes"; without it, take what has arrived and end."""
         trigger = {"processingTime": every} if every else {"availableNow": True}

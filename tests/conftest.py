@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from contextlib import chdir
 
 import pytest
 from pyspark.sql import SparkSession
@@ -12,18 +13,19 @@ from tests.odd_tables import odd_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = build_session(
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "2g",
-            "spark.buffer.pageSize": "1m",
-            "spark.sql.shuffle.partitions": "4",
-            "spark.ui.showConsoleProgress": "false",
-            # No result may depend on the zone, so the tests run in one that is far from UTC.
-            "spark.sql.session.timeZone": "America/St_Johns",
-        }
-    )
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    settings = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "2g",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.ui.showConsoleProgress": "false",
+        # No result may depend on the zone, so the tests run in one that is far from UTC.
+        "spark.sql.session.timeZone": "America/St_Johns",
+    }
+    # Started elsewhere, the Python workers cannot import the library, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session(settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

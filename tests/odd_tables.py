@@ -32,9 +32,9 @@ AWKWARD_TEXTS = [
     "ends\r",
     "#hash",
     "nul\x00byte",
-    "﻿mark",
+    "\ufeffmark",
     "café",
-    "café",
+    "cafe\u0301",
     "\U0001f43e",
     'long "note", ' * 2000,
 ]
@@ -47,7 +47,7 @@ _BLOCKS = [
     ("REX", "2006-03", "M", None),
     ("", "2006-02", "", ""),
     ("ZOË", "2024-06", "Pug", "F"),
-    ("ZOË", "2024-07", "Pug", "F"),
+    ("ZOE\u0308", "2024-07", "Pug", "F"),
     ("BO", "2019-13", "Pug", "F"),
     ("BO", "2019-01\n", "Pug", "F"),
     (None, None, None, None),
@@ -138,10 +138,12 @@ RAW_LINES = [
     "," * 24,
     "," * 25,
     '"",' * 25,
+    'vets,"two\nlines",stray\rreturn',
     "N/A,null,NaN,nan,na,None, NA",
-    "odd\x85 \x00characters,é",
+    "odd\x85\u2028\x00characters,é",
     _csv_line(notes='"' + 'long ""note"", ' * 3000 + '"'),
-    *[_csv_line(weight_kg=text) for text in ("-0.50", "1e3", "1.", ".5", " 7", "+7", "٣", "Infinity", '"12"')],
+    *[_csv_line(weight_kg=text) for text in ("-0.50", "1e3", "1.", ".5", " 7", "+7", '"12"')],
+    *[_csv_line(weight_kg=text) for text in ("\u0663", "Infinity")],
     *[_csv_line(visit_count=text) for text in ("2147483647", "2147483648", "-2147483648", "3.0", "-007", "0" * 30)],
     *[_csv_line(birth_date=text) for text in ("2020-02-29", "2021-02-29", "2020-1-1", "2020-01-01 ", "1582-10-10")],
     _csv_line(source_ref="9" * 40, colour="-01.5", coat="-0"),
@@ -159,7 +161,7 @@ RELEASED_LINES = [
     "area_\t NA",
     'B.`x`, "y" \t"Q,B"',
     "é\t\U0001f43e",
-    "1\t￿",
+    "1\t\uffff",
     "NA\tONLY",
     "LONE",
     "\t" * 9,
@@ -181,7 +183,7 @@ def _released_records(pick: random.Random) -> list[dict]:
     records = [
         {
             "provider": pick.choice(["A", "A", "B", "C", "a", "", None]),
-            "area": pick.choice([*_AREAS[:4], "QB", "qb", "QB ", "", "￿", "\U0001f43e", None]),
+            "area": pick.choice([*_AREAS[:4], "QB", "qb", "QB ", "", "\uffff", "\U0001f43e", None]),
             "breed": pick.choice(["Pug", "Pug", "pug", "", None]),
             "sex": pick.choice(["F", "M", None]),
             "status": pick.choice(_STATUSES),

@@ -10,7 +10,7 @@ from tallyhound.session import session_settings
 from tallyhound.sources.changelog import DELETED, ChangeLogTable
 from tallyhound.sources.delimited import RECORD_CSV, TextFormat, accepted, parse_lines, rejected
 from tallyhound.sources.exports import read_csv, read_matrix, write_csv, write_labelled_csv, write_matrix, write_tsv
-from tallyhound.sources.lines import read_lines
+from tallyhound.sources.lines import LineLayout, read_lines
 from tallyhound.sources.stages import Stages
 from tallyhound.storage import CHECKPOINT_DIR, shared_folder
 from tests.helpers import as_rows, assert_same_rows, exported_lines, frame
@@ -28,11 +28,12 @@ def test_lines_are_numbered_through_files_and_splits(spark, tmp_path):
 
 
 def test_numbered_lines_keep_their_numbers(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("70,1,x\n-3\t\ty\n")
-    assert as_rows(read_lines(spark, str(tmp_path), numbered=True)) == [(-3, "a.csv", "\ty"), (70, "a.csv", "1,x")]
+    numbered = LineLayout(numbered=True)
+    (tmp_path / "a.csv").write_text("70,1,x\r\n-3\t\ty\n")
+    assert as_rows(read_lines(spark, str(tmp_path), numbered)) == [(-3, "a.csv", "\ty"), (70, "a.csv", "1,x")]
     (tmp_path / "b.csv").write_text("no number\n")
     with pytest.raises(Exception, match="b.csv does not start with its number"):
-        read_lines(spark, str(tmp_path), numbered=True).collect()
+        read_lines(spark, str(tmp_path), numbered).collect()
 
 
 def test_quarantine_gives_text_and_reason(spark):

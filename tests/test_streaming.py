@@ -10,8 +10,6 @@ from tallyhound.sources.changelog import ChangeLogTable
 from tallyhound.streaming.chains import ChainMonitor
 from tallyhound.streaming.feed import CurrentAnimals, DailyCompleteness, LivingCounts, StoreOnce
 from tallyhound.streaming.ingest import CsvIngest
-from tallyhound.streaming.runner import watch_tables, watch_text
-from tallyhound.tables import DRAW_FIELDS, FEED_FIELDS
 from tests.helpers import arrow_table, as_rows, assert_matches_sql
 
 
@@ -72,7 +70,7 @@ def test_feed_job_resumes_without_loss_or_double_count(spark, inbox, tmp_path, j
 
     def run():
         job = job_type(spark, str(tmp_path))
-        job.run(watch_tables(spark, str(inbox), FEED_FIELDS))
+        job.run(job.watch(str(inbox)))
         return as_rows(job.read().select(columns))
 
     pq.write_table(arrow_table(FIRST_FILE, "record_feed"), inbox / "1.parquet")
@@ -87,7 +85,8 @@ def test_feed_job_resumes_without_loss_or_double_count(spark, inbox, tmp_path, j
 def test_living_counts_survive_a_stop_between_their_two_tables(spark, inbox, tmp_path, monkeypatch):
     for name, rows in (("1", FIRST_FILE), ("2", SECOND_FILE)):
         pq.write_table(arrow_table(rows, "record_feed"), inbox / f"{name}.parquet")
-    job, stream = LivingCounts(spark, str(tmp_path)), watch_tables(spark, str(inbox), FEED_FIELDS, files_per_batch=1)
+    job = LivingCounts(spark, str(tmp_path))
+    stream = job.watch(str(inbox), files_per_batch=1)
     commit = ChangeLogTable.commit
 
     def stop_before_second_counts(table, changes, version):
@@ -104,7 +103,8 @@ def test_living_counts_survive_a_stop_between_their_two_tables(spark, inbox, tmp
 
 def test_undated_records_are_set_aside_once(spark, inbox, tmp_path):
     pq.write_table(arrow_table(FIRST_FILE + SECOND_FILE, "record_feed"), inbox / "1.parquet")
-    DailyCompleteness(spark, str(tmp_path)).run(watch_tables(spark, str(inbox), FEED_FIELDS))
+    job = DailyCompleteness(spark, str(tmp_path))
+    job.run(job.watch(str(inbox)))
     assert as_rows(spark.read.parquet(str(tmp_path / "undated")).select("feed_id")) == [(7,)]
 
 
@@ -112,10 +112,10 @@ def test_each_csv_line_has_one_outcome_across_restarts(spark, inbox, tmp_path):
     job = CsvIngest(spark, str(tmp_path))
     # The corrupted lines are made up for the test.
     (inbox / "1.csv").write_text('provider,name_original,name3\nvets,Rex,,,,,007\nvets,"unclosed\n')
-    job.run(watch_text(spark, str(inbox)))
+    job.run(job.watch(str(inbox)))
     forget_last_batch(tmp_path)
     (inbox / "2.csv").write_text("vets,Rex,,,,,007\n\nNA" + "," * 17 + "12.5\n")
-    job.run(watch_text(spark, str(inbox)))
+    job.run(job.watch(str(inbox)))
 
     stored = as_rows(job.read().select("file_name", "chip", "weight_kg"))
     assert stored == [("1.csv", "007", None), ("2.csv", "007", None), ("2.csv", None, 12.5)]
@@ -126,7 +126,8 @@ def test_each_csv_line_has_one_outcome_across_restarts(spark, inbox, tmp_path):
 
 def test_chain_monitor_ends_where_the_batch_summary_does(spark, odd_dir, inbox, tmp_path):
     draws = pq.read_table(f"{odd_dir}/posterior_draws.parquet")
-    job, stream = ChainMonitor(spark, str(tmp_path)), watch_tables(spark, str(inbox), DRAW_FIELDS, files_per_batch=1)
+    job = ChainMonitor(spark, str(tmp_path))
+    stream = job.watch(str(inbox), files_per_batch=1)
     pq.write_table(draws.slice(0, 100), inbox / "1.parquet")
     job.run(stream)
     assert job.read().agg({"n_draws": "sum"}).first()[0] == 100
