@@ -8,10 +8,12 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhound.functions.fields import CENSUS_DATE
 from tallyhound.model.fitting import Priors
+from tallyhound.model.sampling import Sampling
 from tallyhound.operators.match_rows import DEFAULT_SPEC, DedupSpec
 from tallyhound.plans import (
     audits,
@@ -132,8 +134,8 @@ def _estimate(spark: SparkSession, args: Namespace) -> None:
 
 def _draw(spark: SparkSession, args: Namespace) -> None:
     """Make further draws from a saved model."""
-    settings = estimation.EstimateSettings(args.seed, args.chains, args.draws_per_chain)
-    save_table(estimation.draw_from_saved_model(spark, args.model, settings), args.output, "draws")
+    sampling = Sampling(args.seed, args.chains, args.draws_per_chain)
+    save_table(estimation.draw_from_saved_model(spark, args.model, sampling), args.output, "draws")
 
 
 def _census(spark: SparkSession, args: Namespace) -> None:
@@ -253,7 +255,12 @@ def _parser() -> ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the subcommand that the arguments name."""
-    args = _parser().parse_args(arguments)
+    parser = _parser()
+    args = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhound").setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or build_session(), args)
+    try:
+        args.run(SparkSession.getActiveSession() or build_session(), args)
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
+        first_line = str(error).partition("\n")[0]
+        parser.exit(1, f"{parser.prog}: error: {first_line}\n")

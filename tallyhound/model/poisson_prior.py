@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhound.functions.numeric import softplus
-from tallyhound.model.sampling import DEFAULT_DRAWS, DEFAULT_SEED
+from tallyhound.model.sampling import Sampling
 from tallyhound.operators.lookups import standardize
 from tallyhound.operators.tabulation import complete_grid
 from tallyhound.session import shuffle_partitions
@@ -85,7 +85,9 @@ def summarise_distribution(distribution: DataFrame) -> DataFrame:
     )
 
 
-def draw_from_distribution(distribution: DataFrame, draws: int = DEFAULT_DRAWS, seed: int = DEFAULT_SEED) -> DataFrame:
+def draw_from_distribution(
+    distribution: DataFrame, draws: int = Sampling.draws, seed: int = Sampling.seed
+) -> DataFrame:
     """``(area, draw, abundance)``: independent draws for each area, by inverse transform.
 
     A draw's uniform number is a hash of seed, area and draw, so neither the layout of the input nor a

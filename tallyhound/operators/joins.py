@@ -118,4 +118,5 @@ def lookup(
     table = checkpoint(table)
     if fits_broadcast(table):
         return null_safe_join(rows, F.broadcast(table), keys, how)
-    return skew_join(rows, table, keys, how, spread_by=spread_by, key_source=key_source)
+    # The hint stops Spark from broadcasting it after all, on an estimate that is too low.
+    return skew_join(rows, table.hint("merge"), keys, how, spread_by=spread_by, key_source=key_source)

@@ -96,7 +96,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def content_stamp(spark: SparkSession, path: str) -> str:
-    """Text that changes when the files at a path or glob pattern are added to, replaced or rewritten."""
+    """The number, total size and modification time of the files at a path or glob pattern, as text."""
     files, location = _locate(spark, path)
     stamps = []
     for status in files.globStatus(location) or []:

@@ -75,3 +75,23 @@ def test_output_is_required(capsys):
     with pytest.raises(SystemExit):
         main(["dedup-csv", "--input", "pooled.csv"])
     assert "--output" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(
+    ("line", "message"),
+    [
+        ("dedup --records {data}/area_humans.parquet", "lack the required columns"),
+        ("lineage --records {out}/nowhere", "does not exist"),
+        ("draw --model {out}", "does not exist"),
+        ("census --records x --humans x --estimates x --max-rate-sd 0", "priors must be finite"),
+        ("census --records x --humans x --estimates x --chains 0", "there must be a chain"),
+        ("ingest records --input {out}/*.csv --own-header", "one and the same header"),
+        ("ingest records --input {out}/b.csv --own-header", "empty, repeated or reserved"),
+    ],
+)
+def test_mistakes_get_a_message(run, tmp_path, capsys, line, message):
+    (tmp_path / "a.csv").write_text("name,chip")
+    (tmp_path / "b.csv").write_text("chip,Chip")
+    with pytest.raises(SystemExit):
+        run(line)
+    assert message in capsys.readouterr().err
