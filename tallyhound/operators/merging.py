@@ -58,7 +58,7 @@ def merge_records(
 
 
 def _keep(pick: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str], tallies: Tallies) -> DataFrame:
-    own = [name for name in rows.columns if name not in keys and name not in tallies]
+    own = [name for name in rows.columns if name not in (*keys, *tallies) and quoted(name) not in keys]
     grouped = rows.groupBy(*map(F.expr, keys)).agg(
         F.expr(f"{pick}(struct({listed(own)}), struct({', '.join(order)})) AS _kept"),
         *[F.expr(f"{aggregate} AS {quoted(name)}") for name, aggregate in tallies.items()],

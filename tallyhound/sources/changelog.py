@@ -9,23 +9,24 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhound.functions.names import listed, quoted
+from tallyhound.functions.names import quoted
 from tallyhound.operators.joins import null_safe_join
+from tallyhound.operators.merging import keep_last
 from tallyhound.sources.stages import FINISHED_MARKER
 from tallyhound.storage import list_names, read_text, subfolder, write_text
 from tallyhound.tables import save_table
 
 DELETED = "_deleted"
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+_SNAPSHOT = "-snapshot"
 
 
 @dataclass(frozen=True)
 class ChangeLogTable:
     """A table with one row per key, kept as numbered folders: a snapshot, then the changes since.
 
-    A version counts only once its marker is written, so a stop during a write leaves the previous
-    version readable. Every ``snapshot_every``-th version is a new snapshot, which bounds what a reader
-    combines. There can be one writer at a time. Old versions are left for the storage to expire.
+    A folder counts only once its marker is written, so a stop during a write leaves the previous version
+    readable. After every ``snapshot_every`` changes comes a new snapshot, which bounds what a reader combines.
+    Folders before the last two snapshots are no longer needed. There can be one writer at a time.
     """
 
     spark: SparkSession
@@ -34,72 +35,69 @@ class ChangeLogTable:
     snapshot_every: int = 10
 
     def live_versions(self, before: int | None = None) -> list[int]:
-        """The latest finished snapshot and the finished versions after it, oldest first."""
-        versions = []
-        for name in reversed(list_names(self.spark, self.folder)):
-            if not name.isdigit() or (before is not None and int(name) >= before):
-                continue
-            kind = read_text(self.spark, subfolder(self.folder, name, FINISHED_MARKER))
-            if kind in (_SNAPSHOT, _CHANGES):
-                versions.insert(0, int(name))
-            if kind == _SNAPSHOT:
-                break
-        return versions
+        """The version of the latest finished snapshot and the finished versions after it, oldest first."""
+        return [int(name.removesuffix(_SNAPSHOT)) for name in self._live_folders(before)]
 
     def next_version(self) -> int:
         """The number after the latest finished version; 0 for a new table."""
         return max(self.live_versions(), default=-1) + 1
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a version."""
-        versions = self.live_versions(before)
-        if not versions:
+        """The current rows, or those before a version. The snapshot is not shuffled while changes are small."""
+        paths = [subfolder(self.folder, name) for name in self._live_folders(before)]
+        if not paths:
             raise FileNotFoundError(f"{self.folder} holds no finished version")
-        return self._combine(versions, [])
+        snapshot = self.spark.read.parquet(paths[0])
+        if len(paths) == 1:
+            return snapshot
+        reader = self.spark.read.schema(snapshot.withColumn(DELETED, F.lit(False)).schema)
+        batches = [reader.parquet(path).withColumn("_turn", F.lit(turn)) for turn, path in enumerate(paths[1:])]
+        changes, keys = reduce(DataFrame.unionByName, batches), [quoted(key) for key in self.keys]
+        untouched = null_safe_join(snapshot, changes.select(*keys), self.keys, "left_anti")
+        return untouched.unionByName(_without_deleted(keep_last(changes, keys, ["_turn"]).drop("_turn")))
 
     def commit(self, changes: DataFrame, version: int | None = None) -> None:
         """Insert or replace rows by key. A row whose optional ``_deleted`` column is true removes its key.
 
-        Committing a version that is already finished does nothing, so a replayed batch is harmless.
+        Committing a version that is already finished does nothing, so a replayed batch is harmless. Otherwise
+        ``changes`` is computed exactly once, as the batch of a stateful stream must be.
         """
         versions = self.live_versions()
         upcoming = max(versions, default=-1) + 1
-        version = upcoming if version is None else version
-        if version < upcoming:
+        if version is not None and version < upcoming:
             return
+        name = version_name(upcoming if version is None else version)
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         if not versions:
-            kind, rows = _SNAPSHOT, changes.where(f"NOT {DELETED}").drop(DELETED)
-        elif len(versions) >= self.snapshot_every:
-            kind, rows = _SNAPSHOT, self._combine(versions, [changes])
-        else:
-            kind, rows = _CHANGES, changes
-        save_table(rows, self.folder, version_name(version))
-        write_text(self.spark, subfolder(self.folder, version_name(version)), FINISHED_MARKER, kind)
-
-    def _combine(self, versions: Sequence[int], pending: Sequence[DataFrame]) -> DataFrame:
-        """Apply stored and pending changes to the snapshot, which is not shuffled while they are small."""
-        first, *later = [subfolder(self.folder, version_name(version)) for version in versions]
-        snapshot = self.spark.read.parquet(first)
-        reader = self.spark.read.schema(snapshot.withColumn(DELETED, F.lit(False)).schema)
-        batches = [*map(reader.parquet, later), *pending]
-        if not batches:
-            return snapshot
-        changes = reduce(
-            DataFrame.unionByName, [batch.withColumn("_turn", F.lit(turn)) for turn, batch in enumerate(batches)]
-        )
-        values = [name for name in snapshot.columns if name not in self.keys]
-        keys = [quoted(key) for key in self.keys]
-        latest = (
-            changes.groupBy(*keys)
-            .agg(F.expr(f"max_by(struct({listed([*values, DELETED])}), _turn) AS _row"))
-            .select(*keys, "_row.*")
-        )
-        untouched = null_safe_join(snapshot, changes.select(*keys), self.keys, "left_anti")
-        return untouched.unionByName(latest.where(f"NOT {DELETED}").drop(DELETED))
+            self._write(_without_deleted(changes), name + _SNAPSHOT)
+            return
+        self._write(changes, name)
+        if len(versions) >= self.snapshot_every:
+            self._write(self.read(), name + _SNAPSHOT)
+
+    def _write(self, rows: DataFrame, name: str) -> None:
+        save_table(rows, self.folder, name)
+        write_text(self.spark, subfolder(self.folder, name), FINISHED_MARKER, "")
+
+    def _live_folders(self, before: int | None) -> list[str]:
+        live = []
+        for name in reversed(list_names(self.spark, self.folder)):
+            number = name.removesuffix(_SNAPSHOT)
+            is_wanted = number.isdigit() and (before is None or int(number) < before)
+            if is_wanted and read_text(self.spark, subfolder(self.folder, name, FINISHED_MARKER)) is not None:
+                live.insert(0, name)
+                if name.endswith(_SNAPSHOT):
+                    return live
+        if live:
+            raise FileNotFoundError(f"{self.folder} holds changes, but not the snapshot that they apply to")
+        return []
+
+
+def _without_deleted(rows: DataFrame) -> DataFrame:
+    return rows.where(f"NOT {DELETED}").drop(DELETED)
 
 
 def version_name(version: int) -> str:
-    """The folder name of a version. Names sort as their numbers do."""
+    """The folder name of a version's changes. Names sort as their numbers do."""
     return f"{version:012d}"

@@ -3,6 +3,7 @@
 import csv
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -12,7 +13,7 @@ from tallyhound.sources.delimited import RECORD_CSV, TextFormat, accepted, parse
 from tallyhound.sources.exports import read_csv, read_matrix, write_csv, write_labelled_csv, write_matrix, write_tsv
 from tallyhound.sources.lines import LineLayout, read_lines
 from tallyhound.sources.stages import Stages
-from tallyhound.storage import CHECKPOINT_DIR, shared_folder
+from tallyhound.storage import CHECKPOINT_DIR, checkpoint, shared_folder
 from tests.helpers import as_rows, assert_same_rows, exported_lines, frame
 from tests.odd_tables import AWKWARD_TEXTS
 
@@ -131,6 +132,15 @@ def test_change_log_ignores_replayed_and_unfinished_versions(spark, tmp_path):
     assert as_rows(table.read()) == [(0, "second"), (1, "first")]
 
 
+def test_checkpoints_are_files_in_the_shared_folder(spark):
+    checkpoint(spark.range(1))
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(folder.glob("rdd-*/part-*"))
+    kept = checkpoint(spark.range(0, 9, 1, 3))
+    assert len(set(folder.glob("rdd-*/part-*")) - before) == 3 and kept.count() == 9
+    assert folder.is_relative_to(urlparse(shared_folder(spark)).path)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_folder(SimpleNamespace(conf={CHECKPOINT_DIR: "/shared"}, sparkContext=context)) == "/shared"

@@ -101,6 +101,22 @@ def test_living_counts_survive_a_stop_between_their_two_tables(spark, inbox, tmp
     assert as_rows(job.read()) == EXPECTED[LivingCounts][2]
 
 
+@pytest.mark.parametrize(("job_type", "total"), [(CurrentAnimals, "count(*)"), (LivingCounts, "sum(n_alive)")])
+def test_running_job_goes_on_past_a_snapshot(spark, inbox, tmp_path, job_type, total):
+    job = job_type(spark, str(tmp_path), state_partitions=2)
+    (query,) = job.start(job.watch(str(inbox)), every="100 milliseconds")
+    try:
+        for number in range(12):
+            rows = [record(number, str(number), "vets", "V1 1AA", "Alive"), record(0, "0", "vets", "V1 1AA", "Alive")]
+            pq.write_table(arrow_table(rows, "record_feed"), tmp_path / "arriving")
+            (tmp_path / "arriving").rename(inbox / f"{number}.parquet")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert list(tmp_path.glob("*/*10-snapshot"))
+    assert job.read().selectExpr(total).first()[0] == 12
+
+
 def test_undated_records_are_set_aside_once(spark, inbox, tmp_path):
     pq.write_table(arrow_table(FIRST_FILE + SECOND_FILE, "record_feed"), inbox / "1.parquet")
     job = DailyCompleteness(spark, str(tmp_path))
