@@ -65,16 +65,28 @@ def status_conflicts(rows: DataFrame) -> DataFrame:
     )
 
 
-def repeat_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row that says how many groups the keys form, and how far they are from being unique."""
+def repeat_counts(rows: DataFrame) -> DataFrame:
+    """For each of four match keys, how many groups it forms and how far they are from being single rows.
+
+    The keys are block and chip (identity), chip alone, block and postcode (locality), and locality among
+    chipless rows. The second follows from the first and the last from the third, so two groupings do.
+    """
+    identities = rows.where("chip IS NOT NULL").groupBy(*IDENTITY).agg(F.count("*").alias("size"))
+    chips = identities.groupBy("chip").agg(F.sum("size").alias("size"))
+    localities = rows.groupBy(*LOCALITY).agg(F.expr("count(*) AS total"), F.expr("count_if(chip IS NULL) AS chipless"))
+    # An empty group for each key gives it a row even if it has no groups.
+    names = "array('identity', 'chip', 'locality', 'chipless_locality')"
     return (
-        rows.groupBy(*map(quoted, keys))
-        .count()
-        .selectExpr(
-            "count(*) AS n_groups",
-            "count_if(count > 1) AS repeated_groups",
-            "coalesce(sum(count - 1), 0) AS surplus_rows",
-            "coalesce(max(count), 0) AS largest_group",
+        rows.sparkSession.sql(f"SELECT explode({names}) AS match_key, 0L AS size")
+        .union(identities.selectExpr("'identity'", "size"))
+        .union(chips.selectExpr("'chip'", "size"))
+        .union(localities.selectExpr("stack(2, 'locality', total, 'chipless_locality', chipless)"))
+        .groupBy("match_key")
+        .agg(
+            F.expr("count_if(size > 0) AS n_groups"),
+            F.expr("count_if(size > 1) AS repeated_groups"),
+            F.expr("sum(greatest(size - 1, 0)) AS surplus_rows"),
+            F.expr("max(size) AS largest_group"),
         )
     )
 

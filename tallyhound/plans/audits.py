@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,14 +12,6 @@ from tallyhound.plans.deduplication import surviving_rows
 from tallyhound.storage import checkpoint, scratch_folder
 from tallyhound.tables import load_table, save_table
 
-# Each match key's columns, and the rows that it applies to.
-_MATCH_KEYS = {
-    "identity": (dedup.IDENTITY, "chip IS NOT NULL"),
-    "chip": (("chip",), "chip IS NOT NULL"),
-    "locality": (dedup.LOCALITY, "true"),
-    "chipless_locality": (dedup.LOCALITY, "chip IS NULL"),
-}
-
 
 class DuplicatesRemainError(RuntimeError):
     """Records that should be free of duplicates are not."""
@@ -39,12 +29,8 @@ def residual_duplicates(records: DataFrame, spec: DedupSpec = DEFAULT_SPEC) -> D
     raw = match_rows(records, spec)
     survivors = checkpoint(dedup.deduplicate(raw))
     verify_deduplicated(survivors)
-    counts = [
-        repeat_counts(rows.where(applies), keys).selectExpr(f"'{stage}' AS stage", f"'{name}' AS match_key", "*")
-        for stage, rows in (("raw", raw), ("deduplicated", survivors))
-        for name, (keys, applies) in _MATCH_KEYS.items()
-    ]
-    return reduce(DataFrame.unionByName, counts)
+    before = repeat_counts(raw).selectExpr("'raw' AS stage", "*")
+    return before.unionByName(repeat_counts(survivors).selectExpr("'deduplicated' AS stage", "*"))
 
 
 def write_lineage(records: DataFrame, output: str, spec: DedupSpec = DEFAULT_SPEC) -> DataFrame:
