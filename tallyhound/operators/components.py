@@ -1,4 +1,4 @@
-"""Connected components of a graph of text identifiers."""
+"""Connected components of a graph of identifiers."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhound.operators.joins import skew_join
+from tallyhound.operators.joins import lookup, skew_join, with_group_aggregate
 from tallyhound.session import rows_per_task
 from tallyhound.storage import checkpoint, scratch_folder
 from tallyhound.tables import save_table
@@ -22,32 +22,46 @@ Batches = Iterator[pa.RecordBatch]
 def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Label every node that ``links`` connects to another: rows of ``(*scope, node, component)``.
 
-    ``links`` has the text columns ``src`` and ``dst``. Direction and repetition do not matter, and nodes
-    in different scopes are different nodes. ``component`` is one of the component's own nodes.
+    ``links`` has the columns ``src`` and ``dst``: texts, bytes or whole numbers. Direction and repetition do
+    not matter, and nodes in different scopes are different nodes. ``component`` is the smallest node reached.
 
-    While any scope has too many links for one task, the graph is shrunk by randomised contraction
-    (Bögeholz, Brand and Todor 2020). Each pass takes away a constant share of the nodes whatever the
-    graph's shape, so the number of passes is logarithmic. The rest is then solved scope by scope.
+    A scope whose links fit one task is labelled there at once. Only larger scopes are shrunk first, by
+    randomised contraction (Bögeholz, Brand and Todor 2020). Each pass takes away a constant share of their
+    nodes whatever the graph's shape, so the number of passes is logarithmic.
     """
-    spark = links.sparkSession
-    limit = rows_per_task(spark)
-    folder = scratch_folder(spark, "components")
-    links = checkpoint(_distinct_links(links, scope))
-    contractions = []
-    while (total := links.count()) > limit and not links.groupBy(*scope).count().where(f"count > {limit}").isEmpty():
-        # Written tables reset Spark's size estimates, which would multiply from pass to pass.
-        step = len(contractions)
-        parents = save_table(_choose_parents(links, scope, seed=step), folder, f"parents_{step}")
-        links = save_table(_relink(links, parents, scope), folder, f"links_{step}")
-        contractions.append(parents)
-
-    labels = _label_in_tasks(links, scope, tasks=max(math.ceil(total / limit), 1))
-    for parents in reversed(contractions):
-        above = labels.withColumnRenamed("node", "parent")
-        labels = skew_join(parents, above, ["parent", *scope], "left", spread_by=["node"]).selectExpr(
-            *scope, "node", "coalesce(component, parent) AS component"
-        )
-    return checkpoint(labels)
+    folder = scratch_folder(links.sparkSession, "components")
+    return checkpoint(_label(checkpoint(_distinct_links(links, scope)), scope, folder, step=0))
+
+
+def _label(links: DataFrame, scope: Sequence[str], folder: str, step: int) -> DataFrame:
+    limit = rows_per_task(links.sparkSession)
+    tasks = math.ceil(links.count() / limit)
+    if tasks <= 1:
+        return _label_in_tasks(links, scope, 1)
+    if not scope:
+        return _label_by_contraction(links, scope, folder, step)
+    oversized = checkpoint(links.groupBy(*scope).count().where(f"count > {limit}"))
+    if oversized.isEmpty():
+        return _label_in_tasks(links, scope, tasks)
+    sized = lookup(links, oversized, scope, "left", spread_by=["src", "dst"])
+    small = sized.where("count IS NULL").drop("count")
+    large = save_table(sized.where("count IS NOT NULL").drop("count"), folder, f"oversized_{step}")
+    return _label_in_tasks(small, scope, tasks).unionByName(_label_by_contraction(large, scope, folder, step))
+
+
+def _label_by_contraction(links: DataFrame, scope: Sequence[str], folder: str, step: int) -> DataFrame:
+    # Written tables reset Spark's size estimates, which would multiply from pass to pass.
+    parents = save_table(_choose_parents(links, scope, seed=step), folder, f"parents_{step}")
+    between_parents = save_table(_relink(links, parents, scope), folder, f"links_{step}")
+    above = _label(between_parents, scope, folder, step + 1).withColumnRenamed("node", "parent")
+    labels = skew_join(parents, above, ["parent", *scope], "left", spread_by=["node"]).selectExpr(
+        *scope, "node", "coalesce(component, parent) AS component"
+    )
+    if step:
+        return labels
+    labels = save_table(labels, folder, "labels")
+    renamed = with_group_aggregate(labels, ["component", *scope], "min(node)", "smallest", spread_by=["node"])
+    return renamed.selectExpr(*scope, "node", "smallest AS component")
 
 
 def _distinct_links(links: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -92,9 +106,10 @@ def _labeller(scope: list[str]) -> Callable[[Batches], Batches]:
         ends = pa.concat_tables(
             [links.select([*columns, end]).rename_columns([*columns, "node"]) for end in ("src", "dst")]
         )
-        names = pc.binary_join_element_wise(ends["scope_name"], ends["node"], "")
-        codes = pc.rank(names, tiebreaker="dense").to_numpy().astype(np.int64) - 1
-        nodes = ends.take(np.unique(codes, return_index=True)[1]).select([*scope, "node"])
+        scope_ranks, node_ranks = (pc.rank(ends[name], tiebreaker="dense") for name in ("scope_name", "node"))
+        ranks = scope_ranks.to_numpy() * (len(ends) + 1) + node_ranks.to_numpy()
+        _, firsts, codes = np.unique(ranks, return_index=True, return_inverse=True)
+        nodes = ends.take(firsts).select([*scope, "node"])
 
         src, dst = np.split(codes, 2)
         root = np.arange(len(nodes))

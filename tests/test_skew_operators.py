@@ -6,10 +6,11 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhound.operators import components
 from tallyhound.operators.components import connected_components
 from tallyhound.operators.joins import fits_broadcast, lookup, null_safe_join, skew_join, with_group_aggregate
 from tallyhound.operators.ranking import with_position, with_rank
-from tallyhound.session import BROADCAST_BYTES, session_settings
+from tallyhound.session import BROADCAST_BYTES, ROWS_PER_TASK, session_settings
 from tests.helpers import SPLIT_EVERYTHING, as_rows, assert_same_rows, frame
 
 FIXED_PARTITIONS = SPLIT_EVERYTHING | {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
@@ -98,4 +99,27 @@ def test_components_equal_brute_force(spark):
     for scope, node, component in as_rows(labels):
         found[scope, component].append((scope, node))
     assert set(map(frozenset, found.values())) == brute_force_components(links)
-    assert all(members.count(label) == 1 for label, members in found.items())
+    assert all(members.count(label) == 1 and min(members) == label for label, members in found.items())
+
+
+@pytest.mark.usefixtures("either_route")
+def test_components_of_numbers_take_the_smallest(spark):
+    links = spark.range(-20, 40).where("id != 9").selectExpr("id + 1 AS src", "id AS dst")
+    assert_same_rows(connected_components(links), [(node, -20 if node < 10 else 10) for node in range(-20, 41)])
+
+
+def test_only_oversized_scopes_are_contracted(spark, monkeypatch):
+    contracted = set()
+    choose_parents = components._choose_parents
+
+    def record_scopes(links, scope, seed):
+        contracted.update(row.scope for row in links.collect())
+        return choose_parents(links, scope, seed)
+
+    monkeypatch.setattr(components, "_choose_parents", record_scopes)
+    sizes = {"large": 60} | {f"small {number}": 3 for number in range(40)}
+    links = [(scope, node, node + 1) for scope, size in sizes.items() for node in range(size)]
+    with session_settings(spark, {ROWS_PER_TASK: "20"}):
+        labels = connected_components(frame(spark, links, "scope string, src int, dst int"), ["scope"])
+    assert contracted == {"large"}
+    assert_same_rows(labels, [(scope, node, 0) for scope, size in sizes.items() for node in range(size + 1)])
