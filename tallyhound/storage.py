@@ -50,6 +50,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path as a URI that names its file system, so that it means to other libraries what it does to Spark."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toUri().toASCIIString()
+
+
 def vacant_path(spark: SparkSession, folder: str, name: str) -> str:
     """The path ``folder/name``, ready to be written.
 

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhound.functions.names import quoted
-from tallyhound.storage import subfolder, vacant_path
+from tallyhound.storage import scratch_folder, subfolder, vacant_path
 
 # The fields of a pooled provider record, in file order.
 RECORD_FIELDS = {
@@ -99,3 +99,8 @@ def save_table(rows: DataFrame, folder: str, name: str, split_by: str | None = N
     path = vacant_path(rows.sparkSession, folder, name)
     rows.write.parquet(path, partitionBy=split_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """A checkpoint in Parquet, for intermediate results that are large or are read a few columns at a time."""
+    return save_table(rows, scratch_folder(rows.sparkSession, purpose), "rows")
