@@ -1,0 +1,29 @@
+"""Running totals that never send a large group through one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhound.operators.joins import lookup
+from tallyhound.storage import checkpoint
+
+_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+
+def with_total_before(rows: DataFrame, key: str, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the sum of ``value`` over the earlier rows, by ``order``, that share a row's ``key``.
+
+    The rows are cut into ranges of the order. Each range is summed on its own, and then shifted by the
+    totals of the ranges before it, of which a key has at most one for each task.
+    """
+    # Range bounds come from a sample, so they must be fixed before the totals are taken.
+    placed = checkpoint(rows.repartitionByRange(key, *order).withColumn("_range", F.spark_partition_id()))
+    totals = placed.groupBy(key, "_range").agg(F.sum(value).alias("_total"))
+    shift = f"sum(_total) OVER (PARTITION BY {key} ORDER BY _range {_BEFORE}) AS _shift"
+    shifts = totals.selectExpr(key, "_range", shift).where("_shift IS NOT NULL")
+    within = f"sum({value}) OVER (PARTITION BY _range, {key} ORDER BY {', '.join(order)} {_BEFORE})"
+    shifted = lookup(placed, shifts, [key, "_range"], "left", spread_by=order)
+    return shifted.selectExpr(*rows.columns, f"coalesce(_shift, 0) + coalesce({within}, 0) AS {name}")
