@@ -14,18 +14,20 @@ from tallyhound.operators.joins import lookup
 from tallyhound.operators.tabulation import levels_of
 from tallyhound.storage import checkpoint
 
-_BASE_26_DIGITS = (string.digits + string.ascii_uppercase)[:26]
+# Every spelling of null has an N, so no code can be read back as a missing provider.
+_LETTERS = string.ascii_uppercase.replace("N", "")
+_DIGITS = (string.digits + string.ascii_uppercase)[: len(_LETTERS)]
 
 
 def provider_codes(records: DataFrame) -> DataFrame:
-    """``(provider, code)`` with the codes A, B, ... Z, BA, ...
+    """``(provider, code)`` with the codes A, B, ... Z, BA, ... in all letters but N.
 
     If some provider's name looks like a code, all codes get enough trailing underscores to differ from it.
     """
     providers = checkpoint(levels_of(records, "provider"))
     lookalikes = providers.where(F.col("provider").rlike(r"\A[A-Z]+_*\z"))
     padding = lookalikes.selectExpr("repeat('_', coalesce(max(regexp_count(provider, '_')) + 1, 0))").scalar()
-    letters = F.translate(F.expr("conv(string(rank - 1), 10, 26)"), _BASE_26_DIGITS, string.ascii_uppercase)
+    letters = F.translate(F.expr(f"conv(string(rank - 1), 10, {len(_LETTERS)})"), _DIGITS, _LETTERS)
     return level_codes(providers, "provider", "rank").select("provider", F.concat(letters, padding).alias("code"))
 
 

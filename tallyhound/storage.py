@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,29 +57,37 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toUri().toASCIIString()
 
 
-def vacant_path(spark: SparkSession, folder: str, name: str) -> str:
-    """The path ``folder/name``, ready to be written.
+def write_output(spark: SparkSession, folder: str, name: str, write: Callable[[str], object]) -> str:
+    """Have ``write`` make the output ``folder/name`` at the path that it is given, and return the final path.
 
-    Whatever an earlier run left there, whole or not, is kept in ``folder/_replaced``. So a rerun replaces
-    its outputs, and yet a mistaken output path can never destroy data.
+    An earlier output stays in place until the new one is whole, and is then kept in ``folder/_replaced``. So
+    a rerun that fails changes nothing, and a mistaken output path can never destroy data.
     """
-    path = subfolder(folder, name)
+    path, unique = subfolder(folder, name), f"{name}-{uuid.uuid4().hex}"
     files, location = _locate(spark, path)
-    if files.exists(location):
-        _, kept = _locate(spark, subfolder(folder, REPLACED, f"{name}-{uuid.uuid4().hex}"))
-        if not (files.mkdirs(kept.getParent()) and files.rename(location, kept)):
-            raise OSError(f"the earlier {path} could not be moved to {kept.toString()}")
+    if not files.exists(location):
+        write(path)
+        return path
+    staged = subfolder(folder, REPLACED, f"{unique}-unfinished")
+    write(staged)
+    for source, target in ((path, subfolder(folder, REPLACED, unique)), (staged, path)):
+        if not files.rename(_locate(spark, source)[1], _locate(spark, target)[1]):
+            raise OSError(f"{source} could not be moved to {target}")
     return path
 
 
 def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Write a small UTF-8 file, in place of an earlier one."""
-    files, location = _locate(spark, vacant_path(spark, folder, name))
-    stream = files.create(location, False)
-    try:
-        stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
+
+    def write(path: str) -> None:
+        files, location = _locate(spark, path)
+        stream = files.create(location, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
+    write_output(spark, folder, name, write)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

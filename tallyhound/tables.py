@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhound.functions.names import quoted
-from tallyhound.storage import scratch_folder, subfolder, vacant_path
+from tallyhound.storage import scratch_folder, subfolder, write_output
 
 # The fields of a pooled provider record, in file order.
 RECORD_FIELDS = {
@@ -96,8 +97,7 @@ def save_table(rows: DataFrame, folder: str, name: str, split_by: str | None = N
 
     With ``split_by``, each value of that column gets a subfolder, which is a table in its own right.
     """
-    path = vacant_path(rows.sparkSession, folder, name)
-    rows.write.parquet(path, partitionBy=split_by)
+    path = write_output(rows.sparkSession, folder, name, partial(rows.write.parquet, partitionBy=split_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -77,6 +77,11 @@ def test_provider_codes_are_distinct_and_never_a_name(spark):
     assert len(set(codes.values()) - set(names)) == len(names)
 
 
+def test_no_provider_code_is_a_spelling_of_null(spark):
+    codes = {row.code for row in provider_codes(spark.range(700).selectExpr("string(id) AS provider")).collect()}
+    assert len(codes) == 700 and not codes & set(RELEASE_TSV.null_tokens)
+
+
 def test_release_files_to_count_matrix(spark, tmp_path):
     lines = ["provider\tarea", "B\tV", "A\tQB", "A\tQB", "C\tNA", "NA\tJA", "A\tV" + "\t" * 9]
     (tmp_path / "release.tsv").write_text("\n".join(lines))

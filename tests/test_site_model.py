@@ -40,8 +40,13 @@ def test_quadrature_equals_brute_force(counts, logits, prior):
 
 def test_a_provider_that_sees_nothing_leaves_the_prior():
     mean = math.exp(2)
-    expected = (mean, math.sqrt(mean + mean**2 * math.expm1(4)), 0)
-    assert moments([0], [-50], RatePrior(0, 2)) == pytest.approx(expected, rel=1e-5, abs=1e-7)
+    expected = (mean, math.sqrt(mean + mean**2 * math.expm1(4)), -mean * math.exp(-50))
+    assert moments([0], [-50], RatePrior(0, 2)) == pytest.approx(expected, rel=1e-5, abs=0)
+
+
+@pytest.mark.parametrize("logit", [-20, -25, -35])
+def test_likelihood_of_no_sighting_keeps_its_digits(logit):
+    assert moments([0], [logit], RatePrior(0, 2))[2] == pytest.approx(-math.exp(2 + logit), rel=1e-5, abs=0)
 
 
 def test_derivatives_equal_finite_differences():

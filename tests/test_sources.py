@@ -14,7 +14,8 @@ from tallyhound.sources.exports import read_csv, read_matrix, write_csv, write_l
 from tallyhound.sources.lines import LineLayout, read_lines
 from tallyhound.sources.stages import Stages
 from tallyhound.storage import CHECKPOINT_DIR, checkpoint, shared_folder
-from tests.helpers import as_rows, assert_same_rows, exported_lines, frame
+from tallyhound.tables import save_table
+from tests.helpers import as_rows, assert_same_rows, exported_lines, file_times, frame
 from tests.odd_tables import AWKWARD_TEXTS
 
 
@@ -77,9 +78,21 @@ def test_labelled_export_is_sorted_with_the_label_first(spark, tmp_path):
     assert exported_lines(path) == ["name,mean", "N_i[1],2.0", "a,", "b,1.5"]
 
 
-def test_tsv_export_has_one_unquoted_line_for_each_row(spark, tmp_path):
+def test_tsv_export_has_one_unquoted_line_for_each_row(spark, tmp_path, caplog):
     rows = frame(spark, [('"a"', None, "#x"), (" b\tc\n", 1.5, "")], "x string, y double, z string").coalesce(1)
     assert exported_lines(write_tsv(rows, str(tmp_path), "release")) == ["x\ty\tz", '"a"\tNA\t#x', " b c \t1.5\t"]
+    assert "1 rows of release had tabs or line breaks" in caplog.text
+
+
+@pytest.mark.parametrize("write", [save_table, write_csv, write_tsv])
+def test_a_failed_rerun_leaves_the_output_in_place(spark, tmp_path, write):
+    write(spark.range(3), str(tmp_path), "result")
+    earlier = file_times(tmp_path / "result")
+    with pytest.raises(Exception, match="stopped"):
+        write(spark.range(9).selectExpr("if(id = 8, raise_error('stopped'), id) AS id"), str(tmp_path), "result")
+    assert file_times(tmp_path / "result") == earlier
+    write(spark.range(9), str(tmp_path), "result")
+    assert not set((tmp_path / "result").glob("part-*")) & set(earlier)
 
 
 def test_matrix_comes_back_with_its_headings(spark, tmp_path):
