@@ -35,7 +35,8 @@ class ChipRegistry:
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert the new animals of a delivery of feed records, and reconcile the status of known ones."""
-        self._table.commit(registry_changes(self._table.read(), delivery).drop("before"))
+        stored = self._table.read(near=delivery.where("chip IS NOT NULL"))
+        self._table.commit(registry_changes(stored, delivery).drop("before"))
 
     def read(self) -> DataFrame:
         """The animals, each with the ``outcome`` that the deliveries so far have had for it."""
@@ -58,15 +59,18 @@ class IncrementalDedup:
 
     @property
     def _anchors(self) -> ChangeLogTable:
-        return ChangeLogTable(self.spark, subfolder(self.folder, "anchors"), dedup.ANCHOR)
+        return self._by_block("anchors", dedup.ANCHOR)
 
     @property
     def _survivors(self) -> ChangeLogTable:
-        return ChangeLogTable(self.spark, subfolder(self.folder, "survivors"), ["source_id", "source"])
+        return self._by_block("survivors", ("source_id", "source"))
+
+    def _by_block(self, name: str, keys: tuple[str, ...]) -> ChangeLogTable:
+        return ChangeLogTable(self.spark, subfolder(self.folder, name), keys, bucket_by=["block"])
 
     def load(self, records: DataFrame) -> None:
         """Deduplicate pooled records into a new store. What an earlier call finished is left as it is."""
-        if self._survivors.live_versions():
+        if self._survivors.next_version():
             return
         rows = _with_source(match_rows(records, carry=["provider"]), from_feed=False)
         self._anchors.commit(dedup.merge_same_anchor(rows), version=0)
@@ -79,11 +83,14 @@ class IncrementalDedup:
         """
         feed = match_rows(delivery, DedupSpec(row_id="feed_id"), carry=["provider"])
         incoming = _with_source(feed, from_feed=True).withColumn("is_sparse", F.lit(True))
-        touched = incoming.select("block").distinct()
+        touched = checkpoint(incoming.select("block").distinct())
+
+        def in_touched_blocks(table: ChangeLogTable) -> DataFrame:
+            return lookup(table.read(near=touched), touched, ["block"], "left_semi", spread_by=table.keys)
 
-        stored_anchors = checkpoint(lookup(self._anchors.read(), touched, ["block"], "left_semi", spread_by=["anchor"]))
+        stored_anchors = checkpoint(in_touched_blocks(self._anchors))
         anchors = checkpoint(dedup.merge_same_anchor(stored_anchors.select(incoming.columns).unionByName(incoming)))
-        stored = lookup(self._survivors.read(), touched, ["block"], "left_semi", spread_by=["source_id"])
+        stored = in_touched_blocks(self._survivors)
         survivors = _as_survivors(dedup.merge_anchors(anchors))
         self._anchors.commit(_differences(stored_anchors, anchors, self._anchors.keys))
         self._survivors.commit(_differences(stored, survivors, self._survivors.keys))
@@ -104,7 +111,7 @@ def _as_survivors(rows: DataFrame) -> DataFrame:
     )
 
 
-def _differences(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+def _differences(old: DataFrame, new: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """The inserts, updates and deletes that turn the old rows into the new ones."""
     content = f"struct({', '.join(name for name in new.columns if name not in keys)})"
     both = new.selectExpr("*", f"false AS {DELETED}").unionByName(old.selectExpr("*", f"true AS {DELETED}"))

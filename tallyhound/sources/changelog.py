@@ -1,60 +1,69 @@
-"""Keyed Parquet tables that are updated by writing only the rows that changed."""
+"""Keyed Parquet tables, partitioned by a hash bucket, that are updated by writing only the rows that changed."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
+import json
+from collections.abc import Iterable, Sequence
+from contextlib import suppress
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhound.functions.names import quoted
 from tallyhound.operators.joins import null_safe_join
 from tallyhound.operators.merging import keep_last
+from tallyhound.session import shuffle_partitions
 from tallyhound.sources.stages import FINISHED_MARKER
-from tallyhound.storage import list_names, read_text, subfolder, write_text
-from tallyhound.tables import save_table
+from tallyhound.storage import list_names, read_text, subfolder, write_output, write_text
 
 DELETED = "_deleted"
-_SNAPSHOT = "-snapshot"
+_VERSION = "_version"
+_BUCKET = "_bucket"
+
+
+@dataclass(frozen=True)
+class _Marker:
+    """A finished version. For each bucket, ``folders`` names its snapshot and then the changes since."""
+
+    version: int
+    schema: str
+    folders: list[list[str]]
 
 
 @dataclass(frozen=True)
 class ChangeLogTable:
-    """A table with one row per key, kept as numbered folders: a snapshot, then the changes since.
+    """A table with one row per key, kept as numbered folders with a subfolder for each bucket that they touch.
+
+    Rows fall into ``buckets`` by a hash of ``bucket_by``: the keys, or columns that never change for a key.
+    The first commit fixes their number, by default at the session's shuffle partitions. A bucket that has
+    gathered ``snapshot_every`` changes gets a new snapshot, and the other buckets are left alone.
 
-    A folder counts only once its marker is written, so a stop during a write leaves the previous version
-    readable. After every ``snapshot_every`` changes comes a new snapshot, which bounds what a reader combines.
-    Folders before the last two snapshots are no longer needed. There can be one writer at a time.
+    A version counts only once its marker is written, so a stop during a write leaves the previous one readable.
+    Subfolders that the last two markers do not name are no longer needed. There can be one writer at a time.
     """
 
     spark: SparkSession
     folder: str
     keys: Sequence[str]
     snapshot_every: int = 10
-
-    def live_versions(self, before: int | None = None) -> list[int]:
-        """The version of the latest finished snapshot and the finished versions after it, oldest first."""
-        return [int(name.removesuffix(_SNAPSHOT)) for name in self._live_folders(before)]
-
-    def next_version(self) -> int:
-        """The number after the latest finished version; 0 for a new table."""
-        return max(self.live_versions(), default=-1) + 1
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those before a version. The snapshot is not shuffled while changes are small."""
-        paths = [subfolder(self.folder, name) for name in self._live_folders(before)]
-        if not paths:
+    bucket_by: Sequence[str] | None = None
+    buckets: int | None = None
+
+    def next_version(self, before: int | None = None) -> int:
+        """The number after the latest finished version, or after the latest before one; 0 if there is none."""
+        marker = self._marker(before)
+        return marker.version + 1 if marker else 0
+
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those before a version. With ``near``, only the buckets of those rows are read."""
+        marker = self._marker(before)
+        if marker is None:
             raise FileNotFoundError(f"{self.folder} holds no finished version")
-        snapshot = self.spark.read.parquet(paths[0])
-        if len(paths) == 1:
-            return snapshot
-        reader = self.spark.read.schema(snapshot.withColumn(DELETED, F.lit(False)).schema)
-        batches = [reader.parquet(path).withColumn("_turn", F.lit(turn)) for turn, path in enumerate(paths[1:])]
-        changes, keys = reduce(DataFrame.unionByName, batches), [quoted(key) for key in self.keys]
-        untouched = null_safe_join(snapshot, changes.select(*keys), self.keys, "left_anti")
-        return untouched.unionByName(_without_deleted(keep_last(changes, keys, ["_turn"]).drop("_turn")))
+        if near is None:
+            return self._rows(marker, range(len(marker.folders)))
+        return self._rows(marker, [bucket for (bucket,) in near.select(self._bucket(marker)).distinct().collect()])
 
     def commit(self, changes: DataFrame, version: int | None = None) -> None:
         """Insert or replace rows by key. A row whose optional ``_deleted`` column is true removes its key.
@@ -62,40 +71,55 @@ class ChangeLogTable:
         Committing a version that is already finished does nothing, so a replayed batch is harmless. Otherwise
         ``changes`` is computed exactly once, as the batch of a stateful stream must be.
         """
-        versions = self.live_versions()
-        upcoming = max(versions, default=-1) + 1
-        if version is not None and version < upcoming:
-            return
-        name = version_name(upcoming if version is None else version)
-        if DELETED not in changes.columns:
-            changes = changes.withColumn(DELETED, F.lit(False))
-        if not versions:
-            self._write(_without_deleted(changes), name + _SNAPSHOT)
+        buckets = self.buckets or shuffle_partitions(self.spark)
+        marker = self._marker() or _Marker(-1, changes.drop(DELETED).schema.json(), [[] for _ in range(buckets)])
+        if version is not None and version <= marker.version:
             return
-        self._write(changes, name)
-        if len(versions) >= self.snapshot_every:
-            self._write(self.read(), name + _SNAPSHOT)
-
-    def _write(self, rows: DataFrame, name: str) -> None:
-        save_table(rows, self.folder, name)
-        write_text(self.spark, subfolder(self.folder, name), FINISHED_MARKER, "")
-
-    def _live_folders(self, before: int | None) -> list[str]:
-        live = []
+        marker = replace(marker, version=marker.version + 1 if version is None else version)
+        name = version_name(marker.version)
+        for bucket in self._write(changes, marker, name):
+            marker.folders[bucket].append(name)
+        if crowded := [bucket for bucket, names in enumerate(marker.folders) if len(names) > self.snapshot_every]:
+            filled = self._write(self._rows(marker, crowded), marker, f"{name}-snapshot")
+            for bucket in crowded:
+                marker.folders[bucket] = [f"{name}-snapshot"] if bucket in filled else []
+        write_text(self.spark, subfolder(self.folder, name), FINISHED_MARKER, json.dumps(asdict(marker)))
+
+    def _bucket(self, marker: _Marker) -> Column:
+        schema = StructType.fromJson(json.loads(marker.schema))
+        values = [F.col(quoted(name)).cast(schema[name].dataType.simpleString()) for name in self.bucket_by or self.keys]
+        return F.pmod(F.xxhash64(*values), len(marker.folders))
+
+    def _write(self, rows: DataFrame, marker: _Marker, name: str) -> set[int]:
+        """Write rows sorted by key within their buckets, and return the buckets that got any."""
+        is_deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
+        placed = rows.withColumns({DELETED: is_deleted, _VERSION: F.expr(f"{marker.version}L"), _BUCKET: self._bucket(marker)})
+        # Rebalancing gives a small bucket one file, and spreads one that holds a hot key over several tasks.
+        writer = placed.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, *map(quoted, self.keys)).write
+        path = write_output(self.spark, self.folder, name, writer.partitionBy(_BUCKET).parquet)
+        return {int(entry.partition("=")[2]) for entry in list_names(self.spark, path) if entry.startswith(_BUCKET)}
+
+    def _rows(self, marker: _Marker, buckets: Iterable[int]) -> DataFrame:
+        """Some buckets' rows. Their snapshots are not shuffled while the changes are small."""
+        snapshots, changes = [], []
+        for bucket in buckets:
+            paths = [subfolder(self.folder, name, f"{_BUCKET}={bucket}") for name in marker.folders[bucket]]
+            snapshots += paths[:1]
+            changes += paths[1:]
+        schema = StructType.fromJson(json.loads(marker.schema)).add(DELETED, "boolean").add(_VERSION, "long")
+        rows = self.spark.read.schema(schema).parquet(*snapshots)
+        if changes:
+            changed, keys = self.spark.read.schema(schema).parquet(*changes), [quoted(key) for key in self.keys]
+            untouched = null_safe_join(rows, changed.select(*keys), self.keys, "left_anti")
+            rows = untouched.unionByName(keep_last(changed, keys, [_VERSION]))
+        return rows.where(f"NOT {DELETED}").drop(DELETED, _VERSION)
+
+    def _marker(self, before: int | None = None) -> _Marker | None:
         for name in reversed(list_names(self.spark, self.folder)):
-            number = name.removesuffix(_SNAPSHOT)
-            is_wanted = number.isdigit() and (before is None or int(number) < before)
-            if is_wanted and read_text(self.spark, subfolder(self.folder, name, FINISHED_MARKER)) is not None:
-                live.insert(0, name)
-                if name.endswith(_SNAPSHOT):
-                    return live
-        if live:
-            raise FileNotFoundError(f"{self.folder} holds changes, but not the snapshot that they apply to")
-        return []
-
-
-def _without_deleted(rows: DataFrame) -> DataFrame:
-    return rows.where(f"NOT {DELETED}").drop(DELETED)
+            if name.isdigit() and (before is None or int(name) < before):
+                with suppress(json.JSONDecodeError):
+                    return _Marker(**json.loads(read_text(self.spark, subfolder(self.folder, name, FINISHED_MARKER)) or ""))
+        return None
 
 
 def version_name(version: int) -> str:

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tallyhound.operators.summaries import chain_diagnostics, chain_moments
 from tallyhound.sources.changelog import ChangeLogTable
-from tallyhound.storage import subfolder
 from tallyhound.streaming.runner import StreamingJob, upsert_into
 from tallyhound.tables import DRAW_FIELDS, schema_of
 
@@ -22,7 +21,7 @@ class ChainMonitor(StreamingJob):
 
     @property
     def _diagnostics(self) -> ChangeLogTable:
-        return ChangeLogTable(self.spark, subfolder(self.output, "diagnostics"), ["parameter"])
+        return self.keyed_table("diagnostics", ["parameter"])
 
     def reader(self) -> DataStreamReader:
         return self.spark.readStream.format("parquet").schema(schema_of(DRAW_FIELDS))

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
@@ -21,17 +19,8 @@ LATE_AFTER_HOURS = 24
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each ``feed_id`` once. Every id is remembered, so a repeat is caught however long it takes to come.
-
-    On a stream Spark drops nothing before the shuffle, so a flood of one row would all go to one task.
-    Each Arrow batch therefore sheds its own repeats first.
-    """
-
-    def shed_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["feed_id"].to_numpy(), return_index=True)[1])
-
-    return feed.mapInArrow(shed_repeats, feed.schema).dropDuplicates(["feed_id"])
+    """Each ``feed_id`` once. Every id is remembered, so a repeat is caught however long it takes to come."""
+    return feed.dropDuplicates(["feed_id"])
 
 
 class FeedJob(StreamingJob):
@@ -56,7 +45,7 @@ class CurrentAnimals(FeedJob):
 
     @property
     def _animals(self) -> ChangeLogTable:
-        return ChangeLogTable(self.spark, subfolder(self.output, "animals"), ANIMAL_KEY)
+        return self.keyed_table("animals", ANIMAL_KEY)
 
     def sinks(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:
         chipped = stream.where("chip IS NOT NULL").select(
@@ -78,7 +67,7 @@ class DailyCompleteness(FeedJob):
 
     @property
     def _days(self) -> ChangeLogTable:
-        return ChangeLogTable(self.spark, subfolder(self.output, "days"), ["recorded_day", "provider"])
+        return self.keyed_table("days", ["recorded_day", "provider"])
 
     def sinks(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:
         has_block = " AND ".join(f"{column} IS NOT NULL" for column in BLOCK_COLUMNS)
@@ -113,24 +102,25 @@ class LivingCounts(FeedJob):
 
     @property
     def _animals(self) -> ChangeLogTable:
-        return ChangeLogTable(self.spark, subfolder(self.output, "animals"), ANIMAL_KEY)
+        return self.keyed_table("animals", ANIMAL_KEY)
 
     @property
     def _counts(self) -> ChangeLogTable:
-        return ChangeLogTable(self.spark, subfolder(self.output, "counts"), ["area", "provider"])
+        return self.keyed_table("counts", ["area", "provider"])
 
     def sinks(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:
         return {"counts": stream.writeStream.foreachBatch(self.apply_batch)}
 
     def apply_batch(self, batch: DataFrame, number: int) -> None:
         """Both tables are read as they were before this batch, so a replay computes the same changes."""
-        is_first = not self._animals.live_versions(before=number)
-        changes = registry_changes(None if is_first else self._animals.read(before=number), batch).persist()
+        is_first = not self._animals.next_version(before=number)
+        known = None if is_first else self._animals.read(before=number, near=batch.where("chip IS NOT NULL"))
+        changes = registry_changes(known, batch).persist()
         try:
             self._animals.commit(changes.drop("before"), number)
             cells = count_changes(changes)
             if not is_first:
-                stored = self._counts.read(before=number).join(cells, ["area", "provider"], "left_semi")
+                stored = self._counts.read(before=number, near=cells).join(cells, ["area", "provider"], "left_semi")
                 cells = cells.unionByName(stored).groupBy("area", "provider").sum().toDF(*cells.columns)
             self._counts.commit(cells.withColumn(DELETED, F.expr("n_animals = 0")), number)
         finally:

@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 import pytest
 
 from tallyhound.session import session_settings
-from tallyhound.sources.changelog import DELETED, ChangeLogTable
+from tallyhound.sources.changelog import DELETED, ChangeLogTable, version_name
 from tallyhound.sources.delimited import RECORD_CSV, TextFormat, accepted, parse_lines, rejected
 from tallyhound.sources.exports import read_csv, read_matrix, write_csv, write_labelled_csv, write_matrix, write_tsv
 from tallyhound.sources.lines import LineLayout, read_lines
@@ -121,7 +121,7 @@ def test_stage_is_reused_only_when_whole_and_made_from_the_same(spark, tmp_path)
 
 
 def test_change_log_inserts_updates_deletes_and_compacts(spark, tmp_path):
-    table = ChangeLogTable(spark, str(tmp_path), ["key"], snapshot_every=3)
+    table = ChangeLogTable(spark, str(tmp_path), ["key"], snapshot_every=3, buckets=1)
     with pytest.raises(FileNotFoundError):
         table.read()
     state = {}
@@ -130,10 +130,23 @@ def test_change_log_inserts_updates_deletes_and_compacts(spark, tmp_path):
         table.commit(frame(spark, changes, f"key string, value int, {DELETED} boolean"))
         state = {key: value for key, value in (state | batch).items() if value is not None}
         assert_same_rows(table.read(), state.items())
-    assert table.live_versions() == [3, 4, 5]
+    assert table.next_version() == 6
+    assert {Path(file).parts[-3] for file in table.read().inputFiles()} == {f"{version_name(4)}-snapshot", version_name(5)}
     assert_same_rows(table.read(before=2), [(None, 3), ("a", 2), ("b", 4)])
 
 
+def test_change_log_compacts_only_the_bucket_that_changes(spark, tmp_path):
+    table = ChangeLogTable(spark, str(tmp_path), ["id"], snapshot_every=2, buckets=8)
+    table.commit(spark.range(400).selectExpr("id", "0 AS turn"))
+    for turn in (1, 2):
+        table.commit(spark.range(1).selectExpr("id", f"{turn} AS turn"))
+    (bucket,) = tmp_path.glob("*-snapshot/_bucket=*")
+    ids = [row.id for row in spark.read.parquet(str(bucket)).collect()]
+    assert ids == sorted(ids) and 25 < len(ids) < 75
+    assert as_rows(table.read(near=frame(spark, [(0,)], "id int")).select("id")) == as_rows(zip(ids))
+    assert_same_rows(table.read(), [(number, 0 if number else 2) for number in range(400)])
+
+
 def test_change_log_ignores_replayed_and_unfinished_versions(spark, tmp_path):
     table = ChangeLogTable(spark, str(tmp_path), ["id"])
     table.commit(spark.range(2).selectExpr("id", "'first' AS text"), version=0)

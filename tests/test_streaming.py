@@ -103,7 +103,7 @@ def test_living_counts_survive_a_stop_between_their_two_tables(spark, inbox, tmp
 
 @pytest.mark.parametrize(("job_type", "total"), [(CurrentAnimals, "count(*)"), (LivingCounts, "sum(n_alive)")])
 def test_running_job_goes_on_past_a_snapshot(spark, inbox, tmp_path, job_type, total):
-    job = job_type(spark, str(tmp_path), state_partitions=2)
+    job = job_type(spark, str(tmp_path), state_partitions=1)
     (query,) = job.start(job.watch(str(inbox)), every="100 milliseconds")
     try:
         for number in range(12):
