@@ -1,88 +1,157 @@
-"""Sharing each area's abundance draws out over a category of its records, such as breed."""
+"""Sharing each area's abundance draws out over a category of its records, such as breed.
+
+A level's totals are one column of the product of the draw by area and the area by level matrix. That product
+is never stored. Both matrices are cut into strips, and a task multiplies one strip of each, twice over. The
+first time it reports its own quantiles, between whose extremes the true ones must lie. The second time it
+reports only the totals inside that bracket, and these few are ranked.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+import sys
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhound.functions.names import quoted
-from tallyhound.operators.draws import ABUNDANCE, area_parameters, elements_of
+from tallyhound.operators.draws import ABUNDANCE, area_parameters, indexed_elements
 from tallyhound.operators.joins import lookup
-from tallyhound.operators.quantiles import DRAW_KEY, group_quantiles
+from tallyhound.operators.quantiles import DRAW_KEY
+from tallyhound.operators.ranking import with_rank
 from tallyhound.operators.summaries import EQUAL_TAILED_95
 from tallyhound.session import rows_per_task, shuffle_partitions
 from tallyhound.storage import checkpoint
 
+# The task functions travel with their tasks, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Numbers in a matrix are this much lighter than rows, by which the limit of a task is given.
+_NUMBERS_PER_ROW = 8
+_PROBABILITIES = tuple(EQUAL_TAILED_95.values())
+
 
 def category_estimates(draws: DataFrame, records: DataFrame, areas: DataFrame, category: str) -> DataFrame:
-    """The national population of each level of a category: ``n_records``, mean and 95% interval.
+    """The national population of each level of a category: ``n_records``, mean and exact 95% interval.
 
     A level's share of an area is its fraction of the area's records. Its total in a draw is the sum over
     areas of abundance times share. Records without a level or a known area take no part.
     """
     counts = checkpoint(
         records.where(f"{quoted(category)} IS NOT NULL")
-        .groupBy("area", F.col(quoted(category)).alias("level"))
+        .groupBy("area", F.col(quoted(category)).alias("name"))
         .count()
         .join(area_parameters(areas.select("area")), "area")
-        .select("parameter", "level", "count")
+        .select("area_index", "name", "count")
     )
-    area_sizes = counts.groupBy("parameter").agg(F.sum("count").alias("area_size"))
-    shares = lookup(counts, area_sizes, ["parameter"], spread_by=["level"]).selectExpr(
-        "parameter", "level", "count / area_size AS share"
+    area_sizes = counts.groupBy("area_index").agg(F.sum("count").alias("area_size"))
+    levels = checkpoint(
+        lookup(counts, area_sizes, ["area_index"], spread_by=["name"])
+        .groupBy("name")
+        .agg(F.expr("sum(count) AS n_records"), F.expr("collect_list(struct(area_index, count / area_size AS value)) AS row"))
+        .selectExpr("name", "n_records", "monotonically_increasing_id() AS level", "row.area_index", "row.value")
     )
-    totals = checkpoint(_weighted_totals(draws, shares))
-    level_sizes = counts.groupBy("level").agg(F.sum("count").alias("n_records"))
-    return level_sizes.join(group_quantiles(totals, ["level"], EQUAL_TAILED_95), "level", "left").selectExpr(
-        f"level AS {quoted(category)}", "n_records", "mean AS posterior_mean", "lower95", "upper95"
+    estimates = _interval_of_totals(_packed_draws(draws), levels.drop("name", "n_records"))
+    return levels.join(estimates, "level", "left").selectExpr(
+        f"name AS {quoted(category)}", "n_records", "posterior_mean", *EQUAL_TAILED_95
     )
 
 
-def _weighted_totals(draws: DataFrame, shares: DataFrame) -> DataFrame:
-    """``(chain, draw, level, value)``: the product of the draw by area and the area by level matrix.
+def _packed_draws(draws: DataFrame) -> DataFrame:
+    """One row for each draw, with lists of ``area_index`` and ``value``. A draw without abundances has empty ones."""
+    entries = indexed_elements(draws, ABUNDANCE, "area_index")
+    rows = (
+        entries.unionByName(draws.select(*DRAW_KEY).distinct(), allowMissingColumns=True)
+        .repartition(*DRAW_KEY)
+        .groupBy(*DRAW_KEY)
+        .agg(F.expr("collect_list(struct(area_index, value)) FILTER (WHERE value IS NOT NULL) AS row"))
+    )
+    return checkpoint(rows.select(*DRAW_KEY, "row.area_index", "row.value"))
 
-    A join would make a row for every term of every sum. Instead both matrices are cut into strips that fit
-    a task, and each task multiplies one strip of draws by one strip of levels.
-    """
-    spark = draws.sparkSession
-    # One entry of 0 for each draw keeps the draws that hold no abundance at all.
-    zeros = draws.select(*DRAW_KEY).distinct().selectExpr("*", "'' AS parameter", "0D AS value")
-    entries = elements_of(draws, ABUNDANCE).select(*zeros.columns).unionByName(zeros)
-
-    n_areas, n_levels = shares.selectExpr("count(DISTINCT parameter)", "count(DISTINCT level)").first()
-    limit = rows_per_task(spark)
-    strip = max(min(limit // max(n_areas, 1), math.isqrt(limit)), 1)
-    draw_strips, level_strips = (max(math.ceil(size / strip), 1) for size in (zeros.count(), n_levels))
-    tasks = min(draw_strips * level_strips, shuffle_partitions(spark))
-    left = entries.selectExpr(
-        "*",
+
+def _interval_of_totals(draws: DataFrame, levels: DataFrame) -> DataFrame:
+    spark, n_draws = draws.sparkSession, draws.count()
+    n_levels, n_areas = levels.selectExpr("count(*)", "coalesce(max(array_max(area_index)), 1)").first()
+    strip = max(_NUMBERS_PER_ROW * rows_per_task(spark) // n_areas, 1)
+    draw_strips, level_strips = (max(math.ceil(size / strip), 1) for size in (n_draws, n_levels))
+    tasks, tile = min(draw_strips * level_strips, shuffle_partitions(spark)), ["draw_strip", "level_strip"]
+    left = draws.selectExpr(
+        "area_index",
+        "value",
         f"int(pmod(xxhash64(chain, draw), {draw_strips})) AS draw_strip",
         f"explode(sequence(0, {level_strips - 1})) AS level_strip",
     )
-    right = shares.repartition(tasks).selectExpr(
-        "*",
-        f"explode(sequence(0, {draw_strips - 1})) AS draw_strip",
-        f"int(pmod(xxhash64(level), {level_strips})) AS level_strip",
+
+    def tiles(columns: DataFrame):
+        right = columns.selectExpr(
+            "*",
+            f"explode(sequence(0, {draw_strips - 1})) AS draw_strip",
+            f"int(pmod(xxhash64(level), {level_strips})) AS level_strip",
+        )
+        return left.repartition(tasks, *tile).groupBy(*tile).cogroup(right.repartition(tasks, *tile).groupBy(*tile))
+
+    wanted = levels.withColumn("p", F.explode(F.lit(list(_PROBABILITIES))))
+    local = tiles(wanted).applyInArrow(_local_quantiles, "level bigint, p double, sum double, low double, high double")
+    brackets = local.groupBy("level", "p").agg(*map(F.expr, ["sum(sum) AS sum", "min(low) AS low", "max(high) AS high"]))
+    brackets = checkpoint(brackets)
+    schema = "level bigint, p double, up_to_low bigint, inside array<double>"
+    sifted = checkpoint(tiles(wanted.join(brackets, ["level", "p"])).applyInArrow(_inside_brackets, schema))
+
+    places = (
+        sifted.groupBy("level", "p")
+        .agg(F.expr("sum(up_to_low) AS up_to_low"))
+        .join(brackets, ["level", "p"])
+        .selectExpr("*", f"p * {n_draws - 1} AS place")
+        .selectExpr("*", "posexplode(array(floor(place), ceil(place))) AS (side, neighbour)")
+        .withColumn("rank", F.expr("neighbour + 1 - up_to_low"))
+    )
+    inside = sifted.selectExpr("level", "p", "posexplode(inside) AS (turn, value)")
+    neighbours = (
+        places.join(with_rank(inside, ["level", "p"], ["value"], ["turn"]), ["level", "p", "rank"], "left")
+        .selectExpr("*", "if(rank < 1, low, coalesce(value, high)) AS total")
+        .groupBy("level", "p", "sum", "place")
+        .agg(F.expr("least(min(total) + (place - floor(place)) * (max(total) - min(total)), max(total)) AS quantile"))
     )
-    tile = ["draw_strip", "level_strip"]
-    left, right = (side.repartition(tasks, *tile).groupBy(*tile) for side in (left, right))
-    schema = f"chain bigint, draw int, level {dict(shares.dtypes)['level']}, value double"
-    return left.cogroup(right).applyInPandas(_tile_multiplier(), schema)
-
-
-def _tile_multiplier() -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    def multiply(entries: pd.DataFrame, shares: pd.DataFrame) -> pd.DataFrame:
-        if entries.empty or shares.empty:
-            return pd.DataFrame()
-        weights = shares.pivot(index="parameter", columns="level", values="share").fillna(0.0)
-        abundances = entries.pivot(index=["chain", "draw"], columns="parameter", values="value")
-        totals = abundances.reindex(columns=weights.index).fillna(0.0).to_numpy() @ weights.to_numpy()
-        keys = abundances.index.repeat(len(weights.columns)).to_frame(index=False)
-        return keys.assign(level=np.tile(weights.columns, len(abundances)), value=totals.ravel())
-
-    return multiply
+    bounds = [F.expr(f"max(if(p = {p}D, quantile, NULL)) AS {name}") for name, p in EQUAL_TAILED_95.items()]
+    return neighbours.groupBy("level").agg(F.expr(f"try_divide(max(sum), {n_draws}) AS posterior_mean"), *bounds)
+
+
+def _dense(rows: pa.Table, width: int) -> np.ndarray:
+    """Rows of ``area_index`` and ``value`` lists as a matrix. Areas beyond its width are left out."""
+    owners = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["area_index"]))
+    columns, values = (pc.list_flatten(rows[name]).to_numpy() for name in ("area_index", "value"))
+    matrix, fits = np.zeros((len(rows), width)), columns < width
+    matrix[owners[fits], columns[fits]] = values[fits]
+    return matrix
+
+
+def _totals(draws: pa.Table, levels: pa.Table) -> Iterator[np.ndarray]:
+    """For each row of ``levels``, its total in each of the draws."""
+    if len(levels):
+        width = pc.max(pc.list_flatten(levels["area_index"])).as_py() + 1
+        abundances = _dense(draws, width).T
+        for start in range(0, len(levels), 64):
+            yield from _dense(levels.slice(start, 64), width) @ abundances
+
+
+def _local_quantiles(draws: pa.Table, levels: pa.Table) -> pa.Table:
+    levels = levels if len(draws) else levels.slice(0, 0)
+    found = np.zeros((3, len(levels)))
+    for row, (p, totals) in enumerate(zip(levels["p"].to_pylist(), _totals(draws, levels))):
+        around = [math.floor(p * (len(totals) - 1)), math.ceil(p * (len(totals) - 1))]
+        found[:, row] = totals.sum(), *np.partition(totals, around)[around]
+    return pa.table([levels["level"], levels["p"], *found], ["level", "p", "sum", "low", "high"])
+
+
+def _inside_brackets(draws: pa.Table, levels: pa.Table) -> pa.Table:
+    counts, inside = [], []
+    for low, high, totals in zip(levels["low"].to_pylist(), levels["high"].to_pylist(), _totals(draws, levels)):
+        counts.append(np.count_nonzero(totals <= low))
+        inside.append(totals[(totals > low) & (totals < high)])
+    columns = [pa.array(counts, pa.int64()), pa.array(inside, pa.list_(pa.float64()))]
+    return pa.table([levels["level"], levels["p"], *columns], ["level", "p", "up_to_low", "inside"])
