@@ -19,6 +19,7 @@ from tallyhound.plans import (
     audits,
     deduplication,
     estimation,
+    from_files,
     ingest,
     profiling,
     reporting,
@@ -49,6 +50,8 @@ _PATH_HELP = {
     "records": "a Parquet table of records",
     "humans": "a Parquet table of area and human_pop",
     "estimates": "a Parquet table of area and previous_estimate",
+    "humans-csv": "a CSV of area and human population",
+    "estimates-csv": "a CSV of area and earlier estimate",
     "draws": "a Parquet table of chain, draw, parameter and value",
     "model": "the output folder of an earlier estimate or census",
     "sites": "a Parquet table of sites with a count column for each provider",
@@ -92,8 +95,13 @@ def _dedup(spark: SparkSession, args: Namespace) -> None:
 
 def _dedup_csv(spark: SparkSession, args: Namespace) -> None:
     """Deduplicate pooled CSV files into a CSV export."""
-    reading = {"layout": _layout(args), "own_header": args.own_header}
-    deduplication.deduplicate_csv(spark, args.input, args.output, _spec(args), args.mode, **reading)
+    job = (spark, args.input, args.output, _spec(args), args.mode)
+    if args.standard:
+        deduplication.deduplicate_standard_csv(*job, infer_types=args.infer_types)
+    elif args.infer_types:
+        raise ValueError("--infer-types needs --standard")
+    else:
+        deduplication.deduplicate_csv(*job, layout=_layout(args), own_header=args.own_header)
 
 
 def _dedup_phases(spark: SparkSession, args: Namespace) -> None:
@@ -123,7 +131,12 @@ def _release(spark: SparkSession, args: Namespace) -> None:
 
 def _tabulate(spark: SparkSession, args: Namespace) -> None:
     """Count tab-separated release files into the area by provider matrix."""
-    tabulation.tabulate_release(spark, args.input, args.output, _layout(args))
+    tabulation.tabulate_release(spark, args.input, args.output, _layout(args), args.own_header)
+
+
+def _survival(spark: SparkSession, args: Namespace) -> None:
+    """Work out the survival curve of released records, and the age by which 95% of animals are dead."""
+    tabulation.write_survival_curve(spark.read.parquet(args.records), args.output, args.census)
 
 
 def _estimate(spark: SparkSession, args: Namespace) -> None:
@@ -132,6 +145,13 @@ def _estimate(spark: SparkSession, args: Namespace) -> None:
     estimation.write_population_estimate(records, humans, args.output, _settings(args))
 
 
+def _estimate_files(spark: SparkSession, args: Namespace) -> None:
+    """Go from a release TSV or a count matrix, and two lookup CSVs, to every report and figure table."""
+    paths = (args.input, args.humans_csv, args.estimates_csv)
+    files = from_files.EstimateFiles(*paths, is_matrix=args.matrix, strict=args.strict, layout=_layout(args))
+    from_files.estimate_from_files(spark, files, args.output, _settings(args))
+
+
 def _draw(spark: SparkSession, args: Namespace) -> None:
     """Make further draws from a saved model."""
     sampling = Sampling(args.seed, args.chains, args.draws_per_chain)
@@ -151,11 +171,12 @@ def _fit_sites(spark: SparkSession, args: Namespace) -> None:
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
-    """Write the parameter summary and the area, per-capita and national reports of posterior draws."""
+    """Write the summary, the area, per-capita and national reports and the figure tables of posterior draws."""
     paths = (args.draws, args.records, args.humans, args.estimates)
     draws, records, humans, earlier = map(spark.read.parquet, paths)
     reporting.write_posterior_summary(draws, args.output)
-    reporting.write_area_report(draws, records, humans, earlier, args.output)
+    report = reporting.write_area_report(draws, records, humans, earlier, args.output)
+    reporting.write_figure_tables(draws, report, humans, args.output)
     reporting.write_per_capita_report(draws, humans, args.output)
     save_table(reporting.write_national_total(draws, args.output), args.output, "national_total")
 
@@ -212,7 +233,9 @@ def _parser() -> ArgumentParser:
     command(_update)
     command(_release, "records")
     command(_tabulate, "input")
+    command(_survival, "records")
     command(_estimate, "records", "humans")
+    command(_estimate_files, "input", "humans-csv", "estimates-csv")
     command(_draw, "model")
     command(_census, "records", "humans", "estimates")
     command(_fit_sites, "sites")
@@ -221,9 +244,13 @@ def _parser() -> ArgumentParser:
     command(_query, "tables")
 
     option([_ingest], "kind", "what the files hold", choices=["records", "release", "lookups"])
-    reading_text = [_ingest, _dedup_csv, _tabulate, _stream]
+    reading_text = [_ingest, _dedup_csv, _tabulate, _estimate_files, _stream]
     option(reading_text, "--numbered", "each line starts with its own number", action="store_true")
-    option([_ingest, _dedup_csv], "--own-header", "take the fields from the first line", action="store_true")
+    option([_ingest, _dedup_csv, _tabulate], "--own-header", "take the fields from the header", action="store_true")
+    option([_dedup_csv], "--standard", "read by the header, and let quoted fields span lines", action="store_true")
+    option([_dedup_csv], "--infer-types", "compare columns of numbers as numbers", action="store_true")
+    option([_estimate_files], "--matrix", "the input is a saved count matrix", action="store_true")
+    option([_estimate_files], "--strict", "fail if a lookup gives an area several values", action="store_true")
 
     matching = [_dedup, _dedup_csv, _dedup_phases, _lineage]
     for role, purpose in _ROLE_HELP.items():
@@ -237,9 +264,11 @@ def _parser() -> ArgumentParser:
     option([_update], "store", "a registry by chip, or a full deduplication", choices=list(_STORES))
     option([_update], "--records", _PATH_HELP["records"])
     option([_update], "--deliveries", "Parquet tables of feed records", nargs="*", default=())
-    option([_release, _census], "--census", "the day of the census", type=date.fromisoformat, default=CENSUS_DATE)
+    dated = [_release, _survival, _census]
+    option(dated, "--census", "the day of the census", type=date.fromisoformat, default=CENSUS_DATE)
 
-    fitting, drawing, usual = [_estimate, _census], [_estimate, _census, _draw], estimation.EstimateSettings()
+    fitting, usual = [_estimate, _estimate_files, _census], estimation.EstimateSettings()
+    drawing = [*fitting, _draw]
     option(drawing, "--seed", "equal seeds give equal results", type=int, default=usual.seed)
     option(drawing, "--chains", "independent sets of draws", type=int, default=usual.chains)
     option(drawing, "--draws-per-chain", "draws in each set", type=int, default=usual.draws)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tallyhound.session import shuffle_partitions
 from tallyhound.storage import checkpoint
 
 _CELL_KEY = ("area_index", "provider_index")
+_LARGEST_BINOMIAL = 2.0**53
 
 
 def detection_probabilities(sites: DataFrame, effects: DataFrame) -> DataFrame:
@@ -110,3 +113,40 @@ def count_residuals(draws: DataFrame, cells: DataFrame) -> DataFrame:
         "expected",
         "if(expected > 0, (n - expected) / sqrt(expected), NULL) AS residual",
     )
+
+
+def predictive_check(draws: DataFrame, cells: DataFrame, seed: int = 123) -> DataFrame:
+    """Each draw's chi-square discrepancy for the ``observed`` counts and for counts ``replicated`` from it.
+
+    ``p_value`` is the share of draws whose replicate fits no better than the data (Gelman, Meng and Stern
+    1996). Near 0, the counts vary more than binomial ones would. Cells with negative abundance are skipped.
+    Each draw has a random stream of its own, so the result does not depend on how the work is split.
+    """
+
+    @F.arrow_udf("array<double>")
+    def discrepancies(chains: pa.Array, numbers: pa.Array, cell_lists: pa.Array) -> pa.Array:
+        keys = zip(chains.to_pylist(), numbers.to_pylist())
+        streams = (np.random.default_rng([seed, chain % 2**64, number % 2**64]) for chain, number in keys)
+        found = [_discrepancies(of_draw.values, random) for of_draw, random in zip(cell_lists, streams)]
+        return pa.array(found, pa.list_(pa.float64()))
+
+    by_draw = (
+        _cells_by_draw(draws, cells)
+        .where("abundance >= 0")
+        .groupBy(*DRAW_KEY)
+        .agg(F.collect_list(F.struct(*_CELL_KEY, "n", "abundance", logistic("logit").alias("p"))).alias("cells"))
+    )
+    scored = checkpoint(
+        by_draw.select(*DRAW_KEY, F.expr("bigint(size(cells)) AS n_cells"), discrepancies(*DRAW_KEY, "cells").alias("sums"))
+    ).selectExpr(*DRAW_KEY, "n_cells", "sums[0] AS observed", "sums[1] AS replicated")
+    return scored.withColumn("p_value", scored.selectExpr("avg(double(replicated >= observed))").scalar())
+
+
+def _discrepancies(cells: pa.StructArray, random: np.random.Generator) -> list[float]:
+    areas, providers, *columns = (column.to_numpy() for column in cells.flatten())
+    order = np.lexsort((providers, areas))
+    counts, abundance, p = (column[order] for column in columns)
+    # Beyond the whole numbers that doubles can count, a smaller binomial is scaled to the right spread.
+    trials = np.minimum(abundance, _LARGEST_BINOMIAL)
+    chance = (random.binomial(trials.astype(np.int64), p) - trials * p) * np.sqrt(abundance / np.maximum(trials, 1))
+    return [np.sum(misfit**2 / (abundance * p + 0.5)) for misfit in (counts - abundance * p, chance)]

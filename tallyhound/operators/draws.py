@@ -32,9 +32,6 @@ WIDE_SCALARS = {
 }
 WIDE_VECTORS = {"alpha": INTERCEPT, "beta": SLOPE, "n_i": ABUNDANCE}
 
-# A longer list, with the keys that order it, would come near the 2 GB that Spark allows a row.
-MAX_LIST_LENGTH = 20_000_000
-
 
 def element_name(vector: str, index: str) -> Column:
     """The parameter name ``vector[index]``, for the index in a column."""
@@ -95,11 +92,9 @@ def draw_lists(draws: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per group with ``n_chains``, ``n_draws`` and ``draws``, its values by chain and then by draw.
 
     Each chain is put in order by a task of its own, and only the packed lists meet in the group's row.
-    A row cannot be split, so this fails for a group that would not fit one; add ``chain`` to the keys then.
+    A row cannot be split, and Spark allows it 2 GB; ``chain_traces`` has rows of bounded size.
     """
     groups = [quoted(key) for key in keys]
-    if not draws.groupBy(*groups).count().where(f"count > {MAX_LIST_LENGTH}").isEmpty():
-        raise ValueError(f"a group has more than {MAX_LIST_LENGTH} draws, too many for one row; group by chain too")
     chains = draws.groupBy(*groups, F.expr("chain AS _chain")).agg(
         F.expr("sort_array(collect_list(struct(draw, value))).value AS trace")
     )
@@ -108,3 +103,16 @@ def draw_lists(draws: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.expr("sum(size(trace)) AS n_draws"),
         F.expr("flatten(sort_array(collect_list(struct(_chain, trace))).trace) AS draws"),
     )
+
+
+def chain_traces(draws: DataFrame, keys: Sequence[str], max_length: int = 100_000) -> DataFrame:
+    """Rows of ``chain``, ``first_draw``, ``n_draws`` and ``draws``, for groups with one value in each draw.
+
+    A chain goes on in a further row at every multiple of ``max_length`` draws, so no row outgrows that.
+    """
+    stretches = draws.groupBy(*map(quoted, keys), "chain", F.expr(f"floor((draw - 1L) / {max_length}) AS _stretch"))
+    return stretches.agg(
+        F.expr("min(draw) AS first_draw"),
+        F.expr("count(*) AS n_draws"),
+        F.expr("sort_array(collect_list(struct(draw, value))).value AS draws"),
+    ).drop("_stretch")

@@ -84,9 +84,11 @@ def in_file_order(rows: DataFrame) -> DataFrame:
     return rows.withColumn("is_sparse", F.lit(False))
 
 
-def restore_fields(survivors: DataFrame, records: DataFrame, spec: DedupSpec = DEFAULT_SPEC) -> DataFrame:
-    """The whole records of the surviving match rows, with their reconciled status."""
-    statuses = survivors.selectExpr("row_id AS _survivor_id", "status AS _reconciled")
+def restore_fields(
+    survivors: DataFrame, records: DataFrame, spec: DedupSpec = DEFAULT_SPEC, carry: Sequence[str] = ()
+) -> DataFrame:
+    """The whole records of the surviving match rows, with their reconciled status and the columns to ``carry``."""
+    statuses = survivors.selectExpr("row_id AS _survivor_id", "status AS _reconciled", *map(quoted, carry))
     # Both sides grow with the data, and Spark would take their size from the compressed files.
     kept = records.join(statuses.hint("merge"), F.expr(f"{quoted(spec.row_id)} = _survivor_id"))
     return kept.withColumn(spec.status, F.col("_reconciled")).drop("_survivor_id", "_reconciled", *spec.dropped)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,9 +13,6 @@ from tallyhound.operators.joins import fits_broadcast
 from tallyhound.operators.ranking import with_position
 from tallyhound.storage import checkpoint
 
-# A matrix with more columns than this is beyond what CSV readers and spreadsheets take.
-MAX_MATRIX_COLUMNS = 10_000
-
 
 def count_cells(records: DataFrame, subsets: Mapping[str, Column] | None = None) -> DataFrame:
     """``(area, provider, n, *subsets)`` for the pairs that occur, null included, from one scan.
@@ -82,27 +80,37 @@ def area_totals(cells: DataFrame) -> DataFrame:
     return known.groupBy("area").agg(F.sum("n").alias("raw_count"), F.max("n").alias("max_count"))
 
 
-def provider_names(cells: DataFrame, most: int = MAX_MATRIX_COLUMNS) -> list[str]:
-    """The providers in code point order, for layouts with a column for each. Fails if there are too many."""
-    names = [row.provider for row in levels_of(cells, "provider").orderBy("provider").take(most + 1)]
-    if len(names) > most:
-        raise ValueError(f"there are more than {most} providers, too many to give each a column")
-    return names
+def provider_names(cells: DataFrame) -> list[str]:
+    """The providers in code point order: the headings of a layout with a column for each."""
+    return sorted(row.provider for row in levels_of(cells, "provider").collect())
+
+
+def _name_list(names: Sequence[str]) -> Column:
+    """The names as one array constant, however many they are."""
+    return F.from_json(F.lit(json.dumps(list(names))), "array<string>")
 
 
 def to_matrix(cells: DataFrame, providers: Sequence[str]) -> DataFrame:
-    """One row per area: ``counts`` for the given providers in their order, and ``n_other`` for the rest."""
+    """One row per area: ``counts`` for the given providers in their order, and ``n_other`` for the rest.
+
+    ``cells`` has one row at most for each area and provider.
+    """
     placed = cells.where("area IS NOT NULL").withColumn(
-        "place", F.array_position(F.lit(list(providers)).cast("array<string>"), F.col("provider"))
+        "place", F.array_position(_name_list(providers), F.col("provider")).cast("int")
     )
-    counts = ", ".join(f"sum(if(place = {place}, n, 0))" for place in range(1, len(providers) + 1))
-    return placed.groupBy("area").agg(
-        F.expr(f"cast(array({counts}) AS array<bigint>) AS counts"), F.expr("sum(if(place = 0, n, 0)) AS n_other")
+    filled = "sort_array(collect_list(if(place > 0, struct(place, n), NULL)))"
+    rows = placed.groupBy("area").agg(
+        F.expr(f"array_append({filled}, struct({len(providers) + 1} AS place, 0L AS n)) AS filled"),
+        F.expr("sum(if(place = 0, n, 0)) AS n_other"),
     )
+    # Each filled cell brings the zeros before it, and one beyond the last column brings the rest.
+    zeros = "array_repeat(0L, cell.place - coalesce(get(filled, i - 1).place, 0) - 1)"
+    counts = f"slice(flatten(transform(filled, (cell, i) -> array_append({zeros}, cell.n))), 1, {len(providers)})"
+    return rows.selectExpr("area", f"{counts} AS counts", "n_other")
 
 
 def from_matrix(matrix: DataFrame, providers: Sequence[str]) -> DataFrame:
     """Undo ``to_matrix``: replace ``counts`` by rows of ``provider``, ``provider_index`` and ``n``."""
     cells = matrix.selectExpr("* EXCEPT (counts)", "posexplode(counts) AS (place, n)")
-    names = F.lit(list(providers)).cast("array<string>")
-    return cells.withColumns({"provider": F.get(names, "place"), "provider_index": F.expr("place + 1")}).drop("place")
+    named = {"provider": F.get(_name_list(providers), "place"), "provider_index": F.expr("place + 1")}
+    return cells.withColumns(named).drop("place")

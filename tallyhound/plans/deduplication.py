@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import logging
 from dataclasses import replace
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from typing import Literal, get_args
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +20,20 @@ from tallyhound.operators.ranking import with_position
 from tallyhound.plans.ingest import export_records, store_parsed
 from tallyhound.plans.profiling import profile_columns
 from tallyhound.sources.delimited import RECORD_CSV, format_from_header, parse_lines
+from tallyhound.sources.exports import write_csv
 from tallyhound.sources.lines import PLAIN_LINES, LineLayout, read_lines
 from tallyhound.sources.stages import Stages
-from tallyhound.storage import checkpoint, scratch_folder
-from tallyhound.tables import BLOCK_COLUMNS, CORE_COLUMNS, load_table, save_table, table_path
+from tallyhound.sources.standard_csv import infer_column_types, read_standard_csv
+from tallyhound.storage import checkpoint, scratch_folder, subfolder
+from tallyhound.tables import (
+    BLOCK_COLUMNS,
+    CORE_COLUMNS,
+    load_table,
+    require_columns,
+    save_table,
+    scratch_table,
+    table_path,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -30,6 +41,7 @@ Mode = Literal["documented", "as_coded"]
 MODES = get_args(Mode)
 
 _PHASES = (dedup.drop_exact_copies, dedup.merge_same_chip, dedup.merge_linked_chips, dedup.merge_same_postcode)
+_COPIES = "_copies"
 # The core columns of a record, as they are taken from a match row that carries its provider.
 CORE_OF_MATCH_ROW = ("provider", "block.*", "chip", "chip2", "postcode", "status")
 
@@ -86,28 +98,76 @@ def deduplicate_csv(
     return export_records(surviving_records(records, spec, mode), output)
 
 
+def deduplicate_standard_csv(
+    spark: SparkSession,
+    input_path: str,
+    output: str,
+    spec: DedupSpec = DEFAULT_SPEC,
+    mode: Mode = "documented",
+    *,
+    infer_types: bool = True,
+) -> DataFrame:
+    """Deduplicate CSV files whose quoted fields may span lines into ``records_csv``, which can be read again.
+
+    The fields are those of the files' header. With ``infer_types``, columns of numbers compare as numbers, so
+    that 7 equals 7.0; columns that say which animal a record is about always stay text. The types go to
+    ``column_types``. The survivors are returned and written to ``survivors``: under the documented rules with
+    ``copies``, the number of exact copies that each stood for.
+    """
+    texts = read_standard_csv(spark, input_path, spec.row_id)
+    require_columns(texts, spec.roles, "the CSV files")
+    types = infer_column_types(texts, [*spec.roles, *CORE_COLUMNS, *DEFAULT_SPEC.dropped] if infer_types else texts.columns)
+    report = spark.createDataFrame(pa.table({"column_name": list(types), "column_type": list(types.values())}))
+    save_table(report.coalesce(1), output, "column_types")
+    # The records are read twice, and Parquet spares them a second parse.
+    records = scratch_table(texts.select(*(F.col(quoted(name)).cast(kind) for name, kind in types.items())), "records")
+
+    if mode == "documented":
+        rows = dedup.drop_exact_copies(with_row_tally(match_rows(records, spec, fingerprints=True)), ROW_TALLY)
+        kept = restore_fields(dedup.deduplicate(rows.withColumnRenamed("merged_rows", _COPIES)), records, spec, [_COPIES])
+        kept = kept if "copies" in map(str.lower, types) else kept.withColumnRenamed(_COPIES, "copies")
+    else:
+        kept = surviving_records(records, spec, mode)
+    survivors = save_table(kept, output, "survivors")
+    write_csv(survivors.select(*(quoted(name) for name in survivors.columns if name in types)), output, "records_csv")
+    return survivors
+
+
 def deduplicate_in_phases(
     spark: SparkSession, input_path: str, output: str, spec: DedupSpec = DEFAULT_SPEC, last_phase: int = 4
 ) -> list[DataFrame]:
     """Write the survivors of each phase to ``phase_1``, ``phase_2``, ... and return them after the input.
 
-    A restart reuses the phases that finished on the same input. The tables keep ``is_sparse``, because
-    merging can fill in a status and a record must keep its rank all the same.
+    The phases run on match rows, which are kept in ``_matches``. The whole records are then joined once to
+    their statuses after each phase, and every export is a filter of that. A restart reuses whatever finished
+    on the same input. The tables keep ``is_sparse``, because merging can fill in a status and a record must
+    keep its rank all the same.
     """
     if not 1 <= last_phase <= len(_PHASES):
         raise ValueError(f"the last phase must be from 1 to {len(_PHASES)}, not {last_phase}")
     stages = Stages(spark, output).depending_on([input_path], spec=spec)
     records = spark.read.parquet(input_path)
-    tables = [records.withColumn("is_sparse", spec.is_sparse(records))]
-    flagged = replace(spec, sparse_flag="is_sparse")
-
-    def run_phase(phase: int) -> DataFrame:
-        rows = match_rows(tables[-1], flagged, fingerprints=phase == 1)
-        return restore_fields(_PHASES[phase - 1](rows), tables[-1], flagged)
-
-    for phase in range(1, last_phase + 1):
-        tables.append(stages.table(f"phase_{phase}", partial(run_phase, phase)))
-    return tables
+    records, spec = records.withColumn("is_sparse", spec.is_sparse(records)), replace(spec, sparse_flag="is_sparse")
+    phases = range(1, last_phase + 1)
+
+    matches = [match_rows(records, spec, fingerprints=True)]
+    for phase in phases:
+        build = partial(_PHASES[phase - 1], matches[-1].drop("n_chips"))
+        matches.append(replace(stages, folder=subfolder(output, "_matches")).table(f"phase_{phase}", build))
+
+    @cache
+    def with_histories() -> DataFrame:
+        steps = [matches[phase].selectExpr("row_id", f"struct({phase} AS phase, status) AS step") for phase in phases]
+        histories = reduce(DataFrame.unionByName, steps).groupBy("row_id")
+        histories = histories.agg(F.expr("sort_array(collect_list(step)).status AS _statuses"))
+        first_survivors = histories.selectExpr("*", "_statuses[0] AS status")
+        return scratch_table(restore_fields(first_survivors, records, spec, ["_statuses"]), "phases")
+
+    def survivors_of(phase: int) -> DataFrame:
+        kept = with_histories().where(f"size(_statuses) >= {phase}")
+        return kept.withColumn(spec.status, F.element_at("_statuses", phase)).drop("_statuses")
+
+    return [records, *(stages.table(f"phase_{phase}", partial(survivors_of, phase)) for phase in phases)]
 
 
 def phase_losses(tables: list[DataFrame]) -> DataFrame:

@@ -49,6 +49,15 @@ SELECT area, provider, n, mean_p, expected, CASE WHEN expected > 0 THEN (n - exp
 FROM cells LEFT JOIN means USING (area, provider)
 """
 
+# The observed discrepancy of each draw, and the exact mean and variance of its replicated one.
+DISCREPANCY_MOMENTS = f"""
+WITH {_CELL_DRAWS},
+terms AS (SELECT *, size * p + 0.5 AS scale, size * p * (1 - p) AS spread FROM cell_draws WHERE size >= 0)
+SELECT chain, draw, count(*) AS n_cells, sum(pow(n - size * p, 2) / scale) AS observed, sum(spread / scale) AS mean,
+    sum(spread * (1 + (2 * size - 6) * p * (1 - p)) / pow(scale, 2)) AS variance
+FROM terms GROUP BY ALL
+"""
+
 # Abundance is the animals seen, from the largest count to their sum, plus a Poisson number of unseen ones.
 ABUNDANCE_DISTRIBUTION = f"""
 WITH {_COVARIATES}, {_COUNTS},

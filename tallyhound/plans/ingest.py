@@ -18,6 +18,7 @@ from tallyhound.sources.delimited import (
     rejected,
     screen_lines,
     text_fields,
+    with_outcome,
 )
 from tallyhound.sources.exports import read_csv, write_csv
 from tallyhound.storage import scratch_folder
@@ -29,10 +30,7 @@ def store_parsed(parsed: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
 
     The text is read once. The rejected lines get a subfolder of their own, and the quarantine is cut from that.
     """
-    outcomes = parsed.selectExpr(
-        "* EXCEPT (line)", "nvl2(reason, line, NULL) AS line", "nvl2(reason, 'rejected', 'accepted') AS outcome"
-    )
-    stored = save_table(outcomes, output, "parsed", split_by="outcome")
+    stored = save_table(with_outcome(parsed), output, "parsed", split_by="outcome")
     quarantine = save_table(rejected(stored.where("outcome = 'rejected'")), output, "quarantine")
     return accepted(stored.where("outcome = 'accepted'")).drop("outcome"), quarantine
 

@@ -11,7 +11,7 @@ from tallyhound.operators.apportion import category_estimates
 from tallyhound.operators.quantiles import approximate_quantiles, group_quantiles, shortest_intervals
 from tallyhound.operators.tabulation import count_cells
 from tallyhound.sources.exports import write_labelled_csv
-from tallyhound.storage import checkpoint, scratch_folder
+from tallyhound.storage import checkpoint, scratch_folder, subfolder
 from tallyhound.tables import load_table, save_table
 
 _TOTAL_QUANTILES = {"median": 0.5, "lower66": 0.17, "upper66": 0.83, **summaries.EQUAL_TAILED_95}
@@ -52,6 +52,25 @@ def write_national_total(draws: DataFrame, output: str) -> DataFrame:
     return group_quantiles(save_table(draw_tables.draw_totals(draws), output, "draw_totals"), [], _TOTAL_QUANTILES)
 
 
+def write_figure_tables(draws: DataFrame, report: DataFrame, humans: DataFrame, output: str) -> dict[str, DataFrame]:
+    """From draws and their area report, write the table behind each figure below ``figures``, and return them."""
+    abundances, areas = draw_tables.elements_of(draws, draw_tables.ABUNDANCE), humans.select("area")
+    totals = checkpoint(draw_tables.draw_totals(draws))
+    tables = {
+        "intervals": reports.by_area(summaries.point_intervals(abundances, ["parameter"]), areas),
+        "densities": reports.by_area(summaries.density_curves(abundances, ["parameter"]), areas),
+        "total_dot_bins": summaries.dot_bins(totals),
+        "total_density": _total_density(totals),
+        "comparison": reports.compare_estimates(report.drop("previous_estimate"), report.select("area", "previous_estimate")),
+        "trend": trend.quadratic_trend(report.select("area", "human_pop", "posterior_mean"), "human_pop", "posterior_mean"),
+    }
+    return {name: save_table(table, subfolder(output, "figures"), name) for name, table in tables.items()}
+
+
+def _total_density(totals: DataFrame) -> DataFrame:
+    return summaries.density_curves(totals.selectExpr("*", "'N_total' AS label"), ["label"]).drop("label")
+
+
 def _draws(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "posterior_draws")
 
@@ -100,6 +119,12 @@ def draws_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.by_area(lists, _humans(spark, data_dir).select("area"))
 
 
+def draws_by_area_and_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each chain's abundance draws for each area in sampling order, in rows of bounded size: for trace plots."""
+    traces = draw_tables.chain_traces(_abundances(spark, data_dir), ["parameter"])
+    return reports.by_area(traces, _humans(spark, data_dir).select("area"))
+
+
 def hpd_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shortest interval that holds 95% of each parameter's draws."""
     draws = _draws(spark, data_dir)
@@ -126,8 +151,7 @@ def total_dot_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def total_density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """A smooth density of the national total, to draw above its intervals."""
-    totals = checkpoint(draw_tables.draw_totals(_draws(spark, data_dir)).selectExpr("*", "'N_total' AS label"))
-    return summaries.density_curves(totals, ["label"]).drop("label")
+    return _total_density(checkpoint(draw_tables.draw_totals(_draws(spark, data_dir))))
 
 
 def compare_estimates(spark: SparkSession, data_dir: str) -> DataFrame:

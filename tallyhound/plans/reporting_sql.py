@@ -93,6 +93,12 @@ SELECT area, count(DISTINCT chain) AS n_chains, count(*) AS n_draws, list(value
 FROM area_draws GROUP BY area
 """
 
+DRAWS_BY_AREA_AND_CHAIN = f"""
+WITH {_AREA_DRAWS}
+SELECT area, chain, min(draw) AS first_draw, count(*) AS n_draws, list(value ORDER BY draw) AS draws
+FROM area_draws GROUP BY area, chain, floor((draw::bigint - 1) / 100000)
+"""
+
 HPD_INTERVALS = f"""
 WITH {_SHORTEST}
 SELECT parameter, n AS n_draws, lower95, upper95,

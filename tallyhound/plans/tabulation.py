@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhound.functions.fields import CENSUS_DATE, age_in_years, is_living, postcode_area
-from tallyhound.operators import categories, dedup, lookups, tabulation
+from tallyhound.operators import categories, dedup, lookups, survival, tabulation
 from tallyhound.operators.match_rows import match_rows
 from tallyhound.operators.release import anonymise, provider_codes
-from tallyhound.sources.delimited import RELEASE_TSV, parse_lines, rejected
+from tallyhound.sources.delimited import RELEASE_TSV, TextFormat, parse_lines, rejected, release_format_from_header
 from tallyhound.sources.exports import read_matrix, write_matrix, write_tsv
 from tallyhound.sources.lines import PLAIN_LINES, LineLayout, read_lines
 from tallyhound.storage import checkpoint, scratch_folder
 from tallyhound.tables import COUNT_COLUMNS, load_table, save_table
 
+logger = logging.getLogger(__name__)
+
 CATEGORICAL_COLUMNS = ("provider", "breed", "crossbreed", "sex", "area", "status", "microchip")
 
 
@@ -49,17 +52,25 @@ def export_count_matrix(cells: DataFrame, providers: list[str], output: str) ->
     return write_matrix(tabulation.to_matrix(cells, providers), "area", providers, output, "count_matrix")
 
 
-def tabulate_release(spark: SparkSession, input_path: str, output: str, layout: LineLayout = PLAIN_LINES) -> DataFrame:
-    """Count tab-separated release files into ``count_matrix``, and return its cells as they read back.
-
-    Rejected lines go to ``quarantine``.
-    """
-    parsed = parse_lines(read_lines(spark, input_path, layout), RELEASE_TSV)
+def count_release_lines(lines: DataFrame, text_format: TextFormat, output: str) -> DataFrame:
+    """Count the lines of a release as ``count_cells`` counts records. Rejected lines go to ``quarantine``."""
     # Each rejected line is a group of its own, so one reading of the text gives both counts and quarantine.
     refusal = F.expr("nvl2(reason, struct(line_id, file_name, line, reason), NULL) AS refusal")
-    groups = checkpoint(parsed.groupBy("area", "provider", refusal).agg(F.count("*").alias("n")))
+    groups = checkpoint(parse_lines(lines, text_format).groupBy("area", "provider", refusal).agg(F.count("*").alias("n")))
     save_table(rejected(groups.select("refusal.*")), output, "quarantine")
-    cells = groups.where("refusal IS NULL").drop("refusal")
+    return groups.where("refusal IS NULL").drop("refusal")
+
+
+def tabulate_release(
+    spark: SparkSession, input_path: str, output: str, layout: LineLayout = PLAIN_LINES, own_header: bool = False
+) -> DataFrame:
+    """Count tab-separated release files into ``count_matrix``, and return its cells as they read back.
+
+    The fields are the declared ones or, with ``own_header``, those that the files name. Rejected lines go to
+    ``quarantine``.
+    """
+    lines = read_lines(spark, input_path, layout)
+    cells = count_release_lines(lines, release_format_from_header(lines) if own_header else RELEASE_TSV, output)
     path = export_count_matrix(cells, tabulation.provider_names(cells), output)
 
     matrix, providers = read_matrix(spark, path, "area")
@@ -69,6 +80,15 @@ def tabulate_release(spark: SparkSession, input_path: str, output: str, layout:
     )
 
 
+def write_survival_curve(records: DataFrame, output: str, census: date = CENSUS_DATE) -> DataFrame:
+    """Write the released records' survival curve to ``survival``, and how many it leaves out to ``left_out``."""
+    ages = survival.count_by_age(records, census)
+    sizes = ages.selectExpr("coalesce(sum(n), 0) AS n_records", "coalesce(sum(nvl2(age_months, 0, n)), 0) AS n_left_out")
+    n_records, n_left_out = save_table(sizes, output, "left_out").first()
+    logger.info("%d of %d records have no usable status or age and are left out", n_left_out, n_records)
+    return save_table(survival.survival_curve(ages), output, "survival")
+
+
 def publish_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """One anonymous record for each animal, as published for the estimate."""
     return write_release(load_table(spark, data_dir, "raw_records"), scratch_folder(spark, "release"))
@@ -98,6 +118,11 @@ def living_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return living.select("record_id", "provider", "area", "breed", "sex", "age_yrs")
 
 
+def survival_age_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The survival curve of the released records, and the age limit for the living cohort that follows from it."""
+    return write_survival_curve(load_table(spark, data_dir, "released_records"), scratch_folder(spark, "survival"))
+
+
 def area_provider_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Released records for every area and provider, in full and for the living cohort."""
     records = load_table(spark, data_dir, "released_records")

@@ -108,3 +108,25 @@ SELECT area, coalesce(n, 0) AS n_records, records_rank, humans_rank, estimates_r
         WHEN coalesce(isnan(previous_estimate), true) THEN 'no_estimate' ELSE 'none' END AS problem
 FROM records FULL JOIN humans USING (area) FULL JOIN estimates USING (area)
 """
+
+SURVIVAL_AGE_LIMIT = """
+WITH dated AS (
+    SELECT status,
+        CASE WHEN regexp_full_match(date_of_birth, '[0-9]{4}-[0-9]{2}')
+            THEN try_cast(date_of_birth || '-01' AS date) END AS born,
+        CASE WHEN status = 'Alive' THEN date '2024-06-30'
+            WHEN status = 'Dead' AND regexp_full_match(termination_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN try_cast(termination_date AS date) END AS ended
+    FROM released_records
+),
+ages AS (
+    SELECT date_diff('month', born, ended)::int AS age_months,
+        sum(count(*)) OVER (ORDER BY age_months DESC)::bigint AS at_risk,
+        count(*) FILTER (status = 'Dead') AS deaths, count(*) FILTER (status = 'Alive') AS censored
+    FROM dated WHERE born <= ended GROUP BY age_months
+),
+curve AS (SELECT *, product(1 - deaths / at_risk) OVER (ORDER BY age_months) AS survival FROM ages)
+SELECT *, min(age_months / 12) FILTER (round(survival, 12) <= 0.5) OVER () AS median_yrs,
+    min(age_months / 12) FILTER (round(survival, 12) <= 0.05) OVER () AS age_limit_yrs
+FROM curve
+"""

@@ -9,18 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from tallyhound.sources.delimited import RECORD_CSV, accepted, parse_lines, rejected
+from tallyhound.sources.delimited import RECORD_CSV, parse_lines, with_outcome
 from tallyhound.sources.lines import PLAIN_LINES, LineLayout, split_line_numbers
 from tallyhound.storage import subfolder
 from tallyhound.streaming.runner import StreamingJob
 from tallyhound.tables import RECORD_FIELDS, schema_of
 
 _ORIGIN_FIELDS = {"line_id": "bigint", "file_name": "string"}
+_OUTCOME_FIELDS = {"outcome": "string", "bad_values": "int", "line": "string", "reason": "string"}
 
 
 @dataclass(frozen=True)
 class CsvIngest(StreamingJob):
-    """Appends each line of a text stream either to the typed ``records`` or to the ``quarantine``.
+    """Appends each line of a text stream to ``parsed``: typed if its outcome is accepted, as it came if rejected.
 
     A stream has no file order to count lines by, so ``line_id`` is null unless the ``layout`` is numbered.
     """
@@ -36,25 +37,19 @@ class CsvIngest(StreamingJob):
             lines = split_line_numbers(stream)
         else:
             lines = stream.selectExpr("bigint(NULL) AS line_id", "_metadata.file_name AS file_name", "value AS line")
-        parsed = parse_lines(lines, RECORD_CSV)
-        return {
-            "records": self.append_to(accepted(parsed), "records"),
-            "quarantine": self.append_to(rejected(parsed), "quarantine"),
-        }
+        return {"parsed": self.append_to(with_outcome(parse_lines(lines, RECORD_CSV)), "parsed").partitionBy("outcome")}
 
     def read(self) -> DataFrame:
-        return self._stored("records", {"bad_values": "int", **RECORD_FIELDS})
+        return self._stored().where("outcome = 'accepted'").select(*_ORIGIN_FIELDS, "bad_values", *RECORD_FIELDS)
 
     def quarantine(self) -> DataFrame:
         """The rejected lines, each with its reason."""
-        return self._stored("quarantine", {"line": "string", "reason": "string"})
+        return self._stored().where("outcome = 'rejected'").select(*_ORIGIN_FIELDS, "line", "reason")
 
     def summary(self) -> DataFrame:
         """How many lines were accepted from each provider and how many rejected, with their range of ids."""
-        outcomes = self.read().selectExpr("'accepted' AS outcome", "provider", "line_id")
-        refusals = self.quarantine().selectExpr("'rejected' AS outcome", "line_id")
         return (
-            outcomes.unionByName(refusals, allowMissingColumns=True)
+            self._stored()
             .groupBy("outcome", "provider")
             .agg(
                 F.count("*").alias("n_lines"),
@@ -63,5 +58,6 @@ class CsvIngest(StreamingJob):
             )
         )
 
-    def _stored(self, name: str, fields: Mapping[str, str]) -> DataFrame:
-        return self.spark.read.schema(schema_of({**_ORIGIN_FIELDS, **fields})).parquet(subfolder(self.output, name))
+    def _stored(self) -> DataFrame:
+        fields = {**_ORIGIN_FIELDS, **_OUTCOME_FIELDS, **RECORD_FIELDS}
+        return self.spark.read.schema(schema_of(fields)).parquet(subfolder(self.output, "parsed"))

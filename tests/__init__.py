@@ -1,0 +1,4 @@
+import os
+
+# Spark's tasks take all cores, and NumPy's own threads would spend their time waiting for each other.
+os.environ.setdefault("OMP_NUM_THREADS", "1")

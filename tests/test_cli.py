@@ -30,6 +30,7 @@ def test_from_pooled_records_to_reports(spark, run, tmp_path):
     areas = spark.read.parquet(str(tmp_path / "area_report")).collect()
     assert total.n_draws == 60 and total.mean == pytest.approx(sum(area.posterior_mean for area in areas))
     assert exported_lines(tmp_path / "posterior_summary")[0].startswith("parameter,n_draws,")
+    assert spark.read.parquet(str(tmp_path / "figures" / "trend")).count() == len(areas)
 
 
 def test_as_coded_mode_keeps_every_field(spark, run, tmp_path):
@@ -49,7 +50,7 @@ def test_csv_with_headings_of_its_own(run, tmp_path):
 
 def test_phases_can_end_early(run, tmp_path):
     run("dedup-phases --records {data}/raw_records.parquet --last-phase 1")
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["phase_1", "phase_losses"]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["_matches", "phase_1", "phase_losses"]
 
 
 def test_registry_takes_deliveries_in_later_runs(run, tmp_path):

@@ -1,5 +1,6 @@
 """What the jobs write, and how they behave when they are stopped, resumed or repeated."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhound.operators import categories
@@ -50,6 +51,24 @@ def test_phases_resume_and_redo_a_half_written_one(spark, odd_dir, tmp_path):
     assert_same_rows(deduplication.phase_losses(resumed), deduplication.dedup_phase_exports(spark, odd_dir))
 
 
+def test_all_phases_share_one_join_of_the_whole_records(spark, odd_dir, tmp_path, monkeypatch):
+    joins, restore_fields = [], deduplication.restore_fields
+    expected = as_rows(deduplication.surviving_records(load_table(spark, odd_dir, "raw_records")))
+    monkeypatch.setattr(deduplication, "restore_fields", lambda *sides: joins.append(sides) or restore_fields(*sides))
+    tables = deduplication.deduplicate_in_phases(spark, f"{odd_dir}/raw_records.parquet", str(tmp_path))
+    assert len(joins) == 1
+    assert_same_rows(tables[-1].drop("is_sparse"), expected)
+
+
+def test_survival_curve_of_a_worked_example(spark, tmp_path):
+    lives = [("Dead", "2020-01", day) for day in ("2021-01-31", "2022-01-01", "2023-01-15")] + [("Alive", "2022-06", None)]
+    unusable = [("Dead", "2020-01", "2021-02-29"), ("Alive", "2024-07", None), ("dead", "2020-01", "2021-01-01")]
+    records = frame(spark, lives + unusable, "status string, date_of_birth string, termination_date string")
+    expected = [(12, 4, 1, 0, 0.75, 2.0, 3.0), (24, 3, 1, 1, 0.5, 2.0, 3.0), (36, 1, 1, 0, 0.0, 2.0, 3.0)]
+    assert_same_rows(tabulation.write_survival_curve(records, str(tmp_path)), expected)
+    assert as_rows(spark.read.parquet(str(tmp_path / "left_out"))) == [(7, 3)]
+
+
 def test_sparse_and_complete_outputs_hold_every_record_once(spark, odd_dir, tmp_path):
     records = load_table(spark, odd_dir, "raw_records")
     profiling.split_sparse_records(records, str(tmp_path))
@@ -92,6 +111,14 @@ def test_release_files_to_count_matrix(spark, tmp_path):
     assert as_rows(spark.read.parquet(str(tmp_path / "quarantine")).select("line_id")) == [(7,)]
 
 
+def test_count_matrix_takes_over_ten_thousand_providers(spark, tmp_path):
+    expected = [(f"Q{number % 2}", f"P{number:05}", 1) for number in range(10_050)]
+    (tmp_path / "release.tsv").write_text("\n".join(f"{provider}\t{area}" for area, provider, _ in expected))
+    cells = as_rows(tabulation.tabulate_release(spark, str(tmp_path / "release.tsv"), str(tmp_path)))
+    assert len(cells) == 2 * 10_050
+    assert [(area, provider, n) for area, provider, _, _, n, _ in cells if n] == sorted(expected)
+
+
 @pytest.mark.usefixtures("either_route")
 def test_codes_turn_back_into_text(spark, odd_dir):
     columns = ["area", "breed"]
@@ -133,7 +160,27 @@ def test_registry_ignores_cuts_repeats_and_stopped_merges(spark, odd_dir, tmp_pa
     in_parts.merge(feed)
 
     assert_same_rows(in_parts.read(), at_once.read())
-    assert spark.read.parquet(str(tmp_path / "parts" / "registry" / version_name(3))).isEmpty()
+    assert not list((tmp_path / "parts" / "registry" / version_name(3)).rglob("part-*"))
+
+
+@pytest.mark.parametrize("store_type", [updates.ChipRegistry, updates.IncrementalDedup])
+def test_one_row_delivery_reads_and_writes_only_its_bucket(spark, tmp_path, store_type):
+    pooled = [{"row_id": number, "name3": str(number), "chip": "a", "status": "Alive"} for number in range(60)]
+    delivery = frame(spark, [{"feed_id": 1, "name3": "7", "chip": "a", "status": "Dead"}], "record_feed")
+    store = store_type(spark, str(tmp_path))
+    store.load(frame(spark, pooled, "raw_records"))
+    loaded = {path: path.read_bytes() for path in tmp_path.rglob("part-*")}
+    (own,) = {path.parent.name for path in loaded if "'7'" in str(pq.ParquetFile(path).read().to_pylist())}
+    others = [path for path in loaded if path.parent.name != own]
+    for path in others:
+        path.write_text("made unreadable for the test")
+
+    store.merge(delivery)
+
+    assert len(others) >= 3 and {path.parent.name for path in tmp_path.rglob("part-*") if path not in loaded} == {own}
+    for path in others:
+        path.write_bytes(loaded[path])
+    assert as_rows(store.read().groupBy("status").count()) == [("Alive", 59), ("Dead", 1)]
 
 
 def test_delivery_writes_only_its_inserts_updates_and_deletes(spark, tmp_path):
@@ -153,13 +200,13 @@ def test_delivery_writes_only_its_inserts_updates_and_deletes(spark, tmp_path):
     store.merge(frame(spark, feed, "record_feed"))
     store.merge(frame(spark, feed, "record_feed"))
 
-    first, repeated = (spark.read.parquet(str(tmp_path / "survivors" / version_name(n))) for n in (1, 2))
+    first = spark.read.parquet(str(tmp_path / "survivors" / version_name(1)))
     assert as_rows(first.select("source", "source_id", "status", DELETED)) == [
         ("feed", 1, "Alive", False),
         ("raw", 1, "Alive", True),
         ("raw", 4, "Dead", False),
     ]
-    assert repeated.isEmpty()
+    assert not list((tmp_path / "survivors" / version_name(2)).rglob("part-*"))
 
 
 def test_stopped_and_split_deliveries_equal_starting_afresh(spark, odd_dir, tmp_path, monkeypatch):

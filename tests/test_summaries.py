@@ -6,10 +6,12 @@ import numpy as np
 import pytest
 
 from tallyhound.operators import summaries
+from tallyhound.operators.draws import chain_traces
 from tallyhound.operators.quantiles import group_quantiles, shortest_intervals
 from tallyhound.operators.trend import quadratic_trend, student_quantile
 from tallyhound.plans import profiling, profiling_sql, reporting, reporting_sql
-from tests.helpers import as_rows, assert_same_rows, frame, run_sql, write_tables
+from tallyhound.session import ROWS_PER_TASK, session_settings
+from tests.helpers import as_rows, assert_matches_sql, assert_same_rows, frame, run_sql, write_tables
 
 
 def draws_of(spark, *chains):
@@ -87,3 +89,28 @@ def test_distinct_estimates_are_near_the_true_counts(spark, request, tables):
     for got, exact in zip(estimated, as_rows(run_sql(profiling_sql.EXACT_DISTINCT_ANIMALS, data_dir)), strict=True):
         assert got[:3] == exact[:3]
         assert got[3:] == pytest.approx(exact[3:], rel=0.02)
+
+
+def test_long_chains_go_on_in_further_rows(spark):
+    draws = frame(spark, [(1, draw, "x", -draw) for draw in range(5, 0, -1)], "posterior_draws")
+    expected = [("x", 1, 1, 2, [-1, -2]), ("x", 1, 3, 2, [-3, -4]), ("x", 1, 5, 1, [-5])]
+    assert_same_rows(chain_traces(draws, ["parameter"], max_length=2), expected)
+
+
+def test_breed_intervals_are_exact_when_draws_come_in_many_strips(spark, tmp_path):
+    random = np.random.default_rng(0)
+    cells = [("A", "smooth"), ("A", "mixed"), ("A", "mixed"), ("B", "mixed"), ("B", "tied"), ("C", "absent")]
+    living = {"status": "Alive", "age_yrs": 1.0}
+    data_dir = write_tables(
+        tmp_path,
+        posterior_draws=[
+            (draw % 2, draw, f"N_i[{area}]", value)
+            for draw in range(1234)
+            for area, value in ((1, random.lognormal()), (2, random.poisson(9)))
+        ],
+        released_records=[{"record_id": i, "area": area, "breed": breed, **living} for i, (area, breed) in enumerate(cells)],
+        area_humans=[("A", 1), ("B", 1), ("C", 1)],
+    )
+    with session_settings(spark, {ROWS_PER_TASK: "40"}):
+        estimates = reporting.breed_population_estimates(spark, data_dir)
+        assert_matches_sql(estimates, reporting_sql.BREED_POPULATION_ESTIMATES, data_dir)
