@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhound.functions.names import quoted
+from tallyhound.session import session_settings
 from tallyhound.storage import scratch_folder, subfolder, write_output
 
 # The fields of a pooled provider record, in file order.
@@ -102,5 +103,9 @@ def save_table(rows: DataFrame, folder: str, name: str, split_by: str | None = N
 
 
 def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
-    """A checkpoint in Parquet, for intermediate results that are large or are read a few columns at a time."""
-    return save_table(rows, scratch_folder(rows.sparkSession, purpose), "rows")
+    """A checkpoint in Parquet, for intermediate results that are large or are read a few columns at a time.
+
+    The shuffle files behind it are released as soon as it is written, and not at some later garbage collection.
+    """
+    with session_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return save_table(rows, scratch_folder(rows.sparkSession, purpose), "rows")
