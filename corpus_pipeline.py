@@ -6,6 +6,8 @@ columns of ``docs``. Extra columns pass through whatever their names, and no doc
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhound.llm.decontamination import decontaminate
@@ -15,6 +17,7 @@ from tallyhound.llm.queries import MIX_SETTINGS, MIX_WEIGHTS, toxicity_model
 from tallyhound.llm.simhash import drop_near_duplicates
 from tallyhound.llm.spans import rewritten
 from tallyhound.llm.toxicity import drop_toxic
+from tallyhound.session import build_session
 from tallyhound.storage import scratch_folder
 from tallyhound.tables import load_table, save_table
 
@@ -64,3 +67,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = save_table(stage(spark, docs, sf_dir), folder, name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Filter, deduplicate, decontaminate and mix a table of documents.")
+    parser.add_argument("--tables", required=True, help="the folder of documents, labels and benchmark, as Parquet")
+    parser.add_argument("--output", required=True, help="the folder in whose subfolders the stages' results go")
+    args = parser.parse_args()
+    run(build_session(), args.tables, args.output)

@@ -47,7 +47,7 @@ def sorted_buckets(text: np.ndarray, starts: np.ndarray, bucket_size: int) -> It
 
 
 def _split(order: np.ndarray, slots: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort these slots of ``order`` by their keys. Return each one's group, as its first slot, and if it has company."""
+    """Sort these slots of ``order`` by their keys. Return each one's group, as its first slot, and if it is tied."""
     if (keys[1:] < keys[:-1]).any():
         by_key = np.argsort(keys)
         keys, order[slots] = keys[by_key], order[slots[by_key]]

@@ -102,7 +102,7 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
 
 
 class WarcDataSource(datasource.DataSource):
-    """Options: ``path``; for reading ``partitionBytes`` and ``minPartitions``; for writing ``compress`` and ``fileBytes``."""
+    """Reading takes ``partitionBytes`` and ``minPartitions``, and writing ``compress`` and ``fileBytes``."""
 
     @classmethod
     def name(cls) -> str:
@@ -178,8 +178,9 @@ class WarcReader(datasource.DataSourceReader):
             return all(_passes(test, value_in(headers)) for test, value_in in tests)
 
         with _locate(self.path)[0].open_input_file(path) as file:
+            buffered = io.BufferedReader(file, 1 << 18)
             try:
-                for headers, block in read_records(io.BufferedReader(file, 1 << 18), file.size(), is_wanted, with_blocks):
+                for headers, block in read_records(buffered, file.size(), is_wanted, with_blocks):
                     parts = _split_block(headers, block) if with_blocks else {}
                     row = [parts[name] if name in parts else getters[name](headers) for name in names]
                     yield row, len(block or b"")
@@ -263,7 +264,8 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         headers = {header: row[column] for column, header in HEADER_OF_COLUMN.items() if row.get(column) is not None}
         if row.get("headers"):
             taken = {"content-length", *map(str.lower, headers)}
-            headers |= {name: value for name, value in row["headers"] if name.lower() not in taken and value is not None}
+            given = [(name, value) for name, value in row["headers"] if value is not None]
+            headers |= {name: value for name, value in given if name.lower() not in taken}
         block = row.get("payload") or b""
         if row.get("http_head") is not None:
             block = row["http_head"].encode("latin-1", errors="replace") + BLANK_LINE + block

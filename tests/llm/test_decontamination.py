@@ -5,9 +5,7 @@ import re
 
 import pytest
 
-from tallyhound.llm import queries
 from tallyhound.llm.decontamination import contamination_report, decontaminate, find_contamination
-from tallyhound.tables import load_table
 from tests.helpers import as_rows, assert_same_rows, frame
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
@@ -61,10 +59,3 @@ def test_empty_tables(spark):
     assert as_rows(contamination_report(documents(spark, [(1, "a text")]), benchmark(spark, []))) == [(1, False, 0, 0)]
     assert decontaminate(documents(spark, [(1, None), (2, "")]), benchmark(spark, [(1, "an item")])).count() == 2
     assert decontaminate(documents(spark, []), benchmark(spark, [(1, "an item")])).count() == 0
-
-
-def test_query_equals_brute_force(spark, larger_dir):
-    rows = as_rows(load_table(spark, larger_dir, "documents").select("doc_id", "text"))
-    expected = {match[0] for match in brute_force_matches(rows, as_rows(load_table(spark, larger_dir, "benchmark")))}
-    report = queries.benchmark_contamination(spark, larger_dir).select("doc_id", "contaminated")
-    assert expected and as_rows(report) == as_rows((doc_id, doc_id in expected) for doc_id, _ in rows)

@@ -29,7 +29,8 @@ def plain_fingerprint(text: str | None) -> int:
 
 def near_groups(prints: list[int], distance: int = 4) -> list[set[int]]:
     pairs = combinations(range(len(prints)), 2)
-    return groups_by_flooding(len(prints), ((a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= distance))
+    near = ((a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= distance)
+    return groups_by_flooding(len(prints), near)
 
 
 def smallest_id(ids: list, group: set[int]):
@@ -76,7 +77,8 @@ def test_one_row_of_each_group_stays(spark):
 def test_simhash_query_equals_brute_force(spark, sample_dir):
     ids, texts = zip(*as_rows(load_table(spark, sample_dir, "documents").select("doc_id", "text")))
     prints = list(map(plain_fingerprint, texts))
-    expected = zip(ids, (f"{value:016x}" for value in prints), (smallest_id(ids, group) for group in near_groups(prints)))
+    leaders = [smallest_id(ids, group) for group in near_groups(prints)]
+    expected = zip(ids, (f"{value:016x}" for value in prints), leaders)
     assert_same_rows(queries.simhash_near_duplicates(spark, sample_dir), expected)
 
 
@@ -139,7 +141,8 @@ def brute_force_embedding_groups(rows: list[tuple]) -> list[tuple]:
     for number, (_, vector) in enumerate(rows):
         if vector and None not in vector and np.isfinite(vector).all() and any(vector):
             units[number] = np.array(vector) / np.linalg.norm(vector)
-    pairs = [(a, b) for a, b in combinations(units, 2) if len(units[a]) == len(units[b]) and units[a] @ units[b] >= 0.95]
+    comparable = [(a, b) for a, b in combinations(units, 2) if len(units[a]) == len(units[b])]
+    pairs = [(a, b) for a, b in comparable if units[a] @ units[b] >= 0.95]
     degrees = Counter(row for pair in pairs for row in pair)
     leaders = [smallest_id(ids, group) for group in groups_by_flooding(len(rows), pairs)]
     return [(ids[row], degrees[row], leader, ids[row] == leader) for row, leader in enumerate(leaders)]

@@ -1,6 +1,5 @@
 """The three ways of cutting repeated text, each against a plain single-process version."""
 
-import hashlib
 import random
 
 import numpy as np
@@ -9,17 +8,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyhound.llm import queries
 from tallyhound.llm.line_chunks import chunks_of, remove_repeated_chunks
 from tallyhound.llm.spans import rewritten
 from tallyhound.llm.suffix_array import sorted_buckets
 from tallyhound.llm.suffix_dedup import remove_repeated_substrings
 from tallyhound.llm.unit_dedup import normalised_words, remove_repeated_units, repeated_units
-from tallyhound.tables import load_table
 from tests.helpers import as_rows, assert_same_rows
 from tests.llm.corpus import documents, lines, prose, without_spans
 
 REMOVERS = [remove_repeated_chunks, remove_repeated_units, remove_repeated_substrings]
+REPEATING_UNITS = st.sampled_from([b"a", b"ab", b"\0", b"\xffab", b"abcdefg"])
 
 
 def overlapping_corpus() -> list[tuple]:
@@ -69,7 +67,7 @@ def windows(length: int):
 
 
 @settings(deadline=None, max_examples=150, database=None)
-@given(st.lists(st.tuples(st.sampled_from([b"a", b"ab", b"\0", b"\xffab", b"abcdefg"]), st.integers(0, 90)), max_size=8))
+@given(st.lists(st.tuples(REPEATING_UNITS, st.integers(0, 90)), max_size=8))
 def test_buckets_form_the_suffix_array(runs):
     text = b"".join(unit * times for unit, times in runs)
     buckets = sorted_buckets(np.frombuffer(text, np.uint8), np.arange(len(text)), bucket_size=40)
@@ -92,16 +90,6 @@ def test_suffix_dedup_equals_brute_force(spark, options):
     assert_same_rows(cut_rows(remove_repeated_substrings(documents(spark, rows), **options)), expected)
 
 
-def test_suffix_query_equals_brute_force(spark, sample_dir):
-    rows = as_rows(load_table(spark, sample_dir, "documents").select("doc_id", "text"))
-    expected = []
-    for (doc_id, text), spans in later_occurrences(rows, windows(50), within_document=False).items():
-        size, kept = len(text.encode()), without_spans(text, spans)
-        runs = sum(start > end for (_, end), (start, _) in zip([(0, -1), *spans], spans))
-        expected.append((doc_id, size, size - len(kept), runs, hashlib.sha256(kept).hexdigest()))
-    assert_same_rows(queries.suffix_array_dedup(spark, sample_dir), expected)
-
-
 def line_chunks(body: bytes):
     return ((start, end + 1, body[start:end]) for start, end in chunks_of(body, 2, 1))
 

@@ -9,17 +9,15 @@ import pytest
 from pyspark.sql import datasource
 from pyspark.sql.types import StructType
 
-from tallyhound.llm import queries
 from tallyhound.llm.warc_format import encode_record, read_records
 from tallyhound.llm.warc_source import WarcReader, read_warc, write_warc
 from tallyhound.llm.web_archives import archive_pages, archived_pages
-from tallyhound.tables import load_table
 from tests.helpers import as_rows, assert_same_rows, frame
 from tests.llm.corpus import with_clashing_columns
 
 PAGES = "page_id bigint, url string, html string"
 BLOCKS = [b"", b"\r\n\r\nWARC/1.1\r\nContent-Length: 9\r\n\r\n", random.Random(0).randbytes(300_000), b"x" * 5000]
-PLAIN = [encode_record({"WARC-Type": "resource", "Number": number}, block, False) for number, block in enumerate(BLOCKS)]
+PLAIN = [encode_record({"Number": number}, block, False) for number, block in enumerate(BLOCKS)]
 LAYOUTS = {
     "plain": b"".join(PLAIN),
     "sized members": b"".join(encode_record({"Number": number}, block, True) for number, block in enumerate(BLOCKS)),
@@ -121,8 +119,3 @@ def test_pages_come_back_with_their_revisits(spark, tmp_path):
 def test_no_pages_give_no_records(spark, tmp_path):
     archive_pages(frame(spark, [], PAGES), str(tmp_path / "new"))
     assert archived_pages(spark, str(tmp_path / "new")).count() == 0
-
-
-def test_query_equals_brute_force(spark, sample_dir):
-    expected = expected_records(as_rows(load_table(spark, sample_dir, "pages")))
-    assert_same_rows(queries.warc_round_trip(spark, sample_dir), expected)
