@@ -136,9 +136,9 @@ def predictive_check(draws: DataFrame, cells: DataFrame, seed: int = 123) -> Dat
         .groupBy(*DRAW_KEY)
         .agg(F.collect_list(F.struct(*_CELL_KEY, "n", "abundance", logistic("logit").alias("p"))).alias("cells"))
     )
-    scored = checkpoint(
-        by_draw.select(*DRAW_KEY, F.expr("bigint(size(cells)) AS n_cells"), discrepancies(*DRAW_KEY, "cells").alias("sums"))
-    ).selectExpr(*DRAW_KEY, "n_cells", "sums[0] AS observed", "sums[1] AS replicated")
+    sums = by_draw.withColumn("sums", discrepancies(*DRAW_KEY, "cells"))
+    measures = ["bigint(size(cells)) AS n_cells", "sums[0] AS observed", "sums[1] AS replicated"]
+    scored = checkpoint(sums.selectExpr(*DRAW_KEY, *measures))
     return scored.withColumn("p_value", scored.selectExpr("avg(double(replicated >= observed))").scalar())
 
 

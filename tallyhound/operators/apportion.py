@@ -52,8 +52,9 @@ def category_estimates(draws: DataFrame, records: DataFrame, areas: DataFrame, c
     area_sizes = counts.groupBy("area_index").agg(F.sum("count").alias("area_size"))
     levels = checkpoint(
         lookup(counts, area_sizes, ["area_index"], spread_by=["name"])
+        .withColumn("value", F.expr("count / area_size"))
         .groupBy("name")
-        .agg(F.expr("sum(count) AS n_records"), F.expr("collect_list(struct(area_index, count / area_size AS value)) AS row"))
+        .agg(F.expr("sum(count) AS n_records"), F.expr("collect_list(struct(area_index, value)) AS row"))
         .selectExpr("name", "n_records", "monotonically_increasing_id() AS level", "row.area_index", "row.value")
     )
     estimates = _interval_of_totals(_packed_draws(draws), levels.drop("name", "n_records"))
@@ -97,8 +98,8 @@ def _interval_of_totals(draws: DataFrame, levels: DataFrame) -> DataFrame:
 
     wanted = levels.withColumn("p", F.explode(F.lit(list(_PROBABILITIES))))
     local = tiles(wanted).applyInArrow(_local_quantiles, "level bigint, p double, sum double, low double, high double")
-    brackets = local.groupBy("level", "p").agg(*map(F.expr, ["sum(sum) AS sum", "min(low) AS low", "max(high) AS high"]))
-    brackets = checkpoint(brackets)
+    extremes = map(F.expr, ["sum(sum) AS sum", "min(low) AS low", "max(high) AS high"])
+    brackets = checkpoint(local.groupBy("level", "p").agg(*extremes))
     schema = "level bigint, p double, up_to_low bigint, inside array<double>"
     sifted = checkpoint(tiles(wanted.join(brackets, ["level", "p"])).applyInArrow(_inside_brackets, schema))
 

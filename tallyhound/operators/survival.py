@@ -24,10 +24,9 @@ def count_by_age(records: DataFrame, census: date = CENSUS_DATE) -> DataFrame:
     status = F.col("status")
     end = F.when(status == DEAD, 12 * F.year(day) + F.month(day)).when(status == ALIVE, 12 * census.year + census.month)
     age = end - month_number("date_of_birth")
-    counts = records.groupBy(F.when(age >= 0, age).alias("age_months")).agg(
-        F.count_if(status == DEAD).alias("deaths"), F.count_if(status == ALIVE).alias("censored"), F.count("*").alias("n")
-    )
-    return checkpoint(counts)
+    outcomes = [F.count_if(status == DEAD).alias("deaths"), F.count_if(status == ALIVE).alias("censored")]
+    by_age = records.groupBy(F.when(age >= 0, age).alias("age_months"))
+    return checkpoint(by_age.agg(*outcomes, F.count("*").alias("n")))
 
 
 def survival_curve(ages: DataFrame) -> DataFrame:

@@ -41,7 +41,6 @@ Mode = Literal["documented", "as_coded"]
 MODES = get_args(Mode)
 
 _PHASES = (dedup.drop_exact_copies, dedup.merge_same_chip, dedup.merge_linked_chips, dedup.merge_same_postcode)
-_COPIES = "_copies"
 # The core columns of a record, as they are taken from a match row that carries its provider.
 CORE_OF_MATCH_ROW = ("provider", "block.*", "chip", "chip2", "postcode", "status")
 
@@ -112,11 +111,12 @@ def deduplicate_standard_csv(
     The fields are those of the files' header. With ``infer_types``, columns of numbers compare as numbers, so
     that 7 equals 7.0; columns that say which animal a record is about always stay text. The types go to
     ``column_types``. The survivors are returned and written to ``survivors``: under the documented rules with
-    ``copies``, the number of exact copies that each stood for.
+    ``copies``, the number of exact copies that each stood for (``_copies`` if the files use that heading).
     """
     texts = read_standard_csv(spark, input_path, spec.row_id)
     require_columns(texts, spec.roles, "the CSV files")
-    types = infer_column_types(texts, [*spec.roles, *CORE_COLUMNS, *DEFAULT_SPEC.dropped] if infer_types else texts.columns)
+    identifying = [*spec.roles, *CORE_COLUMNS, *DEFAULT_SPEC.dropped]
+    types = infer_column_types(texts, keep_as_text=identifying if infer_types else texts.columns)
     report = spark.createDataFrame(pa.table({"column_name": list(types), "column_type": list(types.values())}))
     save_table(report.coalesce(1), output, "column_types")
     # The records are read twice, and Parquet spares them a second parse.
@@ -124,8 +124,8 @@ def deduplicate_standard_csv(
 
     if mode == "documented":
         rows = dedup.drop_exact_copies(with_row_tally(match_rows(records, spec, fingerprints=True)), ROW_TALLY)
-        kept = restore_fields(dedup.deduplicate(rows.withColumnRenamed("merged_rows", _COPIES)), records, spec, [_COPIES])
-        kept = kept if "copies" in map(str.lower, types) else kept.withColumnRenamed(_COPIES, "copies")
+        copies = "_copies" if "copies" in map(str.lower, types) else "copies"
+        kept = restore_fields(dedup.deduplicate(rows.withColumnRenamed("merged_rows", copies)), records, spec, [copies])
     else:
         kept = surviving_records(records, spec, mode)
     survivors = save_table(kept, output, "survivors")

@@ -56,13 +56,14 @@ def write_figure_tables(draws: DataFrame, report: DataFrame, humans: DataFrame,
     """From draws and their area report, write the table behind each figure below ``figures``, and return them."""
     abundances, areas = draw_tables.elements_of(draws, draw_tables.ABUNDANCE), humans.select("area")
     totals = checkpoint(draw_tables.draw_totals(draws))
+    earlier, means = report.select("area", "previous_estimate"), report.select("area", "human_pop", "posterior_mean")
     tables = {
         "intervals": reports.by_area(summaries.point_intervals(abundances, ["parameter"]), areas),
         "densities": reports.by_area(summaries.density_curves(abundances, ["parameter"]), areas),
         "total_dot_bins": summaries.dot_bins(totals),
         "total_density": _total_density(totals),
-        "comparison": reports.compare_estimates(report.drop("previous_estimate"), report.select("area", "previous_estimate")),
-        "trend": trend.quadratic_trend(report.select("area", "human_pop", "posterior_mean"), "human_pop", "posterior_mean"),
+        "comparison": reports.compare_estimates(report.drop("previous_estimate"), earlier),
+        "trend": trend.quadratic_trend(means, "human_pop", "posterior_mean"),
     }
     return {name: save_table(table, subfolder(output, "figures"), name) for name, table in tables.items()}
 

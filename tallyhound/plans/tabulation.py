@@ -56,7 +56,8 @@ def count_release_lines(lines: DataFrame, text_format: TextFormat, output: str)
     """Count the lines of a release as ``count_cells`` counts records. Rejected lines go to ``quarantine``."""
     # Each rejected line is a group of its own, so one reading of the text gives both counts and quarantine.
     refusal = F.expr("nvl2(reason, struct(line_id, file_name, line, reason), NULL) AS refusal")
-    groups = checkpoint(parse_lines(lines, text_format).groupBy("area", "provider", refusal).agg(F.count("*").alias("n")))
+    parsed = parse_lines(lines, text_format)
+    groups = checkpoint(parsed.groupBy("area", "provider", refusal).agg(F.count("*").alias("n")))
     save_table(rejected(groups.select("refusal.*")), output, "quarantine")
     return groups.where("refusal IS NULL").drop("refusal")
 
@@ -83,7 +84,7 @@ def tabulate_release(
 def write_survival_curve(records: DataFrame, output: str, census: date = CENSUS_DATE) -> DataFrame:
     """Write the released records' survival curve to ``survival``, and how many it leaves out to ``left_out``."""
     ages = survival.count_by_age(records, census)
-    sizes = ages.selectExpr("coalesce(sum(n), 0) AS n_records", "coalesce(sum(nvl2(age_months, 0, n)), 0) AS n_left_out")
+    sizes = ages.selectExpr("sum(n) AS n_records", "sum(nvl2(age_months, 0, n)) AS n_left_out").fillna(0)
     n_records, n_left_out = save_table(sizes, output, "left_out").first()
     logger.info("%d of %d records have no usable status or age and are left out", n_left_out, n_records)
     return save_table(survival.survival_curve(ages), output, "survival")

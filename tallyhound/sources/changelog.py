@@ -87,13 +87,15 @@ class ChangeLogTable:
 
     def _bucket(self, marker: _Marker) -> Column:
         schema = StructType.fromJson(json.loads(marker.schema))
-        values = [F.col(quoted(name)).cast(schema[name].dataType.simpleString()) for name in self.bucket_by or self.keys]
+        fields = [schema[name] for name in self.bucket_by or self.keys]
+        values = [F.col(quoted(field.name)).cast(field.dataType.simpleString()) for field in fields]
         return F.pmod(F.xxhash64(*values), len(marker.folders))
 
     def _write(self, rows: DataFrame, marker: _Marker, name: str) -> set[int]:
         """Write rows sorted by key within their buckets, and return the buckets that got any."""
         is_deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        placed = rows.withColumns({DELETED: is_deleted, _VERSION: F.expr(f"{marker.version}L"), _BUCKET: self._bucket(marker)})
+        version = F.lit(marker.version).cast("long")
+        placed = rows.withColumns({DELETED: is_deleted, _VERSION: version, _BUCKET: self._bucket(marker)})
         # Rebalancing gives a small bucket one file, and spreads one that holds a hot key over several tasks.
         writer = placed.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, *map(quoted, self.keys)).write
         path = write_output(self.spark, self.folder, name, writer.partitionBy(_BUCKET).parquet)
@@ -117,8 +119,9 @@ class ChangeLogTable:
     def _marker(self, before: int | None = None) -> _Marker | None:
         for name in reversed(list_names(self.spark, self.folder)):
             if name.isdigit() and (before is None or int(name) < before):
+                text = read_text(self.spark, subfolder(self.folder, name, FINISHED_MARKER))
                 with suppress(json.JSONDecodeError):
-                    return _Marker(**json.loads(read_text(self.spark, subfolder(self.folder, name, FINISHED_MARKER)) or ""))
+                    return _Marker(**json.loads(text or ""))
         return None
 
 

@@ -35,9 +35,10 @@ def read_standard_csv(spark: SparkSession, path: str, row_id: str) -> DataFrame:
     if row_id not in names:
         rows = with_file_position(rows, row_id)
     nulls = ", ".join(map(repr, RECORD_CSV.null_tokens))
-    fields = [f"if({name} IN ({nulls}), NULL, {name}) AS {name}" for name in map(quoted, names) if name != quoted(row_id)]
+    others = [quoted(name) for name in names if name != row_id]
+    fields = [F.expr(f"if({name} IN ({nulls}), NULL, {name}) AS {name}") for name in others]
     failure = F.raise_error(F.lit(f"{row_id} must be a whole number in every record"))
-    return rows.select(F.coalesce(F.col(quoted(row_id)).try_cast("bigint"), failure).alias(row_id), *map(F.expr, fields))
+    return rows.select(F.coalesce(F.col(quoted(row_id)).try_cast("bigint"), failure).alias(row_id), *fields)
 
 
 def infer_column_types(rows: DataFrame, keep_as_text: Collection[str] = ()) -> dict[str, str]:

@@ -61,10 +61,8 @@ def write_tables(folder: Path, **tables: Rows) -> str:
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
         return pa.table(database.sql(sql))
 
 

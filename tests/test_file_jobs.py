@@ -73,7 +73,8 @@ def test_a_column_takes_the_type_that_all_its_values_fit(spark):
         "e": (["1", "2", "3 "], "string"),
         "f": ([None, None, None], "string"),
     }
-    rows = frame(spark, zip(*(values for values, _ in columns.values())), ", ".join(f"{name} string" for name in columns))
+    schema = ", ".join(f"{name} string" for name in columns)
+    rows = frame(spark, zip(*(values for values, _ in columns.values())), schema)
     assert infer_column_types(rows) == {name: kind for name, (_, kind) in columns.items()}
 
 

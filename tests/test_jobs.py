@@ -61,7 +61,8 @@ def test_all_phases_share_one_join_of_the_whole_records(spark, odd_dir, tmp_path
 
 
 def test_survival_curve_of_a_worked_example(spark, tmp_path):
-    lives = [("Dead", "2020-01", day) for day in ("2021-01-31", "2022-01-01", "2023-01-15")] + [("Alive", "2022-06", None)]
+    lives = [("Dead", "2020-01", day) for day in ("2021-01-31", "2022-01-01", "2023-01-15")]
+    lives += [("Alive", "2022-06", None)]
     unusable = [("Dead", "2020-01", "2021-02-29"), ("Alive", "2024-07", None), ("dead", "2020-01", "2021-01-01")]
     records = frame(spark, lives + unusable, "status string, date_of_birth string, termination_date string")
     expected = [(12, 4, 1, 0, 0.75, 2.0, 3.0), (24, 3, 1, 1, 0.5, 2.0, 3.0), (36, 1, 1, 0, 0.0, 2.0, 3.0)]

@@ -131,7 +131,8 @@ def test_change_log_inserts_updates_deletes_and_compacts(spark, tmp_path):
         state = {key: value for key, value in (state | batch).items() if value is not None}
         assert_same_rows(table.read(), state.items())
     assert table.next_version() == 6
-    assert {Path(file).parts[-3] for file in table.read().inputFiles()} == {f"{version_name(4)}-snapshot", version_name(5)}
+    folders_read = {Path(file).parts[-3] for file in table.read().inputFiles()}
+    assert folders_read == {f"{version_name(4)}-snapshot", version_name(5)}
     assert_same_rows(table.read(before=2), [(None, 3), ("a", 2), ("b", 4)])
 
 

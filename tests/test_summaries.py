@@ -101,6 +101,7 @@ def test_breed_intervals_are_exact_when_draws_come_in_many_strips(spark, tmp_pat
     random = np.random.default_rng(0)
     cells = [("A", "smooth"), ("A", "mixed"), ("A", "mixed"), ("B", "mixed"), ("B", "tied"), ("C", "absent")]
     living = {"status": "Alive", "age_yrs": 1.0}
+    records = [{"record_id": i, "area": area, "breed": breed, **living} for i, (area, breed) in enumerate(cells)]
     data_dir = write_tables(
         tmp_path,
         posterior_draws=[
@@ -108,7 +109,7 @@ def test_breed_intervals_are_exact_when_draws_come_in_many_strips(spark, tmp_pat
             for draw in range(1234)
             for area, value in ((1, random.lognormal()), (2, random.poisson(9)))
         ],
-        released_records=[{"record_id": i, "area": area, "breed": breed, **living} for i, (area, breed) in enumerate(cells)],
+        released_records=records,
         area_humans=[("A", 1), ("B", 1), ("C", 1)],
     )
     with session_settings(spark, {ROWS_PER_TASK: "40"}):
