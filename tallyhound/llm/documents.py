@@ -45,8 +45,16 @@ def packed(documents: DataFrame) -> DataFrame:
 
 
 def attach(documents: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join ``packed`` documents to findings that have one row per ``KEY``.
+    """Join ``packed`` documents to brief findings that have one row per ``KEY``.
 
-    Findings that measure small are broadcast, and then the texts are not shuffled.
+    While the findings measure small they are broadcast, and the texts are not shuffled.
     """
     return lookup(packed(documents), findings, KEY, how, spread_by=KEY)
+
+
+def attach_lists(documents: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """As ``attach``, for findings that grow with the texts and so are never broadcast. Null ids find nothing.
+
+    The texts are shuffled once, and stream past each partition's findings without being sorted.
+    """
+    return packed(documents).join(findings.hint("shuffle_hash"), list(KEY), how)

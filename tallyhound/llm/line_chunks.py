@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhound.llm.documents import KEY, KEY_SCHEMA, Batches, attach, bodies, rows_of
+from tallyhound.llm.documents import KEY, KEY_SCHEMA, Batches, attach_lists, bodies, rows_of
 from tallyhound.llm.spans import cut_spans
 from tallyhound.llm.words import hashes_of, rolling_hashes, sliding_minima
-from tallyhound.operators.joins import lookup
+from tallyhound.operators.joins import with_group_aggregate
 from tallyhound.storage import checkpoint
 from tallyhound.tables import scratch_table
 
@@ -77,11 +77,11 @@ def repeated_chunks(documents: DataFrame, *, hash_lines: int = 2, radius: int =
 
     schema = f"{KEY_SCHEMA}, start int, end int, size int, digest bigint"
     chunks = scratch_table(bodies(documents).where("doc_id IS NOT NULL").mapInArrow(cut, schema), "line-chunks")
-    recurring = chunks.groupBy("digest").count().where("count > 1").drop("count")
-    nominees = checkpoint(lookup(chunks, recurring, ["digest"], "left_semi", spread_by=["doc_id", "start"]))
+    counted = with_group_aggregate(chunks, ["digest"], "count(*)", "copies", spread_by=["doc_id", "start"])
+    nominees = checkpoint(counted.where("copies > 1").drop("copies"))
 
     wanted = nominees.groupBy(*KEY).agg(F.expr("collect_set(struct(digest, start, size)) AS nominees"))
-    contents = attach(documents, wanted, "inner").selectExpr(*KEY, _NOMINEES_BYTES)
+    contents = attach_lists(documents, wanted, "inner").selectExpr(*KEY, _NOMINEES_BYTES)
     firsts = contents.groupBy("digest", "content").agg(F.expr("min(struct(doc_id, edition, start)) AS place"))
     later = nominees.join(firsts.select("place.*").hint("merge"), [*KEY, "start"], "left_anti")
     return later.select(*KEY, "start", "end")

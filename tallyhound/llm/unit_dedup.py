@@ -17,13 +17,12 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tallyhound.llm.documents import KEY, KEY_SCHEMA, Batches, bodies, rows_of
 from tallyhound.llm.spans import cut_spans
 from tallyhound.llm.words import PUNCTUATION, hashes_of, rolling_hashes, sliding_minima
-from tallyhound.operators.joins import lookup
+from tallyhound.operators.joins import with_group_aggregate
 from tallyhound.tables import scratch_table
 
 # What ends a unit of each kind.
@@ -108,13 +107,12 @@ def repeated_units(
 
     ranked = bodies(documents, f"coalesce(double({rank}), double('nan')) AS rank").where("doc_id IS NOT NULL")
     units = scratch_table(ranked.mapInArrow(digest, _UNIT_SCHEMA), "text-units")
-    earliest = F.expr("min(struct(rank, doc_id, edition, start)) AS first")
-    groups = units.groupBy(*_DIGEST).agg(earliest, F.count("*").alias("members")).where("members > 1")
-    firsts = groups.selectExpr(*_DIGEST, *(f"first.{name} AS first_{name}" for name in (*KEY, "start")))
+    earliest = "min(struct(rank, doc_id, edition, start))"
+    grouped = with_group_aggregate(units, _DIGEST, earliest, "first", spread_by=["doc_id", "start"])
     # Runs of words overlap, so within their own document a later one could take part of the first with it.
-    is_later = "doc_id != first_doc_id OR edition != first_edition OR NOT is_passage AND start > first_start"
-    later = lookup(units, firsts, _DIGEST, spread_by=["doc_id", "start"]).where(is_later)
-    return later.select(*KEY, "start", "end", "first_doc_id", "first_start")
+    is_later = "doc_id != first.doc_id OR edition != first.edition OR NOT is_passage AND start > first.start"
+    origin = ["first.doc_id AS first_doc_id", "first.start AS first_start"]
+    return grouped.where(is_later).selectExpr(*KEY, "start", "end", *origin)
 
 
 def remove_repeated_units(documents: DataFrame, **settings: str | int | None) -> DataFrame:
