@@ -2,7 +2,8 @@
 
 One zstandard dictionary is trained on toxic text and one on ordinary text. A window's *gain* is the number
 of bytes by which the first compresses it better than the second. A document's score follows from how many
-of its windows reach each gain threshold, with the thresholds' weights calibrated on labelled documents.
+windows reach each gain threshold in its worst stretch, so no amount of ordinary text can hide a toxic
+passage. The thresholds' weights are calibrated on labelled documents.
 
 Toxic documents are mostly ordinary words, and a dictionary trained on all of them would mostly learn the
 language. So the toxic dictionary sees only the windows that set its documents apart.
@@ -27,6 +28,7 @@ from tallyhound.llm.training import Sample, labelled_sample, minimise, sigmoid
 from tallyhound.llm.words import plain_words, shingles
 
 GAIN_THRESHOLDS = np.arange(1, 8)
+_STRETCH_WINDOWS = 200
 _FRAGMENT_BYTES = 6
 # A fragment marks toxic text if its odds of being there are this many times the usual ones ...
 _MARKED_ODDS = 20
@@ -131,10 +133,13 @@ def _windows(body: bytes, length: int) -> dict[bytes, None]:
 
 
 def _evidence(windows: dict[bytes, None], gain: Callable[[bytes], int]) -> np.ndarray:
-    """A constant, the text's length, and the number and the share of its windows that reach each threshold."""
+    """A constant, the length of a stretch, and the most windows of any stretch that reach each threshold."""
     gains = np.fromiter(map(gain, windows), np.int32, len(windows))
-    reached = np.count_nonzero(gains >= GAIN_THRESHOLDS[:, None], axis=1)
-    return np.concatenate([[1, math.log(len(gains))], np.log1p(reached), 10 * np.sqrt(reached / len(gains))])
+    stretch = min(len(gains), _STRETCH_WINDOWS)
+    totals = np.zeros((len(GAIN_THRESHOLDS), len(gains) + 1), np.int32)
+    np.cumsum(gains >= GAIN_THRESHOLDS[:, None], axis=1, out=totals[:, 1:])
+    reached = (totals[:, stretch:] - totals[:, :-stretch]).max(axis=1)
+    return np.concatenate([[1, math.log(stretch)], np.log1p(reached), 10 * np.sqrt(reached / stretch)])
 
 
 def _training_texts(sample: Sample, window_words: int) -> tuple[list[bytes], list[bytes]]:

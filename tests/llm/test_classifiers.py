@@ -42,13 +42,12 @@ def test_toxic_windows_compress_better_with_the_toxic_dictionary(toxicity):
 
 def test_toxicity_of_odd_rows(spark, toxicity):
     pick = random.Random(3)
-    long, rude = prose(pick, 300) * 500, insulting(pick, 80)
+    long, rude = prose(pick, 100_000), insulting(pick, 80)
     rows = [(1, None), (2, ""), (3, " \n?!"), (4, long), (5, f"{long} {', '.join(INSULTS).upper()}!"), (None, rude)]
     docs = documents(spark, [*rows, (6, rude), (6, rude), (7, prose(pick, 80))])
     scores = score_toxicity(docs, toxicity).collect()
-    assert sorted((row.doc_id or 0, row.predicted) for row in scores) == [
-        *[(0, 1), (1, 0), (2, 0), (3, 0), (4, 0), (5, 1), (6, 1), (6, 1), (7, 0)]
-    ]
+    expected = [(0, 1), (1, 0), (2, 0), (3, 0), (4, 0), (5, 1), (6, 1), (6, 1), (7, 0)]
+    assert sorted((row.doc_id or 0, row.predicted) for row in scores) == expected
     assert all(0 <= row.score <= 1 for row in scores)
     assert as_rows(drop_toxic(docs, toxicity)) == as_rows(docs.where("doc_id IN (1, 2, 3, 4, 7)"))
     assert score_toxicity(documents(spark, []), toxicity).count() == 0

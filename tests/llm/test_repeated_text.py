@@ -169,7 +169,6 @@ def test_rewritten_documents_keep_their_columns(spark, remove):
     docs = documents(spark, [(1, text), (2, text), (3, None)]).withColumn("n_chars", F.length("text").cast("bigint"))
     result = rewritten(remove(docs))
     assert result.dtypes == docs.dtypes
-    assert as_rows(result.select("doc_id", "text", "n_chars", "`a.b`")) == [
-        *[(1, text, len(text), "a.b"), (2, "", 0, "a.b"), (3, None, None, "a.b")]
-    ]
+    expected = [(1, text, len(text), "a.b"), (2, "", 0, "a.b"), (3, None, None, "a.b")]
+    assert as_rows(result.select("doc_id", "text", "n_chars", "`a.b`")) == expected
     assert rewritten(remove(documents(spark, []))).count() == 0
