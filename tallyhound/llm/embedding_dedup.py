@@ -138,8 +138,9 @@ def _fit_trees(distinct: DataFrame, spaces: Subspaces, cell_size: int, sample_va
     if count <= cell_size:
         return {}
     longest = math.ceil(2 * values / count)
-    sample = distinct.where(f"size(vector) <= {longest}").orderBy("node").limit(sample_values // longest)
-    vectors = sample.select("vector").toArrow()["vector"].combine_chunks()
+    size = sample_values // longest
+    thinned = distinct.where(f"size(vector) <= {longest} AND pmod(xxhash64(node), {count}) < {size}")
+    vectors = thinned.orderBy("node").limit(size).select("vector").toArrow()["vector"].combine_chunks()
     cells_per_row = count / cell_size / max(len(vectors), 1)
     return {
         matrix.shape[1]: [CellTree.fit(block, len(rows) * cells_per_row) for block in spaces.rotate(matrix)]

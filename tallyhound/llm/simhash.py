@@ -76,10 +76,10 @@ def simhash_groups(
 def drop_near_duplicates(documents: DataFrame, **settings: int) -> DataFrame:
     """One row of each of the ``simhash_groups``, unchanged: the first document, and once if it is repeated."""
     crowded = simhash_groups(documents, **settings).where("group_size > 1").groupBy(*KEY, "is_first").count()
-    verdicts = checkpoint(crowded.where("NOT is_first OR count > 1").drop("count"))
-    judged = attach(documents, verdicts)
+    decisions = checkpoint(crowded.where("NOT is_first OR count > 1").drop("count"))
+    judged = attach(documents, decisions)
     kept = judged.where("is_first IS NULL")
-    if not verdicts.where("is_first").isEmpty():
+    if not decisions.where("is_first").isEmpty():
         one_row = F.expr("min_by(document, to_json(document)) AS document")
         kept = kept.select(*KEY, "document").unionByName(judged.where("is_first").groupBy(*KEY).agg(one_row))
     return kept.select("document.*")

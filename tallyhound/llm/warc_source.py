@@ -12,7 +12,7 @@ import operator
 import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import ExitStack
+from contextlib import ExitStack, suppress
 from dataclasses import dataclass
 from urllib.parse import urlparse
 
@@ -220,10 +220,10 @@ def _column_of(test: datasource.Filter) -> str | None:
 
 
 def _passes(test: datasource.Filter, value: object) -> bool | None:
-    """A filter's verdict on a value in SQL's logic, where None is unknown."""
+    """A filter's outcome on a value in SQL's logic, where None is unknown."""
     if isinstance(test, datasource.Not):
-        verdict = _passes(test.child, value)
-        return None if verdict is None else not verdict
+        outcome = _passes(test.child, value)
+        return None if outcome is None else not outcome
     if type(test) in _COMPARISONS:
         return None if value is None or test.value is None else _COMPARISONS[type(test)](value, test.value)
     if isinstance(test, datasource.EqualNullSafe):
@@ -282,4 +282,5 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         files, root = _locate(self.path)
         for message in filter(None, messages):
             for name in message.names:
-                files.delete_file(f"{root}/_{name}")
+                with suppress(FileNotFoundError):
+                    files.delete_file(f"{root}/_{name}")
