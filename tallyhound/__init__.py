@@ -7,6 +7,7 @@
 * ``model``: the N-mixture model of abundance under imperfect detection.
 * ``plans``: whole jobs, and named queries over a folder of tables.
 * ``streaming``: jobs that keep results current as files arrive.
+* ``llm``: optional, and used by nothing else here: preparing text corpora for training language models.
 """
 
 __version__ = "0.1.0"
