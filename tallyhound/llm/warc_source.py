@@ -18,7 +18,7 @@ from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -65,16 +65,26 @@ _BATCH_BYTES = 8 << 20
 
 
 def read_warc(
-    spark: SparkSession, path: str, columns: Sequence[str] = tuple(COLUMNS), partition_bytes: int = _FILE_BYTES
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] = tuple(COLUMNS),
+    partition_bytes: int = _FILE_BYTES,
+    *,
+    where: Column | str = "true",
 ) -> DataFrame:
     """The given columns of every record in a file or below a folder; no rows if the folder has no archive.
 
     Files are packed whole into partitions of at most ``partition_bytes``. Absent headers are null.
+
+    ``where`` is a condition on these columns. What it asks of headers and file names is pushed into the reader,
+    which then skips the other records undecoded. Filters on the returned rows are left to Spark.
     """
     _register(spark)
     reader = spark.read.format("warc").schema(schema_of({name: COLUMNS.get(name, "string") for name in columns}))
     settings = {"partitionBytes": partition_bytes, "minPartitions": spark.sparkContext.defaultParallelism}
-    return reader.options(**settings).load(full_uri(spark, path))
+    records = reader.options(**settings).load(full_uri(spark, path)).where(where)
+    # No filter is pushed past a non-deterministic one, so all scans of this source push the same filters.
+    return records.where("spark_partition_id() >= 0")
 
 
 def write_warc(records: DataFrame, folder: str, *, compress: bool = True, file_bytes: int = _FILE_BYTES) -> None:
@@ -102,7 +112,11 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
 
 
 class WarcDataSource(datasource.DataSource):
-    """Reading takes ``partitionBytes`` and ``minPartitions``, and writing ``compress`` and ``fileBytes``."""
+    """Reading takes ``partitionBytes`` and ``minPartitions``, and writing ``compress`` and ``fileBytes``.
+
+    Spark 4.1 keeps one reader for each ``load``, so the filters that were pushed last apply to all of its scans.
+    Load once for each set of filters, or use ``read_warc``, whose result is safe to reuse.
+    """
 
     @classmethod
     def name(cls) -> str:

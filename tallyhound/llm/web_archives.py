@@ -63,10 +63,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     Size and SHA-1 are those of the bytes in the archive: for a revisit, of the response that it refers to,
     and null if that is missing. Revisits are read by their headers alone.
     """
-    stored = read_warc(spark, folder, ["record_type", "record_id", "payload"]).where("record_type = 'response'")
+    stored = read_warc(spark, folder, ["record_type", "record_id", "payload"], where="record_type = 'response'")
     measures = ["bigint(length(payload)) AS payload_bytes", "sha1(payload) AS payload_digest"]
     responses = checkpoint(stored.selectExpr("record_type", "record_id", *measures))
-    pointers = read_warc(spark, folder, ["record_type", "record_id", "refers_to"]).where("record_type = 'revisit'")
+    pointers = read_warc(spark, folder, ["record_type", "record_id", "refers_to"], where="record_type = 'revisit'")
     targets = responses.selectExpr("record_id AS refers_to", "payload_bytes", "payload_digest").distinct()
     revisits = lookup(checkpoint(pointers), targets, ["refers_to"], "left", spread_by=["record_id"])
     return responses.unionByName(revisits, allowMissingColumns=True).selectExpr(

@@ -47,10 +47,10 @@ def test_unwanted_payloads_are_never_inflated(spark, tmp_path):
     damaged[100_000:200_000] = bytes(100_000)
     (tmp_path / "crawl.warc.gz").write_bytes(damaged + encode_record({"WARC-Type": "resource"}, b"whole", True))
 
-    def read(*columns: str):
-        return read_warc(spark, str(tmp_path), columns)
+    def read(*columns: str, **options: str):
+        return read_warc(spark, str(tmp_path), columns, **options)
 
-    assert as_rows(read("record_type", "payload").where("record_type = 'resource'")) == [("resource", b"whole")]
+    assert as_rows(read("record_type", "payload", where="record_type = 'resource'")) == [("resource", b"whole")]
     assert read("record_type").count() == 2
     with pytest.raises(Exception, match="crawl.warc.gz is not a whole WARC file"):
         read("payload").collect()
@@ -77,7 +77,23 @@ def test_pushed_filters_agree_with_spark(spark, tmp_path):
         "NOT target_uri <=> 'https://example.org/é1' AND (content_length < 9 OR length(payload) = 30)",
         "record_type NOT IN ('request', NULL)",
     ):
-        assert_same_rows(read_warc(spark, folder, columns).where(condition), expected.where(condition))
+        assert_same_rows(read_warc(spark, folder, columns, where=condition), expected.where(condition))
+
+
+@pytest.mark.parametrize("condition", ["true", "record_id > '0'"])
+def test_one_query_s_filters_do_not_reach_another(spark, tmp_path, condition):
+    records = spark.range(0, 10, 1, 1).selectExpr(
+        "if(id < 3, 'response', 'revisit') AS record_type", "string(id) AS record_id", "'2024' AS date"
+    )
+    write_warc(records, str(tmp_path))
+
+    def queries(rows):
+        responses, revisits = rows.where("record_type = 'response'"), rows.where("record_type = 'revisit'")
+        return responses, rows, responses.union(revisits).union(rows), rows.join(responses, "record_id", "left_anti")
+
+    stored = read_warc(spark, str(tmp_path), records.columns, where=condition)
+    for actual, expected in zip(queries(stored), queries(records.where(condition))):
+        assert_same_rows(actual, expected)
 
 
 def test_partitions_pack_whole_visible_files(tmp_path):
