@@ -2,38 +2,45 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhound.functions.names import quoted
+from tallyhound.operators.ranking import with_position
+from tallyhound.sources.csv_records import Unsplittable, record_texts
 from tallyhound.sources.delimited import RECORD_CSV, check_headings
 from tallyhound.sources.exports import read_csv, read_header
 from tallyhound.sources.lines import with_file_position
 from tallyhound.tables import schema_of
 
+logger = logging.getLogger(__name__)
+
 _NUMBER = r"(?i)\A[-+]?+(?!0[0-9])(([0-9]++(\.[0-9]*+)?|\.[0-9]++)(e[-+]?[0-9]++)?|inf|infinity)\z"
 _WHOLE_NUMBER = r"\A[-+]?[0-9]++\z"
 # From the narrowest to the widest. A column takes the widest that any of its values needs.
 _TYPES = ("bigint", "decimal(38,0)", "double", "string")
+_MOST_HEADER_LINES = 1000
 
 
-def read_standard_csv(spark: SparkSession, path: str, row_id: str) -> DataFrame:
+def read_standard_csv(spark: SparkSession, path: str, row_id: str, task_bytes: int = 256 << 20) -> DataFrame:
     """The records of CSV files that share one header, as text, with the usual spellings of null made null.
 
     Nothing is trimmed and a backslash is an ordinary character. A record of the wrong length, or a file with
     another header, fails the job. Unless the files have a whole number ``row_id``, records are numbered in
-    file order. A file is one task's work, because only a reader that starts at its top can tell where records end.
+    file order.
+
+    Files of up to ``task_bytes`` are each one task's work, and larger ones are split. Quotes inside unquoted fields,
+    which the standard forbids, prevent that: such files are read whole, with a warning.
     """
     # Left to guess the line ending, the parser would also rewrite the line breaks inside quoted fields.
-    first_line = spark.read.text(path, lineSep="\n").first()
-    ending = "\r\n" if first_line and first_line.value.endswith("\r") else "\n"
+    ending = _line_ending(spark, path)
     names = read_header(spark, path, lineSep=ending)
     check_headings(names)
-    rows = read_csv(spark, path, schema_of(dict.fromkeys(names, "string")), lineSep=ending, enforceSchema=False)
-    if row_id not in names:
-        rows = with_file_position(rows, row_id)
+    rows = _read_fields(spark, path, names, row_id, ending, task_bytes)
     nulls = ", ".join(map(repr, RECORD_CSV.null_tokens))
     others = [quoted(name) for name in names if name != row_id]
     fields = [F.expr(f"if({name} IN ({nulls}), NULL, {name}) AS {name}") for name in others]
@@ -41,6 +48,37 @@ def read_standard_csv(spark: SparkSession, path: str, row_id: str) -> DataFrame:
     return rows.select(F.coalesce(F.col(quoted(row_id)).try_cast("bigint"), failure).alias(row_id), *fields)
 
 
+def _line_ending(spark: SparkSession, path: str) -> str:
+    """How the header ends. A line break inside a quoted heading says nothing about that."""
+    lines = [row.value for row in spark.read.text(path, lineSep="\n").take(_MOST_HEADER_LINES)] or [""]
+    quotes = accumulate(line.count('"') for line in lines)
+    last = next((line for line, seen in zip(lines, quotes) if seen % 2 == 0), lines[0])
+    return "\r\n" if last.endswith("\r") else "\n"
+
+
+def _read_fields(
+    spark: SparkSession, path: str, names: list[str], row_id: str, ending: str, task_bytes: int
+) -> DataFrame:
+    schema = schema_of(dict.fromkeys(names, "string"))
+    files = spark.read.format("binaryFile").load(path)
+    # Spark's own reader cannot split a file, and where lines end in CR LF it makes a quoted CR LF a bare LF.
+    if ending == "\r\n" or not files.where(F.col("length") > task_bytes).isEmpty():
+        try:
+            return _parse(record_texts(spark, path, ending), schema, None if row_id in names else row_id)
+        except Unsplittable as reason:
+            logger.warning("Each file is read by one task, because %s", reason)
+    rows = read_csv(spark, path, schema, lineSep=ending, enforceSchema=False)
+    return rows if row_id in names else with_file_position(rows, row_id)
+
+
+def _parse(records: DataFrame, schema: str, number_as: str | None) -> DataFrame:
+    fields = F.from_csv("record", schema, {"escape": '"', "mode": "FAILFAST"}).alias("fields")
+    if number_as is None:
+        return records.select(fields).select("fields.*")
+    numbered = with_position(records, ["line_id"]).select("position", fields)
+    return numbered.select(F.col("position").alias(number_as), "fields.*")
+
+
 def infer_column_types(rows: DataFrame, keep_as_text: Collection[str] = ()) -> dict[str, str]:
     """The type of each column, with text columns judged by all of their values in one scan.
 
