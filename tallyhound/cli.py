@@ -31,7 +31,7 @@ from tallyhound.session import build_session
 from tallyhound.sources.delimited import RECORD_CSV, RELEASE_TSV, format_from_header, parse_lines, parse_lookups
 from tallyhound.sources.lines import LineLayout, read_lines
 from tallyhound.streaming.chains import ChainMonitor
-from tallyhound.streaming.feed import CurrentAnimals, DailyCompleteness, LivingCounts, StoreOnce
+from tallyhound.streaming.feed import CurrentAnimals, DailyCompleteness, FeedJob, LivingCounts, StoreOnce
 from tallyhound.streaming.ingest import CsvIngest
 from tallyhound.tables import save_table
 
@@ -184,7 +184,12 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a result current as files arrive; resumes after a stop."""
     job_type = _STREAMS[args.job]
-    job = CsvIngest(spark, args.output, _layout(args)) if job_type is CsvIngest else job_type(spark, args.output)
+    if job_type is CsvIngest:
+        job = CsvIngest(spark, args.output, _layout(args))
+    elif issubclass(job_type, FeedJob):
+        job = job_type(spark, args.output, absorb_floods=args.absorb_floods)
+    else:
+        job = job_type(spark, args.output)
     job.run(job.watch(args.input, args.files_per_batch), args.every)
 
 
@@ -278,6 +283,7 @@ def _parser() -> ArgumentParser:
     option([_stream], "job", "the result to keep", choices=list(_STREAMS))
     option([_stream], "--every", "such as '5 minutes'; without it, take what has arrived and end")
     option([_stream], "--files-per-batch", "the most files that one batch takes", type=int)
+    option([_stream], "--absorb-floods", "spread a flood of one feed record over many tasks", action="store_true")
     option([_query], "name", "one of: %(choices)s", choices=sorted(named_queries()), metavar="NAME")
     return parser
 

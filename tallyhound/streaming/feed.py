@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,23 +19,33 @@ from tallyhound.tables import BLOCK_COLUMNS, FEED_FIELDS, schema_of
 LATE_AFTER_HOURS = 24
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each ``feed_id`` once. Every id is remembered, so a repeat is caught however long it takes to come."""
-    return feed.dropDuplicates(["feed_id"])
+@dataclass(frozen=True)
+class FeedJob(StreamingJob):
+    """A job on Parquet files of feed records.
 
+    Set ``absorb_floods`` if a stuck sender may fill much of a batch with one record. It costs a second shuffle
+    and twice the state for ids, and is fixed at the first start.
+    """
 
-class FeedJob(StreamingJob):
-    """A job on Parquet files of feed records."""
+    absorb_floods: bool = field(default=False, kw_only=True)
 
     def reader(self) -> DataStreamReader:
         return self.spark.readStream.format("parquet").schema(schema_of(FEED_FIELDS))
 
+    def first_deliveries(self, feed: DataFrame) -> DataFrame:
+        """Each ``feed_id`` once. Every id is remembered, so a repeat is caught however long it takes to come."""
+        if self.absorb_floods:
+            # Repeats are equal in every column, so only the task that read them can spread them out.
+            lanes = feed.withColumn("_lane", F.spark_partition_id())
+            feed = lanes.dropDuplicates(["feed_id", "_lane"]).drop("_lane")
+        return feed.dropDuplicates(["feed_id"])
+
 
 class StoreOnce(FeedJob):
     """Appends each record of the feed to ``records`` exactly once."""
 
     def sinks(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:
-        return {"records": self.append_to(first_deliveries(stream), "records")}
+        return {"records": self.append_to(self.first_deliveries(stream), "records")}
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(schema_of(FEED_FIELDS)).parquet(subfolder(self.output, "records"))
@@ -51,7 +62,7 @@ class CurrentAnimals(FeedJob):
         chipped = stream.where("chip IS NOT NULL").select(
             "feed_id", *BLOCK_COLUMNS, "chip", "provider", "postcode", "status"
         )
-        animals = merge_records(with_row_tally(first_deliveries(chipped)), ANIMAL_KEY, ["feed_id"], ROW_TALLY)
+        animals = merge_records(with_row_tally(self.first_deliveries(chipped)), ANIMAL_KEY, ["feed_id"], ROW_TALLY)
         changed = animals.withColumnRenamed("merged_rows", "n_records")
         return {"animals": upsert_into(changed, self._animals)}
 
@@ -82,10 +93,10 @@ class DailyCompleteness(FeedJob):
             f"received_at > recorded_at + INTERVAL {LATE_AFTER_HOURS} HOURS AS late_records",
         )
         counts = [F.count_if(name).alias(name) for name, kind in checks.dtypes if kind == "boolean"]
-        days = first_deliveries(checks).groupBy("recorded_day", "provider").agg(*counts)
+        days = self.first_deliveries(checks).groupBy("recorded_day", "provider").agg(*counts)
         return {
             "days": upsert_into(days, self._days),
-            "undated": self.append_to(first_deliveries(stream.where("recorded_at IS NULL")), "undated"),
+            "undated": self.append_to(self.first_deliveries(stream.where("recorded_at IS NULL")), "undated"),
         }
 
     def read(self) -> DataFrame:

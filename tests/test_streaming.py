@@ -82,6 +82,26 @@ def test_feed_job_resumes_without_loss_or_double_count(spark, inbox, tmp_path, j
     assert run() == after_both
 
 
+@pytest.mark.parametrize("job_type", [StoreOnce, CurrentAnimals, DailyCompleteness])
+def test_a_flood_of_one_record_shrinks_before_it_meets_in_one_task(spark, inbox, tmp_path, job_type):
+    columns, after_first, after_both = EXPECTED[job_type]
+    job = job_type(spark, str(tmp_path), absorb_floods=True)
+    for name in "abcd":
+        pq.write_table(arrow_table(FIRST_FILE + FIRST_FILE[:1] * 500, "record_feed"), inbox / f"{name}.parquet")
+    queries = job.start(job.watch(str(inbox)))
+    for query in queries:
+        query.awaitTermination()
+    steps = [step for step in queries[0].lastProgress.stateOperators if step.operatorName == "dedupe"]
+    by_id, by_lane = (step.customMetrics["numDroppedDuplicateRows"] for step in steps)
+    assert by_lane >= 2000 and by_id < 10
+    assert as_rows(job.read().select(columns)) == after_first
+
+    forget_last_batch(tmp_path)
+    pq.write_table(arrow_table(SECOND_FILE, "record_feed"), inbox / "e.parquet")
+    job.run(job.watch(str(inbox)))
+    assert as_rows(job.read().select(columns)) == after_both
+
+
 def test_living_counts_survive_a_stop_between_their_two_tables(spark, inbox, tmp_path, monkeypatch):
     for name, rows in (("1", FIRST_FILE), ("2", SECOND_FILE)):
         pq.write_table(arrow_table(rows, "record_feed"), inbox / f"{name}.parquet")
