@@ -26,15 +26,16 @@ _TYPES = ("bigint", "decimal(38,0)", "double", "string")
 _MOST_HEADER_LINES = 1000
 
 
-def read_standard_csv(spark: SparkSession, path: str, row_id: str, task_bytes: int = 256 << 20) -> DataFrame:
+def read_standard_csv(spark: SparkSession, path: str, row_id: str, task_bytes: int = 1 << 30) -> DataFrame:
     """The records of CSV files that share one header, as text, with the usual spellings of null made null.
 
     Nothing is trimmed and a backslash is an ordinary character. A record of the wrong length, or a file with
     another header, fails the job. Unless the files have a whole number ``row_id``, records are numbered in
     file order.
 
-    Files of up to ``task_bytes`` are each one task's work, and larger ones are split. Quotes inside unquoted fields,
-    which the standard forbids, prevent that: such files are read whole, with a warning.
+    Files of up to ``task_bytes`` are each one task's work, and larger ones are split, which takes several more
+    passes. Quotes inside unquoted fields, which the standard forbids, prevent that: the files are then read whole,
+    with a warning.
     """
     # Left to guess the line ending, the parser would also rewrite the line breaks inside quoted fields.
     ending = _line_ending(spark, path)
