@@ -3,7 +3,8 @@
 An item's *containment* in a document is the share of its distinct word shingles that the document has.
 MinHash estimates resemblance instead, which is tiny for a short item in a long text. So, as in LSH Ensemble
 (Zhu and others 2016), items are partitioned by size, and each partition gets its own number of hash
-functions. For each partition, documents are cut into windows of its largest size.
+functions. For each partition, the documents that are long enough to hold one of its items are cut into
+windows of its largest size.
 
 Say a document has the share t of an item's q shingles, and windows have w shingles. However these are
 scattered, a hash function gives the item the same minimum as some window with a chance of at least
@@ -43,10 +44,12 @@ class SizePartition:
     """The MinHash signatures of items that have over half of ``window`` shingles, and at most that many.
 
     ``keys`` holds each function's number and minimum in rising order, and ``items`` the item of each key.
-    ``sieve`` marks the low bits of all minima, and spares most searches among the keys.
+    ``sieve`` marks the low bits of all minima, and spares most searches among the keys. A document with fewer
+    than ``shortest`` shingles cannot hold any of the items.
     """
 
     window: int
+    shortest: int
     multipliers: np.ndarray
     keys: np.ndarray
     items: np.ndarray
@@ -58,16 +61,17 @@ class SizePartition:
         smallest = min(map(len, members.values()))
         functions = _functions_needed(threshold * smallest / (smallest + window - 1), miss)
         multipliers = np.random.default_rng(window).integers(0, 1 << 32, functions, np.uint32) | np.uint32(1)
-        minima = np.stack([(multipliers[:, None] * hashes).min(axis=1) for hashes in members.values()])
+        minima = np.stack([_signature(hashes, multipliers) for hashes in members.values()])
         keys = (np.arange(functions) << 32 | minima).ravel()
         order = np.argsort(keys)
         sieve = np.zeros(_SIEVE + 1, bool)
         sieve[minima & _SIEVE] = True
-        return cls(window, multipliers, keys[order], np.fromiter(members, np.int32)[order // functions], sieve)
+        items = np.fromiter(members, np.int32)[order // functions]
+        return cls(window, math.floor(threshold * smallest), multipliers, keys[order], items, sieve)
 
     def candidates(self, hashes: np.ndarray, lengths: np.ndarray) -> Iterable[tuple[int, int]]:
         """Pairs of a document's number and an item's, for documents whose shingle hashes are laid end to end."""
-        ends, windows = np.cumsum(lengths), -(-lengths // self.window)
+        ends, windows = np.cumsum(lengths), np.where(lengths < self.shortest, 0, -(-lengths // self.window))
         owners = np.repeat(np.arange(len(lengths)), windows)
         starts = (ends - lengths)[owners] + self.window * ranges(np.zeros_like(windows), windows)
         grid = hashes[np.minimum(starts + np.arange(self.window)[:, None], ends[owners] - 1)]
@@ -85,6 +89,11 @@ class SizePartition:
         return (divmod(pair, 1 << 32) for pair in pairs[agreements >= _AGREEMENTS].tolist())
 
 
+def _signature(hashes: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
+    parts = np.split(hashes, range(_SHINGLES_AT_ONCE, len(hashes), _SHINGLES_AT_ONCE))
+    return reduce(np.minimum, ((multipliers[:, None] * part).min(axis=1) for part in parts))
+
+
 def _functions_needed(chance: float, miss: float) -> int:
     def too_few(functions: int) -> float:
         return sum(math.comb(functions, n) * chance**n * (1 - chance) ** (functions - n) for n in range(_AGREEMENTS))

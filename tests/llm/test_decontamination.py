@@ -2,10 +2,11 @@
 
 import random
 import re
+import tracemalloc
 
 import pytest
 
-from tallyhound.llm.decontamination import contamination_report, decontaminate, find_contamination
+from tallyhound.llm.decontamination import ItemIndex, contamination_report, decontaminate, find_contamination
 from tests.helpers import as_rows, assert_same_rows, frame
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
@@ -55,6 +56,27 @@ def test_only_contaminated_rows_go(spark):
     assert_same_rows(kept, documents(spark, [row for row in rows if not brute_force_matches([row], items)]))
 
 
+def test_a_very_long_item_costs_short_documents_no_memory():
+    pick = random.Random(1)
+    item = prose(pick, 70_000).encode()
+    texts = [prose(pick, 100).encode().split() for _ in range(255)] + [item.split()]
+    tracemalloc.start()
+    try:
+        found = list(ItemIndex.build([item], 5, 0.8, 1e-6).matches(texts))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == [(255, 0, 1.0)] and peak < 64 << 20
+
+
+@pytest.mark.parametrize("threshold, needed", [(0.8, 80), (0.07, 7), (1.0, 100)])
+def test_the_shortest_document_that_can_hold_an_item_is_searched(threshold, needed):
+    words = [b"w%d" % number for number in range(104)]
+    index = ItemIndex.build([b" ".join(words)], 5, threshold, 1e-6)
+    assert list(index.matches([words[: needed + 3], [], words[: needed + 4]])) == [(2, 0, threshold)]
+    assert list(index.matches([words[: needed + 3]])) == []
+
+
 def test_empty_tables(spark):
     assert as_rows(contamination_report(documents(spark, [(1, "a text")]), benchmark(spark, []))) == [(1, False, 0, 0)]
     assert decontaminate(documents(spark, [(1, None), (2, "")]), benchmark(spark, [(1, "an item")])).count() == 2
