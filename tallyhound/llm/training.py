@@ -38,6 +38,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, column: str, max_ro
     require_columns(labels, ["doc_id", column], "the labels")
     given = labels.select(F.col("doc_id").cast("bigint"), F.col(column).cast("int").alias("label")).dropna()
     given = given.groupBy("doc_id").agg(F.max("label").alias("label"))
+    given = checkpoint(given.join(bodies(documents).select("doc_id").distinct().hint("merge"), "doc_id", "left_semi"))
     sizes = dict(given.groupBy("label").count().take(_MOST_CLASSES + 1))
     if len(sizes) > _MOST_CLASSES:
         raise ValueError(f"{column} has over {_MOST_CLASSES} values, so it is a measurement and not a class or grade")

@@ -86,6 +86,14 @@ def test_sample_keeps_its_bounds_and_the_shares_of_labels(spark):
     assert by_bytes.bodies == by_rows.bodies[:25]
 
 
+def test_labels_without_documents_take_no_room_in_the_sample(spark):
+    docs = documents(spark, [(i, f"{i:010}") for i in range(40)])
+    labels = spark.range(5000).selectExpr("id AS doc_id", "int(id < 10 OR id >= 2000) AS toxic")
+    sample = labelled_sample(docs, labels, "toxic", max_rows=60, max_bytes=4000)
+    assert len(sample.bodies) == 40
+    assert np.average(sample.labels, weights=sample.weights) == pytest.approx(0.25)
+
+
 def test_optimiser_finds_the_bottom_of_a_curved_valley():
     def valley(point):
         x, y = point
