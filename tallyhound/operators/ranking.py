@@ -1,6 +1,6 @@
-"""Exact row numbers that never send a large table or group through one task.
+"""Exact row numbers and running totals that never send a large table or group through one task.
 
-Both operators count their input before they number it, so give them a scan or a checkpoint.
+The operators count or sample their input before they order it, so give them a scan or a checkpoint.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from tallyhound.storage import checkpoint
 
 # monotonically_increasing_id keeps a row's place in its partition in this many low bits.
 _PLACE_BITS = 33
+_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
@@ -72,6 +73,22 @@ def with_rank(
     )
 
 
+def with_total_before(rows: DataFrame, key: str, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the sum of ``value`` over the earlier rows, by ``order``, that share a row's ``key``.
+
+    The rows are cut into ranges of the order. Each range is summed on its own, and then shifted by the
+    totals of the ranges before it, of which a key has at most one for each task.
+    """
+    # Range bounds come from a sample, so they must be fixed before the totals are taken.
+    placed = checkpoint(rows.repartitionByRange(key, *order).withColumn("_range", F.spark_partition_id()))
+    totals = placed.groupBy(key, "_range").agg(F.sum(value).alias("_total"))
+    shift = f"sum(_total) OVER (PARTITION BY {key} ORDER BY _range {_BEFORE}) AS _shift"
+    shifts = totals.selectExpr(key, "_range", shift).where("_shift IS NOT NULL")
+    within = f"sum({value}) OVER (PARTITION BY _range, {key} ORDER BY {', '.join(order)} {_BEFORE})"
+    shifted = lookup(placed, shifts, [key, "_range"], "left", spread_by=order)
+    return shifted.selectExpr(*rows.columns, f"coalesce(_shift, 0) + coalesce({within}, 0) AS {name}")
+
+
 def first_rows(rows: DataFrame, order: Sequence[str], count: int, name: str = "row_rank") -> DataFrame:
     """The first ``count`` rows in ascending ``order``, numbered from 1. Each task hands on only its own first."""
     first = rows.orderBy(*map(quoted, order)).limit(count)
