@@ -16,8 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhound.functions.names import quoted
+from tallyhound.functions.names import listed, quoted
 from tallyhound.operators.components import connected_components
+from tallyhound.operators.joins import split_by_heat
 from tallyhound.operators.merging import NO_TALLIES, Tallies, keep_first, merge_records
 from tallyhound.storage import checkpoint
 
@@ -36,6 +37,7 @@ COPY_KEY = ("fingerprint", "if(is_sparse, row_id, NULL)")
 # letter tells which, so that a chip never equals a postcode.
 _ANCHOR_OF_ROW = "coalesce(concat(coalesce(chip, chip2), 'c'), concat(postcode, 'p'), '')"
 _HAS_IDENTIFIER = "coalesce(chip, chip2) IS NOT NULL"
+_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
 
 def drop_exact_copies(rows: DataFrame, tallies: Tallies = NO_TALLIES) -> DataFrame:
@@ -130,6 +132,18 @@ def _blank_where(rows: DataFrame, condition: str, columns: Sequence[str]) -> Dat
 def _merge_into_hosts(rows: DataFrame, tallies: Tallies) -> DataFrame:
     """Merge each locality's chipless rows into its first chipped row, their host, or else into each other.
 
+    An ordinary locality is shuffled once, and finds its host and merges in the same task.
+    """
+    ordinary, crowded = split_by_heat(rows, LOCALITY)
+    host = f"first(row_id) OVER (PARTITION BY {listed(LOCALITY)} ORDER BY {', '.join(CHIPPED_FIRST)} {_SO_FAR})"
+    directed = ordinary.selectExpr("*", f"if(chip IS NULL, {host}, row_id) AS host")
+    merged = merge_records(directed, ["host", *LOCALITY], CHIPPED_FIRST, tallies).drop("host")
+    return merged.unionByName(_merge_in_two_steps(crowded, tallies))
+
+
+def _merge_in_two_steps(rows: DataFrame, tallies: Tallies) -> DataFrame:
+    """As ``_merge_into_hosts``, for localities that are too large for a task.
+
     Chipped rows only offer their id to the first merge, so it gathers the guests under the id of their
     host. The second merge, on that id, brings the two together.
     """

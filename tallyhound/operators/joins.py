@@ -79,6 +79,15 @@ def with_group_aggregate(
     return joined.withColumn(name, F.expr(f"coalesce(_whole, {quoted(name)})")).drop("_whole")
 
 
+def split_by_heat(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, whose groups a task can take whole, and the rows of hot keys.
+
+    The rows are read three times, so give a scan or a checkpoint. If no key is hot, the second part reads nothing.
+    """
+    ways = _ways_to_split(rows, keys)
+    return rows.where(f"{ways} = 1"), rows.where(f"{ways} > 1")
+
+
 def _deal(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], ways: str) -> DataFrame:
     """Add ``_slot``, the salted hash of the keys. Leading a sort, it also spares most key comparisons."""
     return rows.selectExpr("*", f"xxhash64({listed(keys)}) ^ pmod(xxhash64({listed(spread_by)}), {ways}) AS _slot")

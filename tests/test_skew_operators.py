@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tallyhound.operators import components
 from tallyhound.operators.components import connected_components
+from tallyhound.operators.dedup import merge_same_postcode
 from tallyhound.operators.joins import fits_broadcast, lookup, null_safe_join, skew_join, with_group_aggregate
-from tallyhound.operators.ranking import with_position, with_rank
+from tallyhound.operators.merging import ROW_TALLY, with_row_tally
+from tallyhound.operators.ranking import with_position, with_rank, with_total_before
 from tallyhound.session import BROADCAST_BYTES, ROWS_PER_TASK, session_settings
 from tests.helpers import SPLIT_EVERYTHING, as_rows, assert_same_rows, frame
 
@@ -75,6 +77,33 @@ def test_ranks_equal_a_window(skewed):
     assert_same_rows(ranked, skewed.selectExpr("key", "value", *window))
 
 
+def test_totals_equal_a_window(spark, skewed):
+    expected = skewed.selectExpr("*", "sum(id) OVER (PARTITION BY key ORDER BY id) - id")
+    with session_settings(spark, FIXED_PARTITIONS):
+        totals = with_total_before(skewed, "key", ["id"], "id", "before")
+        assert_same_rows(totals, expected)
+        assert largest_share(totals) < 0.3
+
+
+def test_crowded_postcode_is_merged_in_many_tasks(spark, skewed):
+    rows = skewed.selectExpr(
+        "id AS row_id",
+        "id % 5 = 0 AS is_sparse",
+        "'one' AS block",
+        "if(id % 3 = 0 OR id % 601 < 20, NULL, string(id)) AS chip",
+        "key AS postcode",
+        "if(id % 9 = 0, 'Dead', 'Alive') AS status",
+    )
+    hosts, statuses = {}, defaultdict(list)
+    for row in sorted(rows.collect(), key=lambda row: (row.chip is None, row.is_sparse, row.row_id)):
+        host = hosts.setdefault(row.postcode, row.row_id)
+        statuses[host if row.chip is None else row.row_id].append(row.status)
+    with session_settings(spark, FIXED_PARTITIONS):
+        merged = merge_same_postcode(with_row_tally(rows), ROW_TALLY).select("row_id", "status", "merged_rows")
+        assert_same_rows(merged, [(host, max(seen), len(seen)) for host, seen in statuses.items()])
+        assert largest_share(merged) < 0.2
+
+
 def brute_force_components(links):
     components = []
     for scope, src, dst in links:
