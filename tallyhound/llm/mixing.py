@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhound.llm.documents import KEY, bodies, packed
-from tallyhound.llm.prefix_sums import with_total_before
 from tallyhound.operators.joins import lookup
-from tallyhound.operators.ranking import with_position
+from tallyhound.operators.ranking import with_position, with_total_before
 from tallyhound.storage import checkpoint
 from tallyhound.tables import require_columns
 
