@@ -2,6 +2,7 @@
 
 Chunks end where a rolling hash of the line hashes has a local minimum. A boundary depends only on the lines
 around it, so a block is cut alike wherever it stands, and an inserted line disturbs only the chunks beside it.
+A short block, or the edge of a long one, seldom fills a chunk, so every two adjoining lines are a chunk as well.
 Digests merely nominate repeats: the nominees' bytes are fetched and compared before anything is removed.
 """
 
@@ -25,7 +26,19 @@ from tallyhound.tables import scratch_table
 # The outer transform only gives the bytes a name, so that the text is converted once and not once per chunk.
 _NOMINEES_BYTES = """
     inline(transform(array(binary(document.text)), body -> transform(nominees, chunk -> struct(
-        chunk.digest AS digest, chunk.start AS start, substring(body, chunk.start + 1, chunk.size) AS content)))[0])"""
+        chunk.digest AS digest, chunk.start AS start, chunk.size AS size,
+        substring(body, chunk.start + 1, chunk.size) AS content)))[0])"""
+
+
+def _filled_lines(body: bytes) -> tuple[list[bytes], list[int]]:
+    """The lines that are not blank, and their offsets."""
+    lines, starts, offset = [], [], 0
+    for line in body.split(b"\n"):
+        if line and not line.isspace():
+            lines.append(line)
+            starts.append(offset)
+        offset += len(line) + 1
+    return lines, starts
 
 
 def chunks_of(body: bytes, hash_lines: int, radius: int) -> Iterator[tuple[int, int]]:
@@ -35,12 +48,7 @@ def chunks_of(body: bytes, hash_lines: int, radius: int) -> Iterator[tuple[int,
     over ``hash_lines`` lines, is lower than those of ``radius`` lines to each side. Chunks thus average
     ``2 * radius + 1`` lines.
     """
-    lines, starts, offset = [], [], 0
-    for line in body.split(b"\n"):
-        if line and not line.isspace():
-            lines.append(line)
-            starts.append(offset)
-        offset += len(line) + 1
+    lines, starts = _filled_lines(body)
     if len(lines) < 2:
         return
     cuts = []
@@ -53,9 +61,17 @@ def chunks_of(body: bytes, hash_lines: int, radius: int) -> Iterator[tuple[int,
         yield starts[first], starts[after - 1] + len(lines[after - 1])
 
 
+def pairs_of(body: bytes) -> Iterator[tuple[int, int]]:
+    """The start and end of every two adjoining lines, with any blank ones between, without the last line feed."""
+    lines, starts = _filled_lines(body)
+    for start, second_start, second in zip(starts, starts[1:], lines[1:]):
+        yield start, second_start + len(second)
+
+
 def repeated_chunks(documents: DataFrame, *, hash_lines: int = 2, radius: int = 1, digest_bits: int = 64) -> DataFrame:
     """``(doc_id, edition, start, end)`` of every chunk whose bytes also form an earlier chunk.
 
+    The spans may overlap, and cover every block of two or more lines that stands byte for byte at an earlier place.
     Earlier means a smaller ``doc_id``, then edition, then offset. A span takes in its last line feed.
     Fewer ``digest_bits`` nominate more chunks, and do not change the result.
     """
@@ -66,7 +82,7 @@ def repeated_chunks(documents: DataFrame, *, hash_lines: int = 2, radius: int =
         for batch in batches:
             places, digests = [], []
             for doc_id, edition, body in rows_of([batch]):
-                found = list(chunks_of(body, hash_lines, radius))
+                found = sorted({*chunks_of(body, hash_lines, radius), *pairs_of(body)})
                 places += [(doc_id, edition, start, min(end + 1, len(body)), end - start) for start, end in found]
                 digests.append(hashes_of(body[start:end] for start, end in found))
             if places:
@@ -82,8 +98,8 @@ def repeated_chunks(documents: DataFrame, *, hash_lines: int = 2, radius: int =
 
     wanted = nominees.groupBy(*KEY).agg(F.expr("collect_set(struct(digest, start, size)) AS nominees"))
     contents = attach_lists(documents, wanted, "inner").selectExpr(*KEY, _NOMINEES_BYTES)
-    firsts = contents.groupBy("digest", "content").agg(F.expr("min(struct(doc_id, edition, start)) AS place"))
-    later = nominees.join(firsts.select("place.*").hint("merge"), [*KEY, "start"], "left_anti")
+    firsts = contents.groupBy("digest", "content").agg(F.expr("min(struct(doc_id, edition, start, size)) AS place"))
+    later = nominees.join(firsts.select("place.*").hint("merge"), [*KEY, "start", "size"], "left_anti")
     return later.select(*KEY, "start", "end")
 
 

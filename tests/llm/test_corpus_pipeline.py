@@ -11,7 +11,7 @@ from tests.helpers import as_rows
 from tests.llm.corpus import documents
 from tests.llm.test_decontamination import brute_force_matches
 from tests.llm.test_near_duplicates import near_groups, plain_fingerprint
-from tests.llm.test_repeated_text import expected_rows, line_chunks, overlapping_corpus
+from tests.llm.test_repeated_text import expected_rows, line_pairs, overlapping_corpus
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, larger_dir, tmp_path):
@@ -24,7 +24,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, larger_dir, tmp_path):
     labels = as_rows(load_table(spark, larger_dir, "labels").select("doc_id", "toxic"))
     outcomes = Counter((toxic, doc_id in dict(civil)) for doc_id, toxic in labels)
     assert outcomes[1, True] < 0.1 * outcomes[1, False] and outcomes[0, False] < 0.01 * outcomes[0, True]
-    assert trimmed == [(doc_id, kept.decode()) for doc_id, kept in expected_rows(civil, line_chunks)] != civil
+    assert trimmed == [(doc_id, kept.decode()) for doc_id, kept in expected_rows(civil, line_pairs)] != civil
     groups = near_groups([plain_fingerprint(text) for _, text in trimmed])
     assert distinct == as_rows({min(trimmed[row] for row in group) for group in groups}) != trimmed
     leaks = {match[0] for match in brute_force_matches(distinct, as_rows(load_table(spark, larger_dir, "benchmark")))}

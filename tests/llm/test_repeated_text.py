@@ -1,6 +1,8 @@
 """The three ways of cutting repeated text, each against a plain single-process version."""
 
 import random
+import re
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -94,16 +96,34 @@ def line_chunks(body: bytes):
     return ((start, end + 1, body[start:end]) for start, end in chunks_of(body, 2, 1))
 
 
+def line_pairs(body: bytes):
+    filled = [line for line in re.finditer(rb"[^\n]+", body) if line[0].strip()]
+    for first, second in pairwise(filled):
+        yield first.start(), second.end() + 1, body[first.start() : second.end()]
+
+
 @pytest.mark.usefixtures("either_route")
 def test_chunk_dedup_equals_brute_force(spark):
     rows = overlapping_corpus()
-    assert_same_rows(cut_rows(remove_repeated_chunks(documents(spark, rows))), expected_rows(rows, line_chunks))
+    assert_same_rows(cut_rows(remove_repeated_chunks(documents(spark, rows))), expected_rows(rows, line_pairs))
 
 
 def test_chunks_with_equal_digests_but_other_bytes_stay(spark):
     rows = overlapping_corpus()
     cuts = remove_repeated_chunks(documents(spark, rows), digest_bits=3)
-    assert_same_rows(cut_rows(cuts), expected_rows(rows, line_chunks))
+    assert_same_rows(cut_rows(cuts), expected_rows(rows, line_pairs))
+
+
+def test_short_blocks_go_whole_among_any_neighbours(spark):
+    pick = random.Random(5)
+    blocks = [lines(pick, size) for size in (1, 2, 3, 4, 5)]
+    rows, expected = [], []
+    for doc_id, block in enumerate(blocks * 8):
+        before, after = lines(pick, pick.randint(0, 4)), lines(pick, pick.randint(1, 4))
+        stays = block if doc_id < len(blocks) or len(block) == 1 else []
+        rows.append((doc_id, "\n".join(before + block + after)))
+        expected.append((doc_id, "\n".join(before + stays + after).encode()))
+    assert_same_rows(cut_rows(remove_repeated_chunks(documents(spark, rows))), expected)
 
 
 def test_chunks_cover_all_lines_and_resist_shifts():
