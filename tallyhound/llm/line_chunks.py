@@ -68,6 +68,18 @@ def pairs_of(body: bytes) -> Iterator[tuple[int, int]]:
         yield start, second_start + len(second)
 
 
+def _places(body: bytes, hash_lines: int, radius: int) -> Iterator[tuple[int, int, int]]:
+    """The start and end of each chunk and pair, and the offset from which it is cut if it is a repeat.
+
+    In a run of one line, equal pairs overlap. Each is cut from where the last one ends, so the first stays whole.
+    """
+    last_ends = {}
+    for start, end in sorted({*chunks_of(body, hash_lines, radius), *pairs_of(body)}):
+        content = memoryview(body)[start:end]
+        yield start, end, max(start, last_ends.get(content, 0))
+        last_ends[content] = end + 1
+
+
 def repeated_chunks(documents: DataFrame, *, hash_lines: int = 2, radius: int = 1, digest_bits: int = 64) -> DataFrame:
     """``(doc_id, edition, start, end)`` of every chunk whose bytes also form an earlier chunk.
 
@@ -82,16 +94,17 @@ def repeated_chunks(documents: DataFrame, *, hash_lines: int = 2, radius: int =
         for batch in batches:
             places, digests = [], []
             for doc_id, edition, body in rows_of([batch]):
-                found = sorted({*chunks_of(body, hash_lines, radius), *pairs_of(body)})
-                places += [(doc_id, edition, start, min(end + 1, len(body)), end - start) for start, end in found]
-                digests.append(hashes_of(body[start:end] for start, end in found))
+                found = list(_places(body, hash_lines, radius))
+                for start, end, cut_from in found:
+                    places.append((doc_id, edition, start, cut_from, min(end + 1, len(body)), end - start))
+                digests.append(hashes_of(body[start:end] for start, end, _ in found))
             if places:
                 ids, *others = np.array(places, np.int64).T
                 shortened = (np.concatenate(digests) >> np.uint64(64 - digest_bits)).view(np.int64)
                 columns = [ids, *(values.astype(np.int32) for values in others), shortened]
-                yield pa.record_batch(columns, [*KEY, "start", "end", "size", "digest"])
+                yield pa.record_batch(columns, [*KEY, "start", "cut_from", "end", "size", "digest"])
 
-    schema = f"{KEY_SCHEMA}, start int, end int, size int, digest bigint"
+    schema = f"{KEY_SCHEMA}, start int, cut_from int, end int, size int, digest bigint"
     chunks = scratch_table(bodies(documents).where("doc_id IS NOT NULL").mapInArrow(cut, schema), "line-chunks")
     counted = with_group_aggregate(chunks, ["digest"], "count(*)", "copies", spread_by=["doc_id", "start"])
     nominees = checkpoint(counted.where("copies > 1").drop("copies"))
@@ -100,7 +113,7 @@ def repeated_chunks(documents: DataFrame, *, hash_lines: int = 2, radius: int =
     contents = attach_lists(documents, wanted, "inner").selectExpr(*KEY, _NOMINEES_BYTES)
     firsts = contents.groupBy("digest", "content").agg(F.expr("min(struct(doc_id, edition, start, size)) AS place"))
     later = nominees.join(firsts.select("place.*").hint("merge"), [*KEY, "start", "size"], "left_anti")
-    return later.select(*KEY, "start", "end")
+    return later.selectExpr(*KEY, "cut_from AS start", "end")
 
 
 def remove_repeated_chunks(documents: DataFrame, **settings: int) -> DataFrame:
@@ -108,6 +121,6 @@ def remove_repeated_chunks(documents: DataFrame, **settings: int) -> DataFrame:
 
     A text of fewer than two lines has no chunk, so null and empty texts stay as they are. A later copy of a
     longer text is left empty. Repeated rows are one document and are cut alike. Rows without an id cannot
-    be ranked: they stay whole, and take nothing from others.
+    be ranked: they stay whole, and take nothing from others. Of a run of one line, the first two stay.
     """
     return cut_spans(documents, repeated_chunks(documents, **settings))

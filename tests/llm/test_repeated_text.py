@@ -98,8 +98,11 @@ def line_chunks(body: bytes):
 
 def line_pairs(body: bytes):
     filled = [line for line in re.finditer(rb"[^\n]+", body) if line[0].strip()]
+    previous = None
     for first, second in pairwise(filled):
-        yield first.start(), second.end() + 1, body[first.start() : second.end()]
+        pair = body[first.start() : second.end()]
+        yield first.end() + 1 if pair == previous else first.start(), second.end() + 1, pair
+        previous = pair
 
 
 @pytest.mark.usefixtures("either_route")
@@ -126,6 +129,16 @@ def test_short_blocks_go_whole_among_any_neighbours(spark):
     assert_same_rows(cut_rows(remove_repeated_chunks(documents(spark, rows))), expected)
 
 
+def test_a_run_of_one_line_keeps_only_its_first_pair(spark):
+    def text(doc_id: int, line: str, times: int) -> str:
+        return f"head {doc_id}\n" + f"{line}\n" * times + f"foot {doc_id}"
+
+    runs = [(1, "again", 100, 2), (2, "again", 3, 0), (3, "odd", 7, 2), (4, "thrice", 3, 2), (5, "twice", 2, 2)]
+    docs = documents(spark, [(doc_id, text(doc_id, line, times)) for doc_id, line, times, _ in runs])
+    expected = [(doc_id, text(doc_id, line, left).encode()) for doc_id, line, _, left in runs]
+    assert_same_rows(cut_rows(remove_repeated_chunks(docs)), expected)
+
+
 def test_chunks_cover_all_lines_and_resist_shifts():
     pick = random.Random(2)
     block = lines(pick, 300)
