@@ -74,12 +74,12 @@ def units_of(body: bytes, unit: str, min_bytes: int, passage_words: int | None)
 
 
 def repeated_units(
-    documents: DataFrame, *, unit: str = "line", min_bytes: int = 50, passage_words: int | None = 50, rank: str = "0"
+    documents: DataFrame, *, unit: str = "line", min_bytes: int = 1, passage_words: int | None = 50, rank: str = "0"
 ) -> DataFrame:
     """``(doc_id, edition, start, end, first_doc_id, first_start)`` for every unit that an earlier one repeats.
 
     Offsets count the bytes of the original texts. A ``unit`` is a line or a paragraph, with the break that
-    ends it; it counts only if its normalised text has ``min_bytes`` bytes, since short ones recur by chance.
+    ends it; every one that has a word counts, unless ``min_bytes`` asks for a longer normalised text.
     Earlier means a lower value of the numeric SQL expression ``rank``, null last, and then a smaller
     ``doc_id``, edition and offset.
 

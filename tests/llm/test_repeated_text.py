@@ -152,19 +152,26 @@ def test_chunks_cover_all_lines_and_resist_shifts():
 
 
 @pytest.mark.usefixtures("either_route")
-def test_line_dedup_equals_brute_force(spark):
+@pytest.mark.parametrize("options", [{}, {"min_bytes": 50}], ids=str)
+def test_line_dedup_equals_brute_force(spark, options):
     def long_lines(body: bytes):
         start = 0
         for line in body.split(b"\n"):
-            if len(key := b" ".join(line.split())) >= 50:
+            if len(key := b" ".join(line.split())) >= options.get("min_bytes", 1):
                 yield start, start + len(line) + 1, key
             start += len(line) + 1
 
     rows = overlapping_corpus()
-    cuts = remove_repeated_units(documents(spark, rows), passage_words=None)
+    cuts = remove_repeated_units(documents(spark, rows), passage_words=None, **options)
     assert_same_rows(cut_rows(cuts), expected_rows(rows, long_lines))
 
 
+def test_repeated_lines_go_however_short(spark):
+    docs = documents(spark, [(1, "Read more.\none\nA\n"), (2, "two\n\nread MORE\na\n"), (3, "three\n\nthree")])
+    expected = [(1, b"Read more.\none\nA\n"), (2, b"two\n\n"), (3, b"three\n\n")]
+    assert_same_rows(cut_rows(remove_repeated_units(docs)), expected)
+
+
 @settings(deadline=None, database=None)
 @given(st.one_of(st.binary(), st.text().map(str.encode), st.text(" \n.aß́ ").map(str.encode)))
 def test_normalised_words_keep_their_original_offsets(body):
