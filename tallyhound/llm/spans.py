@@ -32,11 +32,16 @@ def cut_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
     )
 
 
-def _maximal_runs(spans: DataFrame) -> DataFrame:
+def numbered_runs(spans: DataFrame) -> DataFrame:
+    """Add ``run``, a number that the spans of one document share if they overlap or adjoin."""
     opens = f"int(coalesce(start > max(end) OVER ({_IN_ORDER} 1 PRECEDING), true))"
+    run = f"sum(opens) OVER ({_IN_ORDER} CURRENT ROW)"
+    return spans.selectExpr("*", f"{opens} AS opens").selectExpr("* EXCEPT (opens)", f"{run} AS run")
+
+
+def _maximal_runs(spans: DataFrame) -> DataFrame:
     return (
-        spans.selectExpr(*KEY, "start", "end", f"{opens} AS opens")
-        .selectExpr("*", f"sum(opens) OVER ({_IN_ORDER} CURRENT ROW) AS run")
+        numbered_runs(spans.select(*KEY, "start", "end"))
         .groupBy(*KEY, "run")
         .agg(F.expr("struct(min(start) AS start, max(end) AS end) AS span"))
         .groupBy(*KEY)

@@ -5,32 +5,37 @@ ranked stays. Normalising affects only the comparison: what stays is the origina
 
 A passage that was pasted into the middle of a line leaves no whole line repeated. So overlapping runs of
 words are units too. They are chosen by winnowing (Schleimer, Wilkerson and Aiken 2003), which picks the same
-runs from a passage wherever it stands.
+runs from a passage wherever it stands. Where a repeated run lies near words that would stay, it is then slid
+over them word by word, at all of its occurrences, which finds the passage's true ends.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
+from collections.abc import Callable, Iterable
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tallyhound.llm.documents import KEY, KEY_SCHEMA, Batches, bodies, rows_of
-from tallyhound.llm.spans import cut_spans
+from tallyhound.llm.spans import cut_spans, numbered_runs
 from tallyhound.llm.words import PUNCTUATION, hashes_of, rolling_hashes, sliding_minima
-from tallyhound.operators.joins import with_group_aggregate
+from tallyhound.operators.joins import skew_join, with_group_aggregate
 from tallyhound.tables import scratch_table
 
 # What ends a unit of each kind.
 _BREAKS = {"line": re.compile(rb"\n"), "paragraph": re.compile(rb"\n\s*\n")}
 _DIGEST = ("digest_high", "digest_low")
-_UNIT_COLUMNS = (*KEY, "rank", "start", "end", "is_passage", *_DIGEST)
+_OWNER = [*KEY, "rank"]
+_UNIT_COLUMNS = (*_OWNER, "start", "end", "before", "after", "is_passage", *_DIGEST)
 _UNIT_SCHEMA = (
-    f"{KEY_SCHEMA}, rank double, start int, end int, is_passage boolean, digest_high bigint, digest_low bigint"
+    f"{KEY_SCHEMA}, rank double, start int, end int, before int, after int, is_passage boolean,"
+    " digest_high bigint, digest_low bigint"
 )
 _DOCUMENTS_AT_ONCE = 1024
 _LOW_HALF = np.uint64((1 << 32) - 1)
@@ -49,70 +54,130 @@ def normalised_words(body: bytes) -> tuple[list[bytes], np.ndarray]:
     return list(compress(words, filled)), bounds[filled]
 
 
+def _run_and_reach(passage_words: int) -> tuple[int, int]:
+    # Runs are just over half a passage long, so that those chosen from one passage overlap.
+    run = passage_words // 2 + 1
+    return run, passage_words - run
+
+
 def units_of(body: bytes, unit: str, min_bytes: int, passage_words: int | None) -> tuple[np.ndarray, list[bytes]]:
-    """A text's units as rows of start, end and whether it is a run of words, and their normalised texts."""
+    """A text's units as rows of ``(start, end, before, after, is_passage)``, and their normalised texts.
+
+    A passage may go on for ``before`` and ``after`` bytes beside a run of words without holding another chosen run.
+    """
     words, bounds = normalised_words(body)
     edges = [0, *(found.end() for found in _BREAKS[unit].finditer(body)), len(body)]
     firsts = np.searchsorted(bounds[:, 0], edges).tolist()
     places, texts = [], []
     for start, end, first, after in zip(edges, edges[1:], firsts, firsts[1:]):
         if len(text := b" ".join(words[first:after])) >= max(min_bytes, 1):
-            places.append((start, end, 0))
+            places.append((start, end, 0, 0, 0))
             texts.append(text)
-    places = np.array(places, np.int64).reshape(-1, 3)
+    places = np.array(places, np.int64).reshape(-1, 5)
     if passage_words is None or len(words) < passage_words:
         return places, texts
 
-    # Runs are just over half a passage long, so that those chosen from one passage overlap.
-    run = passage_words // 2 + 1
+    run, reach = _run_and_reach(passage_words)
     merits = rolling_hashes(hashes_of(words), min(run, 4))[: len(words) - run + 1]
     keys = merits & ~_LOW_HALF | np.arange(len(merits), dtype=np.uint64)
-    chosen = (sliding_minima(keys, passage_words - run + 1) & _LOW_HALF).astype(np.int64)
+    chosen = (sliding_minima(keys, reach + 1) & _LOW_HALF).astype(np.int64)
     chosen = chosen[np.diff(chosen, prepend=-1) > 0]
-    runs = np.stack([bounds[chosen, 0], bounds[chosen + run - 1, 1], np.ones_like(chosen)], axis=1)
+    starts, ends = bounds[chosen, 0], bounds[chosen + run - 1, 1]
+    before = starts - bounds[:, 0].take(chosen - reach, mode="clip")
+    after = bounds[:, 1].take(chosen + run - 1 + reach, mode="clip") - ends
+    runs = np.stack([starts, ends, before, after, np.ones_like(chosen)], axis=1)
     return np.concatenate([places, runs]), texts + [b" ".join(words[at : at + run]) for at in chosen.tolist()]
 
 
-def repeated_units(
-    documents: DataFrame, *, unit: str = "line", min_bytes: int = 1, passage_words: int | None = 50, rank: str = "0"
-) -> DataFrame:
-    """``(doc_id, edition, start, end, first_doc_id, first_start)`` for every unit that an earlier one repeats.
+def _slid_runs(body: bytes, seeds: list[dict], passage_words: int) -> tuple[np.ndarray, Iterable[bytes]]:
+    """As ``units_of``, for every run within reach of one of the ``seeds``, on the sides where that one is open."""
+    words, bounds = normalised_words(body)
+    run, reach = _run_and_reach(passage_words)
+    is_wanted = np.zeros(len(words) - run + 1, bool)
+    for seed, at in zip(seeds, np.searchsorted(bounds[:, 0], [seed["start"] for seed in seeds]).tolist()):
+        is_wanted[max(at - reach, 0) : at] |= seed["open_before"]
+        is_wanted[at + 1 : at + 1 + reach] |= seed["open_after"]
+    wanted = np.flatnonzero(is_wanted)
+    runs = np.stack(np.broadcast_arrays(bounds[wanted, 0], bounds[wanted + run - 1, 1], 0, 0, 1), axis=1)
+    return runs, (b" ".join(words[at : at + run]) for at in wanted.tolist())
 
-    Offsets count the bytes of the original texts. A ``unit`` is a line or a paragraph, with the break that
-    ends it; every one that has a word counts, unless ``min_bytes`` asks for a longer normalised text.
-    Earlier means a lower value of the numeric SQL expression ``rank``, null last, and then a smaller
-    ``doc_id``, edition and offset.
 
-    A passage of ``passage_words`` words that an earlier document holds is always found, but for less than
-    half that many words at each end. Nothing shorter than half of it is. None turns passages off.
-    """
-    if unit not in _BREAKS or (passage_words is not None and passage_words < 2):
-        raise ValueError(f"unit must be one of {sorted(_BREAKS)}, and passage_words at least 2")
+def _digested(texts: DataFrame, find: Callable[..., tuple[np.ndarray, Iterable[bytes]]], *settings) -> DataFrame:
+    """Store the units that ``find`` gives for each row's columns other than ``_OWNER``, and the settings."""
 
     def digest_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
         places, digests = [], []
-        for (body,) in rows_of([batch.select(["body"])]):
-            found, texts = units_of(body, unit, min_bytes, passage_words)
+        for row in rows_of([batch.drop_columns(_OWNER)]):
+            found, normalised = find(*row, *settings)
             places.append(found)
-            digests += map(xxh3_128_digest, texts)
-        owners = batch.drop_columns("body").take(np.repeat(np.arange(len(batch)), list(map(len, places))))
-        starts, ends, kinds = np.concatenate(places).astype(np.int32).T
+            digests.append(b"".join(map(xxh3_128_digest, normalised)))
+        owners = batch.select(_OWNER).take(np.repeat(np.arange(len(batch)), list(map(len, places))))
+        *offsets, kinds = np.concatenate(places).astype(np.int32).T
         halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
-        return pa.record_batch([*owners.columns, starts, ends, kinds > 0, *halves], _UNIT_COLUMNS)
+        return pa.record_batch([*owners.columns, *offsets, kinds > 0, *halves], _UNIT_COLUMNS)
 
     def digest(batches: Batches) -> Batches:
         for batch in batches:
             for start in range(0, len(batch), _DOCUMENTS_AT_ONCE):
                 yield digest_rows(batch.slice(start, _DOCUMENTS_AT_ONCE))
 
-    ranked = bodies(documents, f"coalesce(double({rank}), double('nan')) AS rank").where("doc_id IS NOT NULL")
-    units = scratch_table(ranked.mapInArrow(digest, _UNIT_SCHEMA), "text-units")
+    return scratch_table(texts.mapInArrow(digest, _UNIT_SCHEMA), "text-units")
+
+
+def _later(units: DataFrame) -> DataFrame:
+    """The units whose digest an earlier one has, and where the earliest stands."""
     earliest = "min(struct(rank, doc_id, edition, start))"
     grouped = with_group_aggregate(units, _DIGEST, earliest, "first", spread_by=["doc_id", "start"])
     # Runs of words overlap, so within their own document a later one could take part of the first with it.
     is_later = "doc_id != first.doc_id OR edition != first.edition OR NOT is_passage AND start > first.start"
     origin = ["first.doc_id AS first_doc_id", "first.start AS first_start"]
-    return grouped.where(is_later).selectExpr(*KEY, "start", "end", *origin)
+    return grouped.where(is_later).selectExpr(*_UNIT_COLUMNS, *origin)
+
+
+def _seeds(units: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Each document's occurrences of the runs that, in some repeat, have text within reach that is not yet cut.
+
+    All occurrences are needed, since the earliest may share less of a passage than another one does.
+    """
+    whole_cut = "OVER (PARTITION BY doc_id, edition, run)"
+    sides = numbered_runs(repeats).selectExpr(
+        *_DIGEST,
+        f"start - before < min(start) {whole_cut} AS open_before",
+        f"end + after > max(end) {whole_cut} AS open_after",
+    )
+    either = [F.max(side).alias(side) for side in ("open_before", "open_after")]
+    open_runs = sides.where("open_before OR open_after").groupBy(*_DIGEST).agg(*either)
+    found = skew_join(units.where("is_passage"), open_runs.hint("merge"), _DIGEST, spread_by=["doc_id", "start"])
+    seeds = F.expr("collect_set(struct(start, open_before, open_after)) AS seeds")
+    return scratch_table(found.groupBy(*KEY).agg(F.min("rank").alias("rank"), seeds), "passage-seeds")
+
+
+def repeated_units(
+    documents: DataFrame, *, unit: str = "line", min_bytes: int = 1, passage_words: int | None = 50, rank: str = "0"
+) -> DataFrame:
+    """``(doc_id, edition, start, end, first_doc_id, first_start)`` for every unit that an earlier one repeats.
+
+    Offsets count the bytes of the original texts. A ``unit`` is a line or a paragraph, with the break that
+    ends it; every one that has a word counts, unless ``min_bytes`` asks for a longer normalised text.
+    Earlier means a lower value of the numeric SQL expression ``rank``, null last, and then a smaller
+    ``doc_id``, edition and offset.
+
+    A passage of ``passage_words`` words that an earlier document holds is always found, from its first word
+    to its last. Nothing shorter than half of it is. None turns passages off.
+    """
+    if unit not in _BREAKS or (passage_words is not None and passage_words < 2):
+        raise ValueError(f"unit must be one of {sorted(_BREAKS)}, and passage_words at least 2")
+
+    columns = [*KEY, "start", "end", "first_doc_id", "first_start"]
+    ranked = bodies(documents, f"coalesce(double({rank}), double('nan')) AS rank").where("doc_id IS NOT NULL")
+    units = _digested(ranked, units_of, unit, min_bytes, passage_words)
+    if passage_words is None:
+        return _later(units).select(*columns)
+
+    repeats = scratch_table(_later(units), "repeated-units")
+    seeded = bodies(documents).join(_seeds(units, repeats).hint("shuffle_hash"), list(KEY))
+    ends = _later(_digested(seeded, _slid_runs, passage_words))
+    return repeats.select(*columns).unionByName(ends.select(*columns))
 
 
 def remove_repeated_units(documents: DataFrame, **settings: str | int | None) -> DataFrame:

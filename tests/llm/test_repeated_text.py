@@ -203,6 +203,23 @@ def test_passages_inside_lines_are_cut_and_nothing_else(spark):
             assert removed in passages[row.doc_id % 40] and len(removed.split()) > 25
 
 
+@pytest.mark.usefixtures("either_route")
+def test_passages_are_cut_to_their_ends(spark):
+    pick = random.Random(6)
+    rows, expected = [], {}
+    for i in range(30):
+        passage = prose(pick, 50 + 3 * i)
+        # The earliest document lacks the passage's ends, so only the second one shows how far the third repeats.
+        rows.append((i, f"{prose(pick, 30)} {' '.join(passage.split()[3:-3])} {prose(pick, 30)}"))
+        rows.append((100 + i, f"{prose(pick, i)} one {passage} two {prose(pick, 30)}"))
+        before, after = f"{prose(pick, 30)} three ", f" four {prose(pick, i)}"
+        rows.append((200 + i, before + passage.upper() + after))
+        expected[200 + i] = (before + after).encode()
+    kept = dict(cut_rows(remove_repeated_units(documents(spark, rows))))
+    assert {doc_id: kept[doc_id] for doc_id in expected} == expected
+    assert all(kept[doc_id] == text.encode() for doc_id, text in rows if doc_id < 100)
+
+
 @pytest.mark.parametrize("remove", REMOVERS)
 def test_rewritten_documents_keep_their_columns(spark, remove):
     text = "\n".join(lines(random.Random(4), 4))
