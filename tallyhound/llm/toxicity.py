@@ -127,12 +127,17 @@ def _compressor(content: bytes) -> Callable[[bytes], bytes]:
     return zstandard.ZstdCompressor(dict_data=dictionary).compress
 
 
-def _windows(body: bytes, length: int) -> dict[bytes, None]:
-    """A text's distinct windows, in order of appearance."""
-    return dict.fromkeys(shingles(plain_words(body), length))
+def _windows(body: bytes, length: int) -> list[bytes]:
+    """All of a text's windows, in order and with their repeats."""
+    return list(shingles(plain_words(body), length))
 
 
-def _evidence(windows: dict[bytes, None], gain: Callable[[bytes], int]) -> np.ndarray:
+def _distinct_windows(body: bytes, length: int) -> dict[bytes, None]:
+    """A text's distinct windows, in order of appearance. A dictionary gains nothing from holding one twice."""
+    return dict.fromkeys(_windows(body, length))
+
+
+def _evidence(windows: list[bytes], gain: Callable[[bytes], int]) -> np.ndarray:
     """A constant, the length of a stretch, and the most windows of any stretch that reach each threshold."""
     gains = np.fromiter(map(gain, windows), np.int32, len(windows))
     stretch = min(len(gains), _STRETCH_WINDOWS)
@@ -151,11 +156,11 @@ def _training_texts(sample: Sample, window_words: int) -> tuple[list[bytes], lis
     in_toxic, in_ordinary = Counter(), Counter()
     for counts, texts in ((in_toxic, toxic), (in_ordinary, ordinary)):
         for body in texts:
-            counts.update(_windows(body, window_words).keys())
+            counts.update(_distinct_windows(body, window_words).keys())
     marked = _marked_windows(in_toxic, in_ordinary)
     return (
-        [b" %b " % b" ".join(filter(marked.__contains__, _windows(body, window_words))) for body in toxic],
-        [b" %b " % b" ".join(_windows(body, window_words)) for body in ordinary],
+        [b" %b " % b" ".join(filter(marked.__contains__, _distinct_windows(body, window_words))) for body in toxic],
+        [b" %b " % b" ".join(_distinct_windows(body, window_words)) for body in ordinary],
     )
 
 

@@ -53,6 +53,15 @@ def test_toxicity_of_odd_rows(spark, toxicity):
     assert score_toxicity(documents(spark, []), toxicity).count() == 0
 
 
+def test_toxicity_counts_every_use_of_a_word(spark, toxicity):
+    pick = random.Random(4)
+    scattered = " ".join(f"{insult} {prose(pick, 600)}" for insult in INSULTS)
+    once = f"{prose(pick, 600)} {INSULTS[0]}"
+    rows = [(1, scattered), (2, f"{scattered} {' '.join(INSULTS)}"), (3, once), (4, once + f" {INSULTS[0]}" * 499)]
+    scores = dict(as_rows(score_toxicity(documents(spark, rows), toxicity).select("doc_id", "score")))
+    assert scores[2] > max(scores[1], 0.5) and scores[4] > max(scores[3], 0.5)
+
+
 @pytest.mark.parametrize(("labels", "grade"), [([], None), ([(1, 0), (2, 0)], 0.0)])
 def test_models_without_two_kinds_of_label_reject_nothing(spark, labels, grade):
     docs = documents(spark, [(1, "some words"), (2, None)])
