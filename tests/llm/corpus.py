@@ -27,7 +27,7 @@ def lines(pick: random.Random, count: int) -> list[str]:
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.select("*", *(F.lit(name).alias(name) for name in CLASHING))
+    return rows.select("*", *(F.lit(name).alias(name) for name in CLASHING if name not in rows.columns))
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
