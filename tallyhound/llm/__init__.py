@@ -4,7 +4,8 @@
 * Scoring: ``toxicity`` and ``quality``, fitted through ``training``.
 * Near duplicates: ``simhash`` and ``embedding_dedup``, which search within ``tiles``.
 * Repeated text: ``line_chunks``, ``unit_dedup`` and ``suffix_dedup``, which all end in ``spans``.
-* Finishing: ``decontamination`` and ``mixing``.
+* Finishing: ``decontamination``, ``mixing``, and ``packing`` of ``tokens`` into sequences.
+* Other training data: ``hard_negatives`` (with ``multi_index``) and ``conversations`` (with ``viterbi``).
 * ``queries`` applies each of them to a folder of tables.
 
 ``documents`` says what every operator expects of its input.

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhound.llm.decontamination import contamination_report
 from tallyhound.llm.embedding_dedup import embedding_groups
 from tallyhound.llm.line_chunks import remove_repeated_chunks
 from tallyhound.llm.mixing import plan_mix
+from tallyhound.llm.packing import BestFit, place_pieces
 from tallyhound.llm.quality import fit_quality, grade_documents
 from tallyhound.llm.simhash import simhash_groups
 from tallyhound.llm.suffix_dedup import remove_repeated_substrings
+from tallyhound.llm.tokens import token_pieces
 from tallyhound.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tallyhound.llm.training import HELD_OUT
 from tallyhound.llm.unit_dedup import remove_repeated_units
@@ -97,3 +101,11 @@ def repeated_unit_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines and passages that occur earlier in the corpus, and where they stood."""
     cuts = remove_repeated_units(load_table(spark, data_dir, "documents"))
     return cuts.selectExpr(*_CUT_SIZES, "spans", _KEPT_TEXT)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    fit = BestFit(tokens=2048)
+    pieces = token_pieces(load_table(spark, data_dir, "documents"), tokenizer_file, fit.longest_piece, end_id=0)
+    return place_pieces(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"), fit)
