@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from tallyhound.operators.joins import lookup, skew_join, with_group_aggregate
 from tallyhound.session import rows_per_task
-from tallyhound.storage import checkpoint, scratch_folder
+from tallyhound.storage import checkpoint, releasing_scratch, scratch_folder
 from tallyhound.tables import save_table
 
 Batches = Iterator[pa.RecordBatch]
 
 
+@releasing_scratch()
 def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Label every node that ``links`` connects to another: rows of ``(*scope, node, component)``.
 

@@ -124,7 +124,19 @@ def lookup(
     key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows to a computed table: by broadcast if it measures small, and by ``skew_join`` if not."""
-    table = checkpoint(table)
+    return lookup_stored(rows, checkpoint(table), keys, how, spread_by=spread_by, key_source=key_source)
+
+
+def lookup_stored(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str],
+    key_source: DataFrame | None = None,
+) -> DataFrame:
+    """As ``lookup``, for a table that is a scan or a checkpoint already."""
     if fits_broadcast(table):
         return null_safe_join(rows, F.broadcast(table), keys, how)
     # The hint stops Spark from broadcasting it after all, on an estimate that is too low.

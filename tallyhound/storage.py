@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 REPLACED = "_replaced"
 
+_own_scratch: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("own_scratch")
+
 
 def subfolder(folder: str, *names: str) -> str:
     """A path below ``folder``. Jobs write only to subfolders that they name, never to the folder given."""
@@ -34,7 +38,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return subfolder(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    path = subfolder(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    _own_scratch.get([]).append((spark, path))
+    return path
+
+
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """Remove, at the end of a block or of a decorated job, the scratch folders that were made within it.
+
+    They have new random names, so nothing else can be lost. What the block leaves must not read from them.
+    """
+    made = []
+    outer = _own_scratch.set(made)
+    try:
+        yield
+    finally:
+        _own_scratch.reset(outer)
+        for spark, path in made:
+            files, location = _locate(spark, path)
+            files.delete(location, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -110,6 +133,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files below a folder."""
+    files, location = _locate(spark, folder)
+    return files.getContentSummary(location).getLength()
+
+
 def content_stamp(spark: SparkSession, path: str) -> str:
     """The number, total size and modification time of the files at a path or glob pattern, as text."""
     files, location = _locate(spark, path)
