@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhound.functions.fields import ALIVE, DEAD, postcode_area
-from tallyhound.operators.joins import null_safe_join
 from tallyhound.operators.merging import merge_records
 from tallyhound.tables import BLOCK_COLUMNS
 
@@ -35,13 +34,12 @@ def pooled_animals(records: DataFrame) -> DataFrame:
 def registry_changes(registry: DataFrame | None, delivery: DataFrame) -> DataFrame:
     """The registry rows that feed records insert or alter, each with its earlier state as ``before``.
 
-    Only the registry rows that the delivery names take part in the merge.
+    ``registry`` need hold only the animals that the delivery names.
     """
     incoming = _animals(delivery, "feed_id", from_feed=True).selectExpr("*", "string(NULL) AS loaded_status")
     if registry is None:
         return incoming.selectExpr("*", f"if(false, {_STATE}, NULL) AS before")
-    named = delivery.where("chip IS NOT NULL").select(*ANIMAL_KEY).distinct()
-    known = null_safe_join(registry, named, ANIMAL_KEY, "left_semi").selectExpr("*", f"{_STATE} AS before")
+    known = registry.selectExpr("*", f"{_STATE} AS before")
     kept_from_registry = {"before": "max(before)", "loaded_status": "max(loaded_status)"}
     both = known.unionByName(incoming, allowMissingColumns=True)
     return merge_records(both, ANIMAL_KEY, _ORDER, kept_from_registry).where(f"NOT before <=> {_STATE}")

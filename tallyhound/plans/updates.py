@@ -7,14 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhound.operators import dedup
-from tallyhound.operators.joins import lookup
+from tallyhound.operators.incremental import ENTRY_KEY, FILED_UNDER, first_entries, revised_entries
 from tallyhound.operators.match_rows import DedupSpec, match_rows
 from tallyhound.operators.merging import keep_first
 from tallyhound.operators.registry import ANIMAL_KEY, pooled_animals, registry_changes, with_outcome
 from tallyhound.plans.deduplication import CORE_OF_MATCH_ROW
 from tallyhound.sources.changelog import DELETED, ChangeLogTable
-from tallyhound.storage import checkpoint, scratch_folder, subfolder
+from tallyhound.storage import scratch_folder, subfolder
 from tallyhound.tables import BLOCK_COLUMNS, load_table
 
 
@@ -35,7 +34,7 @@ class ChipRegistry:
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert the new animals of a delivery of feed records, and reconcile the status of known ones."""
-        stored = self._table.read(near=delivery.where("chip IS NOT NULL"))
+        stored = self._table.find(delivery.where("chip IS NOT NULL"))
         self._table.commit(registry_changes(stored, delivery).drop("before"))
 
     def read(self) -> DataFrame:
@@ -49,55 +48,37 @@ class ChipRegistry:
 class IncrementalDedup:
     """A stored four-phase deduplication, which after any delivery equals starting afresh on all records.
 
-    Survivors alone would not be enough for that: a new record can match one that was merged away. So the
-    store also keeps one merged row for each anchor, from which a block's survivors follow. Feed records
-    count as sparse and rank after all pooled ones.
+    Survivors alone would not be enough for that: a new record can match one that was merged away. So the store
+    keeps the entries of ``operators.incremental``, in one table that a delivery changes wholly or not at all.
+    Feed records count as sparse and rank after all pooled ones.
     """
 
     spark: SparkSession
     folder: str
 
     @property
-    def _anchors(self) -> ChangeLogTable:
-        return self._by_block("anchors", dedup.ANCHOR)
-
-    @property
-    def _survivors(self) -> ChangeLogTable:
-        return self._by_block("survivors", ("source_id", "source"))
-
-    def _by_block(self, name: str, keys: tuple[str, ...]) -> ChangeLogTable:
-        return ChangeLogTable(self.spark, subfolder(self.folder, name), keys, bucket_by=["block"])
+    def _table(self) -> ChangeLogTable:
+        return ChangeLogTable(self.spark, subfolder(self.folder, "entries"), ENTRY_KEY, found_by=FILED_UNDER)
 
     def load(self, records: DataFrame) -> None:
-        """Deduplicate pooled records into a new store. What an earlier call finished is left as it is."""
-        if self._survivors.next_version():
-            return
-        rows = _with_source(match_rows(records, carry=["provider"]), from_feed=False)
-        self._anchors.commit(dedup.merge_same_anchor(rows), version=0)
-        self._survivors.commit(_as_survivors(dedup.merge_anchors(self._anchors.read())), version=0)
+        """Deduplicate pooled records into a new store. It does nothing if the store exists."""
+        if not self._table.next_version():
+            self._table.commit(first_entries(_with_source(match_rows(records, carry=["provider"]), from_feed=False)))
 
     def merge(self, delivery: DataFrame) -> None:
-        """Redo the blocks that a delivery of feed records touches, and write only what changed in them.
+        """Redo the linked chips and the postcodes that feed records touch, and write only what changed there.
 
-        Merging a delivery again changes nothing, which is also how to finish one that was stopped.
+        Merging a delivery again changes nothing.
         """
         feed = match_rows(delivery, DedupSpec(row_id="feed_id"), carry=["provider"])
         incoming = _with_source(feed, from_feed=True).withColumn("is_sparse", F.lit(True))
-        touched = checkpoint(incoming.select("block").distinct())
-
-        def in_touched_blocks(table: ChangeLogTable) -> DataFrame:
-            return lookup(table.read(near=touched), touched, ["block"], "left_semi", spread_by=table.keys)
-
-        stored_anchors = checkpoint(in_touched_blocks(self._anchors))
-        anchors = checkpoint(dedup.merge_same_anchor(stored_anchors.select(incoming.columns).unionByName(incoming)))
-        stored = in_touched_blocks(self._survivors)
-        survivors = _as_survivors(dedup.merge_anchors(anchors))
-        self._anchors.commit(_differences(stored_anchors, anchors, self._anchors.keys))
-        self._survivors.commit(_differences(stored, survivors, self._survivors.keys))
+        self._table.commit(_differences(*revised_entries(incoming, self._table.find), ENTRY_KEY))
 
     def read(self) -> DataFrame:
         """The survivors. ``source`` is 'raw' or 'feed', and ``source_id`` the record's id there."""
-        return self._survivors.read().select("source", "source_id", *CORE_OF_MATCH_ROW)
+        survivors = self._table.read().where("survives").withColumn("status", F.col("final_status"))
+        source = "if(row_id.from_feed, 'feed', 'raw') AS source"
+        return survivors.selectExpr(source, "row_id.id AS source_id", *CORE_OF_MATCH_ROW)
 
 
 def _with_source(rows: DataFrame, from_feed: bool) -> DataFrame:
@@ -105,12 +86,6 @@ def _with_source(rows: DataFrame, from_feed: bool) -> DataFrame:
     return rows.withColumn("row_id", F.expr(f"struct({from_feed} AS from_feed, row_id AS id)"))
 
 
-def _as_survivors(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(
-        "if(row_id.from_feed, 'feed', 'raw') AS source", "row_id.id AS source_id", "* EXCEPT (row_id, is_sparse)"
-    )
-
-
 def _differences(old: DataFrame, new: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """The inserts, updates and deletes that turn the old rows into the new ones."""
     content = f"struct({', '.join(name for name in new.columns if name not in keys)})"

@@ -1,9 +1,13 @@
-"""Keyed Parquet tables, partitioned by a hash bucket, that are updated by writing only the rows that changed."""
+"""Keyed Parquet tables that take only the rows that changed, and give up a few rows without being scanned.
+
+Rows are sorted by a hash of their key and written in short pages. A search pushes its keys' hashes into the scan,
+where Parquet skips row groups by their ranges and Bloom filters, and pages by theirs.
+"""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, replace
 
@@ -12,58 +16,99 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhound.functions.names import quoted
-from tallyhound.operators.joins import null_safe_join
+from tallyhound.operators.joins import lookup_stored, null_safe_join
 from tallyhound.operators.merging import keep_last
-from tallyhound.session import shuffle_partitions
+from tallyhound.session import session_settings, shuffle_partitions
 from tallyhound.sources.stages import FINISHED_MARKER
-from tallyhound.storage import list_names, read_text, subfolder, write_output, write_text
+from tallyhound.storage import checkpoint, list_names, read_text, stored_bytes, subfolder, write_output, write_text
 
 DELETED = "_deleted"
 _VERSION = "_version"
-_BUCKET = "_bucket"
+_HASH = "_key_hash"
+
+_PAGE_LAYOUT = {
+    "parquet.block.size": 32 << 20,
+    "parquet.page.row.count.limit": 128,
+    "parquet.dictionary.page.size": 16 << 10,
+    "parquet.size.statistics.enabled": False,
+    "parquet.column.statistics.enabled": False,
+    f"parquet.column.statistics.enabled#{_HASH}": True,
+}
+# A delivery's few rows span all hashes, so ranges cannot rule its file out. In a snapshot they can, for fewer bytes.
+_BLOOM_FILTER = {
+    f"parquet.bloom.filter.enabled#{_HASH}": True,
+    f"parquet.bloom.filter.fpp#{_HASH}": 1e-6,
+    f"parquet.bloom.filter.candidates.number#{_HASH}": 10,
+    "parquet.bloom.filter.adaptive.enabled": True,
+}
+# Spark hands a list to Parquet as a chain of comparisons, which has to stay shallow. More keys are found by a join.
+_HASHES_PER_LIST = 256
+_MOST_PUSHED_HASHES = 64 * _HASHES_PER_LIST
+_FEWEST_TO_COMPACT = 5
 
 
 @dataclass(frozen=True)
 class _Marker:
-    """A finished version. For each bucket, ``folders`` names its snapshot and then the changes since."""
+    """A finished version. ``folders`` gives the bytes of its snapshot, and then of each set of changes since."""
 
     version: int
     schema: str
-    folders: list[list[str]]
+    folders: dict[str, int]
+
+    @property
+    def fields(self) -> StructType:
+        return StructType.fromJson(json.loads(self.schema))
 
 
 @dataclass(frozen=True)
 class ChangeLogTable:
-    """A table with one row per key, kept as numbered folders with a subfolder for each bucket that they touch.
+    """A table with one row per key, kept as a snapshot and numbered folders of changes.
 
-    Rows fall into ``buckets`` by a hash of ``bucket_by``: the keys, or columns that never change for a key.
-    The first commit fixes their number, by default at the session's shuffle partitions. A bucket that has
-    gathered ``snapshot_every`` changes gets a new snapshot, and the other buckets are left alone.
+    Rows are searched for by ``found_by``: the keys, or some of them. A folder is compacted together with the later
+    ones once these are several and come to ``compact_share`` of its bytes. So small deliveries merge among
+    themselves, their number stays logarithmic, and the snapshot is rewritten only when much of it has changed.
 
     A version counts only once its marker is written, so a stop during a write leaves the previous one readable.
-    Subfolders that the last two markers do not name are no longer needed. There can be one writer at a time.
+    Rows in folders that the last two markers do not name are no longer needed. There can be one writer at a time.
     """
 
     spark: SparkSession
     folder: str
     keys: Sequence[str]
-    snapshot_every: int = 10
-    bucket_by: Sequence[str] | None = None
-    buckets: int | None = None
+    found_by: Sequence[str] | None = None
+    compact_share: float = 0.5
 
     def next_version(self, before: int | None = None) -> int:
         """The number after the latest finished version, or after the latest before one; 0 if there is none."""
         marker = self._marker(before)
         return marker.version + 1 if marker else 0
 
-    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those before a version. With ``near``, only the buckets of those rows are read."""
-        marker = self._marker(before)
-        if marker is None:
-            raise FileNotFoundError(f"{self.folder} holds no finished version")
-        if near is None:
-            return self._rows(marker, range(len(marker.folders)))
-        return self._rows(marker, [bucket for (bucket,) in near.select(self._bucket(marker)).distinct().collect()])
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those before a version. The snapshot is not shuffled while the changes are small."""
+        marker = self._finished_marker(before)
+        snapshot, *changes = marker.folders
+        rows = self._scan(marker, [snapshot])
+        if changes:
+            changed = self._scan(marker, changes).select(*map(quoted, self.keys))
+            untouched = null_safe_join(rows, changed, self.keys, "left_anti")
+            rows = untouched.unionByName(self._latest(self._scan(marker, changes), len(changes)))
+        return rows.where(f"NOT {DELETED}").drop(DELETED, _VERSION, _HASH)
+
+    def find(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of ``read`` that equal a wanted row in ``found_by``, null being equal to null. They are stored."""
+        marker, names = self._finished_marker(before), self.found_by or self.keys
+        typed = [F.col(quoted(name)).cast(marker.fields[name].dataType.simpleString()) for name in names]
+        wanted = checkpoint(wanted.select(*typed).distinct())
+        hashes = wanted.select(self._hash).limit(_MOST_PUSHED_HASHES + 1).toArrow().column(0).to_pylist()
+        rows = self._scan(marker, list(marker.folders))
+        if not hashes:
+            return rows.limit(0).drop(DELETED, _VERSION, _HASH)
+        if len(hashes) <= _MOST_PUSHED_HASHES:
+            rows = rows.where(_is_among(sorted(hashes)))
+        with session_settings(self.spark, {"spark.sql.parquet.pushdown.inFilterThreshold": str(_HASHES_PER_LIST)}):
+            found = lookup_stored(rows, wanted, names, "left_semi", spread_by=self.keys)
+            found = self._latest(found, len(marker.folders))
+            return checkpoint(found.where(f"NOT {DELETED}").drop(DELETED, _VERSION, _HASH))
 
     def commit(self, changes: DataFrame, version: int | None = None) -> None:
         """Insert or replace rows by key. A row whose optional ``_deleted`` column is true removes its key.
@@ -71,60 +116,71 @@ class ChangeLogTable:
         Committing a version that is already finished does nothing, so a replayed batch is harmless. Otherwise
         ``changes`` is computed exactly once, as the batch of a stateful stream must be.
         """
-        buckets = self.buckets or shuffle_partitions(self.spark)
-        marker = self._marker() or _Marker(-1, changes.drop(DELETED).schema.json(), [[] for _ in range(buckets)])
+        marker = self._marker() or _Marker(-1, changes.drop(DELETED).schema.json(), {})
         if version is not None and version <= marker.version:
             return
         marker = replace(marker, version=marker.version + 1 if version is None else version)
         name = version_name(marker.version)
-        for bucket in self._write(changes, marker, name):
-            marker.folders[bucket].append(name)
-        if crowded := [bucket for bucket, names in enumerate(marker.folders) if len(names) > self.snapshot_every]:
-            filled = self._write(self._rows(marker, crowded), marker, f"{name}-snapshot")
-            for bucket in crowded:
-                marker.folders[bucket] = [f"{name}-snapshot"] if bucket in filled else []
+        is_deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
+        typed = [F.col(quoted(field.name)).cast(field.dataType.simpleString()) for field in marker.fields]
+        rows = changes.select(*typed, is_deleted.alias(DELETED), F.lit(marker.version).cast("long").alias(_VERSION))
+        self._add_folder(marker, name, rows.withColumn(_HASH, self._hash))
+
+        if crowded := self._due_for_compaction(marker.folders):
+            rows = self._latest(self._scan(marker, crowded), len(crowded))
+            marker = replace(marker, folders=dict(list(marker.folders.items())[: -len(crowded)]))
+            self._add_folder(marker, f"{name}-compacted", rows if marker.folders else rows.where(f"NOT {DELETED}"))
         write_text(self.spark, subfolder(self.folder, name), FINISHED_MARKER, json.dumps(asdict(marker)))
 
-    def _bucket(self, marker: _Marker) -> Column:
-        schema = StructType.fromJson(json.loads(marker.schema))
-        fields = [schema[name] for name in self.bucket_by or self.keys]
-        values = [F.col(quoted(field.name)).cast(field.dataType.simpleString()) for field in fields]
-        return F.pmod(F.xxhash64(*values), len(marker.folders))
-
-    def _write(self, rows: DataFrame, marker: _Marker, name: str) -> set[int]:
-        """Write rows sorted by key within their buckets, and return the buckets that got any."""
-        is_deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        version = F.lit(marker.version).cast("long")
-        placed = rows.withColumns({DELETED: is_deleted, _VERSION: version, _BUCKET: self._bucket(marker)})
-        # Rebalancing gives a small bucket one file, and spreads one that holds a hot key over several tasks.
-        writer = placed.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, *map(quoted, self.keys)).write
-        path = write_output(self.spark, self.folder, name, writer.partitionBy(_BUCKET).parquet)
-        return {int(entry.partition("=")[2]) for entry in list_names(self.spark, path) if entry.startswith(_BUCKET)}
-
-    def _rows(self, marker: _Marker, buckets: Iterable[int]) -> DataFrame:
-        """Some buckets' rows. Their snapshots are not shuffled while the changes are small."""
-        snapshots, changes = [], []
-        for bucket in buckets:
-            paths = [subfolder(self.folder, name, f"{_BUCKET}={bucket}") for name in marker.folders[bucket]]
-            snapshots += paths[:1]
-            changes += paths[1:]
-        schema = StructType.fromJson(json.loads(marker.schema)).add(DELETED, "boolean").add(_VERSION, "long")
-        rows = self.spark.read.schema(schema).parquet(*snapshots)
-        if changes:
-            changed, keys = self.spark.read.schema(schema).parquet(*changes), [quoted(key) for key in self.keys]
-            untouched = null_safe_join(rows, changed.select(*keys), self.keys, "left_anti")
-            rows = untouched.unionByName(keep_last(changed, keys, [_VERSION]))
-        return rows.where(f"NOT {DELETED}").drop(DELETED, _VERSION)
+    @property
+    def _hash(self) -> Column:
+        return F.xxhash64(*map(quoted, self.found_by or self.keys))
+
+    def _due_for_compaction(self, folders: dict[str, int]) -> list[str]:
+        names, sizes = list(folders), list(folders.values())
+        places = range(len(names) - _FEWEST_TO_COMPACT + 1)
+        return next((names[at:] for at in places if sum(sizes[at + 1 :]) >= self.compact_share * sizes[at]), [])
+
+    def _add_folder(self, marker: _Marker, name: str, rows: DataFrame) -> None:
+        # Hashes are even, so their leading bits cut ranges without a sample. Rebalancing splits a hot one.
+        of_range = F.shiftright(_HASH, 61 - shuffle_partitions(self.spark).bit_length())
+        ordered = rows.withColumn("_range", of_range).hint("rebalance", "_range").sortWithinPartitions(_HASH)
+        writer = ordered.drop("_range").write.options(**_PAGE_LAYOUT | (_BLOOM_FILTER if marker.folders else {}))
+        marker.folders[name] = stored_bytes(self.spark, write_output(self.spark, self.folder, name, writer.parquet))
+
+    def _scan(self, marker: _Marker, names: Sequence[str]) -> DataFrame:
+        schema = marker.fields.add(DELETED, "boolean").add(_VERSION, "long").add(_HASH, "long")
+        return self.spark.read.schema(schema).parquet(*(subfolder(self.folder, name) for name in names))
+
+    def _latest(self, rows: DataFrame, n_folders: int) -> DataFrame:
+        return keep_last(rows, [_HASH, *map(quoted, self.keys)], [_VERSION]) if n_folders > 1 else rows
+
+    def _finished_marker(self, before: int | None) -> _Marker:
+        marker = self._marker(before)
+        if marker is None:
+            raise FileNotFoundError(f"{self.folder} holds no finished version")
+        return marker
 
     def _marker(self, before: int | None = None) -> _Marker | None:
         for name in reversed(list_names(self.spark, self.folder)):
             if name.isdigit() and (before is None or int(name) < before):
                 text = read_text(self.spark, subfolder(self.folder, name, FINISHED_MARKER))
                 with suppress(json.JSONDecodeError):
-                    return _Marker(**json.loads(text or ""))
+                    marker = _Marker(**json.loads(text or ""))
+                    if not isinstance(marker.folders, dict):
+                        raise ValueError(f"{self.folder} is laid out in hash buckets; load it afresh in a new folder")
+                    return marker
         return None
 
 
+def _is_among(hashes: list[int]) -> str:
+    """SQL for having one of the sorted hashes, as a balanced tree of short lists."""
+    if len(hashes) > _HASHES_PER_LIST:
+        middle = len(hashes) // 2
+        return f"({_is_among(hashes[:middle])}) OR ({_is_among(hashes[middle:])})"
+    return f"{_HASH} >= {hashes[0]}L AND {_HASH} <= {hashes[-1]}L AND {_HASH} IN ({'L, '.join(map(str, hashes))}L)"
+
+
 def version_name(version: int) -> str:
     """The folder name of a version's changes. Names sort as their numbers do."""
     return f"{version:012d}"

@@ -125,13 +125,13 @@ class LivingCounts(FeedJob):
     def apply_batch(self, batch: DataFrame, number: int) -> None:
         """Both tables are read as they were before this batch, so a replay computes the same changes."""
         is_first = not self._animals.next_version(before=number)
-        known = None if is_first else self._animals.read(before=number, near=batch.where("chip IS NOT NULL"))
+        known = None if is_first else self._animals.find(batch.where("chip IS NOT NULL"), before=number)
         changes = registry_changes(known, batch).persist()
         try:
             self._animals.commit(changes.drop("before"), number)
             cells = count_changes(changes)
             if not is_first:
-                stored = self._counts.read(before=number, near=cells).join(cells, ["area", "provider"], "left_semi")
+                stored = self._counts.read(before=number).join(cells, ["area", "provider"], "left_semi")
                 cells = cells.unionByName(stored).groupBy("area", "provider").sum().toDF(*cells.columns)
             self._counts.commit(cells.withColumn(DELETED, F.expr("n_animals = 0")), number)
         finally:

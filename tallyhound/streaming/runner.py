@@ -26,8 +26,8 @@ _DISK_STATE = {
 class StreamingJob(ABC):
     """A job that turns a stream into tables in the ``output`` folder.
 
-    Its state and its keyed tables are cut into ``state_partitions``, by default the session's shuffle partitions.
-    That number is fixed at the first start, so choose it for the size that the state will reach.
+    Its state is cut into ``state_partitions``, by default the session's shuffle partitions. That number is fixed
+    at the first start, so choose it for the size that the state will reach.
     """
 
     spark: SparkSession
@@ -75,7 +75,7 @@ class StreamingJob(ABC):
 
     def keyed_table(self, name: str, keys: Sequence[str]) -> ChangeLogTable:
         """One of the job's tables with a row for each key."""
-        return ChangeLogTable(self.spark, subfolder(self.output, name), keys, buckets=self.state_partitions)
+        return ChangeLogTable(self.spark, subfolder(self.output, name), keys)
 
     def append_to(self, rows: DataFrame, name: str) -> DataStreamWriter:
         """A Parquet sink. Its log of committed files makes each row count once across restarts."""

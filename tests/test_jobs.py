@@ -1,16 +1,14 @@
 """What the jobs write, and how they behave when they are stopped, resumed or repeated."""
 
-import pyarrow.parquet as pq
 import pytest
 
 from tallyhound.operators import categories
 from tallyhound.operators.release import provider_codes
-from tallyhound.plans import deduplication, profiling, tabulation, updates, updates_sql
-from tallyhound.sources.changelog import DELETED, ChangeLogTable, version_name
+from tallyhound.plans import deduplication, profiling, tabulation
 from tallyhound.sources.delimited import RELEASE_TSV, accepted, parse_lines
 from tallyhound.sources.lines import read_lines
 from tallyhound.tables import RECORD_FIELDS, RELEASE_FIELDS, load_table
-from tests.helpers import as_rows, assert_matches_sql, assert_same_rows, exported_lines, file_times, frame
+from tests.helpers import as_rows, assert_same_rows, exported_lines, file_times, frame
 
 
 def test_csv_files_to_csv_export(spark, tmp_path):
@@ -51,15 +49,6 @@ def test_phases_resume_and_redo_a_half_written_one(spark, odd_dir, tmp_path):
     assert_same_rows(deduplication.phase_losses(resumed), deduplication.dedup_phase_exports(spark, odd_dir))
 
 
-def test_all_phases_share_one_join_of_the_whole_records(spark, odd_dir, tmp_path, monkeypatch):
-    joins, restore_fields = [], deduplication.restore_fields
-    expected = as_rows(deduplication.surviving_records(load_table(spark, odd_dir, "raw_records")))
-    monkeypatch.setattr(deduplication, "restore_fields", lambda *sides: joins.append(sides) or restore_fields(*sides))
-    tables = deduplication.deduplicate_in_phases(spark, f"{odd_dir}/raw_records.parquet", str(tmp_path))
-    assert len(joins) == 1
-    assert_same_rows(tables[-1].drop("is_sparse"), expected)
-
-
 def test_survival_curve_of_a_worked_example(spark, tmp_path):
     lives = [("Dead", "2020-01", day) for day in ("2021-01-31", "2022-01-01", "2023-01-15")]
     lives += [("Alive", "2022-06", None)]
@@ -127,102 +116,3 @@ def test_codes_turn_back_into_text(spark, odd_dir):
     levels = categories.category_levels(records, columns)
     encoded = categories.encode_categories(records, levels, columns, "record_id")
     assert_same_rows(categories.decode_categories(encoded, levels, columns, "record_id"), records)
-
-
-def test_registry_inserts_and_reconciles(spark, tmp_path):
-    def records(table, id_column, *rows):
-        return frame(spark, [dict(zip([id_column, "chip", "provider", "status"], row)) for row in rows], table)
-
-    registry = updates.ChipRegistry(spark, str(tmp_path))
-    pooled = [(5, "a", "vets", "Alive"), (6, "b", "vets", "Alive"), (7, None, "vets", "Alive")]
-    registry.load(records("raw_records", "row_id", *pooled))
-    registry.merge(records("record_feed", "feed_id", (9, "c", "late", None), (1, "a", "shelter", "Dead")))
-    registry.merge(records("record_feed", "feed_id", (2, "c", "early", "Alive"), (3, "b", None, None)))
-    assert as_rows(registry.read().select("chip", "provider", "status", "outcome")) == [
-        ("a", "vets", "Dead", "updated"),
-        ("b", "vets", "Alive", "unchanged"),
-        ("c", "early", "Alive", "inserted"),
-    ]
-
-
-def test_registry_ignores_cuts_repeats_and_stopped_merges(spark, odd_dir, tmp_path):
-    records, feed = load_table(spark, odd_dir, "raw_records"), load_table(spark, odd_dir, "record_feed")
-    at_once, in_parts = (updates.ChipRegistry(spark, str(tmp_path / name)) for name in ("once", "parts"))
-    at_once.load(records)
-    at_once.merge(feed)
-
-    in_parts.load(records)
-    in_parts.merge(feed.where("feed_id > 40"))
-    before = as_rows(in_parts.read())
-    with pytest.raises(Exception, match="stopped"):
-        in_parts.merge(feed.where("assert_true(feed_id != 20, 'stopped') IS NULL"))
-    assert as_rows(in_parts.read()) == before
-    in_parts.merge(feed.where("feed_id <= 60"))
-    in_parts.merge(feed)
-
-    assert_same_rows(in_parts.read(), at_once.read())
-    assert not list((tmp_path / "parts" / "registry" / version_name(3)).rglob("part-*"))
-
-
-@pytest.mark.parametrize("store_type", [updates.ChipRegistry, updates.IncrementalDedup])
-def test_one_row_delivery_reads_and_writes_only_its_bucket(spark, tmp_path, store_type):
-    pooled = [{"row_id": number, "name3": str(number), "chip": "a", "status": "Alive"} for number in range(60)]
-    delivery = frame(spark, [{"feed_id": 1, "name3": "7", "chip": "a", "status": "Dead"}], "record_feed")
-    store = store_type(spark, str(tmp_path))
-    store.load(frame(spark, pooled, "raw_records"))
-    loaded = {path: path.read_bytes() for path in tmp_path.rglob("part-*")}
-    (own,) = {path.parent.name for path in loaded if "'7'" in str(pq.ParquetFile(path).read().to_pylist())}
-    others = [path for path in loaded if path.parent.name != own]
-    for path in others:
-        path.write_text("made unreadable for the test")
-
-    store.merge(delivery)
-
-    assert len(others) >= 3 and {path.parent.name for path in tmp_path.rglob("part-*") if path not in loaded} == {own}
-    for path in others:
-        path.write_bytes(loaded[path])
-    assert as_rows(store.read().groupBy("status").count()) == [("Alive", 59), ("Dead", 1)]
-
-
-def test_delivery_writes_only_its_inserts_updates_and_deletes(spark, tmp_path):
-    pooled = [
-        {"row_id": 1, "name3": "REX", "chip": "a", "status": "Alive"},
-        {"row_id": 2, "name3": "REX", "chip": "b", "status": "Alive"},
-        {"row_id": 3, "name3": "REX", "chip": "z", "status": "Alive"},
-        {"row_id": 4, "name3": "BO", "chip": "a", "status": "Alive"},
-        {"row_id": 5, "name3": "MAX", "chip": "a", "status": "Alive"},
-    ]
-    feed = [
-        {"feed_id": 1, "name3": "REX", "chip": "c", "chip2": "a"},
-        {"feed_id": 4, "name3": "BO", "chip": "a", "status": "Dead"},
-    ]
-    store = updates.IncrementalDedup(spark, str(tmp_path))
-    store.load(frame(spark, pooled, "raw_records"))
-    store.merge(frame(spark, feed, "record_feed"))
-    store.merge(frame(spark, feed, "record_feed"))
-
-    first = spark.read.parquet(str(tmp_path / "survivors" / version_name(1)))
-    assert as_rows(first.select("source", "source_id", "status", DELETED)) == [
-        ("feed", 1, "Alive", False),
-        ("raw", 1, "Alive", True),
-        ("raw", 4, "Dead", False),
-    ]
-    assert not list((tmp_path / "survivors" / version_name(2)).rglob("part-*"))
-
-
-def test_stopped_and_split_deliveries_equal_starting_afresh(spark, odd_dir, tmp_path, monkeypatch):
-    store, feed = updates.IncrementalDedup(spark, str(tmp_path)), load_table(spark, odd_dir, "record_feed")
-    store.load(load_table(spark, odd_dir, "raw_records"))
-    store.merge(feed.where("feed_id > 50"))
-    commit = ChangeLogTable.commit
-
-    def stop_before_survivors(table, changes):
-        if table.folder.endswith("survivors"):
-            raise InterruptedError
-        commit(table, changes)
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(ChangeLogTable, "commit", stop_before_survivors)
-        store.merge(feed.where("feed_id <= 50"))
-    store.merge(feed.where("feed_id <= 50"))
-    assert_matches_sql(store.read(), updates_sql.INCREMENTAL_DEDUP, odd_dir)

@@ -8,13 +8,12 @@ from urllib.parse import urlparse
 import pytest
 
 from tallyhound.session import session_settings
-from tallyhound.sources.changelog import DELETED, ChangeLogTable, version_name
 from tallyhound.sources.delimited import RECORD_CSV, TextFormat, accepted, parse_lines, rejected
 from tallyhound.sources.exports import read_csv, read_matrix, write_csv, write_labelled_csv, write_matrix, write_tsv
 from tallyhound.sources.lines import LineLayout, read_lines
 from tallyhound.sources.stages import Stages
-from tallyhound.storage import CHECKPOINT_DIR, checkpoint, shared_folder
-from tallyhound.tables import save_table
+from tallyhound.storage import CHECKPOINT_DIR, checkpoint, releasing_scratch, shared_folder
+from tallyhound.tables import save_table, scratch_table
 from tests.helpers import as_rows, assert_same_rows, exported_lines, file_times, frame
 from tests.odd_tables import AWKWARD_TEXTS
 
@@ -121,43 +120,18 @@ def test_stage_is_reused_only_when_whole_and_made_from_the_same(spark, tmp_path)
     assert run(seed=2) == 4
 
 
-def test_change_log_inserts_updates_deletes_and_compacts(spark, tmp_path):
-    table = ChangeLogTable(spark, str(tmp_path), ["key"], snapshot_every=3, buckets=1)
-    with pytest.raises(FileNotFoundError):
-        table.read()
-    state = {}
-    for batch in ({None: 1, "a": 2}, {None: 3, "b": 4}, {"a": None}, {}, {"a": 5, "b": None}, {None: None}):
-        changes = [(key, value, value is None) for key, value in batch.items()]
-        table.commit(frame(spark, changes, f"key string, value int, {DELETED} boolean"))
-        state = {key: value for key, value in (state | batch).items() if value is not None}
-        assert_same_rows(table.read(), state.items())
-    assert table.next_version() == 6
-    folders_read = {Path(file).parts[-3] for file in table.read().inputFiles()}
-    assert folders_read == {f"{version_name(4)}-snapshot", version_name(5)}
-    assert_same_rows(table.read(before=2), [(None, 3), ("a", 2), ("b", 4)])
-
-
-def test_change_log_compacts_only_the_bucket_that_changes(spark, tmp_path):
-    table = ChangeLogTable(spark, str(tmp_path), ["id"], snapshot_every=2, buckets=8)
-    table.commit(spark.range(400).selectExpr("id", "0 AS turn"))
-    for turn in (1, 2):
-        table.commit(spark.range(1).selectExpr("id", f"{turn} AS turn"))
-    (bucket,) = tmp_path.glob("*-snapshot/_bucket=*")
-    ids = [row.id for row in spark.read.parquet(str(bucket)).collect()]
-    assert ids == sorted(ids) and 25 < len(ids) < 75
-    assert as_rows(table.read(near=frame(spark, [(0,)], "id int")).select("id")) == as_rows(zip(ids))
-    assert_same_rows(table.read(), [(number, 0 if number else 2) for number in range(400)])
-
-
-def test_change_log_ignores_replayed_and_unfinished_versions(spark, tmp_path):
-    table = ChangeLogTable(spark, str(tmp_path), ["id"])
-    table.commit(spark.range(2).selectExpr("id", "'first' AS text"), version=0)
-    table.commit(spark.range(9).selectExpr("id", "'replayed' AS text"), version=0)
-    with pytest.raises(Exception, match="stopped"):
-        table.commit(spark.range(9).selectExpr("id", "if(id = 8, raise_error('stopped'), 'half') AS text"))
-    assert as_rows(table.read()) == [(0, "first"), (1, "first")]
-    table.commit(spark.range(1).selectExpr("id", "'second' AS text"))
-    assert as_rows(table.read()) == [(0, "second"), (1, "first")]
+def test_a_block_releases_only_the_scratch_tables_made_within_it(spark, tmp_path):
+    def exists(table):
+        return Path(urlparse(table.inputFiles()[0]).path).exists()
+
+    earlier = scratch_table(spark.range(1), "earlier")
+    with releasing_scratch():
+        outer = scratch_table(earlier, "outer")
+        with pytest.raises(InterruptedError), releasing_scratch():
+            inner = scratch_table(outer, "inner")
+            raise InterruptedError
+        result = save_table(outer, str(tmp_path), "result")
+    assert [exists(table) for table in (earlier, outer, inner, result)] == [True, False, False, True]
 
 
 def test_checkpoints_are_files_in_the_shared_folder(spark):

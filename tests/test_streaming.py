@@ -122,7 +122,7 @@ def test_living_counts_survive_a_stop_between_their_two_tables(spark, inbox, tmp
 
 
 @pytest.mark.parametrize(("job_type", "total"), [(CurrentAnimals, "count(*)"), (LivingCounts, "sum(n_alive)")])
-def test_running_job_goes_on_past_a_snapshot(spark, inbox, tmp_path, job_type, total):
+def test_running_job_goes_on_past_a_compaction(spark, inbox, tmp_path, job_type, total):
     job = job_type(spark, str(tmp_path), state_partitions=1)
     (query,) = job.start(job.watch(str(inbox)), every="100 milliseconds")
     try:
@@ -133,7 +133,7 @@ def test_running_job_goes_on_past_a_snapshot(spark, inbox, tmp_path, job_type, t
             query.processAllAvailable()
     finally:
         query.stop()
-    assert list(tmp_path.glob("*/*10-snapshot"))
+    assert list(tmp_path.glob("*/*-compacted"))
     assert job.read().selectExpr(total).first()[0] == 12
 
 
