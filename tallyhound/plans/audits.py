@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhound.operators import dedup, legacy_dedup, lineage
 from tallyhound.operators.match_keys import repeat_counts
 from tallyhound.operators.match_rows import DEFAULT_SPEC, DedupSpec, match_rows
+from tallyhound.operators.near_matches import near_matches
 from tallyhound.plans.deduplication import surviving_rows
 from tallyhound.storage import checkpoint, scratch_folder
 from tallyhound.tables import load_table, save_table
@@ -33,6 +34,12 @@ def residual_duplicates(records: DataFrame, spec: DedupSpec = DEFAULT_SPEC) -> D
     return before.unionByName(repeat_counts(survivors).selectExpr("'deduplicated' AS stage", "*"))
 
 
+def write_near_matches(records: DataFrame, output: str) -> DataFrame:
+    """Deduplicate pooled records, and list in ``near_matches`` the survivors that may still be duplicates."""
+    survivors = surviving_rows(records).selectExpr("row_id", "chip", "postcode", "block.*")
+    return save_table(near_matches(survivors), output, "near_matches")
+
+
 def write_lineage(records: DataFrame, output: str, spec: DedupSpec = DEFAULT_SPEC) -> DataFrame:
     """Write the trail of every record through deduplication to ``lineage``, and return it."""
     return save_table(lineage.trace_records(match_rows(records, spec, fingerprints=True)), output, "lineage")
@@ -82,3 +89,8 @@ def residual_duplicate_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def second_chip_trim_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unrelated records that were lost when phase 3 ended by cutting off trailing rows."""
     return legacy_dedup.audit_trailing_cut(match_rows(load_table(spark, data_dir, "raw_records")))
+
+
+def near_match_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The survivors that only spelling or one match field keeps apart, and that probably inflate the counts."""
+    return write_near_matches(load_table(spark, data_dir, "raw_records"), scratch_folder(spark, "near_matches"))

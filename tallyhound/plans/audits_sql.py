@@ -1,6 +1,9 @@
 """The results of the deduplication audits, in DuckDB SQL."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from tallyhound.plans.deduplication_sql import BLOCK, DEDUP_RECORDS, DEDUP_RECORDS_AS_CODED, phases
+from tallyhound.tables import BLOCK_COLUMNS
 
 _TRAILS = f"""{phases()},
 trails AS (
@@ -83,3 +86,20 @@ SELECT row_id, chip, chip2,
         WHEN from_end <= (SELECT count(chip2) FROM starting) THEN 'cut' ELSE 'kept' END AS outcome
 FROM starting LEFT JOIN (FROM placed WHERE NOT is_copy) USING (row_id)
 """
+
+_PLAIN = ", ".join(
+    f"nullif(translate(nfc_normalize({name}), '{ascii_lowercase} ', '{ascii_uppercase}'), '') AS {name}"
+    for name in ("postcode", *BLOCK_COLUMNS)
+)
+_UNLIKE = ", ".join(f"CASE WHEN a.{name} = b.{name} THEN NULL ELSE '{name}' END" for name in BLOCK_COLUMNS)
+
+NEAR_MATCH_REVIEW = f"""
+WITH plain AS (SELECT row_id, chip, {_PLAIN} FROM ({DEDUP_RECORDS})),
+pairs AS (
+    SELECT a.row_id, b.row_id AS other, list_distinct([{_UNLIKE}]) AS unlike
+    FROM plain a JOIN plain b USING (postcode) WHERE a.row_id != b.row_id AND (a.chip IS NULL OR b.chip IS NULL)
+)
+SELECT row_id, count(*) AS n_matches, first(other ORDER BY len(unlike), other) AS best_match,
+    coalesce(first(unlike[1] ORDER BY len(unlike), other), 'none') AS differs_in
+FROM pairs WHERE len(unlike) <= 1 GROUP BY row_id
+"""

@@ -8,6 +8,7 @@ from tallyhound.functions.fields import is_living
 from tallyhound.operators import reports, summaries, trend
 from tallyhound.operators import draws as draw_tables
 from tallyhound.operators.apportion import category_estimates
+from tallyhound.operators.autocorrelation import effective_sizes
 from tallyhound.operators.quantiles import approximate_quantiles, group_quantiles, shortest_intervals
 from tallyhound.operators.tabulation import count_cells
 from tallyhound.sources.exports import write_labelled_csv
@@ -52,10 +53,15 @@ def write_national_total(draws: DataFrame, output: str) -> DataFrame:
     return group_quantiles(save_table(draw_tables.draw_totals(draws), output, "draw_totals"), [], _TOTAL_QUANTILES)
 
 
-def write_figure_tables(draws: DataFrame, report: DataFrame, humans: DataFrame, output: str) -> dict[str, DataFrame]:
-    """From draws and their area report, write the table behind each figure below ``figures``, and return them."""
+def write_figure_tables(
+    draws: DataFrame, report: DataFrame, humans: DataFrame, output: str, totals: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """From draws and their area report, write the table behind each figure below ``figures``, and return them.
+
+    Unless the draws' national ``totals`` are given, they are added up from the areas.
+    """
     abundances, areas = draw_tables.elements_of(draws, draw_tables.ABUNDANCE), humans.select("area")
-    totals = checkpoint(draw_tables.draw_totals(draws))
+    totals = checkpoint(draw_tables.draw_totals(draws) if totals is None else totals)
     earlier, means = report.select("area", "previous_estimate"), report.select("area", "human_pop", "posterior_mean")
     tables = {
         "intervals": reports.by_area(summaries.point_intervals(abundances, ["parameter"]), areas),
@@ -89,6 +95,11 @@ def posterior_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_posterior_summary(_draws(spark, data_dir), scratch_folder(spark, "summary"))
 
 
+def chain_effective_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many independent draws each chain is worth, and the Monte Carlo error of its mean."""
+    return effective_sizes(_draws(spark, data_dir))
+
+
 def area_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's abundance with its shortest 95% interval, its raw count, earlier estimate and residents."""
     records, earlier = load_table(spark, data_dir, "released_records"), load_table(spark, data_dir, "area_estimates")

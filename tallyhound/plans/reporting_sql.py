@@ -183,3 +183,19 @@ SELECT breed, n_records, avg(total) AS posterior_mean, quantile_cont(total, 0.02
     quantile_cont(total, 0.975) AS upper95
 FROM breeds LEFT JOIN totals USING (breed) GROUP BY ALL
 """
+
+CHAIN_EFFECTIVE_SIZES = """
+WITH chains AS (
+    SELECT parameter, chain, count(*) AS n, avg(value) AS mean, stddev_samp(value) AS sd,
+        min(value) < max(value) AS moves, list(value ORDER BY draw) AS x
+    FROM posterior_draws GROUP BY parameter, chain
+),
+centred AS (SELECT *, [v - mean FOR v IN x] AS y FROM chains),
+lags AS (SELECT *, [list_inner_product(y[1:n - t], y[t + 1:n]) FOR t IN range(n)] AS c FROM centred),
+pairs AS (SELECT *, [(c[t] + coalesce(c[t + 1], 0)) / c[1] FOR t IN range(1, n + 1, 2)] AS p FROM lags),
+sums AS (SELECT *, list_sum([greatest(list_min(p[1:k]), 0) FOR k IN range(1, len(p) + 1)]) AS s FROM pairs)
+SELECT parameter, chain, n AS n_draws, mean, CASE WHEN moves THEN c[2] / c[1] END AS lag1,
+    CASE WHEN moves THEN n / greatest(1, 2 * s - 1) END AS ess, sd / sqrt(ess) AS mcse,
+    sum(ess) OVER (PARTITION BY parameter) AS total_ess
+FROM sums
+"""

@@ -30,12 +30,14 @@ def test_query_matches_sql(spark, request, name, tables):
         "area_provider_counts",
         "breed_population_estimates",
         "chip_link_groups",
+        "dedup_records",
         "dedup_by_second_chip",
         "density_curves",
         "draw_deviance",
         "hpd_intervals",
         "incremental_dedup",
         "national_total",
+        "near_match_review",
         "posterior_summary",
         "provider_overlap",
         "second_chip_trim_audit",

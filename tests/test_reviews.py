@@ -1,0 +1,94 @@
+"""Effective sample sizes and near matches, against their definitions written out plainly."""
+
+import random
+import unicodedata
+
+import numpy as np
+import pytest
+
+from tallyhound.operators.autocorrelation import effective_sizes
+from tallyhound.operators.near_matches import near_matches
+from tallyhound.session import ROWS_PER_TASK, session_settings
+from tallyhound.tables import BLOCK_COLUMNS
+from tests.helpers import assert_same_rows, frame
+
+
+def autoregression(factor, size, seed):
+    values = np.random.default_rng(seed).standard_normal(size)
+    for step in range(1, size):
+        values[step] += factor * values[step - 1]
+    return values
+
+
+def as_draws(spark, chains):
+    rows = [(chain, 3 * at, name, x) for (name, chain), values in chains.items() for at, x in enumerate(values.tolist())]
+    return frame(spark, rows[::-1], "posterior_draws")
+
+
+def plain_size(values):
+    size, centred = len(values), values - values.mean()
+    if values.min() == values.max():
+        return None, None, None
+    correlations = np.append(np.correlate(centred, centred, "full")[size - 1 :], [0] * (size % 2)) / (centred @ centred)
+    total = np.maximum(np.minimum.accumulate(correlations[::2] + correlations[1::2]), 0).sum()
+    ess = size / max(1, 2 * total - 1)
+    return float(correlations[1]), float(ess), float(values.std(ddof=1) / ess**0.5)
+
+
+def test_autoregressive_chains_have_their_known_effective_size(spark):
+    size, factors = 100_000, {"free": 0.0, "brisk": 0.5, "slow": 0.9}
+    chains = {(name, 1): autoregression(factor, size, seed=1) for name, factor in factors.items()}
+    for row in effective_sizes(as_draws(spark, chains)).collect():
+        factor = factors[row.parameter]
+        assert row.ess == row.total_ess == pytest.approx(size * (1 - factor) / (1 + factor), rel=0.1)
+        assert row.lag1 == pytest.approx(factor, abs=0.01)
+        assert row.mcse == pytest.approx(1 / (1 - factor) / size**0.5, rel=0.1)
+
+
+@pytest.mark.parametrize("block", [17, 1000])
+def test_sizes_do_not_depend_on_how_chains_are_cut(spark, block):
+    chains = {
+        ("drift", 1): 1e6 + np.arange(161.0),
+        ("drift", 2): autoregression(0.97, 200, seed=2),
+        ("drift", 3): np.full(20, 0.1),
+        ("zigzag", 1): np.resize([1.0, -1.0], 33),
+        ("short", 1): np.array([1.0, 4.0]),
+        ("single", 1): np.array([5.0]),
+    }
+    sizes = {key: plain_size(values) for key, values in chains.items()}
+    totals = {name: sum(ess or 0 for (other, _), (_, ess, _) in sizes.items() if other == name) for name, _ in chains}
+    expected = [(*key, len(x), float(x.mean()), *sizes[key], totals[key[0]] or None) for key, x in chains.items()]
+    with session_settings(spark, {ROWS_PER_TASK: str(block)}):
+        assert_same_rows(effective_sizes(as_draws(spark, chains)), expected)
+
+
+def plain_near_matches(records):
+    def plain(text):
+        letters = unicodedata.normalize("NFC", text or "").replace(" ", "")
+        return "".join(letter.upper() if letter.isascii() else letter for letter in letters)
+
+    def agree(one, other, name):
+        return plain(one[name]) == plain(other[name]) != ""
+
+    for one in records:
+        matches = []
+        for other in records:
+            unlike = [name for name in BLOCK_COLUMNS if not agree(one, other, name)]
+            if one is not other and agree(one, other, "postcode") and None in (one["chip"], other["chip"]):
+                matches += [(len(unlike), other["row_id"], [*unlike, "none"][0])] * (len(unlike) <= 1)
+        if matches:
+            yield one["row_id"], len(matches), *min(matches)[1:]
+
+
+@pytest.mark.usefixtures("either_route")
+def test_near_matches_equal_a_comparison_of_all_pairs(spark):
+    # The records are made up for the test.
+    pick, spellings = random.Random(4), ["Zo\xe9", "zoé", " Z O\xe9", "ZO\xc9", "Rex", " ", None]
+    records = [
+        {name: pick.choice(spellings) for name in ("postcode", *BLOCK_COLUMNS)}
+        | {"row_id": row_id, "chip": pick.choice([None, "", "007"])}
+        for row_id in pick.sample(range(-50, 500), 250)
+    ]
+    expected = list(plain_near_matches(records))
+    assert {row[3] for row in expected} == {"none", *BLOCK_COLUMNS}
+    assert_same_rows(near_matches(frame(spark, records, "raw_records")), expected)
