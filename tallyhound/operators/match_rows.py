@@ -1,7 +1,7 @@
 """The narrow form of records that deduplication works on.
 
 Records are wide, and their notes can run to pages. Only the few columns that decide a match go through
-the shuffles; the other fields are joined back to the survivors once, at the end.
+the shuffles. At the end the survivors' whole records are picked out of their files by bitmaps.
 """
 
 from __future__ import annotations
@@ -15,8 +15,11 @@ from pyspark.sql.types import StructField
 
 from tallyhound.functions.missing import fingerprint, missing_count, nan_as_null
 from tallyhound.functions.names import listed, quoted
+from tallyhound.operators.row_bitmaps import address_of, has_addresses, keep_addressed
 from tallyhound.tables import BLOCK_COLUMNS, require_columns
 
+_ORIGIN = "_origin"
+
 
 @dataclass(frozen=True)
 class DedupSpec:
@@ -44,7 +47,7 @@ class DedupSpec:
 
     def fields(self, records: DataFrame) -> list[StructField]:
         """The fields that count towards completeness, and in which exact copies agree."""
-        others = (self.row_id, self.sparse_flag, *self.dropped)
+        others = (self.row_id, self.sparse_flag, _ORIGIN, *self.dropped)
         return [field for field in records.schema if field.name not in others]
 
     def is_sparse(self, records: DataFrame) -> Column:
@@ -58,14 +61,22 @@ DEFAULT_SPEC = DedupSpec()
 
 
 def match_rows(
-    records: DataFrame, spec: DedupSpec = DEFAULT_SPEC, carry: Sequence[str] = (), fingerprints: bool = False
+    records: DataFrame,
+    spec: DedupSpec = DEFAULT_SPEC,
+    carry: Sequence[str] = (),
+    fingerprints: bool = False,
+    restorable: bool = False,
 ) -> DataFrame:
     """Records as ``(row_id, is_sparse, block, chip, chip2, postcode, status, *carry)``.
 
     ``block`` is a struct, so blocks with null parts are equal in joins as they are in groups. With
-    ``fingerprints``, a digest of all fields follows, by which exact copies are found.
+    ``fingerprints``, a digest of all fields follows, by which exact copies are found. With ``restorable``,
+    records from Parquet files also remember their address and status there, for ``restore_fields``.
     """
     require_columns(records, [*spec.roles, *carry], "the records")
+    if restorable and has_addresses(records):
+        origin = F.struct(address_of(records).alias("address"), F.expr(f"string({quoted(spec.status)}) AS status"))
+        records, carry = records.select("*", origin.alias(_ORIGIN)), [*carry, _ORIGIN]
     if any(kind in ("float", "double") for name, kind in records.dtypes if name in spec.roles):
         records = nan_as_null(records)
     texts = {"chip": spec.chip, "chip2": spec.chip2, "postcode": spec.postcode, "status": spec.status}
@@ -87,8 +98,20 @@ def in_file_order(rows: DataFrame) -> DataFrame:
 def restore_fields(
     survivors: DataFrame, records: DataFrame, spec: DedupSpec = DEFAULT_SPEC, carry: Sequence[str] = ()
 ) -> DataFrame:
-    """The whole records of the surviving match rows, with their reconciled status and the columns to ``carry``."""
-    statuses = survivors.selectExpr("row_id AS _survivor_id", "status AS _reconciled", *map(quoted, carry))
-    # Both sides grow with the data, and Spark would take their size from the compressed files.
-    kept = records.join(statuses.hint("merge"), F.expr(f"{quoted(spec.row_id)} = _survivor_id"))
-    return kept.withColumn(spec.status, F.col("_reconciled")).drop("_survivor_id", "_reconciled", *spec.dropped)
+    """The whole records of the surviving match rows, with their reconciled status and the columns to ``carry``.
+
+    Rows that remember their origin are picked out by bitmaps, with a patch where the status has changed, and the
+    records are never shuffled. Others are joined by their id.
+    """
+    if _ORIGIN in survivors.columns:
+        patch = f"if(status <=> {_ORIGIN}.status, NULL, struct(status)) AS patch"
+        chosen = survivors.select(f"{_ORIGIN}.address", F.struct(F.expr(patch), *map(quoted, carry)).alias("mark"))
+        kept = keep_addressed(records, chosen, "_outcome")
+    else:
+        outcome = F.struct(F.struct("status").alias("patch"), *map(quoted, carry))
+        outcomes = survivors.select(F.col("row_id").alias("_survivor_id"), outcome.alias("_outcome"))
+        # Both sides grow with the data, and Spark would take their size from the compressed files.
+        kept = records.join(outcomes.hint("merge"), F.expr(f"{quoted(spec.row_id)} = _survivor_id"))
+    status = F.expr(f"nvl2(_outcome.patch, _outcome.patch.status, string({quoted(spec.status)}))")
+    restored = kept.withColumns({spec.status: status} | {name: F.col("_outcome")[name] for name in carry})
+    return restored.drop("_survivor_id", "_outcome", *spec.dropped)
