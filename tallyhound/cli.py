@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhound.functions.fields import CENSUS_DATE
 from tallyhound.model.fitting import Priors
 from tallyhound.model.sampling import Sampling
+from tallyhound.operators.autocorrelation import effective_sizes
 from tallyhound.operators.match_rows import DEFAULT_SPEC, DedupSpec
 from tallyhound.plans import (
     audits,
@@ -30,6 +31,8 @@ from tallyhound.plans import (
 from tallyhound.session import build_session
 from tallyhound.sources.delimited import RECORD_CSV, RELEASE_TSV, format_from_header, parse_lines, parse_lookups
 from tallyhound.sources.lines import LineLayout, read_lines
+from tallyhound.sources.standard_csv import pool_csv, store_quoted_release
+from tallyhound.storage import releasing_scratch
 from tallyhound.streaming.chains import ChainMonitor
 from tallyhound.streaming.feed import CurrentAnimals, DailyCompleteness, FeedJob, LivingCounts, StoreOnce
 from tallyhound.streaming.ingest import CsvIngest
@@ -79,6 +82,11 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load text files into a typed table and a quarantine."""
+    if args.quoted:
+        if args.kind != "release":
+            raise ValueError("--quoted is for releases; CSV files may always have quotes")
+        store_quoted_release(spark, args.input, args.output)
+        return
     lines = read_lines(spark, args.input, _layout(args))
     if args.kind == "lookups":
         parsed = parse_lookups(lines)
@@ -88,6 +96,11 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     ingest.store_parsed(parsed, args.output)
 
 
+def _pool(spark: SparkSession, args: Namespace) -> None:
+    """Pool untidy CSV deliveries, each with its own header, into one table of records and a quarantine."""
+    pool_csv(spark, args.input, args.output, args.row_id)
+
+
 def _dedup(spark: SparkSession, args: Namespace) -> None:
     """Reduce a table of pooled records to one for each animal."""
     deduplication.deduplicate_table(spark.read.parquet(args.records), args.output, _spec(args), args.mode)
@@ -115,6 +128,11 @@ def _lineage(spark: SparkSession, args: Namespace) -> None:
     audits.write_lineage(spark.read.parquet(args.records), args.output, _spec(args))
 
 
+def _near_matches(spark: SparkSession, args: Namespace) -> None:
+    """List the survivors of deduplication that only spelling or one match field keeps apart."""
+    audits.write_near_matches(spark.read.parquet(args.records), args.output)
+
+
 def _update(spark: SparkSession, args: Namespace) -> None:
     """Build a store from pooled records if there is none, and merge deliveries of the feed into it."""
     store = _STORES[args.store](spark, args.output)
@@ -134,6 +152,11 @@ def _tabulate(spark: SparkSession, args: Namespace) -> None:
     tabulation.tabulate_release(spark, args.input, args.output, _layout(args), args.own_header)
 
 
+def _demographics(spark: SparkSession, args: Namespace) -> None:
+    """Profile each area's living cohort in tab-separated release files."""
+    tabulation.write_demographics(spark, args.input, args.output, _layout(args))
+
+
 def _survival(spark: SparkSession, args: Namespace) -> None:
     """Work out the survival curve of released records, and the age by which 95% of animals are dead."""
     tabulation.write_survival_curve(spark.read.parquet(args.records), args.output, args.census)
@@ -143,6 +166,7 @@ def _estimate(spark: SparkSession, args: Namespace) -> None:
     """Fit the model to released records, and write its draws and their summary."""
     records, humans = map(spark.read.parquet, (args.records, args.humans))
     estimation.write_population_estimate(records, humans, args.output, _settings(args))
+    _check_fit(spark, args)
 
 
 def _estimate_files(spark: SparkSession, args: Namespace) -> None:
@@ -150,6 +174,7 @@ def _estimate_files(spark: SparkSession, args: Namespace) -> None:
     paths = (args.input, args.humans_csv, args.estimates_csv)
     files = from_files.EstimateFiles(*paths, is_matrix=args.matrix, strict=args.strict, layout=_layout(args))
     from_files.estimate_from_files(spark, files, args.output, _settings(args))
+    _check_fit(spark, args)
 
 
 def _draw(spark: SparkSession, args: Namespace) -> None:
@@ -162,6 +187,7 @@ def _census(spark: SparkSession, args: Namespace) -> None:
     """Go from pooled records to the per-area population report; resumes after a stop."""
     paths = (args.records, args.humans, args.estimates, args.output)
     estimation.run_census(spark, *paths, _settings(args), args.census)
+    _check_fit(spark, args)
 
 
 def _fit_sites(spark: SparkSession, args: Namespace) -> None:
@@ -181,6 +207,17 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     save_table(reporting.write_national_total(draws, args.output), args.output, "national_total")
 
 
+def _report_csv(spark: SparkSession, args: Namespace) -> None:
+    """Write the long draws, the summary, the reports and the figure tables of a sampler's wide CSV files."""
+    tables = map(spark.read.parquet, (args.records, args.humans, args.estimates))
+    save_table(from_files.report_sampler_csv(args.input, *tables, args.output), args.output, "parameters")
+
+
+def _effective_sizes(spark: SparkSession, args: Namespace) -> None:
+    """Measure how many independent draws each chain of each parameter is worth."""
+    save_table(effective_sizes(spark.read.parquet(args.draws)), args.output, "effective_sizes")
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a result current as files arrive; resumes after a stop."""
     job_type = _STREAMS[args.job]
@@ -198,8 +235,13 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     save_table(named_queries()[args.name](spark, args.tables), args.output, args.name)
 
 
+def _check_fit(spark: SparkSession, args: Namespace) -> None:
+    if args.check:
+        estimation.check_approximation(spark, args.output, _settings(args))
+
+
 def _layout(args: Namespace) -> LineLayout:
-    return LineLayout(args.numbered)
+    return LineLayout(args.numbered, quoted=getattr(args, "quoted", False))
 
 
 def _spec(args: Namespace) -> DedupSpec:
@@ -231,13 +273,16 @@ def _parser() -> ArgumentParser:
             commands[run].add_argument(flag, help=purpose, **details)
 
     command(_ingest, "input")
+    command(_pool, "input")
     command(_dedup, "records")
     command(_dedup_csv, "input")
     command(_dedup_phases, "records")
     command(_lineage, "records")
+    command(_near_matches, "records")
     command(_update)
     command(_release, "records")
     command(_tabulate, "input")
+    command(_demographics, "input")
     command(_survival, "records")
     command(_estimate, "records", "humans")
     command(_estimate_files, "input", "humans-csv", "estimates-csv")
@@ -245,14 +290,18 @@ def _parser() -> ArgumentParser:
     command(_census, "records", "humans", "estimates")
     command(_fit_sites, "sites")
     command(_report, "draws", "records", "humans", "estimates")
+    command(_report_csv, "input", "records", "humans", "estimates")
+    command(_effective_sizes, "draws")
     command(_stream, "input")
     command(_query, "tables")
 
     option([_ingest], "kind", "what the files hold", choices=["records", "release", "lookups"])
-    reading_text = [_ingest, _dedup_csv, _tabulate, _estimate_files, _stream]
+    reading_releases = [_ingest, _tabulate, _demographics, _estimate_files]
+    reading_text = [*reading_releases, _dedup_csv, _stream]
+    option(reading_releases, "--quoted", "the release names its fields, and may quote them", action="store_true")
     option(reading_text, "--numbered", "each line starts with its own number", action="store_true")
     option([_ingest, _dedup_csv, _tabulate], "--own-header", "take the fields from the header", action="store_true")
-    option([_dedup_csv], "--standard", "read by the header, and let quoted fields span lines", action="store_true")
+    option([_dedup_csv], "--standard", "read as pool does: by header, with multi-line fields", action="store_true")
     option([_dedup_csv], "--infer-types", "compare columns of numbers as numbers", action="store_true")
     option([_estimate_files], "--matrix", "the input is a saved count matrix", action="store_true")
     option([_estimate_files], "--strict", "fail if a lookup gives an area several values", action="store_true")
@@ -264,6 +313,7 @@ def _parser() -> ArgumentParser:
     option(matching, "--drop", "the columns to ignore and leave out", nargs="*", default=DEFAULT_SPEC.dropped)
     option(matching, "--max-missing", "records that lack more are sparse", type=int, default=DEFAULT_SPEC.max_missing)
     option([_dedup, _dedup_csv], "--mode", "the rules", choices=deduplication.MODES, default="documented")
+    option([_pool], "--row-id", _ROLE_HELP["row_id"], default=DEFAULT_SPEC.row_id)
     option([_dedup_phases], "--last-phase", "the phase to end after", type=int, default=4)
 
     option([_update], "store", "a registry by chip, or a full deduplication", choices=list(_STORES))
@@ -277,6 +327,7 @@ def _parser() -> ArgumentParser:
     option(drawing, "--seed", "equal seeds give equal results", type=int, default=usual.seed)
     option(drawing, "--chains", "independent sets of draws", type=int, default=usual.chains)
     option(drawing, "--draws-per-chain", "draws in each set", type=int, default=usual.draws)
+    option(fitting, "--check", "score the draws, and test the approximation behind them", action="store_true")
     option(fitting, "--rate-mean", "the prior mean of log abundance", type=float, default=usual.priors.rate_mean)
     option(fitting, "--max-rate-sd", "the bound on its prior sd", type=float, default=usual.priors.max_rate_sd)
 
@@ -295,7 +346,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhound").setLevel(logging.INFO)
     try:
-        args.run(SparkSession.getActiveSession() or build_session(), args)
+        with releasing_scratch():
+            args.run(SparkSession.getActiveSession() or build_session(), args)
     except (ValueError, FileNotFoundError, AnalysisException) as error:
         first_line = str(error).partition("\n")[0]
         parser.exit(1, f"{parser.prog}: error: {first_line}\n")

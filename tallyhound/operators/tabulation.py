@@ -9,10 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhound.functions.names import listed
-from tallyhound.operators.joins import fits_broadcast
+from tallyhound.operators.joins import fits_broadcast, lookup
 from tallyhound.operators.ranking import with_position
 from tallyhound.storage import checkpoint
 
+# Beyond this many providers, a join finds their places faster than a search of the list for each cell.
+_LONGEST_SEARCHED_LIST = 256
+
 
 def count_cells(records: DataFrame, subsets: Mapping[str, Column] | None = None) -> DataFrame:
     """``(area, provider, n, *subsets)`` for the pairs that occur, null included, from one scan.
@@ -90,14 +93,21 @@ def _name_list(names: Sequence[str]) -> Column:
     return F.from_json(F.lit(json.dumps(list(names))), "array<string>")
 
 
+def _with_places(cells: DataFrame, providers: Sequence[str]) -> DataFrame:
+    """Add the provider's ``place`` in the list, from 1; 0 if it is not there, and null if it is null."""
+    if len(providers) <= _LONGEST_SEARCHED_LIST:
+        return cells.withColumn("place", F.array_position(_name_list(providers), F.col("provider")).cast("int"))
+    names = cells.sparkSession.range(0, 1, 1, 1).select(F.posexplode(_name_list(providers)).alias("place", "provider"))
+    placed = lookup(cells, names, ["provider"], "left", spread_by=["area"])
+    return placed.withColumn("place", F.expr("nvl2(provider, coalesce(place + 1, 0), NULL)"))
+
+
 def to_matrix(cells: DataFrame, providers: Sequence[str]) -> DataFrame:
     """One row per area: ``counts`` for the given providers in their order, and ``n_other`` for the rest.
 
     ``cells`` has one row at most for each area and provider.
     """
-    placed = cells.where("area IS NOT NULL").withColumn(
-        "place", F.array_position(_name_list(providers), F.col("provider")).cast("int")
-    )
+    placed = _with_places(cells.where("area IS NOT NULL"), providers)
     filled = "sort_array(collect_list(if(place > 0, struct(place, n), NULL)))"
     rows = placed.groupBy("area").agg(
         F.expr(f"array_append({filled}, struct({len(providers) + 1} AS place, 0L AS n)) AS filled"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import replace
-from functools import cache, partial, reduce
+from functools import partial, reduce
 from typing import Literal, get_args
 
 import pyarrow as pa
@@ -23,17 +23,9 @@ from tallyhound.sources.delimited import RECORD_CSV, format_from_header, parse_l
 from tallyhound.sources.exports import write_csv
 from tallyhound.sources.lines import PLAIN_LINES, LineLayout, read_lines
 from tallyhound.sources.stages import Stages
-from tallyhound.sources.standard_csv import infer_column_types, read_standard_csv
-from tallyhound.storage import checkpoint, scratch_folder, subfolder
-from tallyhound.tables import (
-    BLOCK_COLUMNS,
-    CORE_COLUMNS,
-    load_table,
-    require_columns,
-    save_table,
-    scratch_table,
-    table_path,
-)
+from tallyhound.sources.standard_csv import infer_column_types, pool_csv
+from tallyhound.storage import checkpoint, releasing_scratch, scratch_folder, subfolder
+from tallyhound.tables import BLOCK_COLUMNS, CORE_COLUMNS, load_table, save_table, table_path
 
 logger = logging.getLogger(__name__)
 
@@ -45,15 +37,17 @@ _PHASES = (dedup.drop_exact_copies, dedup.merge_same_chip, dedup.merge_linked_ch
 CORE_OF_MATCH_ROW = ("provider", "block.*", "chip", "chip2", "postcode", "status")
 
 
-def surviving_rows(records: DataFrame, spec: DedupSpec = DEFAULT_SPEC, mode: Mode = "documented") -> DataFrame:
+def surviving_rows(
+    records: DataFrame, spec: DedupSpec = DEFAULT_SPEC, mode: Mode = "documented", restorable: bool = False
+) -> DataFrame:
     """The match rows that are left after all four phases, under the documented or the as-coded rules."""
     rules = legacy_dedup if mode == "as_coded" else dedup
-    return rules.deduplicate(match_rows(records, _spec_for(spec, mode)))
+    return rules.deduplicate(match_rows(records, _spec_for(spec, mode), restorable=restorable))
 
 
 def surviving_records(records: DataFrame, spec: DedupSpec = DEFAULT_SPEC, mode: Mode = "documented") -> DataFrame:
     """The whole records of the ``surviving_rows``, with their reconciled status."""
-    return restore_fields(surviving_rows(records, spec, mode), records, _spec_for(spec, mode))
+    return restore_fields(surviving_rows(records, spec, mode, restorable=True), records, _spec_for(spec, mode))
 
 
 def _spec_for(spec: DedupSpec, mode: Mode) -> DedupSpec:
@@ -63,6 +57,7 @@ def _spec_for(spec: DedupSpec, mode: Mode) -> DedupSpec:
     return replace(spec, dropped=()) if mode == "as_coded" else spec
 
 
+@releasing_scratch()
 def deduplicate_table(
     records: DataFrame, output: str, spec: DedupSpec = DEFAULT_SPEC, mode: Mode = "documented"
 ) -> DataFrame:
@@ -70,6 +65,7 @@ def deduplicate_table(
     return save_table(surviving_records(records, spec, mode), output, "survivors")
 
 
+@releasing_scratch()
 def deduplicate_csv(
     spark: SparkSession,
     input_path: str,
@@ -97,6 +93,7 @@ def deduplicate_csv(
     return export_records(surviving_records(records, spec, mode), output)
 
 
+@releasing_scratch()
 def deduplicate_standard_csv(
     spark: SparkSession,
     input_path: str,
@@ -108,22 +105,21 @@ def deduplicate_standard_csv(
 ) -> DataFrame:
     """Deduplicate CSV files whose quoted fields may span lines into ``records_csv``, which can be read again.
 
-    The fields are those of the files' header. With ``infer_types``, columns of numbers compare as numbers, so
-    that 7 equals 7.0; columns that say which animal a record is about always stay text. The types go to
-    ``column_types``. The survivors are returned and written to ``survivors``: under the documented rules with
-    ``copies``, the number of exact copies that each stood for (``_copies`` if the files use that heading).
+    The files are stored once, by ``pool_csv``, which sets bad records aside. With ``infer_types``, columns of numbers
+    compare as numbers, so that 7 equals 7.0; columns that say which animal a record is about always stay text. The
+    types go to ``column_types``. The survivors are returned and written to ``survivors``: under the documented rules
+    with ``copies``, the number of exact copies that each stood for (``_copies`` if the files use that heading).
     """
-    texts = read_standard_csv(spark, input_path, spec.row_id)
-    require_columns(texts, spec.roles, "the CSV files")
+    texts = pool_csv(spark, input_path, output, spec.row_id, required=spec.roles[1:]).records
     identifying = [*spec.roles, *CORE_COLUMNS, *DEFAULT_SPEC.dropped]
     types = infer_column_types(texts, keep_as_text=identifying if infer_types else texts.columns)
     report = spark.createDataFrame(pa.table({"column_name": list(types), "column_type": list(types.values())}))
     save_table(report.coalesce(1), output, "column_types")
-    # The records are read twice, and Parquet spares them a second parse.
-    records = scratch_table(texts.select(*(F.col(quoted(name)).cast(kind) for name, kind in types.items())), "records")
+    records = texts.select(*(F.col(quoted(name)).cast(kind) for name, kind in types.items()))
 
     if mode == "documented":
-        rows = dedup.drop_exact_copies(with_row_tally(match_rows(records, spec, fingerprints=True)), ROW_TALLY)
+        rows = match_rows(records, spec, fingerprints=True, restorable=True)
+        rows = dedup.drop_exact_copies(with_row_tally(rows), ROW_TALLY)
         copies = "_copies" if "copies" in map(str.lower, types) else "copies"
         kept = restore_fields(dedup.deduplicate(rows.withColumnRenamed("merged_rows", copies)), records, spec, [copies])
     else:
@@ -133,41 +129,28 @@ def deduplicate_standard_csv(
     return survivors
 
 
+@releasing_scratch()
 def deduplicate_in_phases(
     spark: SparkSession, input_path: str, output: str, spec: DedupSpec = DEFAULT_SPEC, last_phase: int = 4
 ) -> list[DataFrame]:
     """Write the survivors of each phase to ``phase_1``, ``phase_2``, ... and return them after the input.
 
-    The phases run on match rows, which are kept in ``_matches``. The whole records are then joined once to
-    their statuses after each phase, and every export is a filter of that. A restart reuses whatever finished
-    on the same input. The tables keep ``is_sparse``, because merging can fill in a status and a record must
-    keep its rank all the same.
+    The phases run on match rows, which are kept in ``_matches``, and each export picks their whole records out of the
+    input. A restart reuses whatever finished on the same input. The tables keep ``is_sparse``, because merging can
+    fill in a status and a record must keep its rank all the same.
     """
     if not 1 <= last_phase <= len(_PHASES):
         raise ValueError(f"the last phase must be from 1 to {len(_PHASES)}, not {last_phase}")
     stages = Stages(spark, output).depending_on([input_path], spec=spec)
     records = spark.read.parquet(input_path)
     records, spec = records.withColumn("is_sparse", spec.is_sparse(records)), replace(spec, sparse_flag="is_sparse")
-    phases = range(1, last_phase + 1)
-
-    matches = [match_rows(records, spec, fingerprints=True)]
-    for phase in phases:
-        build = partial(_PHASES[phase - 1], matches[-1].drop("n_chips"))
-        matches.append(replace(stages, folder=subfolder(output, "_matches")).table(f"phase_{phase}", build))
-
-    @cache
-    def with_histories() -> DataFrame:
-        steps = [matches[phase].selectExpr("row_id", f"struct({phase} AS phase, status) AS step") for phase in phases]
-        histories = reduce(DataFrame.unionByName, steps).groupBy("row_id")
-        histories = histories.agg(F.expr("sort_array(collect_list(step)).status AS _statuses"))
-        first_survivors = histories.selectExpr("*", "_statuses[0] AS status")
-        return scratch_table(restore_fields(first_survivors, records, spec, ["_statuses"]), "phases")
-
-    def survivors_of(phase: int) -> DataFrame:
-        kept = with_histories().where(f"size(_statuses) >= {phase}")
-        return kept.withColumn(spec.status, F.element_at("_statuses", phase)).drop("_statuses")
-
-    return [records, *(stages.table(f"phase_{phase}", partial(survivors_of, phase)) for phase in phases)]
+
+    rows, tables = match_rows(records, spec, fingerprints=True, restorable=True), [records]
+    for phase, rule in enumerate(_PHASES[:last_phase], 1):
+        name = f"phase_{phase}"
+        rows = replace(stages, folder=subfolder(output, "_matches")).table(name, partial(rule, rows.drop("n_chips")))
+        tables.append(stages.table(name, partial(restore_fields, rows, records, spec)))
+    return tables
 
 
 def phase_losses(tables: list[DataFrame]) -> DataFrame:

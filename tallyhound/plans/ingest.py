@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhound.operators.joins import lookup
 from tallyhound.operators.match_rows import DEFAULT_SPEC
 from tallyhound.sources.delimited import (
     INTEGER_PATTERN,
@@ -21,6 +22,7 @@ from tallyhound.sources.delimited import (
     with_outcome,
 )
 from tallyhound.sources.exports import read_csv, write_csv
+from tallyhound.sources.standard_csv import pool_csv
 from tallyhound.storage import scratch_folder
 from tallyhound.tables import RECORD_FIELDS, RELEASE_FIELDS, load_table, save_table
 
@@ -42,6 +44,18 @@ def ingest_lines(lines: DataFrame, text_format: TextFormat, output: str) -> Data
     return records.selectExpr("*", "true AS ok").unionByName(refusals, allowMissingColumns=True)
 
 
+def pool_deliveries(spark: SparkSession, input_path: str, output: str) -> DataFrame:
+    """Pool untidy CSV deliveries with ``pool_csv``, and return every record with its ``outcome``.
+
+    That is 'ok', 'padded' if the record was short, or 'rejected', in which case only its ``row_id`` is given.
+    """
+    records, padded, quarantine = pool_csv(spark, input_path, output, "row_id")
+    short = padded.selectExpr("row_id", "'padded' AS _outcome").distinct()
+    judged = lookup(records, short, ["row_id"], "left", spread_by=["row_id"])
+    judged = judged.withColumn("outcome", F.expr("coalesce(_outcome, 'ok')")).drop("_outcome")
+    return judged.unionByName(quarantine.selectExpr("row_id", "'rejected' AS outcome"), allowMissingColumns=True)
+
+
 def infer_types(lines: DataFrame, text_format: TextFormat) -> DataFrame:
     """The narrowest type that holds every value of each field, and the counts that decided it.
 

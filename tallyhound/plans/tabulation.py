@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from tallyhound.functions.fields import CENSUS_DATE, age_in_years, is_living, postcode_area
 from tallyhound.operators import categories, dedup, lookups, survival, tabulation
+from tallyhound.operators.demographics import PROFILED_FIELDS, area_demographics
 from tallyhound.operators.match_rows import match_rows
 from tallyhound.operators.release import anonymise, provider_codes
-from tallyhound.sources.delimited import RELEASE_TSV, TextFormat, parse_lines, rejected, release_format_from_header
+from tallyhound.plans.ingest import store_parsed
+from tallyhound.sources.delimited import RELEASE_TSV, parse_lines, rejected, release_format_from_header
 from tallyhound.sources.exports import read_matrix, write_matrix, write_tsv
 from tallyhound.sources.lines import PLAIN_LINES, LineLayout, read_lines
-from tallyhound.storage import checkpoint, scratch_folder
+from tallyhound.sources.standard_csv import store_quoted_release
+from tallyhound.storage import checkpoint, releasing_scratch, scratch_folder
 from tallyhound.tables import COUNT_COLUMNS, load_table, save_table
 
 logger = logging.getLogger(__name__)
@@ -52,11 +55,15 @@ def export_count_matrix(cells: DataFrame, providers: list[str], output: str) ->
     return write_matrix(tabulation.to_matrix(cells, providers), "area", providers, output, "count_matrix")
 
 
-def count_release_lines(lines: DataFrame, text_format: TextFormat, output: str) -> DataFrame:
-    """Count the lines of a release as ``count_cells`` counts records. Rejected lines go to ``quarantine``."""
+@releasing_scratch()
+def count_release(spark: SparkSession, path: str, output: str, layout: LineLayout, own_header: bool) -> DataFrame:
+    """Count release files as ``count_cells`` counts records. Rejected lines go to ``quarantine``."""
+    if layout.quoted:
+        return tabulation.count_cells(store_quoted_release(spark, path, output, ["area", "provider"]))
+    lines = read_lines(spark, path, layout)
     # Each rejected line is a group of its own, so one reading of the text gives both counts and quarantine.
     refusal = F.expr("nvl2(reason, struct(line_id, file_name, line, reason), NULL) AS refusal")
-    parsed = parse_lines(lines, text_format)
+    parsed = parse_lines(lines, release_format_from_header(lines) if own_header else RELEASE_TSV)
     groups = checkpoint(parsed.groupBy("area", "provider", refusal).agg(F.count("*").alias("n")))
     save_table(rejected(groups.select("refusal.*")), output, "quarantine")
     return groups.where("refusal IS NULL").drop("refusal")
@@ -70,8 +77,7 @@ def tabulate_release(
     The fields are the declared ones or, with ``own_header``, those that the files name. Rejected lines go to
     ``quarantine``.
     """
-    lines = read_lines(spark, input_path, layout)
-    cells = count_release_lines(lines, release_format_from_header(lines) if own_header else RELEASE_TSV, output)
+    cells = count_release(spark, input_path, output, layout, own_header)
     path = export_count_matrix(cells, tabulation.provider_names(cells), output)
 
     matrix, providers = read_matrix(spark, path, "area")
@@ -81,6 +87,16 @@ def tabulate_release(
     )
 
 
+@releasing_scratch()
+def write_demographics(spark: SparkSession, path: str, output: str, layout: LineLayout = PLAIN_LINES) -> DataFrame:
+    """Profile each area's living cohort in release files, as ``demographics``. Bad records go to ``quarantine``."""
+    if layout.quoted:
+        records = store_quoted_release(spark, path, output, PROFILED_FIELDS)
+    else:
+        records, _ = store_parsed(parse_lines(read_lines(spark, path, layout), RELEASE_TSV), output)
+    return save_table(area_demographics(records), output, "demographics")
+
+
 def write_survival_curve(records: DataFrame, output: str, census: date = CENSUS_DATE) -> DataFrame:
     """Write the released records' survival curve to ``survival``, and how many it leaves out to ``left_out``."""
     ages = survival.count_by_age(records, census)

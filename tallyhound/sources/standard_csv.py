@@ -1,21 +1,21 @@
-"""Standard CSV (RFC 4180) that is known only by its header, and whose quoted fields may span lines."""
+"""CSV files that are known only by their headers, pooled into one table however untidy they are."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
-from itertools import accumulate
+from collections.abc import Callable, Collection, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhound.functions.names import quoted
-from tallyhound.operators.ranking import with_position
-from tallyhound.sources.csv_records import Unsplittable, record_texts
-from tallyhound.sources.delimited import RECORD_CSV, check_headings
-from tallyhound.sources.exports import read_csv, read_header
-from tallyhound.sources.lines import with_file_position
-from tallyhound.tables import schema_of
+from tallyhound.operators.joins import lookup_stored
+from tallyhound.operators.ranking import with_total_before
+from tallyhound.sources.csv_records import CsvFiles, open_csv
+from tallyhound.sources.delimited import RECORD_CSV, RELEASE_TSV, check_headings
+from tallyhound.storage import checkpoint
+from tallyhound.tables import RELEASE_FIELDS, save_table
 
 logger = logging.getLogger(__name__)
 
@@ -23,61 +23,134 @@ _NUMBER = r"(?i)\A[-+]?+(?!0[0-9])(([0-9]++(\.[0-9]*+)?|\.[0-9]++)(e[-+]?[0-9]++
 _WHOLE_NUMBER = r"\A[-+]?[0-9]++\z"
 # From the narrowest to the widest. A column takes the widest that any of its values needs.
 _TYPES = ("bigint", "decimal(38,0)", "double", "string")
-_MOST_HEADER_LINES = 1000
+_OVERLONG = "if(size(fields) > width, concat('more than ', width, ' fields'), NULL)"
 
+Step = Callable[[DataFrame], DataFrame]
 
-def read_standard_csv(spark: SparkSession, path: str, row_id: str, task_bytes: int = 1 << 30) -> DataFrame:
-    """The records of CSV files that share one header, as text, with the usual spellings of null made null.
 
-    Nothing is trimmed and a backslash is an ordinary character. A record of the wrong length, or a file with
-    another header, fails the job. Unless the files have a whole number ``row_id``, records are numbered in
-    file order.
+class Pooled(NamedTuple):
+    """The accepted ``records``, the ids of those that were ``padded``, and the ``quarantine`` of the others."""
 
-    Files of up to ``task_bytes`` are each one task's work, and larger ones are split, which takes several more
-    passes. Quotes inside unquoted fields, which the standard forbids, prevent that: the files are then read whole,
-    with a warning.
+    records: DataFrame
+    padded: DataFrame
+    quarantine: DataFrame
+
+
+def pool_csv(spark: SparkSession, path: str, output: str, row_id: str, required: Sequence[str] = ()) -> Pooled:
+    """Write the records of all files to ``records``, as text, with the usual spellings of null made null.
+
+    Each file is read by its own header, which must have the ``required`` headings. The table has every heading of any
+    file. Quoted fields may span lines, records may end in LF, CR LF or CR in any mix, a quote within a field is
+    ordinary, and nothing is trimmed. Short records get nulls, and are listed in ``padded``. Overlong ones, those
+    with an unclosed quote and those whose ``row_id`` is no whole number go to ``quarantine``, with their file, text
+    and the reason. If no file has ``row_id``, the records are numbered through the files in path order.
     """
-    # Left to guess the line ending, the parser would also rewrite the line breaks inside quoted fields.
-    ending = _line_ending(spark, path)
-    names = read_header(spark, path, lineSep=ending)
-    check_headings(names)
-    rows = _read_fields(spark, path, names, row_id, ending, task_bytes)
-    nulls = ", ".join(map(repr, RECORD_CSV.null_tokens))
-    others = [quoted(name) for name in names if name != row_id]
-    fields = [F.expr(f"if({name} IN ({nulls}), NULL, {name}) AS {name}") for name in others]
-    failure = F.raise_error(F.lit(f"{row_id} must be a whole number in every record"))
-    return rows.select(F.coalesce(F.col(quoted(row_id)).try_cast("bigint"), failure).alias(row_id), *fields)
-
-
-def _line_ending(spark: SparkSession, path: str) -> str:
-    """How the header ends. A line break inside a quoted heading says nothing about that."""
-    lines = [row.value for row in spark.read.text(path, lineSep="\n").take(_MOST_HEADER_LINES)] or [""]
-    quotes = accumulate(line.count('"') for line in lines)
-    last = next((line for line, seen in zip(lines, quotes) if seen % 2 == 0), lines[0])
-    return "\r\n" if last.endswith("\r") else "\n"
-
-
-def _read_fields(
-    spark: SparkSession, path: str, names: list[str], row_id: str, ending: str, task_bytes: int
+    with open_csv(spark, path) as files:
+        headers = checked_headers(files.headers, required)
+        met = headers.selectExpr("file", "posexplode(headings) AS (place, name)").groupBy("name")
+        names = [row.name for row in met.agg(F.expr("min(struct(file, place)) AS first")).orderBy("first").collect()]
+        check_headings(names, reserved=[] if row_id in names else [row_id])
+        if row_id in names:
+            _require_headings(headers, [row_id])
+            identity = f"try_cast(get(fields, places[{names.index(row_id)}]) AS bigint)"
+        else:
+            headers = with_total_before(headers.selectExpr("*", "0 AS pool"), "pool", ["file"], "n_records", "before")
+            identity = "before + number"
+
+        def screen(records: DataFrame) -> DataFrame:
+            reason = f"coalesce(reason, {_OVERLONG}, nvl2({identity}, NULL, 'the id is not a whole number')) AS reason"
+            return records.selectExpr("* EXCEPT (reason)", f"{identity} AS row_id", reason)
+
+        def shape(records: DataFrame) -> DataFrame:
+            values = _values(names, RECORD_CSV.null_tokens)
+            return records.select(F.col("row_id").alias(row_id), *(values[name] for name in names if name != row_id))
+
+        layouts, is_short = _layouts(headers, names), "size(fields) < width"
+        records, quarantine, short = store_screened(files, layouts, screen, shape, output, "records", is_short)
+        return Pooled(records, save_table(short.drop("text", "reason"), output, "padded"), quarantine)
+
+
+def store_quoted_release(
+    spark: SparkSession, path: str, output: str, fields: Sequence[str] = tuple(RELEASE_FIELDS)
 ) -> DataFrame:
-    schema = schema_of(dict.fromkeys(names, "string"))
-    files = spark.read.format("binaryFile").load(path)
-    # Spark's own reader cannot split a file, and where lines end in CR LF it makes a quoted CR LF a bare LF.
-    if ending == "\r\n" or not files.where(F.col("length") > task_bytes).isEmpty():
-        try:
-            return _parse(record_texts(spark, path, ending), schema, None if row_id in names else row_id)
-        except Unsplittable as reason:
-            logger.warning("Each file is read by one task, because %s", reason)
-    rows = read_csv(spark, path, schema, lineSep=ending, enforceSchema=False)
-    return rows if row_id in names else with_file_position(rows, row_id)
-
-
-def _parse(records: DataFrame, schema: str, number_as: str | None) -> DataFrame:
-    fields = F.from_csv("record", schema, {"escape": '"', "mode": "FAILFAST"}).alias("fields")
-    if number_as is None:
-        return records.select(fields).select("fields.*")
-    numbered = with_position(records, ["line_id"]).select("position", fields)
-    return numbered.select(F.col("position").alias(number_as), "fields.*")
+    """Write some typed ``fields`` of a tab-separated release to ``records``. Headings and values may be quoted.
+
+    Headings may be in any case and order, and ``postcode_area`` stands for ``area``. Empty text and NA are null,
+    quoted or not, and so is an age that is no finite number. A header that recurs is skipped. Otherwise records
+    fare as in ``pool_csv``.
+    """
+    area = "if(name = 'postcode_area' AND NOT array_contains(header, 'area'), 'area', name)"
+    is_header = "lower(get(fields, 0)) = header[0] AND transform(fields, field -> lower(field)) = header"
+
+    def screen(records: DataFrame) -> DataFrame:
+        below_headers = records.where(f"({is_header}) IS NOT TRUE")
+        return below_headers.withColumn("reason", F.expr(f"coalesce(reason, {_OVERLONG})"))
+
+    def shape(records: DataFrame) -> DataFrame:
+        texts = records.select(*_values(fields, RELEASE_TSV.null_tokens).values())
+        numbers = {name: F.col(name).try_cast("double") for name in fields if RELEASE_FIELDS[name] == "double"}
+        return texts.withColumns({name: F.when(F.abs(value) < float("inf"), value) for name, value in numbers.items()})
+
+    with open_csv(spark, path, RELEASE_TSV.separator) as files:
+        lowered = files.headers.selectExpr("* EXCEPT (headings)", "transform(headings, name -> lower(name)) AS header")
+        headers = checked_headers(lowered.selectExpr("*", f"transform(header, name -> {area}) AS headings"), fields)
+        return store_screened(files, _layouts(headers, fields), screen, shape, output, "records")[0]
+
+
+def checked_headers(headers: DataFrame, required: Sequence[str] = ()) -> DataFrame:
+    """Store the files' headers, and raise a ValueError unless there are some and each names its columns properly."""
+    headers = checkpoint(headers)
+    is_faulty = "NOT coalesce(size(array_distinct(headings)) = size(headings), false)"
+    n_files, faulty = headers.selectExpr("count(*)", f"min(if({is_faulty}, file, NULL))").first()
+    if not n_files:
+        raise ValueError("no file has a header")
+    if faulty:
+        raise ValueError(f"the header of {faulty} repeats a heading or has an unclosed quote")
+    _require_headings(headers, required)
+    return headers
+
+
+def _require_headings(headers: DataFrame, required: Sequence[str]) -> None:
+    absent = F.array_except(F.lit(list(required)).cast("array<string>"), "headings").alias("absent")
+    if required and (lacking := headers.select("file", absent).where("size(absent) > 0").first()):
+        raise ValueError(f"the records of {lacking.file} lack the required columns {lacking.absent}")
+
+
+def _layouts(headers: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace ``headings`` by their number, and by the place of each name among them; -1 if it is absent."""
+    places = F.transform(F.lit(list(names)), lambda name: F.array_position("headings", name).cast("int") - 1)
+    return headers.withColumns({"width": F.size("headings"), "places": places}).drop("headings")
+
+
+def _values(names: Sequence[str], null_tokens: Sequence[str]) -> dict[str, Column]:
+    texts = {name: F.expr(f"get(fields, places[{index}])") for index, name in enumerate(names)}
+    return {name: F.when(~text.isin(*null_tokens), text).alias(name) for name, text in texts.items()}
+
+
+def store_screened(
+    files: CsvFiles, layouts: DataFrame, screen: Step, shape: Step, output: str, name: str, is_notable: str = "false"
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Write the accepted records to a table and the others to ``quarantine``. Return both, and the notable accepted.
+
+    Records get the columns of their file's row in ``layouts``. ``screen`` adds to their ``reason`` for rejection,
+    and ``shape`` makes the table's rows. The files are read again for texts only if there is something to report.
+    """
+    layouts, seen = checkpoint(layouts), Observation()
+    is_irregular = F.expr(f"reason IS NOT NULL OR {is_notable}")
+
+    def screened(with_text: bool) -> DataFrame:
+        return screen(lookup_stored(files.records(with_text), layouts, ["file_key"], spread_by=["number"]))
+
+    watched = screened(False).observe(seen, F.count("reason").alias("rejected"), F.count_if(is_irregular).alias("all"))
+    table = save_table(shape(watched.where("reason IS NULL")), output, name)
+    origin = [column for column in ("row_id", "file", "number", "text", "reason") if column in watched.columns]
+    irregular = table.sparkSession.createDataFrame([], watched.select(origin).schema).limit(0)
+    if seen.get["all"]:
+        irregular = checkpoint(screened(True).where(is_irregular).select(origin))
+    if seen.get["rejected"]:
+        logger.warning("%d records were set aside; see quarantine", seen.get["rejected"])
+    quarantine = save_table(irregular.where("reason IS NOT NULL"), output, "quarantine")
+    return table, quarantine, irregular.where("reason IS NULL")
 
 
 def infer_column_types(rows: DataFrame, keep_as_text: Collection[str] = ()) -> dict[str, str]:
