@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import string
 from functools import cached_property
 from itertools import pairwise
@@ -19,9 +20,9 @@ from tallyhound.llm.words import ranges
 from tallyhound.tables import require_columns
 
 TOKEN = np.dtype("<u4")
-_BYTES_AT_ONCE = 16 << 20
+_BYTES_AT_ONCE = 6 << 20
 _WORDS_AT_ONCE = 512
-_CACHE_BYTES = 64 << 20
+_CACHE_BYTES = 24 << 20
 
 
 def _byte_class(members: bytes) -> np.ndarray:
@@ -64,7 +65,7 @@ class CachingTokenizer:
     """Gives a ``tokenizers`` definition's own ids, but asks it only once for each distinct word.
 
     That holds for byte-level tokenizers, whose tokens never cross ``word_ends``. Others are given whole texts.
-    The ``words`` and their ``ids`` are kept in ``known``, which is emptied when it outgrows a fixed size.
+    The ``words`` and their ``ids`` are kept in ``known``, up to a fixed size.
     """
 
     def __init__(self, definition: str, known: dict[str, pa.Array]) -> None:
@@ -81,6 +82,8 @@ class CachingTokenizer:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core, and the library's own threads would only add memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -102,8 +105,11 @@ class CachingTokenizer:
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         known = self._known
-        if not known or known["words"].nbytes + known["ids"].nbytes > _CACHE_BYTES:
+        if not known:
             known["words"] = known["ids"] = pa.array([], pa.large_binary())
+        # Frequent words are met early, so the latest are the ones to forget.
+        while known["words"].nbytes + known["ids"].nbytes > _CACHE_BYTES:
+            known.update({name: values[: len(values) * 3 // 4] for name, values in known.items()})
         # Looking the known words up among the present ones hashes the smaller side.
         found = pc.index_in(known["words"], words)
         places = np.full(len(words), -1)
@@ -149,6 +155,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, max_tokens: int, end
             _, firsts = np.unique(_offsets(texts)[:-1] // _BYTES_AT_ONCE, return_index=True)
             for first, after in pairwise([*firsts, len(texts)]):
                 yield pieces_of(batch["doc_id"][first:after], *tokenizer.encode(texts[first:after], end_id))
+        pa.default_memory_pool().release_unused()
 
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(coalesce(string(text), '')) AS text")
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
