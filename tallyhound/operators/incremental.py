@@ -40,8 +40,9 @@ def first_entries(rows: DataFrame) -> DataFrame:
 
 def revised_entries(rows: DataFrame, find: Find) -> tuple[DataFrame, DataFrame]:
     """The stored entries on which further match rows have a bearing, and the entries that take their place."""
-    columns = [*rows.columns, "anchor", "component"]
-    old_members = find(_filed(_touched_components(rows, find), "member", "component")).select(columns)
+    columns = [*rows.columns, "anchor"]
+    touched = _filed(_touched_components(rows, find), "member", "component")
+    old_members = find(touched).selectExpr(*columns, "place AS component")
     old_animals = _merge_members(old_members)
     members, animals = _link(old_members.select(rows.columns).unionByName(rows))
 
@@ -81,18 +82,19 @@ def _link(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Phases 1 to 3: a row for each anchor with its ``component``, and a row for each component."""
     anchors = checkpoint(dedup.merge_same_anchor(rows))
     linked = checkpoint(dedup.with_component(anchors, dedup.chip_components(anchors)).drop("is_linked"))
-    alone = anchors.where("NOT is_linked").selectExpr("* EXCEPT (is_linked)", "anchor AS component")
-    return alone.unionByName(linked), alone.unionByName(_merge_members(linked))
+    alone = anchors.where("NOT is_linked").drop("is_linked")
+    return alone.selectExpr("*", "anchor AS component").unionByName(linked), alone.unionByName(_merge_members(linked))
 
 
 def _merge_members(members: DataFrame) -> DataFrame:
-    return merge_records(members, dedup.COMPONENT, dedup.BEST_IDENTIFIED_FIRST)
+    return merge_records(members, dedup.COMPONENT, dedup.BEST_IDENTIFIED_FIRST).drop("component")
 
 
 def _by_component(members: DataFrame) -> DataFrame:
     ends = "explode(array(concat(chip, 'c'), concat(chip2, 'c'))) AS anchor"
     labels = members.where("chip != chip2").selectExpr("block", ends, "component").where("anchor != component")
-    return _together(_filed(members, "member", "component"), _filed(labels.distinct(), "label", "anchor"))
+    filed = _filed(members, "member", "component").drop("component")
+    return _together(filed, _filed(labels.distinct(), "label", "anchor"))
 
 
 def _by_postcode(animals: DataFrame) -> DataFrame:

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import replace
 from functools import partial, reduce
 from typing import Literal, get_args
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,12 +148,15 @@ def deduplicate_in_phases(
     records = spark.read.parquet(input_path)
     records, spec = records.withColumn("is_sparse", spec.is_sparse(records)), replace(spec, sparse_flag="is_sparse")
 
-    rows, tables = match_rows(records, spec, fingerprints=True, restorable=True), [records]
-    for phase, rule in enumerate(_PHASES[:last_phase], 1):
-        name = f"phase_{phase}"
-        rows = replace(stages, folder=subfolder(output, "_matches")).table(name, partial(rule, rows.drop("n_chips")))
-        tables.append(stages.table(name, partial(restore_fields, rows, records, spec)))
-    return tables
+    rows, exports = match_rows(records, spec, fingerprints=True, restorable=True), []
+    matches = replace(stages, folder=subfolder(output, "_matches"))
+    # No phase waits for an export, so the exports are written beside the later phases.
+    with ThreadPoolExecutor(last_phase) as pool:
+        for phase, rule in enumerate(_PHASES[:last_phase], 1):
+            rows = matches.table(f"phase_{phase}", partial(rule, rows.drop("n_chips")))
+            export = partial(stages.table, f"phase_{phase}", partial(restore_fields, rows, records, spec))
+            exports.append(pool.submit(copy_context().run, inheritable_thread_target(spark)(export)))
+    return [records, *(export.result() for export in exports)]
 
 
 def phase_losses(tables: list[DataFrame]) -> DataFrame:

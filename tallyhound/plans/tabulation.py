@@ -16,9 +16,9 @@ from tallyhound.operators.release import anonymise, provider_codes
 from tallyhound.plans.ingest import store_parsed
 from tallyhound.sources.delimited import RELEASE_TSV, parse_lines, rejected, release_format_from_header
 from tallyhound.sources.exports import read_matrix, write_matrix, write_tsv
-from tallyhound.sources.lines import PLAIN_LINES, LineLayout, read_lines
+from tallyhound.sources.lines import PLAIN_LINES, LineLayout, open_lines
 from tallyhound.sources.standard_csv import store_quoted_release
-from tallyhound.storage import checkpoint, releasing_scratch, scratch_folder
+from tallyhound.storage import checkpoint, scratch_folder
 from tallyhound.tables import COUNT_COLUMNS, load_table, save_table
 
 logger = logging.getLogger(__name__)
@@ -55,16 +55,15 @@ def export_count_matrix(cells: DataFrame, providers: list[str], output: str) ->
     return write_matrix(tabulation.to_matrix(cells, providers), "area", providers, output, "count_matrix")
 
 
-@releasing_scratch()
 def count_release(spark: SparkSession, path: str, output: str, layout: LineLayout, own_header: bool) -> DataFrame:
     """Count release files as ``count_cells`` counts records. Rejected lines go to ``quarantine``."""
     if layout.quoted:
         return tabulation.count_cells(store_quoted_release(spark, path, output, ["area", "provider"]))
-    lines = read_lines(spark, path, layout)
-    # Each rejected line is a group of its own, so one reading of the text gives both counts and quarantine.
+    # Each rejected line is a group of its own, so one parse of the text gives both counts and quarantine.
     refusal = F.expr("nvl2(reason, struct(line_id, file_name, line, reason), NULL) AS refusal")
-    parsed = parse_lines(lines, release_format_from_header(lines) if own_header else RELEASE_TSV)
-    groups = checkpoint(parsed.groupBy("area", "provider", refusal).agg(F.count("*").alias("n")))
+    with open_lines(spark, path, layout) as lines:
+        parsed = parse_lines(lines, release_format_from_header(lines) if own_header else RELEASE_TSV)
+        groups = checkpoint(parsed.groupBy("area", "provider", refusal).agg(F.count("*").alias("n")))
     save_table(rejected(groups.select("refusal.*")), output, "quarantine")
     return groups.where("refusal IS NULL").drop("refusal")
 
@@ -87,13 +86,13 @@ def tabulate_release(
     )
 
 
-@releasing_scratch()
 def write_demographics(spark: SparkSession, path: str, output: str, layout: LineLayout = PLAIN_LINES) -> DataFrame:
     """Profile each area's living cohort in release files, as ``demographics``. Bad records go to ``quarantine``."""
     if layout.quoted:
         records = store_quoted_release(spark, path, output, PROFILED_FIELDS)
     else:
-        records, _ = store_parsed(parse_lines(read_lines(spark, path, layout), RELEASE_TSV), output)
+        with open_lines(spark, path, layout) as lines:
+            records, _ = store_parsed(parse_lines(lines, RELEASE_TSV), output)
     return save_table(area_demographics(records), output, "demographics")
 
 

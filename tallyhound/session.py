@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -56,3 +56,9 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def fixed_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the ``with`` block, every scan of the same files cuts them alike, even if executors come or go."""
+    name = "spark.sql.files.minPartitionNum"
+    return session_settings(spark, {name: spark.conf.get(name, None) or str(spark.sparkContext.defaultParallelism)})

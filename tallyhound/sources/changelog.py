@@ -41,9 +41,11 @@ _BLOOM_FILTER = {
     f"parquet.bloom.filter.candidates.number#{_HASH}": 10,
     "parquet.bloom.filter.adaptive.enabled": True,
 }
-# Spark hands a list to Parquet as a chain of comparisons, which has to stay shallow. More keys are found by a join.
+# Spark hands a list to Parquet as a chain of comparisons, which has to stay shallow.
 _HASHES_PER_LIST = 256
-_MOST_PUSHED_HASHES = 64 * _HASHES_PER_LIST
+# Pushing a hash costs about as much as scanning this many bytes. Beyond that, or the upper bound, a scan is cheaper.
+_BYTES_PER_PUSHED_HASH = 16 << 10
+_PUSHED_HASHES = (1 << 10, 1 << 14)
 _FEWEST_TO_COMPACT = 5
 
 
@@ -99,11 +101,12 @@ class ChangeLogTable:
         marker, names = self._finished_marker(before), self.found_by or self.keys
         typed = [F.col(quoted(name)).cast(marker.fields[name].dataType.simpleString()) for name in names]
         wanted = checkpoint(wanted.select(*typed).distinct())
-        hashes = wanted.select(self._hash).limit(_MOST_PUSHED_HASHES + 1).toArrow().column(0).to_pylist()
+        _, most, _ = sorted([*_PUSHED_HASHES, sum(marker.folders.values()) // _BYTES_PER_PUSHED_HASH])
+        hashes = wanted.select(self._hash).limit(most + 1).toArrow().column(0).to_pylist()
         rows = self._scan(marker, list(marker.folders))
         if not hashes:
             return rows.limit(0).drop(DELETED, _VERSION, _HASH)
-        if len(hashes) <= _MOST_PUSHED_HASHES:
+        if len(hashes) <= most:
             rows = rows.where(_is_among(sorted(hashes)))
         with session_settings(self.spark, {"spark.sql.parquet.pushdown.inFilterThreshold": str(_HASHES_PER_LIST)}):
             found = lookup_stored(rows, wanted, names, "left_semi", spread_by=self.keys)

@@ -21,7 +21,7 @@ def autoregression(factor, size, seed):
 
 
 def as_draws(spark, chains):
-    rows = [(chain, 3 * at, name, x) for (name, chain), values in chains.items() for at, x in enumerate(values.tolist())]
+    rows = [(chain, 3 * at, name, x) for (name, chain), values in chains.items() for at, x in enumerate(values)]
     return frame(spark, rows[::-1], "posterior_draws")
 
 
@@ -83,7 +83,7 @@ def plain_near_matches(records):
 @pytest.mark.usefixtures("either_route")
 def test_near_matches_equal_a_comparison_of_all_pairs(spark):
     # The records are made up for the test.
-    pick, spellings = random.Random(4), ["Zo\xe9", "zoé", " Z O\xe9", "ZO\xc9", "Rex", " ", None]
+    pick, spellings = random.Random(4), ["Zo\xe9", "zoe\u0301", " Z O\xe9", "ZO\xc9", "Rex", " ", None]
     records = [
         {name: pick.choice(spellings) for name in ("postcode", *BLOCK_COLUMNS)}
         | {"row_id": row_id, "chip": pick.choice([None, "", "007"])}

@@ -45,10 +45,10 @@ def test_only_plain_scans_of_parquet_have_addresses(spark, odd_dir):
 
 
 @pytest.mark.usefixtures("either_route")
-def test_no_exchange_of_a_deduplication_carries_the_notes(spark, odd_dir, tmp_path, monkeypatch):
+def test_no_exchange_of_a_deduplication_carries_the_notes(spark, odd_dir, monkeypatch):
     records, carried = load_table(spark, odd_dir, "raw_records"), set()
-    store = type(records).checkpoint
-    monkeypatch.setattr(type(records), "checkpoint", lambda rows: carried.update(exchanged_columns(rows)) or store(rows))
+    frames, store = type(records), type(records).checkpoint
+    monkeypatch.setattr(frames, "checkpoint", lambda rows: carried.update(exchanged_columns(rows)) or store(rows))
     picked = deduplication.surviving_records(records)
     assert "chip" in carried and "notes" not in carried | exchanged_columns(picked)
 

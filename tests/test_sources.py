@@ -10,7 +10,7 @@ import pytest
 from tallyhound.session import session_settings
 from tallyhound.sources.delimited import RECORD_CSV, TextFormat, accepted, parse_lines, rejected
 from tallyhound.sources.exports import read_csv, read_matrix, write_csv, write_labelled_csv, write_matrix, write_tsv
-from tallyhound.sources.lines import LineLayout, read_lines
+from tallyhound.sources.lines import LineLayout, open_lines, read_lines
 from tallyhound.sources.stages import Stages
 from tallyhound.storage import CHECKPOINT_DIR, checkpoint, releasing_scratch, shared_folder
 from tallyhound.tables import save_table, scratch_table
@@ -27,6 +27,9 @@ def test_lines_are_numbered_through_files_and_splits(spark, tmp_path):
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "1"}):
         lines = read_lines(spark, str(tmp_path))
         assert_same_rows(lines, [(number, *line) for number, line in enumerate(expected, 1)])
+        with open_lines(spark, str(tmp_path)) as uncopied:
+            assert {Path(file).name for file in uncopied.inputFiles()} == set(files)
+            assert_same_rows(uncopied.where("line != ''"), lines.where("line != ''"))
 
 
 def test_numbered_lines_keep_their_numbers(spark, tmp_path):

@@ -64,7 +64,8 @@ def test_change_log_inserts_updates_deletes_and_compacts(spark, tmp_path):
 
 def test_small_changes_merge_among_themselves_until_they_are_a_share_of_the_snapshot(spark, tmp_path):
     def folders():
-        return list(json.loads((tmp_path / version_name(table.next_version() - 1) / "_FINISHED").read_text())["folders"])
+        marker = tmp_path / version_name(table.next_version() - 1) / "_FINISHED"
+        return list(json.loads(marker.read_text())["folders"])
 
     table = ChangeLogTable(spark, str(tmp_path), ["id"])
     table.commit(spark.range(40_000).selectExpr("id", "0 AS turn"))
@@ -160,7 +161,6 @@ def test_a_thousand_records_read_and_write_a_small_share_of_the_store(spark, tmp
     with counting_reads(spark, monkeypatch) as read:
         store.merge(many_records(spark.range(500, 1_201_500, 1201), "feed_id", "Dead"))
 
-    print("MEASURED", store_type, loaded, read, size_of(tmp_path) - loaded)
     assert 800 < read.rows < 2000 and 0.01 * loaded < read.bytes < share * loaded
     assert size_of(tmp_path) - loaded < 0.01 * loaded
     assert store.read().where("status = 'Dead'").count() == 1000
@@ -199,9 +199,9 @@ def test_links_that_form_and_break_give_what_a_fresh_run_does(spark, tmp_path):
 
     def record(id_column, number):
         chips = [None] * 5 + list("abcdefghijkl")
-        fields = {"name3": str(pick.randrange(40)), "chip": pick.choice(chips), "chip2": pick.choice(chips + [None] * 9)}
+        fields = {"chip": pick.choice(chips), "chip2": pick.choice(chips + [None] * 9)}
         rest = {"postcode": pick.choice(["P", "Q", "ac", None]), "status": pick.choice([None] * 9 + ["Alive", "Lost"])}
-        return {id_column: number} | fields | rest
+        return {id_column: number, "name3": str(pick.randrange(40))} | fields | rest
 
     pooled, feed = [record("row_id", number) for number in range(120)], []
     store = updates.IncrementalDedup(spark, str(tmp_path / "store"))
