@@ -14,6 +14,7 @@ t q / (q + w - 1). Items for which a few functions agree are candidates, and are
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tallyhound.llm.documents import BODY, KEY, KEY_SCHEMA, Batches, attach, bodies, rows_of
 from tallyhound.llm.words import hashes_of, plain_words, ranges, rolling_hashes, shingles
+from tallyhound.operators.joins import lookup
 from tallyhound.operators.ranking import with_total_before
 from tallyhound.storage import checkpoint
 from tallyhound.tables import require_columns
@@ -37,6 +39,19 @@ _SHINGLES_AT_ONCE = 1 << 16
 _DOCUMENTS_AT_ONCE = 256
 # What an item is taken to weigh in an index beyond its text.
 _SIGNATURE_BYTES = 768
+# Thai, Lao, Myanmar, Khmer, kana and Han: the scripts that put no spaces between words.
+UNSPACED_SCRIPTS = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+# Their ideographic and full-width punctuation.
+WIDE_PUNCTUATION = "\u3000-\u303f\uff01-\uff0f\uff1a-\uff20"
+_UNSPACED_RUN = re.compile(f"([{UNSPACED_SCRIPTS}]+)|[{WIDE_PUNCTUATION}]")
+_BELOW_THREE_BYTE_LEADS = bytes(range(0xE0))
+
+
+def search_words(body: bytes) -> list[bytes]:
+    """The ``plain_words``, except that each character of a script without spaces is a word."""
+    if body.translate(None, _BELOW_THREE_BYTE_LEADS):
+        body = _UNSPACED_RUN.sub(lambda run: f" {' '.join(run[1] or '')} ", body.decode(errors="replace")).encode()
+    return plain_words(body)
 
 
 @dataclass(frozen=True)
@@ -101,43 +116,46 @@ def _functions_needed(chance: float, miss: float) -> int:
     return next(functions for functions in count(_AGREEMENTS) if too_few(functions) <= miss)
 
 
-def _shingle_hashes(words: list[bytes], length: int) -> np.ndarray:
-    return (rolling_hashes(hashes_of(words), max(min(length, len(words)), 1)) >> np.uint64(32)).astype(np.uint32)
+def _shingle_hashes(word_hashes: np.ndarray, length: int) -> np.ndarray:
+    return (rolling_hashes(word_hashes, length) >> np.uint64(32)).astype(np.uint32)
 
 
 @dataclass(frozen=True)
 class ItemIndex:
-    """A bounded block of items: their texts, and their signatures by size."""
+    """A bounded block of items: their texts, and their signatures by length of shingle and by size."""
 
     texts: list[bytes]
-    partitions: list[SizePartition]
-    shingle_words: int
+    partitions: dict[int, list[SizePartition]]
     threshold: float
 
     @classmethod
     def build(cls, texts: list[bytes], shingle_words: int, threshold: float, miss: float) -> ItemIndex:
-        """Partition the items by their number of distinct shingles, at powers of two."""
-        by_size = defaultdict(dict)
-        for item, text in enumerate(texts):
-            if len(hashes := np.unique(_shingle_hashes(plain_words(text), shingle_words))):
-                by_size[1 << (len(hashes) - 1).bit_length()][item] = hashes
-        partitions = [SizePartition.build(window, members, threshold, miss) for window, members in by_size.items()]
-        return cls(texts, partitions, shingle_words, threshold)
+        """Partition the items by their number of distinct shingles, at powers of two. A short item is its own one."""
+        by_size, partitions = defaultdict(dict), defaultdict(list)
+        for item, words in enumerate(map(search_words, texts)):
+            if length := min(len(words), shingle_words):
+                hashes = np.unique(_shingle_hashes(hashes_of(words), length))
+                by_size[length, 1 << (len(hashes) - 1).bit_length()][item] = hashes
+        for (length, window), members in by_size.items():
+            partitions[length].append(SizePartition.build(window, members, threshold, miss))
+        return cls(texts, partitions, threshold)
 
     def matches(self, documents: list[list[bytes]]) -> Iterator[tuple[int, int, float]]:
         """The document's number, the item's number and the exact containment of each verified candidate."""
-        hashes = [_shingle_hashes(words, self.shingle_words) for words in documents]
-        joined, lengths = np.concatenate(hashes), np.fromiter(map(len, hashes), np.int64)
-        suspects = defaultdict(list)
-        for partition in self.partitions:
-            for document, item in partition.candidates(joined, lengths):
-                suspects[document].append(item)
-        for document, items in suspects.items():
-            wanted = [set(shingles(plain_words(self.texts[item]), self.shingle_words)) for item in items]
-            present = set().union(*wanted).intersection(shingles(documents[document], self.shingle_words))
-            for item, of_item in zip(items, wanted):
-                if (containment := len(of_item & present) / len(of_item)) >= self.threshold:
-                    yield document, item, containment
+        word_hashes = list(map(hashes_of, documents))
+        for length, partitions in self.partitions.items():
+            hashes = [_shingle_hashes(of_document, length) for of_document in word_hashes]
+            joined, sizes = np.concatenate(hashes), np.fromiter(map(len, hashes), np.int64)
+            suspects = defaultdict(list)
+            for partition in partitions:
+                for document, item in partition.candidates(joined, sizes):
+                    suspects[document].append(item)
+            for document, items in suspects.items():
+                wanted = [set(shingles(search_words(self.texts[item]), length)) for item in items]
+                present = set().union(*wanted).intersection(shingles(documents[document], length))
+                for item, of_item in zip(items, wanted):
+                    if (containment := len(of_item & present) / len(of_item)) >= self.threshold:
+                        yield document, item, containment
 
 
 def find_contamination(
@@ -152,11 +170,13 @@ def find_contamination(
     """``(doc_id, edition, item_id, containment)`` for each item of which a document has at least ``threshold``.
 
     ``benchmark`` has ``item_id`` and ``text``. Case and ASCII punctuation are ignored. A match right at the
-    threshold is missed with a chance below ``miss``, and nothing below the threshold is returned. A text
-    with fewer words than a shingle is one shingle, so such an item matches only documents that say just that.
-    Null and empty texts match nothing. Repeated rows and repeated items each give their own row.
+    threshold is missed with a chance below ``miss``, and nothing below the threshold is returned. An item with
+    fewer ``search_words`` than a shingle is found wherever they stand together, so leave out items too trivial to
+    count. Null and empty texts match nothing. Repeated rows and repeated items each give their own row. Other
+    columns are not read, and an empty table on either side gives no rows.
 
-    Items are indexed in measured blocks of about ``block_bytes``, and each block takes one scan of the corpus.
+    Items are indexed in measured blocks of about ``block_bytes``, and each block takes one scan of the corpus. A
+    text is searched whole, in memory proportional to its words.
     """
     require_columns(benchmark, ["item_id", "text"], "the benchmark items")
     if not (0 < threshold <= 1 and 0 < miss < 1 and shingle_words > 0):
@@ -185,7 +205,7 @@ def _scan(texts: DataFrame, index: ItemIndex, item_ids: pa.Array, schema: str) -
     def handfuls(batch: pa.RecordBatch) -> Iterator[tuple[int, list[list[bytes]]]]:
         held, size = [], 0
         for row, (body,) in enumerate(rows_of([batch.select(["body"])]), 1):
-            held.append(plain_words(body))
+            held.append(search_words(body))
             size += len(held[-1])
             if size >= _SHINGLES_AT_ONCE or len(held) == _DOCUMENTS_AT_ONCE or row == len(batch):
                 yield row - len(held), held
@@ -214,7 +234,17 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame, **settings:
     )
 
 
-def decontaminate(documents: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:
-    """The rows in which ``find_contamination`` finds nothing, unchanged."""
+def decontaminate(
+    documents: DataFrame, benchmark: DataFrame, originals: DataFrame | None = None, **settings: float
+) -> DataFrame:
+    """The rows in which ``find_contamination`` finds nothing, unchanged.
+
+    Cutting part of an item out of a text hides the rest of it from the search. So if the documents have been edited,
+    give their ``originals`` too: a row then also goes if an original with its id holds an item.
+    """
     findings = find_contamination(documents, benchmark, **settings).select(*KEY).distinct()
-    return attach(documents, findings, "left_anti").select("document.*")
+    kept = attach(documents, findings, "left_anti")
+    if originals is not None:
+        tainted = find_contamination(originals, benchmark, **settings).select("doc_id").dropna().distinct()
+        kept = lookup(kept, tainted, ["doc_id"], "left_anti", spread_by=KEY, key_source=bodies(documents))
+    return kept.select("document.*")

@@ -1,5 +1,7 @@
 """The results of those corpus queries that SQL can state, in DuckDB SQL that compares everything with everything."""
 
+from tallyhound.llm.decontamination import UNSPACED_SCRIPTS, WIDE_PUNCTUATION
+
 WARC_ROUND_TRIP = """
 WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
 kept AS (
@@ -30,18 +32,26 @@ SELECT vec_id, (SELECT count(*) FROM links WHERE src = vec_id) AS n_links, min(r
 FROM reach GROUP BY vec_id
 """
 
+_WORD = f"[{UNSPACED_SCRIPTS}]|[^[:space:][:punct:]{UNSPACED_SCRIPTS}{WIDE_PUNCTUATION}]+"
+
 
-def _shingles(table: str, key: str) -> str:
+def _shingles(table: str, key: str, lengths: str) -> str:
     return f"""(
-        SELECT DISTINCT {key}, words[start:start + 4] AS shingle FROM (
-            SELECT *, unnest(range(1, greatest(len(words) - 4, least(len(words), 1)) + 1)) AS start
-            FROM (SELECT {key}, regexp_extract_all(lower(text), '[^[:space:][:punct:]]+') AS words FROM {table})))"""
+        SELECT DISTINCT {key}, words[start:start + length - 1] AS shingle FROM (
+            SELECT *, unnest(range(1, len(words) - length + 2)) AS start FROM (
+                SELECT {key}, regexp_extract_all(lower(text), '{_WORD}') AS words, unnest({lengths}) AS length
+                FROM {table}) WHERE length > 0))"""
 
 
 BENCHMARK_CONTAMINATION = f"""
-WITH items AS (SELECT *, count(*) OVER (PARTITION BY item_id) AS size FROM {_shingles("benchmark", "item_id")}),
+WITH items AS (
+    SELECT *, count(*) OVER (PARTITION BY item_id) AS size
+    FROM {_shingles("benchmark", "item_id", "[least(len(words), 5)]")}
+),
 matches AS (
-    SELECT doc_id, count(*) / size AS share FROM {_shingles("documents", "doc_id")} JOIN items USING (shingle)
+    SELECT doc_id, count(*) / size AS share
+    FROM {_shingles("documents", "doc_id", "(SELECT list(DISTINCT len(shingle)) FROM items)")}
+    JOIN items USING (shingle)
     GROUP BY doc_id, item_id, size HAVING share >= 0.8
 )
 SELECT doc_id, count(share) > 0 AS contaminated, count(share) AS n_items, coalesce(max(share), 0) AS containment

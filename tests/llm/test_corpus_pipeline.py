@@ -27,7 +27,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, larger_dir, tmp_path):
     assert trimmed == [(doc_id, kept.decode()) for doc_id, kept in expected_rows(civil, line_pairs)] != civil
     groups = near_groups([plain_fingerprint(text) for _, text in trimmed])
     assert distinct == as_rows({min(trimmed[row] for row in group) for group in groups}) != trimmed
-    leaks = {match[0] for match in brute_force_matches(distinct, as_rows(load_table(spark, larger_dir, "benchmark")))}
+    items = as_rows(load_table(spark, larger_dir, "benchmark"))
+    leaks = {match[0] for match in brute_force_matches(civil + distinct, items)}
     assert clean == [row for row in distinct if row[0] not in leaks] != distinct
     assert set(mixed) <= set(clean) and max(Counter(mixed).values()) == 2
     words = [sum(len(text.split()) for _, text in rows) for rows in (clean, mixed)]

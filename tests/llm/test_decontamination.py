@@ -7,19 +7,30 @@ import tracemalloc
 import pytest
 
 from tallyhound.llm.decontamination import ItemIndex, contamination_report, decontaminate, find_contamination
+from tallyhound.llm.line_chunks import remove_repeated_chunks
+from tallyhound.llm.spans import rewritten
 from tests.helpers import as_rows, assert_same_rows, frame
-from tests.llm.corpus import documents, prose, with_clashing_columns
+from tests.llm.corpus import documents, lines, prose, with_clashing_columns
 
 
-def shingle_set(text: str | None) -> set[tuple]:
-    words = re.findall(r"[^\s!-/:-@\[-`{-~]+", (text or "").lower(), re.ASCII)
-    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, min(len(words), 1)))}
+def spaced(text: str | None) -> str:
+    return " ".join(re.findall(r"[^\s!-/:-@\[-`{-~]+", (text or "").lower(), re.ASCII))
+
+
+def five_word_runs(text: str) -> set[tuple]:
+    words = text.split(" ")
+    return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
 
 
 def brute_force_matches(rows: list[tuple], items: list[tuple]) -> list[tuple]:
-    wanted = [(item_id, shingles) for item_id, text in items if (shingles := shingle_set(text))]
-    held = [(doc_id, shingle_set(text)) for doc_id, text in rows]
-    shares = [(doc_id, item_id, len(item & own) / len(item)) for doc_id, own in held for item_id, item in wanted]
+    """An item too short for a run of five words is searched for as plain text."""
+    wanted = [(item_id, spaced(text), five_word_runs(spaced(text))) for item_id, text in items if spaced(text)]
+    held = [(doc_id, spaced(text), five_word_runs(spaced(text))) for doc_id, text in rows]
+    shares = [
+        (doc_id, item_id, len(runs & own) / len(runs) if runs else float(f" {item} " in f" {text} "))
+        for doc_id, text, own in held
+        for item_id, item, runs in wanted
+    ]
     return [match for match in shares if match[2] >= 0.8]
 
 
@@ -56,6 +67,26 @@ def test_only_contaminated_rows_go(spark):
     assert_same_rows(kept, documents(spark, [row for row in rows if not brute_force_matches([row], items)]))
 
 
+def test_short_and_unspaced_items_are_found_inside_long_texts(spark):
+    pick = random.Random(2)
+    items = [(1, "Who wrote Moby Dick?"), (2, "世界上最高的山峰是哪一座？"), (3, "长江")]
+    planted = ["WHO wrote, moby dick", "who wrote moby", "请问：世界上最高的山峰是哪一座呢。", "最高的山", "我爱长江啊"]
+    rows = [(doc_id, f"{prose(pick, 3000)} {text} {prose(pick, 3000)}") for doc_id, text in enumerate(planted)]
+    found = find_contamination(documents(spark, rows), benchmark(spark, items))
+    assert as_rows(found.drop("edition")) == [(0, 1, 1.0), (2, 2, 1.0), (4, 3, 1.0)]
+
+
+def test_an_item_that_was_partly_cut_away_is_found_in_the_original(spark):
+    pick = random.Random(3)
+    opening = lines(pick, 2)
+    items = [(item_id, "\n".join(opening + lines(pick, 3))) for item_id in (1, 2)]
+    clean = [(3, prose(pick, 50)), (None, "no id")]
+    originals = documents(spark, [*items, *clean, (None, items[0][1])])
+    edited = rewritten(remove_repeated_chunks(originals))
+    assert {row.doc_id for row in decontaminate(edited, benchmark(spark, items)).collect()} == {2, 3, None}
+    assert_same_rows(decontaminate(edited, benchmark(spark, items), originals), documents(spark, clean))
+
+
 def test_a_very_long_item_costs_short_documents_no_memory():
     pick = random.Random(1)
     item = prose(pick, 70_000).encode()
