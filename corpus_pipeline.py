@@ -18,7 +18,7 @@ from tallyhound.llm.simhash import drop_near_duplicates
 from tallyhound.llm.spans import rewritten
 from tallyhound.llm.toxicity import drop_toxic
 from tallyhound.session import build_session
-from tallyhound.storage import scratch_folder
+from tallyhound.storage import releasing_scratch, scratch_folder
 from tallyhound.tables import load_table, save_table
 
 
@@ -38,8 +38,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item. Null and empty texts hold none."""
-    return decontaminate(docs, load_table(spark, sf_dir, "benchmark"))
+    """Drop documents that hold a benchmark item, or held one before lines were cut. Null and empty texts hold none."""
+    benchmark, originals = (load_table(spark, sf_dir, name) for name in ("benchmark", "documents"))
+    return decontaminate(docs, benchmark, originals)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,7 +66,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     folder = output or scratch_folder(spark, "corpus")
     docs = load_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = save_table(stage(spark, docs, sf_dir), folder, name)
+        with releasing_scratch():
+            docs = save_table(stage(spark, docs, sf_dir), folder, name)
     return docs
 
 
