@@ -93,7 +93,7 @@ def test_suffix_dedup_equals_brute_force(spark, options):
 
 
 def line_chunks(body: bytes):
-    return ((start, end + 1, body[start:end]) for start, end in chunks_of(body, 2, 1))
+    return ((start, end + 1, body[start:end]) for start, end in chunks_of(body, 2, 1 / 3, 1))
 
 
 def line_pairs(body: bytes):
@@ -129,6 +129,26 @@ def test_short_blocks_go_whole_among_any_neighbours(spark):
     assert_same_rows(cut_rows(remove_repeated_chunks(documents(spark, rows))), expected)
 
 
+def test_sparse_boundaries_cut_only_the_chunks_that_they_give(spark):
+    rows = overlapping_corpus()
+    cuts = remove_repeated_chunks(documents(spark, rows), cut_chance=1 / 3, seeds=1)
+    assert_same_rows(cut_rows(cuts), expected_rows(rows, line_chunks))
+    assert expected_rows(rows, line_chunks) != expected_rows(rows, line_pairs)
+
+
+@pytest.mark.parametrize("size", [2, 3, 4, 5])
+def test_nearly_every_planted_block_is_covered_by_shared_chunks(size):
+    pick, covered = random.Random(size), 0
+
+    def chunks(block: list[str]) -> set[bytes]:
+        body = "\n".join(lines(pick, 3) + block + lines(pick, 2)).encode()
+        return {body[start:end] for start, end in chunks_of(body, 2, 0.75, 8)}
+
+    for block in (lines(pick, size) for _ in range(500)):
+        covered += set(b"\n".join(chunks(block) & chunks(block)).decode().split("\n")) == set(block)
+    assert covered >= 498
+
+
 def test_a_run_of_one_line_keeps_only_its_first_pair(spark):
     def text(doc_id: int, line: str, times: int) -> str:
         return f"head {doc_id}\n" + f"{line}\n" * times + f"foot {doc_id}"
@@ -146,7 +166,8 @@ def test_chunks_cover_all_lines_and_resist_shifts():
     def chunks(parts: list[str]) -> list[bytes]:
         return [chunk for _, _, chunk in line_chunks("\n".join(parts).encode())]
 
-    assert b"\n".join(chunks(block)).decode() == "\n".join(block) and all(b"\n" in chunk for chunk in chunks(block))
+    assert list(dict.fromkeys(b"\n".join(chunks(block)).decode().split("\n"))) == block
+    assert all(b"\n" in chunk for chunk in chunks(block))
     disturbed = chunks(lines(pick, 1) + block[:150] + lines(pick, 1) + block[150:])
     assert len(disturbed) > 80 and len(set(chunks(block)) - set(disturbed)) <= 5
 
@@ -166,6 +187,29 @@ def test_line_dedup_equals_brute_force(spark, options):
     assert_same_rows(cut_rows(cuts), expected_rows(rows, long_lines))
 
 
+def test_lines_and_passages_together_equal_brute_force(spark):
+    def plain(text: bytes) -> str:
+        return " ".join(re.sub(r"[,.!]", "", text.decode().lower()).split())
+
+    def whole_lines(body: bytes):
+        return ((*line.span(), plain(line[0])) for line in re.finditer(rb".*\n?", body) if plain(line[0]))
+
+    def passages(body: bytes):
+        words = list(re.finditer(rb"\S+", body))
+        return ((a.start(), b.end(), plain(body[a.start() : b.end()])) for a, b in zip(words, words[49:]))
+
+    pick = random.Random(7)
+    shared, footers = [prose(pick, size) for size in (8, 25, 50, 51, 75, 200)], lines(pick, 4)
+    restyle = [str, str.upper, lambda text: text.replace(" ", ",  ") + "!"]
+    rows = [(100, None), (101, ""), (None, shared[5])]
+    for doc_id in range(60):
+        inner, footer = (pick.choice(restyle)(pick.choice(texts)) for texts in (shared, footers))
+        rows.append((doc_id, f"{prose(pick, 30)} a{doc_id} {inner} z{doc_id}\n{footer}\nend{doc_id}"))
+    of_lines, of_passages = later_occurrences(rows, whole_lines, True), later_occurrences(rows, passages, False)
+    expected = [(row[0], without_spans(row[1], [*of_lines[row], *of_passages[row]])) for row in rows]
+    assert_same_rows(cut_rows(remove_repeated_units(documents(spark, rows))), expected)
+
+
 def test_repeated_lines_go_however_short(spark):
     docs = documents(spark, [(1, "Read more.\none\nA\n"), (2, "two\n\nread MORE\na\n"), (3, "three\n\nthree")])
     expected = [(1, b"Read more.\none\nA\n"), (2, b"two\n\n"), (3, b"three\n\n")]
@@ -184,6 +228,7 @@ def test_units_are_normalised_ranked_and_traced(spark):
     places = ["doc_id", "start", "end", "first_doc_id", "first_start"]
     assert as_rows(repeated_units(docs, min_bytes=5).select(*places)) == [(2, 0, 15, 1, 9)]
     assert as_rows(repeated_units(docs, min_bytes=5, rank="-doc_id").select(*places)) == [(1, 9, 26, 2, 0)]
+    assert as_rows(repeated_units(docs, passage_words=None, rank="nullif(doc_id, 1)").select("doc_id")) == [(1,)]
 
 
 def test_paragraphs_match_however_they_are_wrapped(spark):
