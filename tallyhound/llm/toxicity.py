@@ -37,6 +37,7 @@ _MARKED_EVIDENCE = 11
 # A compressible tail. Without it zstandard stores a short window as it is, and small gains would not show.
 _TAIL = bytes(32)
 _REMEMBERED_WINDOWS = 400_000
+_LEAST_TO_TRAIN = 128
 _RIDGE = 0.1
 
 
@@ -81,7 +82,7 @@ def fit_toxicity(
 
     The fit reads a ``labelled_sample`` of at most ``max_rows`` documents and ``max_bytes`` bytes. Short
     windows work best, because every ordinary word in a window adds noise to its gain. With labels of only
-    one kind all texts with words lean to that kind, and with none at all every text scores near 0.
+    one kind all texts with words lean to that kind, and with no labelled text every text scores near 0.
     """
     sample = labelled_sample(documents, labels, column, max_rows, max_bytes)
     toxic, ordinary = _training_texts(sample, window_words)
@@ -90,7 +91,10 @@ def fit_toxicity(
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """``(doc_id, score, predicted)`` for every row, repeated or not. Only the text enters the score."""
+    """``(doc_id, score, predicted)`` for every row, repeated or not. Only the text enters the score.
+
+    Null and empty texts score 0. A long text is scored whole, in memory proportional to its words. No rows give none.
+    """
     scored = documents.select("doc_id", model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
@@ -205,11 +209,12 @@ def _fragment_counts(windows: Counter) -> Counter:
 
 
 def _train_dictionary(texts: list[bytes], size: int) -> bytes:
+    """A trained dictionary of at most ``size`` bytes. A few words, which the trainer refuses, are their own."""
     whole = b"".join(texts)
-    if len(whole) <= size:
+    if len(whole) < _LEAST_TO_TRAIN:
         return whole
     # The trainer needs many samples, however few and long the texts are.
-    step = min(size // 16, 2048)
+    step = min(size // 16, len(whole) // 16, 2048)
     samples = [whole[start : start + step] for start in range(0, len(whole), step)]
     return zstandard.train_dictionary(size, samples, k=64, d=8, split_point=1.0, dict_id=1).as_bytes()
 

@@ -2,10 +2,12 @@
 
 import os
 import random
+import re
 import zlib
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from tallyhound.llm import queries
@@ -13,7 +15,7 @@ from tallyhound.llm.quality import OrdinalLoss, fit_quality, grade_documents, ha
 from tallyhound.llm.toxicity import drop_toxic, fit_toxicity, gain_meter, score_toxicity
 from tallyhound.llm.training import HELD_OUT, labelled_sample, minimise, sigmoid
 from tallyhound.tables import load_table
-from tests.helpers import as_rows, frame
+from tests.helpers import as_rows, assert_same_rows, frame
 from tests.llm.corpus import documents, prose
 
 # Made-up insults for the test.
@@ -40,6 +42,36 @@ def test_toxic_windows_compress_better_with_the_toxic_dictionary(toxicity):
     assert min(gain(word.encode()) for word in INSULTS) > max(map(gain, ordinary))
 
 
+def test_scores_equal_those_from_plain_compressor_calls(spark, toxicity):
+    def compressor(content: bytes) -> zstandard.ZstdCompressor:
+        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        search = {"window_log": 19, "hash_log": 17, "chain_log": 17, "search_log": 5, "min_match": 5}
+        lazily = zstandard.ZstdCompressionParameters(strategy=zstandard.STRATEGY_LAZY2, **search)
+        dictionary.precompute_compress(compression_params=lazily)
+        return zstandard.ZstdCompressor(dict_data=dictionary)
+
+    def score(text: str) -> float:
+        windows = [f" {word} ".encode() + bytes(32) for word in re.findall(r"\w+", text.lower())]
+        gains = [len(ordinary.compress(window)) - len(toxic.compress(window)) for window in windows]
+        size = min(len(gains), 200)
+        stretches = [gains[start : start + size] for start in range(len(gains) - size + 1)]
+        most = np.array([max(sum(gain >= least for gain in some) for some in stretches) for least in range(1, 8)])
+        return float(sigmoid(toxicity.weights @ [1, np.log(size), *np.log1p(most), *(10 * np.sqrt(most / size))]))
+
+    pick, toxic, ordinary = random.Random(6), compressor(toxicity.toxic), compressor(toxicity.ordinary)
+    rows = list(enumerate(make(pick, size).title() + "!" for make in (prose, insulting) for size in (1, 150, 700)))
+    scores = score_toxicity(documents(spark, rows), toxicity).select("doc_id", "score")
+    assert_same_rows(scores, [(doc_id, score(text)) for doc_id, text in rows])
+
+
+def test_models_fitted_on_no_documents_still_score(spark):
+    nothing, labels = documents(spark, []), frame(spark, [(1, 1), (2, 0)], "doc_id bigint, grade int")
+    docs, quality = documents(spark, [(1, "some words")]), fit_quality(nothing, labels)
+    assert score_toxicity(docs, fit_toxicity(nothing, labels, "grade")).first().predicted == 0
+    assert grade_documents(docs, quality, 1).first().expected_grade is None
+    assert grade_documents(nothing, quality, 1).isEmpty()
+
+
 def test_toxicity_of_odd_rows(spark, toxicity):
     pick = random.Random(3)
     long, rude = prose(pick, 100_000), insulting(pick, 80)
@@ -141,6 +173,11 @@ def test_quality_recovers_five_uneven_grades(spark):
     graded = grade_documents(docs, model, min_grade=3).toPandas().set_index("doc_id")
     assert len(graded) == 605 and graded.loc[700].equals(graded.loc[701])
     assert graded.expected_grade.between(0, 10).all() and graded.tail_probability.between(0, 1).all()
+    for doc_id, body in rows[:20]:
+        slots, values = hashed_features(body.encode(), len(model.weights))
+        chances = np.diff([0, *sigmoid(np.array(model.thresholds) - model.weights[slots] @ values), 1])
+        found = graded.loc[doc_id, ["expected_grade", "tail_probability"]].tolist()
+        assert found == pytest.approx([chances @ grades, chances[3:].sum()])
     unseen = graded.loc[list(range(500, 599))]
     truth = np.array(grades)[np.arange(500, 599) % 5]
     assert np.abs(unseen.expected_grade - truth).mean() < 0.8 and (unseen.kept == (truth >= 3)).mean() > 0.95
