@@ -78,6 +78,7 @@ def embedding_groups(
     other rows that a row links to. ``component_id`` is the smallest id that links reach, and ``kept`` says
     whether that is the row's own. Null ids rank last. A repeated row links to its repeats. Vectors link
     with nothing if they are null, empty or zero or hold a null or non-finite value, and never across lengths.
+    Other columns are not read, whatever their names, and no rows give no rows.
 
     The cells, of about ``cell_size`` vectors, are fitted on a sample of at most ``sample_values`` numbers.
     These and ``block_size``, a power of two, affect only speed.

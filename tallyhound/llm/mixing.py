@@ -39,6 +39,7 @@ def plan_mix(
 
     Null and empty texts have size 0 and are sampled like others, unless their whole source has no words.
     Repeated rows and rows without an id are each sampled in their own right. Equal seeds give equal rows.
+    A very long text is counted and taken whole, other columns are not read, and no documents give no rows.
     """
     require_columns(documents, ["source"], "the documents")
     values = list(weights.values() if isinstance(weights, Mapping) else weights)

@@ -147,7 +147,8 @@ def grade_documents(documents: DataFrame, model: QualityModel, min_grade: int, c
     """``(doc_id, expected_grade, tail_probability, kept)`` for every row, repeated or not.
 
     ``tail_probability`` is the chance of at least ``min_grade``. A row is kept unless that is below
-    ``confidence``, so a model that saw no ratings keeps everything.
+    ``confidence``, so a model that saw no ratings keeps everything. Null texts count as empty, and other columns are
+    not read. A long text is graded whole, in memory proportional to its words, and no rows give no rows.
     """
     merit = F.col("merit")
     tail = model.tail_probability(merit, min_grade)

@@ -56,6 +56,7 @@ def simhash_groups(
     ``component_id`` is its smallest ``doc_id``, and ``is_first`` marks the document that has it. Null ids
     rank last, and texts that share an id rank by edition. Null and empty texts have the fingerprint zero
     and link like any other. Repeated rows get the same result. ``pivots`` and ``shard_size`` affect only speed.
+    Other columns are not read, a long text is hashed whole in memory proportional to it, and no rows give no rows.
     """
 
     @F.arrow_udf("bigint")

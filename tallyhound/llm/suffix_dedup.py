@@ -78,7 +78,8 @@ def remove_repeated_substrings(documents: DataFrame, **settings: int) -> DataFra
     """Cut out the ``repeated_substrings``, and return what ``cut_spans`` does: one row for every input row.
 
     Null texts count as empty. Repeats within a document stay, and rows that share an id take nothing from
-    each other. Rows without an id cannot be ranked: they stay whole, and take nothing from others.
+    each other. Rows without an id cannot be ranked: they stay whole, and take nothing from others. A very long
+    text is searched whole, in pieces that go to many tasks, and no documents give no rows.
     """
     return cut_spans(documents, repeated_substrings(documents, **settings))
 

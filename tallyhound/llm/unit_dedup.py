@@ -184,6 +184,7 @@ def remove_repeated_units(documents: DataFrame, **settings: str | int | None) ->
     """Cut out the ``repeated_units``, and return what ``cut_spans`` does: one row for every input row.
 
     Null and empty texts have no units. Repeated rows are one document and are cut alike. Rows without an
-    id cannot be ranked: they stay whole, and take nothing from others.
+    id cannot be ranked: they stay whole, and take nothing from others. A text of any length is digested whole, in
+    memory proportional to its words, and no documents give no rows.
     """
     return cut_spans(documents, repeated_units(documents, **settings))

@@ -48,6 +48,7 @@ COLUMNS = {
 }
 _SCHEMA = schema_of(COLUMNS)
 _BLOCK_COLUMNS = ("http_head", "payload")
+_HEADER_COLUMNS = tuple(name for name in COLUMNS if name not in _BLOCK_COLUMNS)
 _COMPARISONS = {
     datasource.EqualTo: operator.eq,
     datasource.GreaterThan: operator.gt,
@@ -67,14 +68,15 @@ _BATCH_BYTES = 8 << 20
 def read_warc(
     spark: SparkSession,
     path: str,
-    columns: Sequence[str] = tuple(COLUMNS),
+    columns: Sequence[str] = _HEADER_COLUMNS,
     partition_bytes: int = _FILE_BYTES,
     *,
     where: Column | str = "true",
 ) -> DataFrame:
     """The given columns of every record in a file or below a folder; no rows if the folder has no archive.
 
-    Files are packed whole into partitions of at most ``partition_bytes``. Absent headers are null.
+    Files are packed whole into partitions of at most ``partition_bytes``. Absent headers are null. Records
+    are decoded only if ``columns`` asks for ``payload`` or ``http_head``, which by default it does not.
 
     ``where`` is a condition on these columns. What it asks of headers and file names is pushed into the reader,
     which then skips the other records undecoded. Filters on the returned rows are left to Spark.

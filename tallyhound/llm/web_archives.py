@@ -34,7 +34,8 @@ def archive_pages(
     and the others are revisits of it without a payload. Only digests are grouped to find them.
 
     Null html is empty, and a null URL is written as ``about:blank``. A page without an id is always a response.
-    Repeated rows each get a record, of the same kind. Other columns are ignored.
+    Repeated rows each get a record, of the same kind. Other columns are ignored. A page of any length is one
+    record, and no pages give archives without records.
     """
     require_columns(pages, ["page_id", "url", "html"], "the pages")
     payloads = pages.selectExpr("bigint(page_id) AS page_id", "url", "binary(coalesce(string(html), '')) AS payload")

@@ -94,3 +94,15 @@ def test_totals_equal_a_window(spark):
     with session_settings(spark, MANY_RANGES):
         found = as_rows(with_total_before(rows, "key", ["id"], "value", "before"))
     assert found == as_rows(rows.selectExpr("*", "sum(value) OVER (PARTITION BY key ORDER BY id) - value"))
+
+
+def test_copies_equal_those_of_a_sequential_sampler(spark):
+    with session_settings(spark, MANY_RANGES):
+        plan = plan_mix(frame(spark, uneven_corpus(), SCHEMA), (3, 1, 2), budget=1.5, seed=9)
+        rows = plan.selectExpr("*", "xxhash64(9, doc_id, edition) AS lot", "xxhash64(9, source) AS offset").collect()
+    reached, expected = {row.source: Fraction(row.offset % 10**12, 10**12) for row in rows}, []
+    for row in sorted(rows, key=lambda row: (row.size, row.lot)):
+        start = reached[row.source]
+        reached[row.source] += Fraction(row.target) / (row.source_size or 1)
+        expected.append((row.doc_id, row.source, math.floor(reached[row.source]) - math.floor(start)))
+    assert_same_rows([(row.doc_id, row.source, row.copies) for row in rows], expected)

@@ -10,7 +10,7 @@ from pyspark.sql import datasource
 from pyspark.sql.types import StructType
 
 from tallyhound.llm.warc_format import encode_record, read_records
-from tallyhound.llm.warc_source import WarcReader, read_warc, write_warc
+from tallyhound.llm.warc_source import COLUMNS, WarcReader, read_warc, write_warc
 from tallyhound.llm.web_archives import archive_pages, archived_pages
 from tests.helpers import as_rows, assert_same_rows, frame
 from tests.llm.corpus import with_clashing_columns
@@ -128,7 +128,7 @@ def test_pages_come_back_with_their_revisits(spark, tmp_path):
     pages += [(None, None, "hot" * 400), (40, "a\r\nWARC-Type: revisit", "z"), (41, "", "z"), pages[-1], pages[-2]]
     archive_pages(with_clashing_columns(frame(spark, pages, PAGES).repartition(3)), str(tmp_path))
     assert_same_rows(archived_pages(spark, str(tmp_path)), expected_records(pages))
-    revisits = read_warc(spark, str(tmp_path)).where("record_type = 'revisit'")
+    revisits = read_warc(spark, str(tmp_path), list(COLUMNS)).where("record_type = 'revisit'")
     assert as_rows(revisits.select("payload").distinct()) == [(b"",)]
 
 
