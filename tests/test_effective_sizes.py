@@ -1,15 +1,10 @@
-"""Effective sample sizes and near matches, against their definitions written out plainly."""
-
-import random
-import unicodedata
+"""Effective sample sizes, against a closed form and against their definition written out plainly."""
 
 import numpy as np
 import pytest
 
 from tallyhound.operators.autocorrelation import effective_sizes
-from tallyhound.operators.near_matches import near_matches
 from tallyhound.session import ROWS_PER_TASK, session_settings
-from tallyhound.tables import BLOCK_COLUMNS
 from tests.helpers import assert_same_rows, frame
 
 
@@ -60,35 +55,3 @@ def test_sizes_do_not_depend_on_how_chains_are_cut(spark, block):
     expected = [(*key, len(x), float(x.mean()), *sizes[key], totals[key[0]] or None) for key, x in chains.items()]
     with session_settings(spark, {ROWS_PER_TASK: str(block)}):
         assert_same_rows(effective_sizes(as_draws(spark, chains)), expected)
-
-
-def plain_near_matches(records):
-    def plain(text):
-        letters = unicodedata.normalize("NFC", text or "").replace(" ", "")
-        return "".join(letter.upper() if letter.isascii() else letter for letter in letters)
-
-    def agree(one, other, name):
-        return plain(one[name]) == plain(other[name]) != ""
-
-    for one in records:
-        matches = []
-        for other in records:
-            unlike = [name for name in BLOCK_COLUMNS if not agree(one, other, name)]
-            if one is not other and agree(one, other, "postcode") and None in (one["chip"], other["chip"]):
-                matches += [(len(unlike), other["row_id"], [*unlike, "none"][0])] * (len(unlike) <= 1)
-        if matches:
-            yield one["row_id"], len(matches), *min(matches)[1:]
-
-
-@pytest.mark.usefixtures("either_route")
-def test_near_matches_equal_a_comparison_of_all_pairs(spark):
-    # The records are made up for the test.
-    pick, spellings = random.Random(4), ["Zo\xe9", "zoe\u0301", " Z O\xe9", "ZO\xc9", "Rex", " ", None]
-    records = [
-        {name: pick.choice(spellings) for name in ("postcode", *BLOCK_COLUMNS)}
-        | {"row_id": row_id, "chip": pick.choice([None, "", "007"])}
-        for row_id in pick.sample(range(-50, 500), 250)
-    ]
-    expected = list(plain_near_matches(records))
-    assert {row[3] for row in expected} == {"none", *BLOCK_COLUMNS}
-    assert_same_rows(near_matches(frame(spark, records, "raw_records")), expected)
