@@ -4,6 +4,9 @@ Unit vectors with a cosine of at least t lie within squared distance 2 - 2t. Cut
 within that block's proportional share of it in at least one. A random rotation first spreads each vector
 evenly over the blocks. Each block is then range-joined in its own few dimensions, where a k-d tree prunes
 well. A candidate belongs to the first block that finds it, and is verified there on the original vectors.
+
+A vector visits many cells, and in most of them has no neighbour. So the cells are first joined on a few bytes of each
+vector, which bound its distances from below, and a whole vector is sent only where that leaves it a candidate.
 """
 
 from __future__ import annotations
@@ -29,6 +32,10 @@ from tallyhound.tables import require_columns
 # Rotated coordinates are whole multiples of 1 / _GRID. Block distances are then exact in floating point,
 # so all tasks agree on which block a pair belongs to.
 _GRID = 1 << 20
+# In the first join a block's coordinates are coarser by this factor, and fit 16 bits.
+_COARSE = 1 << 6
+# A sketch has four bits for each of some coordinates. Their 16 bins have this width, in sds of a coordinate.
+_SKETCH_BIN = 0.4
 _LEAF_SIZE = 192
 _ROWS_AT_ONCE = 2048
 _USABLE = "forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
@@ -50,6 +57,18 @@ class Subspaces:
         radius = math.sqrt((2 - 2 * self.threshold) / self.blocks(dimension))
         return (radius * _GRID + math.sqrt(self.block_size) + 1) ** 2
 
+    def bin_width(self, dimension: int) -> float:
+        """The width of a sketch's bins, in grid steps."""
+        return _SKETCH_BIN * _GRID / math.sqrt(self.blocks(dimension) * self.block_size)
+
+    def sketch(self, blocks: np.ndarray, dimension: int) -> np.ndarray:
+        """Two bins to a byte, for enough rotated coordinates that unrelated vectors are clearly too far apart."""
+        size = max(math.ceil(5 * (1 - self.threshold) * len(blocks)), 64 // self.block_size, 1)
+        coordinates = np.hstack(blocks[:size])
+        bins = np.clip(coordinates // self.bin_width(dimension) + 8, 0, 15).astype(np.uint8)
+        bins = np.pad(bins, ((0, 0), (0, bins.shape[1] % 2)))
+        return bins[:, ::2] << 4 | bins[:, 1::2]
+
     def rotate(self, vectors: np.ndarray) -> np.ndarray:
         """Unit vectors under random signs and a Hadamard transform, indexed by block, vector and coordinate."""
         count, dimension = vectors.shape
@@ -117,11 +136,59 @@ def _search(distinct: DataFrame, spaces: Subspaces, cell_size: int, sample_value
             for rows, vectors in _by_length(tile["vector"].combine_chunks()):
                 yield from _join_tile(tile.drop_columns("vector").take(rows), vectors, spaces).to_batches()
 
-    routed = checkpoint(distinct.withColumn("visits", visits("vector")))
-    placed = routed.selectExpr("*", "explode(visits) AS visit").selectExpr(
-        *distinct.columns, "shiftright(visit, 1) AS cell", "visit % 2 = 1 AS is_home"
-    )
-    return deal_tiles(placed, 4 * cell_size).mapInArrow(join_blocks, "node binary, root binary, n_links bigint")
+    @F.arrow_udf("struct<coarse: binary, sketch: binary>")
+    def briefs(vectors: pa.Array) -> pa.Array:
+        return _briefs(vectors, spaces)
+
+    def screen_blocks(batches: Batches) -> Batches:
+        for tile in tiles_of(batches):
+            for dimension in tile["dimension"].unique().to_pylist():
+                yield from _screen_tile(tile.filter(pc.field("dimension") == dimension), dimension, spaces).to_batches()
+
+    def by_cell(rows: DataFrame, visited: str, *columns: str) -> DataFrame:
+        places = "shiftright(visit, 1) AS cell", "visit % 2 = 1 AS is_home"
+        placed = rows.selectExpr("*", f"explode({visited}) AS visit").selectExpr(*columns, *places)
+        return deal_tiles(placed, 4 * cell_size)
+
+    routed = checkpoint(distinct.withColumns({"visits": visits("vector"), "brief": briefs("vector")}))
+    routed, width = routed.withColumn("tag", F.xxhash64("node")), 2 * spaces.block_size
+    point = f"substring(brief.coarse, int(shiftright(visit, 33)) * {width} + 1, {width})"
+    brief = "tag AS node", "size(vector) AS dimension", f"concat(brief.sketch, {point}) AS brief"
+    passed = by_cell(routed, "visits", *brief).mapInArrow(screen_blocks, "tag bigint, visit bigint")
+    open_visits = passed.groupBy("tag").agg(F.collect_set("visit").alias("open_visits"))
+    suspects = checkpoint(lookup(routed.drop("brief"), open_visits, ["tag"], spread_by=["node"]))
+    tiles = by_cell(suspects, "array_intersect(visits, open_visits)", *distinct.columns)
+    return tiles.mapInArrow(join_blocks, "node binary, root binary, n_links bigint")
+
+
+def _briefs(vectors: pa.Array, spaces: Subspaces) -> pa.Array:
+    """For each vector, the ``coarse`` coordinates of all its blocks, and its ``sketch``."""
+    briefs = [None] * len(vectors)
+    for rows, matrix in _by_length(vectors):
+        blocks = spaces.rotate(matrix)
+        coarse = np.rint(np.hstack(blocks) / _COARSE).astype("<i2")
+        for row, points, sketch in zip(rows, coarse, spaces.sketch(blocks, matrix.shape[1])):
+            briefs[row] = points.tobytes(), sketch.tobytes()
+    return pa.array(briefs, pa.struct({"coarse": pa.binary(), "sketch": pa.binary()}))
+
+
+def _screen_tile(tile: pa.Table, dimension: int, spaces: Subspaces) -> pa.Table:
+    """The visits that have a neighbour in this block which their sketches do not prove to be too far away."""
+    briefs = np.frombuffer(b"".join(tile["brief"].to_numpy()), np.uint8).reshape(len(tile), -1)
+    sketches, points = np.split(briefs, [-2 * spaces.block_size], axis=1)
+    bins = np.hstack([sketches >> 4, sketches & 15]).astype(np.int8)
+    is_home, sides, is_open = tile["is_home"].to_numpy(), tile["side"].to_numpy(), np.zeros(len(tile), bool)
+    # Both limits are widened by all that rounding can add.
+    budget = (math.sqrt(spaces.budget(dimension)) / _COARSE + math.sqrt(spaces.block_size) + 1) ** 2
+    reach = (math.sqrt(2 - 2 * spaces.threshold) * _GRID + math.sqrt(bins.shape[1]) + 1) / spaces.bin_width(dimension)
+    for left, right in _range_join(points.copy().view("<i2").astype(np.float64), np.flatnonzero(is_home), budget):
+        matters = meet_here(sides, left, right) & ((left < right) | ~is_home[right]) & ~(is_open[left] & is_open[right])
+        left, right = left[matters], right[matters]
+        for start in range(0, len(left), _ROWS_AT_ONCE):
+            pairs = np.stack([left[start : start + _ROWS_AT_ONCE], right[start : start + _ROWS_AT_ONCE]])
+            bins_between = np.maximum(np.abs(bins[pairs[0]] - bins[pairs[1]]) - 1, 0).astype(np.float32)
+            is_open[pairs[:, np.einsum("ij,ij->i", bins_between, bins_between) <= reach**2]] = True
+    return pa.table({"tag": tile["node"], "visit": tile["cell"].to_numpy() << 1 | is_home}).filter(is_open)
 
 
 def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

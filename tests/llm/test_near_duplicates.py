@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyhound.llm import queries
+from tallyhound.llm import embedding_dedup
 from tallyhound.llm.cell_tree import CellTree
 from tallyhound.llm.embedding_dedup import Subspaces, embedding_groups
 from tallyhound.llm.simhash import drop_near_duplicates, link_fingerprints, pivot_survivors, simhash_groups
@@ -162,3 +163,23 @@ def test_embeddings_beyond_single_precision_and_none_at_all(spark):
     extremes = frame(spark, [(1, [1e300, 2e300]), (2, [1e-300, 2e-300]), (3, [2.0, -1.0])], schema)
     assert as_rows(embedding_groups(extremes)) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
     assert embedding_groups(frame(spark, [], schema)).count() == 0
+
+
+@pytest.mark.parametrize("dimension", [64, 768])
+def test_only_vectors_with_a_close_neighbour_travel_whole(spark, monkeypatch, dimension):
+    generator, whole, deal_tiles = np.random.default_rng(dimension), [], embedding_dedup.deal_tiles
+    vectors = generator.standard_normal((600, dimension))
+    for row, cosine in zip(range(0, 40, 2), [0.950001, 0.949999] * 10):
+        own, across = np.linalg.qr(vectors[row : row + 2].T)[0].T
+        vectors[row : row + 2] = own, cosine * own + (1 - cosine**2) ** 0.5 * across
+
+    def watched(items, size):
+        if "vector" in items.columns:
+            whole.append(items.select("node").distinct().count())
+        return deal_tiles(items, size)
+
+    monkeypatch.setattr(embedding_dedup, "deal_tiles", watched)
+    table = frame(spark, enumerate(vectors.tolist()), "vec_id bigint, embedding array<double>")
+    linked = embedding_groups(table, cell_size=200).where("n_links > 0")
+    assert sorted(row.vec_id for row in linked.collect()) == [row for row in range(40) if row % 4 < 2]
+    assert whole == [40]
