@@ -93,5 +93,11 @@ def test_a_good_fit_passes_and_one_that_is_too_sure_is_flagged(spark, tmp_path,
     fit = load_model(spark, str(tmp_path))
     astray = replace(fit, estimates=fit.estimates + np.append(np.full(4, 0.4), np.zeros(5)), hessian=4 * fit.hessian)
     write_text(spark, str(tmp_path), MODEL_FILE, astray.to_json())
-    verdict = estimation.check_approximation(spark, str(tmp_path), Sampling(chains=1)).first()
-    assert verdict.tail_index > 0.7 and not verdict.reliable and "not reliable" in caplog.text
+    flagged = estimation.check_approximation(spark, str(tmp_path), Sampling(chains=1)).first()
+    assert flagged.tail_index > 0.7 and not flagged.reliable and "not reliable" in caplog.text
+
+
+def test_without_counts_the_draws_are_the_prior_and_weigh_alike(spark, empty_dir):
+    check = estimation.fit_approximation_check(spark, empty_dir).toPandas()
+    assert len(check) == 5400 and set(check.n_cells) == set(check.total) == {0}
+    assert check.log_ratio.abs().max() < 1e-3 and check.effective_draws.min() == pytest.approx(5400)
