@@ -7,7 +7,8 @@ import pytest
 
 from tallyhound.cli import main
 from tallyhound.plans.profiling_sql import BIRTH_MONTH_CHECK
-from tests.helpers import assert_matches_sql, exported_lines, run_sql
+from tallyhound.tables import RELEASE_FIELDS
+from tests.helpers import as_rows, assert_matches_sql, exported_lines, run_sql
 
 
 @pytest.fixture
@@ -48,6 +49,39 @@ def test_csv_with_headings_of_its_own(run, tmp_path):
     assert exported == ["row_id,Pet.name,Chip 1,ALT,Town,STATUS", "2,Rex,007,,P,Dead"]
 
 
+def test_untidy_deliveries_are_pooled_and_searched_for_near_matches(spark, run, tmp_path):
+    # The records are made up for the test.
+    header = "name3,birth_month,breed,sex,chip,chip2,postcode,status"
+    (tmp_path / "a.csv").write_bytes(f"{header}\nREX,2020-01,Pug,M,007,,QB1 1AA,Dead\r\n".encode())
+    (tmp_path / "b.csv").write_bytes(f"{header}\r\nrex,2020-01,Pug,F,,,qb11aa\r\n".encode())
+    run("pool --input {out}/*.csv")
+    run("near-matches --records {out}/records")
+    assert as_rows(spark.read.parquet(str(tmp_path / "records")).select("status")) == [("Dead",), (None,)]
+    assert as_rows(spark.read.parquet(str(tmp_path / "near_matches"))) == [(1, 1, 2, "sex"), (2, 1, 1, "sex")]
+
+
+def test_a_release_is_profiled_alike_with_and_without_quotes(spark, run, tmp_path):
+    # The record is made up for the test.
+    rows = [list(RELEASE_FIELDS), ["A", "QB", "Pug", "N", "F", "Alive", "Y", "2.5", "NA", "NA"]]
+    for quote, option in (("", ""), ('"', "--quoted")):
+        (tmp_path / "release.tsv").write_text("\n".join("\t".join(quote + x + quote for x in row) for row in rows))
+        run(f"demographics --input {{out}}/release.tsv {option}")
+        assert as_rows(spark.read.parquet(str(tmp_path / "demographics"))) == [("QB", 1, 1, 2.5, 1, 0, 1, 1, "Pug")]
+    run("ingest release --quoted --input {out}/release.tsv")
+    assert dict(spark.read.parquet(str(tmp_path / "records")).dtypes) == RELEASE_FIELDS
+
+
+def test_from_wide_draws_to_reports_and_effective_sizes(spark, run, tmp_path):
+    (tmp_path / "draws.csv").write_text('"N","N_i[1]"\n' + "".join(f"{10 * n},{n}\n" for n in (1, 3, 2, 6)))
+    lookups = "--humans {data}/area_humans.parquet --estimates {data}/area_estimates.parquet"
+    run("report-csv --input {out}/draws.csv --records {data}/released_records.parquet " + lookups)
+    run("effective-sizes --draws {out}/draws")
+    for name in ("parameters", "effective_sizes"):
+        means = spark.read.parquet(str(tmp_path / name)).select("parameter", "mean")
+        assert as_rows(means) == [("N", 30), ("N_i[1]", 3)]
+    assert spark.read.parquet(str(tmp_path / "figures" / "total_dot_bins")).where("bin = 1").first().bin_lower == 10
+
+
 def test_phases_can_end_early(run, tmp_path):
     run("dedup-phases --records {data}/raw_records.parquet --last-phase 1")
     assert sorted(path.name for path in tmp_path.iterdir()) == ["_matches", "phase_1", "phase_losses"]
