@@ -15,7 +15,6 @@ crowded postcode is seldom read.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -24,12 +23,13 @@ from pyspark.sql import functions as F
 from tallyhound.functions.fields import DEAD
 from tallyhound.operators import dedup
 from tallyhound.operators.merging import keep_first, merge_records
+from tallyhound.sources.changelog import ChangeLogTable
 from tallyhound.storage import checkpoint
 
 FILED_UNDER = ("place", "kind", "block")
 ENTRY_KEY = ("anchor", *FILED_UNDER)
-# Gives the stored entries that are filed under any of some rows.
-Find = Callable[[DataFrame], DataFrame]
+# Naming the kinds that can survive lets a scan skip the others.
+IS_SURVIVOR = "kind IN ('hosted', 'apart') AND survives"
 
 
 def first_entries(rows: DataFrame) -> DataFrame:
@@ -38,21 +38,21 @@ def first_entries(rows: DataFrame) -> DataFrame:
     return _together(_by_component(members), _by_postcode(animals))
 
 
-def revised_entries(rows: DataFrame, find: Find) -> tuple[DataFrame, DataFrame]:
+def revised_entries(rows: DataFrame, store: ChangeLogTable) -> tuple[DataFrame, DataFrame]:
     """The stored entries on which further match rows have a bearing, and the entries that take their place."""
     columns = [*rows.columns, "anchor"]
-    touched = _filed(_touched_components(rows, find), "member", "component")
-    old_members = find(touched).selectExpr(*columns, "place AS component")
+    touched = _touched_components(rows, store)
+    old_members = _fetch(store, touched, "member", "component").selectExpr(*columns, "place AS component")
     old_animals = _merge_members(old_members)
     members, animals = _link(old_members.select(rows.columns).unionByName(rows))
 
     states = checkpoint(_together(old_animals.selectExpr("*", "true AS was"), animals.selectExpr("*", "false AS was")))
     old_animals, animals = (states.where(condition).select(columns) for condition in ("was", "NOT was"))
-    hosted = find(_filed(states, "hosted", "postcode"))
+    hosted = _fetch(store, states, "hosted", "postcode")
     hosts = hosted.where("survives AND chip IS NOT NULL").select("row_id", *dedup.LOCALITY, "survives")
     fates = _together(hosts, states.select("row_id", *dedup.LOCALITY, "was")).groupBy(*dedup.LOCALITY, "row_id")
     vacated = fates.agg(F.expr("bool_or(survives) AND every(was) AS has_gone")).where("has_gone")
-    neighbours = hosted.unionByName(find(_filed(vacated, "apart", "postcode")))
+    neighbours = hosted.unionByName(_fetch(store, vacated, "apart", "postcode"))
 
     # An animal that is not among the hosted must be filed apart, so its entry is known without being read.
     as_apart = _filed(old_animals, "apart", "postcode").selectExpr("*", "true AS survives", "status AS final_status")
@@ -71,10 +71,15 @@ def _filed(rows: DataFrame, kind: str, place: str) -> DataFrame:
     return rows.selectExpr("*", f"'{kind}' AS kind", f"{place} AS place")
 
 
-def _touched_components(rows: DataFrame, find: Find) -> DataFrame:
+def _fetch(store: ChangeLogTable, rows: DataFrame, kind: str, place: str) -> DataFrame:
+    """The entries of one kind at the rows' places. Each kind is fetched once, so no delivery reads the store twice."""
+    return store.find(_filed(rows, kind, place), group=kind)
+
+
+def _touched_components(rows: DataFrame, store: ChangeLogTable) -> DataFrame:
     anchors = "explode(array_compact(array(anchor, concat(chip2, 'c')))) AS anchor"
     named = dedup.with_anchor(rows).selectExpr("block", anchors)
-    labels = find(_filed(named.where("endswith(anchor, 'c')"), "label", "anchor")).select(*dedup.ANCHOR, "component")
+    labels = _fetch(store, named.where("endswith(anchor, 'c')"), "label", "anchor").select(*dedup.ANCHOR, "component")
     return _together(named, labels).groupBy(*dedup.ANCHOR).agg(F.expr("coalesce(max(component), anchor) AS component"))
 
 

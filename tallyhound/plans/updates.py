@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhound.operators.incremental import ENTRY_KEY, FILED_UNDER, first_entries, revised_entries
+from tallyhound.operators.incremental import ENTRY_KEY, FILED_UNDER, IS_SURVIVOR, first_entries, revised_entries
 from tallyhound.operators.match_rows import DedupSpec, match_rows
 from tallyhound.operators.merging import keep_first
 from tallyhound.operators.registry import ANIMAL_KEY, pooled_animals, registry_changes, with_outcome
@@ -58,7 +58,8 @@ class IncrementalDedup:
 
     @property
     def _table(self) -> ChangeLogTable:
-        return ChangeLogTable(self.spark, subfolder(self.folder, "entries"), ENTRY_KEY, found_by=FILED_UNDER)
+        folder = subfolder(self.folder, "entries")
+        return ChangeLogTable(self.spark, folder, ENTRY_KEY, found_by=FILED_UNDER, grouped_by="kind")
 
     def load(self, records: DataFrame) -> None:
         """Deduplicate pooled records into a new store. It does nothing if the store exists."""
@@ -72,11 +73,11 @@ class IncrementalDedup:
         """
         feed = match_rows(delivery, DedupSpec(row_id="feed_id"), carry=["provider"])
         incoming = _with_source(feed, from_feed=True).withColumn("is_sparse", F.lit(True))
-        self._table.commit(_differences(*revised_entries(incoming, self._table.find), ENTRY_KEY))
+        self._table.commit(_differences(*revised_entries(incoming, self._table), ENTRY_KEY))
 
     def read(self) -> DataFrame:
         """The survivors. ``source`` is 'raw' or 'feed', and ``source_id`` the record's id there."""
-        survivors = self._table.read().where("survives").withColumn("status", F.col("final_status"))
+        survivors = self._table.read().where(IS_SURVIVOR).withColumn("status", F.col("final_status"))
         source = "if(row_id.from_feed, 'feed', 'raw') AS source"
         return survivors.selectExpr(source, "row_id.id AS source_id", *CORE_OF_MATCH_ROW)
 

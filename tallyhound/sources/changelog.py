@@ -70,6 +70,9 @@ class ChangeLogTable:
     ones once these are several and come to ``compact_share`` of its bytes. So small deliveries merge among
     themselves, their number stays logarithmic, and the snapshot is rewritten only when much of it has changed.
 
+    ``grouped_by`` names one of ``found_by`` that takes few values. Each value's rows lie together in every file, so
+    a scan that filters on it skips the pages of the others, however many keys it wants.
+
     A version counts only once its marker is written, so a stop during a write leaves the previous one readable.
     Rows in folders that the last two markers do not name are no longer needed. There can be one writer at a time.
     """
@@ -79,6 +82,7 @@ class ChangeLogTable:
     keys: Sequence[str]
     found_by: Sequence[str] | None = None
     compact_share: float = 0.5
+    grouped_by: str | None = None
 
     def next_version(self, before: int | None = None) -> int:
         """The number after the latest finished version, or after the latest before one; 0 if there is none."""
@@ -96,8 +100,11 @@ class ChangeLogTable:
             rows = untouched.unionByName(self._latest(self._scan(marker, changes), len(changes)))
         return rows.where(f"NOT {DELETED}").drop(DELETED, _VERSION, _HASH)
 
-    def find(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows of ``read`` that equal a wanted row in ``found_by``, null being equal to null. They are stored."""
+    def find(self, wanted: DataFrame, before: int | None = None, *, group: str | None = None) -> DataFrame:
+        """The rows of ``read`` that equal a wanted row in ``found_by``, null being equal to null. They are stored.
+
+        With a ``group``, only the rows that have this value of ``grouped_by`` are searched.
+        """
         marker, names = self._finished_marker(before), self.found_by or self.keys
         typed = [F.col(quoted(name)).cast(marker.fields[name].dataType.simpleString()) for name in names]
         wanted = checkpoint(wanted.select(*typed).distinct())
@@ -106,6 +113,8 @@ class ChangeLogTable:
         rows = self._scan(marker, list(marker.folders))
         if not hashes:
             return rows.limit(0).drop(DELETED, _VERSION, _HASH)
+        if group is not None:
+            rows = rows.where(F.col(quoted(self.grouped_by)) == group)
         if len(hashes) <= most:
             rows = rows.where(_is_among(sorted(hashes)))
         with session_settings(self.spark, {"spark.sql.parquet.pushdown.inFilterThreshold": str(_HASHES_PER_LIST)}):
@@ -147,8 +156,12 @@ class ChangeLogTable:
     def _add_folder(self, marker: _Marker, name: str, rows: DataFrame) -> None:
         # Hashes are even, so their leading bits cut ranges without a sample. Rebalancing splits a hot one.
         of_range = F.shiftright(_HASH, 61 - shuffle_partitions(self.spark).bit_length())
-        ordered = rows.withColumn("_range", of_range).hint("rebalance", "_range").sortWithinPartitions(_HASH)
-        writer = ordered.drop("_range").write.options(**_PAGE_LAYOUT | (_BLOOM_FILTER if marker.folders else {}))
+        order, options = [_HASH], _PAGE_LAYOUT | (_BLOOM_FILTER if marker.folders else {})
+        if self.grouped_by:
+            order.insert(0, quoted(self.grouped_by))
+            options[f"parquet.column.statistics.enabled#{self.grouped_by}"] = True
+        ordered = rows.withColumn("_range", of_range).hint("rebalance", "_range").sortWithinPartitions(*order)
+        writer = ordered.drop("_range").write.options(**options)
         marker.folders[name] = stored_bytes(self.spark, write_output(self.spark, self.folder, name, writer.parquet))
 
     def _scan(self, marker: _Marker, names: Sequence[str]) -> DataFrame:

@@ -28,10 +28,10 @@ def counting_reads(spark, monkeypatch):
     def bytes_read():
         return sum(files.getBytesRead() for files in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
 
-    def counted_find(table, wanted):
+    def counted_find(table, wanted, **options):
         wanted = frame(spark, wanted.toArrow().to_pylist(), wanted.schema.toDDL())
         before = bytes_read()
-        found = find(table, wanted)
+        found = find(table, wanted, **options)
         seen.bytes += bytes_read() - before
         seen.rows += found.count()
         return found
@@ -166,6 +166,17 @@ def test_a_thousand_records_read_and_write_a_small_share_of_the_store(spark, tmp
     assert store.read().where("status = 'Dead'").count() == 1000
 
 
+def test_a_delivery_with_too_many_keys_to_push_reads_the_store_about_once(spark, tmp_path, monkeypatch):
+    store = updates.IncrementalDedup(spark, str(tmp_path))
+    store.load(many_records(spark.range(100_000), "row_id", "Alive"))
+    loaded = size_of(tmp_path)
+    with counting_reads(spark, monkeypatch) as read:
+        store.merge(many_records(spark.range(1, 100_000, 10), "feed_id", "Dead"))
+
+    assert 0.5 * loaded < read.bytes < 1.25 * loaded
+    assert store.read().where("status = 'Dead'").count() == 10_000
+
+
 def test_a_record_in_a_crowded_block_redoes_only_its_own_chips_and_hosts(spark, tmp_path, monkeypatch):
     crowd = [{"row_id": number, "chip": f"x{number}", "postcode": "office"} for number in range(10, 500)]
     pooled = [
