@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
@@ -19,26 +20,32 @@ from tallyhound.tables import BLOCK_COLUMNS, FEED_FIELDS, schema_of
 LATE_AFTER_HOURS = 24
 
 
-@dataclass(frozen=True)
-class FeedJob(StreamingJob):
-    """A job on Parquet files of feed records.
+def thin_repeats(feed: DataFrame) -> DataFrame:
+    """Drop each row whose ``feed_id`` its task has just passed on, in the same Arrow batch or the one before.
 
-    Set ``absorb_floods`` if a stuck sender may fill much of a batch with one record. It costs a second shuffle
-    and twice the state for ids, and is fixed at the first start.
+    A stuck sender may fill much of a delivery with one record, and a stream's deduplication would shuffle all of
+    these to one task. This leaves about one for each task that read them, with no shuffle or state of its own.
     """
 
-    absorb_floods: bool = field(default=False, kw_only=True)
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        recent = pa.array([], pa.int64())
+        for batch in batches:
+            ids = batch["feed_id"].unique()
+            fresh, recent = ids.filter(pc.invert(pc.is_in(ids, recent))), ids
+            yield batch.take(pc.index_in(fresh, batch["feed_id"]))
+
+    return feed.mapInArrow(thin, feed.schema)
+
+
+class FeedJob(StreamingJob):
+    """A job on Parquet files of feed records."""
 
     def reader(self) -> DataStreamReader:
         return self.spark.readStream.format("parquet").schema(schema_of(FEED_FIELDS))
 
     def first_deliveries(self, feed: DataFrame) -> DataFrame:
         """Each ``feed_id`` once. Every id is remembered, so a repeat is caught however long it takes to come."""
-        if self.absorb_floods:
-            # Repeats are equal in every column, so only the task that read them can spread them out.
-            lanes = feed.withColumn("_lane", F.spark_partition_id())
-            feed = lanes.dropDuplicates(["feed_id", "_lane"]).drop("_lane")
-        return feed.dropDuplicates(["feed_id"])
+        return thin_repeats(feed).dropDuplicates(["feed_id"])
 
 
 class StoreOnce(FeedJob):

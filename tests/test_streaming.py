@@ -6,9 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhound.plans.reporting_sql import CHAIN_DIAGNOSTICS
+from tallyhound.session import session_settings
 from tallyhound.sources.changelog import ChangeLogTable
 from tallyhound.streaming.chains import ChainMonitor
-from tallyhound.streaming.feed import CurrentAnimals, DailyCompleteness, LivingCounts, StoreOnce
+from tallyhound.streaming.feed import CurrentAnimals, DailyCompleteness, LivingCounts, StoreOnce, thin_repeats
 from tallyhound.streaming.ingest import CsvIngest
 from tests.helpers import arrow_table, as_rows, assert_matches_sql
 
@@ -85,15 +86,15 @@ def test_feed_job_resumes_without_loss_or_double_count(spark, inbox, tmp_path, j
 @pytest.mark.parametrize("job_type", [StoreOnce, CurrentAnimals, DailyCompleteness])
 def test_a_flood_of_one_record_shrinks_before_it_meets_in_one_task(spark, inbox, tmp_path, job_type):
     columns, after_first, after_both = EXPECTED[job_type]
-    job = job_type(spark, str(tmp_path), absorb_floods=True)
+    job = job_type(spark, str(tmp_path))
     for name in "abcd":
         pq.write_table(arrow_table(FIRST_FILE + FIRST_FILE[:1] * 500, "record_feed"), inbox / f"{name}.parquet")
     queries = job.start(job.watch(str(inbox)))
     for query in queries:
         query.awaitTermination()
-    steps = [step for step in queries[0].lastProgress.stateOperators if step.operatorName == "dedupe"]
-    by_id, by_lane = (step.customMetrics["numDroppedDuplicateRows"] for step in steps)
-    assert by_lane >= 2000 and by_id < 10
+    progress = queries[0].lastProgress
+    (by_id,) = (step for step in progress.stateOperators if step.operatorName == "dedupe")
+    assert progress.numInputRows >= 2000 and by_id.customMetrics["numDroppedDuplicateRows"] < 10
     assert as_rows(job.read().select(columns)) == after_first
 
     forget_last_batch(tmp_path)
@@ -102,6 +103,14 @@ def test_a_flood_of_one_record_shrinks_before_it_meets_in_one_task(spark, inbox,
     assert as_rows(job.read().select(columns)) == after_both
 
 
+@pytest.mark.parametrize("flood", ["-1", "NULL"])
+def test_thinning_keeps_every_id_and_one_row_of_a_flood_for_each_task(spark, flood):
+    feed = spark.range(0, 3000, 1, 2).selectExpr(f"if(id % 3 = 0, {flood}, id) AS feed_id")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        ids = [row.feed_id for row in thin_repeats(feed).collect()]
+    assert set(ids) == {row.feed_id for row in feed.collect()} and len(ids) == 2000 + 2
+
+
 def test_living_counts_survive_a_stop_between_their_two_tables(spark, inbox, tmp_path, monkeypatch):
     for name, rows in (("1", FIRST_FILE), ("2", SECOND_FILE)):
         pq.write_table(arrow_table(rows, "record_feed"), inbox / f"{name}.parquet")
