@@ -18,6 +18,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+        # A job has many short stages that share generated code. One class loader and a larger cache compile it once.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "1000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return SparkSession.builder.appName("tallyhound").config(map=defaults | dict(settings or {})).getOrCreate()
 
