@@ -9,6 +9,7 @@ So rows that repeat both get the same findings, and what was found in one text i
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -16,7 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhound.operators.joins import lookup
-from tallyhound.tables import require_columns
+from tallyhound.operators.row_bitmaps import address_of, has_addresses, keep_addressed
+from tallyhound.session import shuffle_partitions
+from tallyhound.tables import require_columns, scratch_table
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -52,9 +55,29 @@ def attach(documents: DataFrame, findings: DataFrame, how: str = "left") -> Data
     return lookup(packed(documents), findings, KEY, how, spread_by=KEY)
 
 
-def attach_lists(documents: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """As ``attach``, for findings that grow with the texts and so are never broadcast. Null ids find nothing.
+def attach_lists(
+    documents: DataFrame, findings: DataFrame, how: str = "left", *, entries_per_task: int = 1 << 20
+) -> DataFrame:
+    """As a left or inner ``attach``, for lists that grow with the texts and are never broadcast. Null ids find nothing.
 
-    The texts are shuffled once, and stream past each partition's findings without being sorted.
+    Texts stream past each partition's findings without being sorted. The findings cannot spill, so there are enough
+    partitions for each to hold about ``entries_per_task`` rows and list entries at most. If the documents are a
+    Parquet scan, only the texts that have findings are shuffled.
     """
-    return packed(documents).join(findings.hint("shuffle_hash"), list(KEY), how)
+    findings, rows, others = scratch_table(findings, "findings"), packed(documents), None
+    if has_addresses(rows):
+        rows, others = _split_by_findings(rows, findings)
+    sizes = [f"size({name})" for name, kind in findings.dtypes if kind.startswith("array")]
+    entries = findings.selectExpr(f"coalesce(sum({' + '.join(['1L', *sizes])}), 0)").first()[0]
+    if (tasks := math.ceil(entries / entries_per_task)) > shuffle_partitions(documents.sparkSession):
+        rows, findings = rows.repartition(tasks, *KEY), findings.repartition(tasks, *KEY)
+    joined = rows.join(findings.hint("shuffle_hash"), list(KEY), how)
+    return joined if how == "inner" or others is None else joined.unionByName(others, allowMissingColumns=True)
+
+
+def _split_by_findings(rows: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ids have findings, and the others. Only ids and addresses are shuffled to tell them apart."""
+    found = findings.selectExpr("doc_id", "true AS is_found").distinct()
+    ids = rows.select("doc_id", address_of(rows).alias("address")).join(found.hint("merge"), "doc_id", "left")
+    marked = keep_addressed(rows, ids.selectExpr("address", "struct(is_found IS TRUE AS is_found) AS mark"), "mark")
+    return marked.where("mark.is_found").drop("mark"), marked.where("NOT mark.is_found").drop("mark")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhound.llm.documents import KEY, attach_lists
-from tallyhound.tables import scratch_table
 
 _IN_ORDER = "PARTITION BY doc_id, edition ORDER BY start, end ROWS BETWEEN UNBOUNDED PRECEDING AND"
 # The outer transform only gives the bytes a name, so that the text is converted once and not once per span.
@@ -22,7 +21,7 @@ def cut_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
     ``document`` is the row as it came. ``spans`` lists the maximal removed runs as zero-based, half-open
     offsets into its UTF-8 bytes, and ``n_removed`` is their total length. ``kept`` holds the other bytes.
     """
-    merged = attach_lists(documents, scratch_table(_maximal_runs(spans), "runs"))
+    merged = attach_lists(documents, _maximal_runs(spans))
     return merged.selectExpr(
         "doc_id",
         "document",

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tallyhound.llm.documents import KEY, KEY_SCHEMA, Batches, bodies, rows_of
+from tallyhound.llm.documents import BODY, KEY, KEY_SCHEMA, Batches, attach_lists, bodies, rows_of
 from tallyhound.llm.spans import cut_spans, numbered_runs
 from tallyhound.llm.words import PUNCTUATION, hashes_of, rolling_hashes, sliding_minima
 from tallyhound.operators.joins import skew_join, with_group_aggregate
@@ -149,7 +149,7 @@ def _seeds(units: DataFrame, repeats: DataFrame) -> DataFrame:
     open_runs = sides.where("open_before OR open_after").groupBy(*_DIGEST).agg(*either)
     found = skew_join(units.where("is_passage"), open_runs.hint("merge"), _DIGEST, spread_by=["doc_id", "start"])
     seeds = F.expr("collect_set(struct(start, open_before, open_after)) AS seeds")
-    return scratch_table(found.groupBy(*KEY).agg(F.min("rank").alias("rank"), seeds), "passage-seeds")
+    return found.groupBy(*KEY).agg(F.min("rank").alias("rank"), seeds)
 
 
 def repeated_units(
@@ -175,8 +175,8 @@ def repeated_units(
         return _later(units).select(*columns)
 
     repeats = scratch_table(_later(units), "repeated-units")
-    seeded = bodies(documents).join(_seeds(units, repeats).hint("shuffle_hash"), list(KEY))
-    ends = _later(_digested(seeded, _slid_runs, passage_words))
+    seeded = attach_lists(documents, _seeds(units, repeats), "inner").select(*_OWNER, "document.text", "seeds")
+    ends = _later(_digested(seeded.selectExpr(*_OWNER, f"{BODY} AS body", "seeds"), _slid_runs, passage_words))
     return repeats.select(*columns).unionByName(ends.select(*columns))
 
 
