@@ -35,6 +35,7 @@ _SPAN = np.dtype([("doc_id", "<i8"), ("edition", "<i4"), ("start", "<i4"), ("end
 _ANCHOR_SLOTS = 1 << 22
 # An anchor is hot if a sample shows it this often. The sample is sized so that this means a quarter of a shard.
 _HOT_SIGHTINGS = 32
+_SAMPLED_STRETCH = 256
 _PIECES_AT_ONCE = 8192
 _SHARDS_PER_TASK = 4
 
@@ -85,13 +86,19 @@ def remove_repeated_substrings(documents: DataFrame, **settings: int) -> DataFra
 
 
 def _hot_anchors(texts: DataFrame, cutter: Cutter, shard_pieces: int) -> np.ndarray:
-    """A bitmap of fixed size that marks the anchors which would crowd a shard. It decides routes, not results."""
+    """A bitmap of fixed size that marks the anchors which would crowd a shard. It decides routes, not results.
+
+    Short stretches are sampled from all texts, so an anchor is seen even if one huge document alone makes it hot.
+    """
 
     def sightings(batches: Batches) -> Batches:
         for pieces in cutter.cut(rows_of(batches)):
             yield pa.record_batch({"slot": (cutter.anchors(pieces) % _ANCHOR_SLOTS).astype(np.int32)})
 
-    sample = texts.where(f"pmod(xxhash64(doc_id), {max(shard_pieces // 4 // _HOT_SIGHTINGS, 1)}) = 0")
+    is_drawn = f"pmod(xxhash64(doc_id, start), {max(shard_pieces // 4 // _HOT_SIGHTINGS, 1)}) = 0"
+    starts = f"filter(sequence(1, greatest(length(body), 1), {_SAMPLED_STRETCH}), start -> {is_drawn})"
+    stretch = f"substring(body, start, {_SAMPLED_STRETCH + cutter.length - 1})"
+    sample = texts.selectExpr(*KEY, f"explode(transform({starts}, start -> {stretch})) AS body")
     hot = sample.mapInArrow(sightings, "slot int").groupBy("slot").count().where(f"count >= {_HOT_SIGHTINGS}")
     bitmap = np.zeros(_ANCHOR_SLOTS // 64, np.int64)
     for word, bits in hot.groupBy(F.expr("slot div 64")).agg(F.expr("bit_or(shiftleft(1L, slot % 64))")).collect():

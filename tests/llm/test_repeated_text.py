@@ -10,10 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tallyhound.llm.documents import bodies
 from tallyhound.llm.line_chunks import chunks_of, remove_repeated_chunks
 from tallyhound.llm.spans import rewritten
 from tallyhound.llm.suffix_array import sorted_buckets
-from tallyhound.llm.suffix_dedup import remove_repeated_substrings
+from tallyhound.llm.suffix_dedup import _hot_anchors, remove_repeated_substrings
+from tallyhound.llm.suffix_pieces import Cutter
 from tallyhound.llm.unit_dedup import normalised_words, remove_repeated_units, repeated_units
 from tests.helpers import as_rows, assert_same_rows
 from tests.llm.corpus import documents, lines, prose, without_spans
@@ -92,6 +94,18 @@ def test_suffix_dedup_equals_brute_force(spark, options):
     assert_same_rows(cut_rows(remove_repeated_substrings(documents(spark, rows), **options)), expected)
 
 
+@pytest.mark.parametrize("doc_id", [1, 2, 3])
+def test_anchors_that_one_huge_document_makes_hot_are_seen(spark, doc_id):
+    def has_hot_anchor(text: str) -> bool:
+        texts = bodies(documents(spark, [(doc_id, text), (8, None), (9, "")]))
+        return _hot_anchors(texts, Cutter(50, 16), shard_pieces=12_800).any()
+
+    pick = random.Random(doc_id)
+    refrain = prose(pick, 10)
+    assert has_hot_anchor("".join(f"{refrain} {number}\n" for number in range(12_800)))
+    assert not has_hot_anchor(prose(pick, 100_000))
+
+
 def line_chunks(body: bytes):
     return ((start, end + 1, body[start:end]) for start, end in chunks_of(body, 2, 1 / 3, 1))
 
