@@ -34,7 +34,7 @@ from tallyhound.sources.lines import LineLayout, read_lines
 from tallyhound.sources.standard_csv import pool_csv, store_quoted_release
 from tallyhound.storage import releasing_scratch
 from tallyhound.streaming.chains import ChainMonitor
-from tallyhound.streaming.feed import CurrentAnimals, DailyCompleteness, LivingCounts, StoreOnce
+from tallyhound.streaming.feed import CurrentAnimals, CurrentDedup, DailyCompleteness, LivingCounts, StoreOnce
 from tallyhound.streaming.ingest import CsvIngest
 from tallyhound.tables import save_table
 
@@ -44,6 +44,7 @@ _STREAMS = {
     "ingest-csv": CsvIngest,
     "store-once": StoreOnce,
     "current-animals": CurrentAnimals,
+    "current-dedup": CurrentDedup,
     "living-counts": LivingCounts,
     "daily-completeness": DailyCompleteness,
     "chain-monitor": ChainMonitor,
@@ -57,6 +58,7 @@ _PATH_HELP = {
     "estimates-csv": "a CSV of area and earlier estimate",
     "draws": "a Parquet table of chain, draw, parameter and value",
     "model": "the output folder of an earlier estimate or census",
+    "store": "the output folder of 'update dedup'",
     "sites": "a Parquet table of sites with a count column for each provider",
     "tables": "a folder of NAME.parquet tables",
     "output": "the folder in whose subfolders the results go",
@@ -142,6 +144,24 @@ def _update(spark: SparkSession, args: Namespace) -> None:
         store.merge(spark.read.parquet(delivery))
 
 
+def _changes(spark: SparkSession, args: Namespace) -> None:
+    """Export what deliveries did to the survivors of a stored deduplication; by default the last delivery."""
+    store = updates.IncrementalDedup(spark, args.store)
+    after = max(store.version() - 1, 0) if args.after is None else args.after
+    save_table(store.changes(after), args.output, "changes")
+
+
+def _recount(spark: SparkSession, args: Namespace) -> None:
+    """Bring the living counts of a stored deduplication up to date from its changes, and export them."""
+    save_table(updates.IncrementalDedup(spark, args.store).living_counts(args.census), args.output, "counts")
+
+
+def _trace(spark: SparkSession, args: Namespace) -> None:
+    """Look up the survivor that stands for each feed record in a stored deduplication."""
+    traced = updates.IncrementalDedup(spark, args.store).trace(spark.read.parquet(args.records))
+    save_table(traced, args.output, "traced")
+
+
 def _release(spark: SparkSession, args: Namespace) -> None:
     """Deduplicate and anonymise pooled records for publication."""
     tabulation.write_release(spark.read.parquet(args.records), args.output, args.census)
@@ -275,6 +295,9 @@ def _parser() -> ArgumentParser:
     command(_lineage, "records")
     command(_near_matches, "records")
     command(_update)
+    command(_changes, "store")
+    command(_recount, "store")
+    command(_trace, "store", "records")
     command(_release, "records")
     command(_tabulate, "input")
     command(_demographics, "input")
@@ -314,7 +337,8 @@ def _parser() -> ArgumentParser:
     option([_update], "store", "a registry by chip, or a full deduplication", choices=list(_STORES))
     option([_update], "--records", _PATH_HELP["records"])
     option([_update], "--deliveries", "Parquet tables of feed records", nargs="*", default=())
-    dated = [_release, _survival, _census]
+    option([_changes], "--after", "the number of deliveries that the reader has seen already", type=int)
+    dated = [_recount, _release, _survival, _census]
     option(dated, "--census", "the day of the census", type=date.fromisoformat, default=CENSUS_DATE)
 
     fitting, usual = [_estimate, _estimate_files, _census], estimation.EstimateSettings()

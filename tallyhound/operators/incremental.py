@@ -10,7 +10,7 @@ An entry is filed under a ``kind``, a ``place`` and a block:
 New records lead through the labels to the components that they touch, and only those are linked afresh. That
 also covers a component that falls apart, as when an earlier record displaces the one that held a link. Their
 animals then meet the hosted ones of their postcodes. Those apart are fetched only where a host has gone, so a
-crowded postcode is seldom read.
+crowded postcode is seldom read. The same entries lead from any record to the survivor that stands for it.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyhound.functions.fields import DEAD
 from tallyhound.operators import dedup
+from tallyhound.operators.joins import lookup, lookup_stored
 from tallyhound.operators.merging import keep_first, merge_records
 from tallyhound.sources.changelog import ChangeLogTable
 from tallyhound.storage import checkpoint
@@ -30,6 +31,9 @@ FILED_UNDER = ("place", "kind", "block")
 ENTRY_KEY = ("anchor", *FILED_UNDER)
 # Naming the kinds that can survive lets a scan skip the others.
 IS_SURVIVOR = "kind IN ('hosted', 'apart') AND survives"
+# All that an entry says of its survivor, but for the block.
+SURVIVOR = "struct(row_id, provider, chip, chip2, postcode, final_status AS status)"
+_IS_CHIP = "endswith(anchor, 'c')"
 
 
 def first_entries(rows: DataFrame) -> DataFrame:
@@ -63,6 +67,33 @@ def revised_entries(rows: DataFrame, store: ChangeLogTable) -> tuple[DataFrame,
     return old, _together(_by_component(members), _by_postcode(residents))
 
 
+def with_survivor(rows: DataFrame, store: ChangeLogTable) -> DataFrame:
+    """Add to match rows the stored ``survivor`` that stands for each, or null if the store knows no such animal.
+
+    A row is looked up by its chip, or else by its second chip, or else by its postcode. Only the entries on that way
+    are read, and all from one version, so a delivery may be merged meanwhile.
+    """
+    before, spread = store.next_version(), {"spread_by": ["row_id"]}
+    named = checkpoint(dedup.with_anchor(rows))
+    labels = _fetch(store, named.where(_IS_CHIP), "label", "anchor", before).select(*dedup.ANCHOR, "component")
+    placed = lookup_stored(named, labels, dedup.ANCHOR, "left", **spread)
+    placed = checkpoint(placed.withColumn("component", F.expr("coalesce(component, anchor)")))
+
+    members = _fetch(store, placed.where(_IS_CHIP), "member", "component", before)
+    animals = merge_records(members, ["place", "block"], dedup.BEST_IDENTIFIED_FIRST)
+    animals = animals.withColumn("final_status", F.col("status"))
+    animals = animals.selectExpr("place AS component", "block", f"{SURVIVOR} AS animal")
+    housed = lookup(placed, animals, dedup.COMPONENT, "left", **spread).selectExpr(
+        "*", f"if({_IS_CHIP}, animal.postcode, postcode) AS home", f"animal IS NULL AND {_IS_CHIP} AS is_unknown"
+    )
+    housed = checkpoint(housed)
+
+    hosted = _fetch(store, housed.where("NOT is_unknown"), "hosted", "home", before)
+    hosts = hosted.where("survives").selectExpr("place AS home", "block", f"{SURVIVOR} AS host")
+    survivor = "if(NOT is_unknown AND (animal.chip IS NULL OR animal.row_id = host.row_id), host, animal) AS survivor"
+    return lookup_stored(housed, hosts, ["home", "block"], "left", **spread).selectExpr(*rows.columns, survivor)
+
+
 def _together(*parts: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
@@ -71,15 +102,15 @@ def _filed(rows: DataFrame, kind: str, place: str) -> DataFrame:
     return rows.selectExpr("*", f"'{kind}' AS kind", f"{place} AS place")
 
 
-def _fetch(store: ChangeLogTable, rows: DataFrame, kind: str, place: str) -> DataFrame:
+def _fetch(store: ChangeLogTable, rows: DataFrame, kind: str, place: str, before: int | None = None) -> DataFrame:
     """The entries of one kind at the rows' places. Each kind is fetched once, so no delivery reads the store twice."""
-    return store.find(_filed(rows, kind, place), group=kind)
+    return store.find(_filed(rows, kind, place), before=before, group=kind)
 
 
 def _touched_components(rows: DataFrame, store: ChangeLogTable) -> DataFrame:
     anchors = "explode(array_compact(array(anchor, concat(chip2, 'c')))) AS anchor"
     named = dedup.with_anchor(rows).selectExpr("block", anchors)
-    labels = _fetch(store, named.where("endswith(anchor, 'c')"), "label", "anchor").select(*dedup.ANCHOR, "component")
+    labels = _fetch(store, named.where(_IS_CHIP), "label", "anchor").select(*dedup.ANCHOR, "component")
     return _together(named, labels).groupBy(*dedup.ANCHOR).agg(F.expr("coalesce(max(component), anchor) AS component"))
 
 

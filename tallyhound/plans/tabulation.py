@@ -35,10 +35,15 @@ def write_release(records: DataFrame, output: str, census: date = CENSUS_DATE) -
     return release
 
 
+def living_by_area(survivors: DataFrame, census: date = CENSUS_DATE) -> DataFrame:
+    """The deduplicated records that were living at the census, each with its ``area``."""
+    living = survivors.withColumn("age_yrs", age_in_years(census=census)).where(is_living())
+    return living.withColumn("area", postcode_area())
+
+
 def count_living(survivors: DataFrame, census: date = CENSUS_DATE) -> DataFrame:
     """The full area by provider counts of the deduplicated records that were living at the census."""
-    living = survivors.withColumn("age_yrs", age_in_years(census=census)).where(is_living())
-    return tabulation.complete_grid(tabulation.count_cells(living.withColumn("area", postcode_area())))
+    return tabulation.complete_grid(tabulation.count_cells(living_by_area(survivors, census)))
 
 
 def write_living_counts(records: DataFrame, output: str) -> DataFrame:

@@ -31,8 +31,8 @@ SELECT row_id AS record_id, code AS provider, {AREA_OF_POSTCODE} AS area, breed,
 FROM phase_4 LEFT JOIN codes USING (provider)
 """
 
-LIVING_ANIMAL_COUNTS = f"""
-WITH RECURSIVE {phases()},
+# It follows the table expressions of ``phases``.
+COUNTS_OF_SURVIVORS = f"""
 living AS (
     SELECT row_id, provider, {AREA_OF_POSTCODE} AS area FROM phase_4
     WHERE status = 'Alive' AND {_IS_MONTH} AND birth_month BETWEEN '2006-03' AND '2024-06'
@@ -41,6 +41,8 @@ SELECT area, provider, count(row_id) AS n
 FROM {full_grid("living")} LEFT JOIN living USING (area, provider) GROUP BY ALL
 """
 
+LIVING_ANIMAL_COUNTS = f"WITH RECURSIVE {phases()}, {COUNTS_OF_SURVIVORS}"
+
 CATEGORY_LEVELS = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS column_name, {name} AS level, row_number() OVER (ORDER BY {name})::int AS code,

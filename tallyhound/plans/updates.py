@@ -3,18 +3,33 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhound.operators.incremental import ENTRY_KEY, FILED_UNDER, IS_SURVIVOR, first_entries, revised_entries
+from tallyhound.functions.fields import CENSUS_DATE
+from tallyhound.operators.incremental import (
+    ENTRY_KEY,
+    FILED_UNDER,
+    IS_SURVIVOR,
+    SURVIVOR,
+    first_entries,
+    revised_entries,
+    with_survivor,
+)
 from tallyhound.operators.match_rows import DedupSpec, match_rows
 from tallyhound.operators.merging import keep_first
 from tallyhound.operators.registry import ANIMAL_KEY, pooled_animals, registry_changes, with_outcome
+from tallyhound.operators.tabulation import complete_grid
 from tallyhound.plans.deduplication import CORE_OF_MATCH_ROW
+from tallyhound.plans.tabulation import living_by_area
 from tallyhound.sources.changelog import DELETED, ChangeLogTable
-from tallyhound.storage import scratch_folder, subfolder
-from tallyhound.tables import BLOCK_COLUMNS, load_table
+from tallyhound.storage import checkpoint, scratch_folder, subfolder
+from tallyhound.tables import BLOCK_COLUMNS, load_table, require_columns
+
+_SURVIVOR_COLUMNS = ("if(row_id.from_feed, 'feed', 'raw') AS source", "row_id.id AS source_id", *CORE_OF_MATCH_ROW)
+_CELL = ("area", "provider")
 
 
 @dataclass(frozen=True)
@@ -50,7 +65,8 @@ class IncrementalDedup:
 
     Survivors alone would not be enough for that: a new record can match one that was merged away. So the store
     keeps the entries of ``operators.incremental``, in one table that a delivery changes wholly or not at all.
-    Feed records count as sparse and rank after all pooled ones.
+    Feed records count as sparse and rank after all pooled ones. An entry remembers the survivor that it ``replaced``,
+    so a delivery's own file says what it did.
     """
 
     spark: SparkSession
@@ -61,25 +77,89 @@ class IncrementalDedup:
         folder = subfolder(self.folder, "entries")
         return ChangeLogTable(self.spark, folder, ENTRY_KEY, found_by=FILED_UNDER, grouped_by="kind")
 
+    def version(self) -> int:
+        """The number of deliveries that have been merged since the store was loaded."""
+        if not (following := self._table.next_version()):
+            raise FileNotFoundError(f"{self.folder} holds no deduplication; load pooled records into it first")
+        return following - 1
+
     def load(self, records: DataFrame) -> None:
         """Deduplicate pooled records into a new store. It does nothing if the store exists."""
         if not self._table.next_version():
-            self._table.commit(first_entries(_with_source(match_rows(records, carry=["provider"]), from_feed=False)))
+            entries = first_entries(_with_source(match_rows(records, carry=["provider"]), from_feed=False))
+            self._table.commit(entries.selectExpr("*", f"if(false, {SURVIVOR}, NULL) AS replaced"))
 
     def merge(self, delivery: DataFrame) -> None:
         """Redo the linked chips and the postcodes that feed records touch, and write only what changed there.
 
         Merging a delivery again changes nothing.
         """
-        feed = match_rows(delivery, DedupSpec(row_id="feed_id"), carry=["provider"])
-        incoming = _with_source(feed, from_feed=True).withColumn("is_sparse", F.lit(True))
-        self._table.commit(_differences(*revised_entries(incoming, self._table), ENTRY_KEY))
+        self._table.commit(_differences(*revised_entries(_feed_rows(delivery), self._table), ENTRY_KEY))
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The survivors, now or at a version. ``source`` is 'raw' or 'feed', and ``source_id`` the id there."""
+        survivors = self._table.read(None if version is None else version + 1).where(IS_SURVIVOR)
+        return survivors.withColumn("status", F.col("final_status")).selectExpr(*_SURVIVOR_COLUMNS)
+
+    def changes(self, after: int, until: int | None = None) -> DataFrame:
+        """What the deliveries after one version, and up to another or the latest, did to the survivors on balance.
+
+        The columns are those of ``read``, then ``earlier_status`` and ``change``: 'inserted', 'removed', or 'updated'
+        in status. A removed survivor has no ``status``. Only those deliveries' files are read.
+        """
+        moves = self._moves(after, self.version() if until is None else until)
+        columns = moves.drop("sign").columns
+        net = moves.groupBy(columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
+        return net.groupBy(columns[:-1]).agg(
+            F.expr("max(if(sign > 0, status, NULL)) AS status"),
+            F.expr("max(if(sign < 0, status, NULL)) AS earlier_status"),
+            F.expr("CASE sum(sign) WHEN 1 THEN 'inserted' WHEN -1 THEN 'removed' ELSE 'updated' END AS change"),
+        )
+
+    def living_counts(self, census: date = CENSUS_DATE) -> DataFrame:
+        """The survivors that were living at the census, counted for every area and provider.
+
+        The counts are stored beside the entries, under the version that they have reached. Only the first call scans
+        the store. Later ones add what has changed since, so a stop between a merge and this loses nothing.
+        """
+        counts = ChangeLogTable(self.spark, subfolder(self.folder, "living_counts", census.isoformat()), _CELL)
+        counted, latest = counts.next_version() - 1, self.version()
+        if counted < latest:
+            moves = self._moves(counted, latest) if counted >= 0 else self.read(latest).selectExpr("*", "1 AS sign")
+            cells = living_by_area(moves, census).groupBy(*_CELL).agg(F.sum("sign").alias("n")).where("n != 0")
+            if counted >= 0:
+                cells = checkpoint(cells)
+                cells = cells.unionByName(counts.find(cells)).groupBy(*_CELL).agg(F.sum("n").alias("n"))
+            counts.commit(cells.withColumn(DELETED, F.expr("n = 0")), latest)
+        return complete_grid(counts.read())
+
+    def trace(self, records: DataFrame) -> DataFrame:
+        """Each feed record, once, with the survivor that stands for it; nulls if the store knows no such animal.
+
+        The records need not have been merged. The store is searched and not scanned, and is left as it is.
+        """
+        return with_survivor(keep_first(_feed_rows(records), ["row_id"], ["row_id"]), self._table).selectExpr(
+            "row_id.id AS feed_id",
+            "CASE survivor.row_id.from_feed WHEN true THEN 'feed' WHEN false THEN 'raw' END AS source",
+            "survivor.row_id.id AS source_id",
+            *(f"survivor.{name}" for name in ("provider", "chip", "postcode", "status")),
+        )
+
+    def _moves(self, after: int, until: int) -> DataFrame:
+        """The survivors that some deliveries wrote, with a ``sign`` of 1, and those that they replaced, with -1."""
+        if not 0 <= after <= until <= self.version():
+            raise ValueError(f"the versions must rise within 0 to {self.version()}, but are {after} and {until}")
+        entries = self._table.history(after + 1, until + 1)
+        require_columns(entries, ["replaced"], "the stored entries")
+        written = f"if({IS_SURVIVOR} AND NOT {DELETED}, {SURVIVOR}, NULL)"
+        moves = entries.selectExpr("block", f"posexplode(array({written}, replaced)) AS (is_replaced, survivor)")
+        moves = moves.where("survivor IS NOT NULL").selectExpr("block", "survivor.*", "1 - 2 * is_replaced AS sign")
+        return moves.selectExpr(*_SURVIVOR_COLUMNS, "sign")
 
-    def read(self) -> DataFrame:
-        """The survivors. ``source`` is 'raw' or 'feed', and ``source_id`` the record's id there."""
-        survivors = self._table.read().where(IS_SURVIVOR).withColumn("status", F.col("final_status"))
-        source = "if(row_id.from_feed, 'feed', 'raw') AS source"
-        return survivors.selectExpr(source, "row_id.id AS source_id", *CORE_OF_MATCH_ROW)
+
+def _feed_rows(delivery: DataFrame) -> DataFrame:
+    feed = match_rows(delivery, DedupSpec(row_id="feed_id"), carry=["provider"])
+    return _with_source(feed, from_feed=True).withColumn("is_sparse", F.lit(True))
 
 
 def _with_source(rows: DataFrame, from_feed: bool) -> DataFrame:
@@ -88,17 +168,39 @@ def _with_source(rows: DataFrame, from_feed: bool) -> DataFrame:
 
 
 def _differences(old: DataFrame, new: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """The inserts, updates and deletes that turn the old rows into the new ones."""
+    """The inserts, updates and deletes that turn old entries into new ones, each with the survivor ``replaced``."""
     content = f"struct({', '.join(name for name in new.columns if name not in keys)})"
-    both = new.selectExpr("*", f"false AS {DELETED}").unionByName(old.selectExpr("*", f"true AS {DELETED}"))
-    is_changed = {"is_changed": f"count(*) = 1 OR min({content}) != max({content})"}
-    compared = keep_first(both.selectExpr("*", "true AS is_changed"), keys, [DELETED], is_changed)
+    old = old.selectExpr(*new.columns, f"true AS {DELETED}", f"if({IS_SURVIVOR}, {SURVIVOR}, NULL) AS replaced")
+    both = new.selectExpr("*", f"false AS {DELETED}").unionByName(old, allowMissingColumns=True)
+    tallies = {"is_changed": f"count(*) = 1 OR min({content}) != max({content})", "replaced": "max(replaced)"}
+    compared = keep_first(both.selectExpr("*", "true AS is_changed"), keys, [DELETED], tallies)
     return compared.where("is_changed").drop("is_changed")
 
 
-def incremental_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored deduplication of the pooled records, brought up to date with the feed."""
+def _updated_store(spark: SparkSession, data_dir: str, *, counted: bool = False) -> IncrementalDedup:
     store = IncrementalDedup(spark, scratch_folder(spark, "incremental"))
     store.load(load_table(spark, data_dir, "raw_records"))
+    if counted:
+        store.living_counts()
     store.merge(load_table(spark, data_dir, "record_feed"))
-    return store.read()
+    return store
+
+
+def incremental_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored deduplication of the pooled records, brought up to date with the feed."""
+    return _updated_store(spark, data_dir).read()
+
+
+def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The survivors that the feed inserts, removes or changes in status: what users of an earlier export must apply."""
+    return _updated_store(spark, data_dir).changes(after=0)
+
+
+def incremental_living_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's input after the feed: the pooled records' living counts, moved by the feed's changes alone."""
+    return _updated_store(spark, data_dir, counted=True).living_counts()
+
+
+def feed_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The survivor that stands for each feed record, so that a provider can be told what became of it."""
+    return _updated_store(spark, data_dir).trace(load_table(spark, data_dir, "record_feed"))

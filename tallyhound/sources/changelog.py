@@ -74,7 +74,7 @@ class ChangeLogTable:
     a scan that filters on it skips the pages of the others, however many keys it wants.
 
     A version counts only once its marker is written, so a stop during a write leaves the previous one readable.
-    Rows in folders that the last two markers do not name are no longer needed. There can be one writer at a time.
+    Folders that the last two markers do not name serve only ``history``. There can be one writer at a time.
     """
 
     spark: SparkSession
@@ -122,6 +122,13 @@ class ChangeLogTable:
             found = self._latest(found, len(marker.folders))
             return checkpoint(found.where(f"NOT {DELETED}").drop(DELETED, _VERSION, _HASH))
 
+    def history(self, since: int, before: int | None = None) -> DataFrame:
+        """The rows that the finished versions from ``since`` on were given, with ``_deleted``. No other is read."""
+        marker = self._finished_marker(before)
+        names = filter(str.isdigit, list_names(self.spark, self.folder))
+        wanted = [name for name in names if since <= int(name) <= marker.version]
+        return self._scan(marker, wanted).drop(_VERSION, _HASH)
+
     def commit(self, changes: DataFrame, version: int | None = None) -> None:
         """Insert or replace rows by key. A row whose optional ``_deleted`` column is true removes its key.
 

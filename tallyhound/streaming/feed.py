@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tallyhound.operators.merging import ROW_TALLY, merge_records, with_row_tally
 from tallyhound.operators.registry import ANIMAL_KEY, count_changes, registry_changes
+from tallyhound.plans.updates import IncrementalDedup
 from tallyhound.sources.changelog import DELETED, ChangeLogTable
 from tallyhound.storage import subfolder
 from tallyhound.streaming.runner import StreamingJob, upsert_into
@@ -77,6 +78,30 @@ class CurrentAnimals(FeedJob):
         return self._animals.read()
 
 
+class CurrentDedup(FeedJob):
+    """Keeps the ``IncrementalDedup`` that was loaded into the output folder current, and its living counts with it.
+
+    Merging records again changes nothing, so repeats and replayed batches are harmless and the stream has no state.
+    """
+
+    @property
+    def store(self) -> IncrementalDedup:
+        return IncrementalDedup(self.spark, self.output)
+
+    def sinks(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:
+        self.store.living_counts()
+        return {"entries": stream.writeStream.foreachBatch(self.apply_batch)}
+
+    def apply_batch(self, batch: DataFrame, _number: int) -> None:
+        """A batch has a session of its own, in which the store's searches have to make their settings."""
+        store = IncrementalDedup(batch.sparkSession, self.output)
+        store.merge(batch)
+        store.living_counts()
+
+    def read(self) -> DataFrame:
+        return self.store.read()
+
+
 class DailyCompleteness(FeedJob):
     """Keeps ``days``: each provider's volume, completeness and lateness by day of recording.
 
