@@ -115,6 +115,27 @@ def place_pieces(pieces: DataFrame, fit: BestFit = DEFAULT_FIT, lot_size: int =
     return stored.join(places.hint("merge"), "serial").select(*own, "sequence_id", "offset")
 
 
+def packing_report(placed: DataFrame, fit: BestFit = DEFAULT_FIT) -> DataFrame:
+    """How well ``place_pieces`` did: a row for each ``capacity``, which shows the one that is worth raising.
+
+    ``used`` is the pieces' total need and ``fill`` its share of what the ``n_sequences`` offer. ``n_full`` sequences
+    have none of it left. ``least_sequences`` is a bound that no packing can beat: the total must fit, and no two pieces
+    that each need over half can share a sequence. Repeated rows count each time, and other columns are not read.
+    No pieces give zeros and a null ``fill``.
+    """
+    needs = {"tokens": "bigint(length)", "documents": "1L", "attention": "bigint(length) * length"}
+    of_sequence, of_all = [], []
+    for (name, need), limit in zip(needs.items(), fit.capacities):
+        of_sequence += [f"sum({need}) AS {name}", f"count_if(2 * {need} > {limit}L) AS large_{name}"]
+        used = f"coalesce(sum({name}), 0)"
+        of_all.append(f"""struct(
+            '{name}' AS capacity, {limit}L AS per_sequence, count(*) AS n_sequences, {used} AS used,
+            try_divide({used}, {limit}D * count(*)) AS fill, count_if({name} = {limit}L) AS n_full,
+            greatest(({used} + {limit - 1}L) div {limit}L, sum(large_{name})) AS least_sequences)""")
+    sequences = placed.groupBy("sequence_id").agg(*map(F.expr, of_sequence))
+    return sequences.selectExpr(f"array({', '.join(of_all)}) AS capacities").selectExpr("inline(capacities)")
+
+
 def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int, fit: BestFit = DEFAULT_FIT) -> DataFrame:
     """``(sequence_id, n_tokens, pieces, ids)``: the training sequences that hold all ``token_pieces``, unpadded.
 

@@ -5,12 +5,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhound.llm.conversations import repair_conversations, repair_report, repaired_turns
 from tallyhound.llm.decontamination import contamination_report
 from tallyhound.llm.embedding_dedup import embedding_groups
+from tallyhound.llm.hard_negatives import mine_hard_negatives
 from tallyhound.llm.line_chunks import remove_repeated_chunks
 from tallyhound.llm.mixing import plan_mix
-from tallyhound.llm.packing import BestFit, place_pieces
+from tallyhound.llm.packing import BestFit, pack_documents, packing_report, place_pieces
 from tallyhound.llm.quality import fit_quality, grade_documents
 from tallyhound.llm.simhash import simhash_groups
 from tallyhound.llm.suffix_dedup import remove_repeated_substrings
@@ -26,6 +29,9 @@ from tallyhound.tables import load_table
 MIX_WEIGHTS = (3, 1, 2)
 MIX_SETTINGS = {"budget": 1.5, "max_epochs": 2}
 
+_SEQUENCE = BestFit(tokens=2048)
+_END_ID = 0
+
 # The two labels as one rating: 0 is junk, 1 is well written but toxic, and 2 is well written and civil.
 _GRADE_OF_LABELS = "CASE WHEN quality = 0 THEN 0 WHEN quality = 1 THEN 2 - toxic END"
 _WELL_WRITTEN = 1
@@ -38,6 +44,10 @@ def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}")
 
 
+def _tokenizer_file(tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The toxicity model that the folder's labelled documents give, leaving out the held-out fifth."""
     return fit_toxicity(load_table(spark, data_dir, "documents"), _training_labels(spark, data_dir))
@@ -105,7 +115,31 @@ def repeated_unit_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    fit = BestFit(tokens=2048)
-    pieces = token_pieces(load_table(spark, data_dir, "documents"), tokenizer_file, fit.longest_piece, end_id=0)
-    return place_pieces(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"), fit)
+    documents = load_table(spark, data_dir, "documents")
+    pieces = token_pieces(documents, _tokenizer_file(tokenizer_dir), _SEQUENCE.longest_piece, _END_ID)
+    return place_pieces(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"), _SEQUENCE)
+
+
+def packing_efficiency(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How full those sequences are, beside the fewest that any packing could need."""
+    return packing_report(packed_pieces(spark, data_dir, tokenizer_dir), _SEQUENCE)
+
+
+def training_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Those sequences themselves, with their ids and the borders of their documents."""
+    return pack_documents(load_table(spark, data_dir, "documents"), _tokenizer_file(tokenizer_dir), _END_ID, _SEQUENCE)
+
+
+def training_triples(spark: SparkSession, data_dir: str, anchor_every: int = 100) -> DataFrame:
+    """Positives and their hard negatives, out of all rows, for each row whose id is a multiple of ``anchor_every``."""
+    return mine_hard_negatives(load_table(spark, data_dir, "embeddings"), F.col("vec_id") % anchor_every == 0)
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation after its cheapest repair, in the columns in which it came."""
+    return repaired_turns(repair_conversations(load_table(spark, data_dir, "conversations")))
+
+
+def conversation_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is wrong with each conversation, and the edits and cost of its repair."""
+    return repair_report(repair_conversations(load_table(spark, data_dir, "conversations")))

@@ -1,13 +1,16 @@
 """Conversation repair, against a search that tries every edit at every place."""
 
+import gc
 import hashlib
 import heapq
 import random
 import re
+import tracemalloc
 from itertools import pairwise, product
 
 import pytest
 
+from tallyhound.llm.__main__ import main
 from tallyhound.llm.conversations import (
     DEFAULT_COSTS,
     EditCosts,
@@ -138,3 +141,32 @@ def test_no_turns_give_no_edits(spark):
 def test_free_edits_are_refused():
     with pytest.raises(ValueError, match="at least 1"):
         EditCosts(insert=0)
+
+
+def test_reference_counts_alone_bound_the_memory_of_a_long_conversation():
+    pick = random.Random(4)
+    turns = (("u" if pick.random() < 0.1 else "ua"[number % 2], None) for number in range(20_000))
+    gc.disable()
+    tracemalloc.start()
+    try:
+        decoded = sum(1 for _ in segment_edits(turns, DEFAULT_COSTS))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+        gc.enable()
+    # A tree that kept its nodes would take over a hundred bytes for each turn.
+    assert decoded == 20_000 and peak < 25 * decoded
+
+
+def test_conversations_are_repaired_from_the_command_line(spark, tmp_path):
+    conversations = odd_conversations()
+    rows = [(conv_id, *turn) for conv_id, turns in conversations.items() for turn in turns]
+    frame(spark, rows, SCHEMA).write.parquet(str(tmp_path / "conversations.parquet"))
+    for name in ("conversation_faults", "repaired_conversations"):
+        main([name, "--tables", str(tmp_path), "--output", str(tmp_path)])
+
+    reports = [(conv_id, *plain_report(turns)) for conv_id, turns in conversations.items()]
+    assert_same_rows(spark.read.parquet(str(tmp_path / "conversation_faults")), reports)
+    repaired = {conv_id: search_repairs(with_faults(turns))[2] for conv_id, turns in conversations.items()}
+    wanted = [(conv_id, number, *turn) for conv_id, turns in repaired.items() for number, turn in enumerate(turns)]
+    assert_same_rows(spark.read.parquet(str(tmp_path / "repaired_conversations")), wanted)

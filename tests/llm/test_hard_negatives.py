@@ -4,11 +4,15 @@ import math
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tallyhound.llm.__main__ import main
 from tallyhound.llm.hard_negatives import mine_hard_negatives
 from tallyhound.llm.multi_index import MultiIndex, Vectors, Windows, fit_codebooks, multi_sequence
-from tests.helpers import assert_same_rows, frame
+from tallyhound.tables import load_table
+from tests.helpers import as_rows, assert_same_rows, frame
 from tests.llm.corpus import with_clashing_columns
 
 SCHEMA = "vec_id bigint, embedding array<double>, label int"
@@ -83,3 +87,32 @@ def test_clustered_rows_are_mostly_skipped_at_full_recall():
     scores = np.where(queries.labels[:, None] != rows.labels, queries.components @ components.T, -(10**12))
     assert found[3].tolist() == np.argsort(-scores, kind="stable")[:, :5].ravel().tolist()
     assert index.scored < 0.1 * scores.size
+
+
+@given(st.integers(0, 2**32), st.integers(2, 5), st.sampled_from([1, 3, 10**8]), st.integers(1, 30), st.booleans())
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+def test_windows_are_whole_where_scores_lie_right_on_the_bounds(seed, dimensions, step, codewords, same_label):
+    # Few distinct halves give radii of zero, so bounds equal scores, and many rows tie across cells.
+    random = np.random.default_rng(seed)
+    components = step * random.integers(-2, 3, (40, dimensions))
+    rows = Vectors(random.permutation(40), random.integers(2, size=40), components)
+    scores = components[:6] @ components.T
+    floors, ceilings = (np.take_along_axis(scores, random.integers(40, size=(6, 3)), axis=1) for _ in range(2))
+    index = MultiIndex(rows, fit_codebooks(components[:20], codewords, passes=2))
+    found = index.search(rows.take(slice(6)), Windows(floors, ceilings, 2), same_label)
+
+    expected = []
+    for query, window in np.ndindex(floors.shape):
+        inside = (floors[query, window] <= scores[query]) & (scores[query] <= ceilings[query, window])
+        inside &= ((rows.labels == rows.labels[query]) == same_label) & (rows.ids != rows.ids[query])
+        best = sorted(zip(-scores[query, inside], rows.ids[inside]))[:2]
+        expected += [[query, window, -negated, vec_id] for negated, vec_id in best]
+    assert found.T.tolist() == expected
+
+
+def test_sample_vectors_are_mined_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["training_triples", "--tables", sample_dir, "--output", str(tmp_path)])
+    rows = as_rows(load_table(spark, sample_dir, "embeddings").select("vec_id", "embedding", "label"))
+    expected = list(brute_force_triples(rows, 100))
+    assert expected
+    assert_same_rows(spark.read.parquet(str(tmp_path / "training_triples")), expected)

@@ -14,7 +14,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tallyhound.llm.packing import BestFit, pack_documents, place_pieces
+from tallyhound.llm.__main__ import main
+from tallyhound.llm.packing import BestFit, pack_documents, packing_report, place_pieces
 from tallyhound.llm.queries import packed_pieces
 from tallyhound.llm.tokens import TOKEN, CachingTokenizer
 from tallyhound.tables import load_table
@@ -143,3 +144,29 @@ def test_sample_corpus_is_packed_close_to_the_least_possible(spark, larger_dir):
     assert as_rows(placed.drop("sequence_id", "offset")) == as_rows(expected)
     assert len(checked_sequences(placed, BestFit())) <= 1.01 * math.ceil(sum(row[3] for row in expected) / 2048)
     placed.unpersist()
+
+
+def test_report_shows_which_capacity_binds(spark):
+    # Five pieces each need over half of the attention, although all tokens would fit three sequences.
+    fit, lengths = BestFit(100, documents=2, attention=3000), [40] * 5 + [10] * 2
+    pieces = with_clashing_columns(frame(spark, [(1, 0, length) for length in lengths], PIECES))
+    report = packing_report(place_pieces(pieces.selectExpr("*", "'own' AS tokens"), fit), fit)
+    assert as_rows(report) == [
+        ("attention", 3000, 5, 8200, 8200 / 15_000, 0, 5),
+        ("documents", 2, 5, 7, 0.7, 2, 4),
+        ("tokens", 100, 5, 220, 0.44, 0, 3),
+    ]
+
+
+def test_report_of_no_pieces_has_zeros(spark):
+    report = packing_report(frame(spark, [], f"{PIECES}, sequence_id bigint"))
+    assert as_rows(report.drop("capacity", "per_sequence")) == [(0, 0, None, 0, 0)] * 3
+
+
+def test_sequences_and_their_report_agree_from_the_command_line(spark, sample_dir, tmp_path):
+    for name in ("training_sequences", "packing_efficiency"):
+        main([name, "--tables", sample_dir, "--output", str(tmp_path)])
+    sizes = [len(row.ids) // TOKEN.itemsize for row in spark.read.parquet(f"{tmp_path}/training_sequences").collect()]
+    tokens = spark.read.parquet(f"{tmp_path}/packing_efficiency").where("capacity = 'tokens'").first()
+    assert (tokens.n_sequences, tokens.used, tokens.n_full) == (len(sizes), sum(sizes), sizes.count(2048))
+    assert 0 < tokens.least_sequences <= len(sizes)
