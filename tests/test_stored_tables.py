@@ -204,6 +204,10 @@ def test_a_record_in_a_crowded_block_redoes_only_its_own_chips_and_hosts(spark,
         ("host", "Dead", False),
     ]
 
+    with counting_reads(spark, monkeypatch) as read:
+        traced = store.trace(frame(spark, feed, "record_feed")).select("feed_id", "chip")
+    assert read.rows == 6 and as_rows(traced) == [(1, "c"), (2, "b"), (3, "host")]
+
 
 def test_links_that_form_and_break_give_what_a_fresh_run_does(spark, tmp_path):
     pick = random.Random(7)
