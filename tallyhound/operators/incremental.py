@@ -11,20 +11,26 @@ New records lead through the labels to the components that they touch, and only
 also covers a component that falls apart, as when an earlier record displaces the one that held a link. Their
 animals then meet the hosted ones of their postcodes. Those apart are fetched only where a host has gone, so a
 crowded postcode is seldom read. The same entries lead from any record to the survivor that stands for it.
+
+No rule looks beyond a block, so ordinary blocks are shuffled once and then worked on where they lie. Only crowded ones
+are dealt out afresh for each step.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhound.functions.fields import DEAD
+from tallyhound.functions.names import listed
 from tallyhound.operators import dedup
-from tallyhound.operators.joins import lookup, lookup_stored
-from tallyhound.operators.merging import keep_first, merge_records
-from tallyhound.sources.changelog import ChangeLogTable
+from tallyhound.operators.joins import Share, gather_groups, lookup, lookup_stored
+from tallyhound.operators.merging import NO_TALLIES, Tallies, keep_first, merge_records
+from tallyhound.sources.changelog import DELETED, ChangeLogTable
 from tallyhound.storage import checkpoint
 
 FILED_UNDER = ("place", "kind", "block")
@@ -36,35 +42,59 @@ SURVIVOR = "struct(row_id, provider, chip, chip2, postcode, final_status AS stat
 _IS_CHIP = "endswith(anchor, 'c')"
 
 
-def first_entries(rows: DataFrame) -> DataFrame:
+def first_entries(rows: DataFrame) -> list[Share]:
     """The entries for match rows. The survivors are those that have ``survives``, with their ``final_status``."""
-    members, animals = _link(rows)
-    return _together(_by_component(members), _by_postcode(animals))
+    shares = []
+    for share, members, animals in _link(gather_groups(rows, ["block"]), rows.columns):
+        entries = _together(_by_component(members), _by_postcode(animals, share).selectExpr("*", "postcode AS place"))
+        shares.append(replace(share, rows=entries.selectExpr("*", f"if(false, {SURVIVOR}, NULL) AS replaced")))
+    return shares
 
 
-def revised_entries(rows: DataFrame, store: ChangeLogTable) -> tuple[DataFrame, DataFrame]:
-    """The stored entries on which further match rows have a bearing, and the entries that take their place."""
+def revised_entries(rows: DataFrame, store: ChangeLogTable) -> DataFrame:
+    """The inserts, updates and deletes of entries that further match rows cause, with the survivors ``replaced``."""
     columns = [*rows.columns, "anchor"]
     touched = _touched_components(rows, store)
-    old_members = _fetch(store, touched, "member", "component").selectExpr(*columns, "place AS component")
-    old_animals = _merge_members(old_members)
-    members, animals = _link(old_members.select(rows.columns).unionByName(rows))
+    fetched = _fetch(store, touched, "member", "component").selectExpr(*columns, "place AS component")
+    shares = gather_groups(_together(fetched, rows), ["block"])
+    shares = [replace(share, rows=share.store(share.rows)) if share.tasks else share for share in shares]
+
+    changes, states = [], []
+    for share, members, animals in _link(shares, rows.columns):
+        old_members = share.rows.where("component IS NOT NULL")
+        changes.append(_differences(_by_component(old_members), _by_component(members), ENTRY_KEY))
+        states += [_merge_members(old_members).selectExpr("*", "true AS was"), animals.selectExpr("*", "false AS was")]
+    return _together(*changes, *_revised_postcodes(checkpoint(_together(*states)), store))
 
-    states = checkpoint(_together(old_animals.selectExpr("*", "true AS was"), animals.selectExpr("*", "false AS was")))
-    old_animals, animals = (states.where(condition).select(columns) for condition in ("was", "NOT was"))
+
+def _revised_postcodes(states: DataFrame, store: ChangeLogTable) -> Iterator[DataFrame]:
+    """The changes to 'hosted' and 'apart' entries, from each redone animal as it ``was`` and as it is."""
+    columns = states.drop("was").columns
     hosted = _fetch(store, states, "hosted", "postcode")
-    hosts = hosted.where("survives AND chip IS NOT NULL").select("row_id", *dedup.LOCALITY, "survives")
-    fates = _together(hosts, states.select("row_id", *dedup.LOCALITY, "was")).groupBy(*dedup.LOCALITY, "row_id")
-    vacated = fates.agg(F.expr("bool_or(survives) AND every(was) AS has_gone")).where("has_gone")
-    neighbours = hosted.unionByName(_fetch(store, vacated, "apart", "postcode"))
+    chipped = _together(hosted.where("survives"), states).where("chip IS NOT NULL")
+    fates = chipped.groupBy(*dedup.LOCALITY, "row_id").agg(F.expr("bool_or(survives) AND every(was) AS has_gone"))
+    neighbours = hosted.unionByName(_fetch(store, fates.where("has_gone"), "apart", "postcode"))
 
     # An animal that is not among the hosted must be filed apart, so its entry is known without being read.
-    as_apart = _filed(old_animals, "apart", "postcode").selectExpr("*", "true AS survives", "status AS final_status")
-    known = _together(neighbours, as_apart.selectExpr("*", "true AS is_redone"))
-    known = checkpoint(keep_first(known, dedup.ANCHOR, ["kind = 'apart'"], {"is_redone": "count(is_redone) > 0"}))
-    residents = known.where("NOT is_redone").select(columns).unionByName(animals)
-    old = _together(_by_component(old_members), known.drop("is_redone"))
-    return old, _together(_by_component(members), _by_postcode(residents))
+    as_apart = states.selectExpr("*", "'apart' AS kind", "true AS survives", "status AS final_status")
+    near = _together(neighbours.select(*columns, "kind", "survives", "final_status"), as_apart)
+    near = near.selectExpr("* EXCEPT (was)", "was IS TRUE AS is_redone", "was IS FALSE AS is_new")
+    animal, tallies = ["anchor", *dedup.LOCALITY], {"is_redone": "bool_or(is_redone)"}
+    for share in gather_groups(near, dedup.LOCALITY):
+        known = share.store(keep_first(share.rows, [*animal, "is_new"], ["kind = 'apart'"], tallies))
+        new = _by_postcode(known.where("NOT is_redone").select(columns), share)
+        old = known.where("NOT is_new").selectExpr(*new.columns, f"if(survives, {SURVIVOR}, NULL) AS replaced")
+        changes = _differences(old, new, [*animal, "kind"], {"replaced": "max(replaced)"})
+        yield changes.selectExpr("*", "postcode AS place")
+
+
+def _differences(old: DataFrame, new: DataFrame, keys: Sequence[str], tallies: Tallies = NO_TALLIES) -> DataFrame:
+    """The inserts, updates and deletes that turn old entries into new ones."""
+    content = f"struct({', '.join(name for name in new.columns if name not in keys)})"
+    both = _together(new.selectExpr("*", f"false AS {DELETED}"), old.selectExpr("*", f"true AS {DELETED}"))
+    tallies = {"is_changed": f"count(*) = 1 OR min({content}) != max({content})", **tallies}
+    compared = keep_first(both.selectExpr("*", "true AS is_changed"), keys, [DELETED], tallies)
+    return compared.where("is_changed").drop("is_changed")
 
 
 def with_survivor(rows: DataFrame, store: ChangeLogTable) -> DataFrame:
@@ -114,12 +144,15 @@ def _touched_components(rows: DataFrame, store: ChangeLogTable) -> DataFrame:
     return _together(named, labels).groupBy(*dedup.ANCHOR).agg(F.expr("coalesce(max(component), anchor) AS component"))
 
 
-def _link(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Phases 1 to 3: a row for each anchor with its ``component``, and a row for each component."""
-    anchors = checkpoint(dedup.merge_same_anchor(rows))
-    linked = checkpoint(dedup.with_component(anchors, dedup.chip_components(anchors)).drop("is_linked"))
-    alone = anchors.where("NOT is_linked").drop("is_linked")
-    return alone.selectExpr("*", "anchor AS component").unionByName(linked), alone.unionByName(_merge_members(linked))
+def _link(shares: Sequence[Share], columns: Sequence[str]) -> Iterator[tuple[Share, DataFrame, DataFrame]]:
+    """Phases 1 to 3: each share, a row for each of its anchors with its ``component``, and a row for each component."""
+    stored = [share.store(dedup.merge_same_anchor(share.rows.select(*columns))) for share in shares]
+    labels = dedup.chip_components(_together(*stored))
+    for share, anchors in zip(shares, stored):
+        linked = share.store(dedup.with_component(anchors, labels).drop("is_linked"))
+        alone = anchors.where("NOT is_linked").drop("is_linked")
+        members = alone.selectExpr("*", "anchor AS component").unionByName(linked)
+        yield share, members, alone.unionByName(_merge_members(linked))
 
 
 def _merge_members(members: DataFrame) -> DataFrame:
@@ -133,15 +166,31 @@ def _by_component(members: DataFrame) -> DataFrame:
     return _together(filed, _filed(labels.distinct(), "label", "anchor"))
 
 
-def _by_postcode(animals: DataFrame) -> DataFrame:
-    """Phase 4, with every animal kept. The host is chosen by aggregation, so a crowded postcode costs no more."""
-    offers = animals.selectExpr("anchor", *dedup.LOCALITY, *dedup.FIRST, "chip", "nvl2(chip, NULL, status) AS status")
-    hosts = merge_records(offers, dedup.LOCALITY, dedup.CHIPPED_FIRST)
-    hosts = hosts.selectExpr(*dedup.ANCHOR, "status AS of_guests", "true AS is_host")
-    return animals.join(hosts.hint("merge"), list(dedup.ANCHOR), "left").selectExpr(
+def _by_postcode(animals: DataFrame, share: Share) -> DataFrame:
+    """Phase 4 on the animals of a share, with every animal kept."""
+    return (_with_hosts_in_place if share.tasks else _with_hosts_by_join)(animals).selectExpr(
         *animals.columns,
         "if(is_host OR chip IS NULL, 'hosted', 'apart') AS kind",
-        "postcode AS place",
         "coalesce(is_host, chip IS NOT NULL) AS survives",
         f"if(status != of_guests, '{DEAD}', coalesce(status, of_guests)) AS final_status",
     )
+
+
+def _with_hosts_in_place(animals: DataFrame) -> DataFrame:
+    """Give each locality's host ``is_host`` and the status ``of_guests``. Both are null for other animals."""
+    locality = f"PARTITION BY {listed(dedup.LOCALITY)} ORDER BY {', '.join(dedup.CHIPPED_FIRST)}"
+    whole = f"{locality} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    ranked = animals.selectExpr(
+        "*",
+        f"if(row_number() OVER ({locality}) = 1, true, NULL) AS is_host",
+        *(f"{end}(nvl2(chip, NULL, status)) OVER ({whole}) AS {end}_status" for end in ("min", "max")),
+    )
+    return ranked.selectExpr("*", f"if(is_host, if(min_status != max_status, '{DEAD}', min_status), NULL) AS of_guests")
+
+
+def _with_hosts_by_join(animals: DataFrame) -> DataFrame:
+    """As ``_with_hosts_in_place``. The host is chosen by aggregation, so a crowded postcode costs no more."""
+    offers = animals.selectExpr("anchor", *dedup.LOCALITY, *dedup.FIRST, "chip", "nvl2(chip, NULL, status) AS status")
+    hosts = merge_records(offers, dedup.LOCALITY, dedup.CHIPPED_FIRST)
+    hosts = hosts.selectExpr(*dedup.ANCHOR, "status AS of_guests", "true AS is_host")
+    return animals.join(hosts.hint("merge"), list(dedup.ANCHOR), "left")

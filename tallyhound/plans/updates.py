@@ -86,15 +86,14 @@ class IncrementalDedup:
     def load(self, records: DataFrame) -> None:
         """Deduplicate pooled records into a new store. It does nothing if the store exists."""
         if not self._table.next_version():
-            entries = first_entries(_with_source(match_rows(records, carry=["provider"]), from_feed=False))
-            self._table.commit(entries.selectExpr("*", f"if(false, {SURVIVOR}, NULL) AS replaced"))
+            self._table.create(first_entries(_with_source(match_rows(records, carry=["provider"]), from_feed=False)))
 
     def merge(self, delivery: DataFrame) -> None:
         """Redo the linked chips and the postcodes that feed records touch, and write only what changed there.
 
         Merging a delivery again changes nothing.
         """
-        self._table.commit(_differences(*revised_entries(_feed_rows(delivery), self._table), ENTRY_KEY))
+        self._table.commit(revised_entries(_feed_rows(delivery), self._table))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The survivors, now or at a version. ``source`` is 'raw' or 'feed', and ``source_id`` the id there."""
@@ -167,16 +166,6 @@ def _with_source(rows: DataFrame, from_feed: bool) -> DataFrame:
     return rows.withColumn("row_id", F.expr(f"struct({from_feed} AS from_feed, row_id AS id)"))
 
 
-def _differences(old: DataFrame, new: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """The inserts, updates and deletes that turn old entries into new ones, each with the survivor ``replaced``."""
-    content = f"struct({', '.join(name for name in new.columns if name not in keys)})"
-    old = old.selectExpr(*new.columns, f"true AS {DELETED}", f"if({IS_SURVIVOR}, {SURVIVOR}, NULL) AS replaced")
-    both = new.selectExpr("*", f"false AS {DELETED}").unionByName(old, allowMissingColumns=True)
-    tallies = {"is_changed": f"count(*) = 1 OR min({content}) != max({content})", "replaced": "max(replaced)"}
-    compared = keep_first(both.selectExpr("*", "true AS is_changed"), keys, [DELETED], tallies)
-    return compared.where("is_changed").drop("is_changed")
-
-
 def _updated_store(spark: SparkSession, data_dir: str, *, counted: bool = False) -> IncrementalDedup:
     store = IncrementalDedup(spark, scratch_folder(spark, "incremental"))
     store.load(load_table(spark, data_dir, "raw_records"))

@@ -10,13 +10,14 @@ import json
 from collections.abc import Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhound.functions.names import quoted
-from tallyhound.operators.joins import lookup_stored, null_safe_join
+from tallyhound.operators.joins import Share, rows_among, rows_not_among
 from tallyhound.operators.merging import keep_last
 from tallyhound.session import session_settings, shuffle_partitions
 from tallyhound.sources.stages import FINISHED_MARKER
@@ -51,11 +52,20 @@ _FEWEST_TO_COMPACT = 5
 
 @dataclass(frozen=True)
 class _Marker:
-    """A finished version. ``folders`` gives the bytes of its snapshot, and then of each set of changes since."""
+    """A finished version. ``folders`` gives the bytes of its snapshot, and then of each set of changes since.
+
+    If the first rows came gathered into ``parts`` by some columns, every hash starts with the number of its part.
+    """
 
     version: int
     schema: str
     folders: dict[str, int]
+    gathered_by: Sequence[str] = ()
+    parts: int = 1
+
+    @property
+    def part_bits(self) -> int:
+        return (self.parts - 1).bit_length()
 
     @property
     def fields(self) -> StructType:
@@ -90,13 +100,13 @@ class ChangeLogTable:
         return marker.version + 1 if marker else 0
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those before a version. The snapshot is not shuffled while the changes are small."""
+        """The current rows, or those before a version. Of the snapshot, only rows that may have changed move."""
         marker = self._finished_marker(before)
         snapshot, *changes = marker.folders
         rows = self._scan(marker, [snapshot])
         if changes:
             changed = self._scan(marker, changes).select(*map(quoted, self.keys))
-            untouched = null_safe_join(rows, changed, self.keys, "left_anti")
+            untouched = rows_not_among(rows, changed, self.keys)
             rows = untouched.unionByName(self._latest(self._scan(marker, changes), len(changes)))
         return rows.where(f"NOT {DELETED}").drop(DELETED, _VERSION, _HASH)
 
@@ -109,7 +119,7 @@ class ChangeLogTable:
         typed = [F.col(quoted(name)).cast(marker.fields[name].dataType.simpleString()) for name in names]
         wanted = checkpoint(wanted.select(*typed).distinct())
         _, most, _ = sorted([*_PUSHED_HASHES, sum(marker.folders.values()) // _BYTES_PER_PUSHED_HASH])
-        hashes = wanted.select(self._hash).limit(most + 1).toArrow().column(0).to_pylist()
+        hashes = wanted.select(self._hash(marker)).limit(most + 1).toArrow().column(0).to_pylist()
         rows = self._scan(marker, list(marker.folders))
         if not hashes:
             return rows.limit(0).drop(DELETED, _VERSION, _HASH)
@@ -118,7 +128,7 @@ class ChangeLogTable:
         if len(hashes) <= most:
             rows = rows.where(_is_among(sorted(hashes)))
         with session_settings(self.spark, {"spark.sql.parquet.pushdown.inFilterThreshold": str(_HASHES_PER_LIST)}):
-            found = lookup_stored(rows, wanted, names, "left_semi", spread_by=self.keys)
+            found = rows_among(rows, wanted, names, spread_by=self.keys)
             found = self._latest(found, len(marker.folders))
             return checkpoint(found.where(f"NOT {DELETED}").drop(DELETED, _VERSION, _HASH))
 
@@ -129,6 +139,19 @@ class ChangeLogTable:
         wanted = [name for name in names if since <= int(name) <= marker.version]
         return self._scan(marker, wanted).drop(_VERSION, _HASH)
 
+    def create(self, shares: Sequence[Share]) -> None:
+        """Write version 0 from the shares of ``gather_groups``, unless the table exists.
+
+        They must be grouped by some of ``found_by``. The gathered rows are written where they lie, without a shuffle.
+        """
+        if self._marker():
+            return
+        gathered, *others = shares
+        marker, name = _Marker(0, gathered.rows.schema.json(), {}, gathered.keys, gathered.tasks), version_name(0)
+        dealt = [self._in_ranges(marker, self._stamped(marker, share.rows)) for share in others]
+        self._add_folder(marker, name, reduce(DataFrame.union, dealt, self._stamped(marker, gathered.rows)))
+        self._finish(marker)
+
     def commit(self, changes: DataFrame, version: int | None = None) -> None:
         """Insert or replace rows by key. A row whose optional ``_deleted`` column is true removes its key.
 
@@ -140,35 +163,48 @@ class ChangeLogTable:
             return
         marker = replace(marker, version=marker.version + 1 if version is None else version)
         name = version_name(marker.version)
-        is_deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
-        typed = [F.col(quoted(field.name)).cast(field.dataType.simpleString()) for field in marker.fields]
-        rows = changes.select(*typed, is_deleted.alias(DELETED), F.lit(marker.version).cast("long").alias(_VERSION))
-        self._add_folder(marker, name, rows.withColumn(_HASH, self._hash))
+        self._add_folder(marker, name, self._in_ranges(marker, self._stamped(marker, changes)))
 
         if crowded := self._due_for_compaction(marker.folders):
             rows = self._latest(self._scan(marker, crowded), len(crowded))
             marker = replace(marker, folders=dict(list(marker.folders.items())[: -len(crowded)]))
-            self._add_folder(marker, f"{name}-compacted", rows if marker.folders else rows.where(f"NOT {DELETED}"))
-        write_text(self.spark, subfolder(self.folder, name), FINISHED_MARKER, json.dumps(asdict(marker)))
+            rows = rows if marker.folders else rows.where(f"NOT {DELETED}")
+            self._add_folder(marker, f"{name}-compacted", self._in_ranges(marker, rows))
+        self._finish(marker)
 
-    @property
-    def _hash(self) -> Column:
-        return F.xxhash64(*map(quoted, self.found_by or self.keys))
+    def _finish(self, marker: _Marker) -> None:
+        folder = subfolder(self.folder, version_name(marker.version))
+        write_text(self.spark, folder, FINISHED_MARKER, json.dumps(asdict(marker)))
+
+    def _stamped(self, marker: _Marker, changes: DataFrame) -> DataFrame:
+        is_deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
+        typed = [F.col(quoted(field.name)).cast(field.dataType.simpleString()) for field in marker.fields]
+        rows = changes.select(*typed, is_deleted.alias(DELETED), F.lit(marker.version).cast("long").alias(_VERSION))
+        return rows.withColumn(_HASH, self._hash(marker))
+
+    def _hash(self, marker: _Marker) -> Column:
+        of_key = F.xxhash64(*map(quoted, self.found_by or self.keys))
+        if not marker.part_bits:
+            return of_key
+        part = F.pmod(F.hash(*map(quoted, marker.gathered_by)), marker.parts).cast("long")
+        return F.shiftleft(part, 64 - marker.part_bits).bitwiseOR(F.shiftrightunsigned(of_key, marker.part_bits))
 
     def _due_for_compaction(self, folders: dict[str, int]) -> list[str]:
         names, sizes = list(folders), list(folders.values())
         places = range(len(names) - _FEWEST_TO_COMPACT + 1)
         return next((names[at:] for at in places if sum(sizes[at + 1 :]) >= self.compact_share * sizes[at]), [])
 
+    def _in_ranges(self, marker: _Marker, rows: DataFrame) -> DataFrame:
+        # Hashes are even within a part, so their leading bits cut ranges without a sample. Rebalancing splits hot ones.
+        bits = max(shuffle_partitions(self.spark).bit_length(), marker.part_bits + 1) + 3
+        return rows.withColumn("_range", F.shiftright(_HASH, 64 - bits)).hint("rebalance", "_range").drop("_range")
+
     def _add_folder(self, marker: _Marker, name: str, rows: DataFrame) -> None:
-        # Hashes are even, so their leading bits cut ranges without a sample. Rebalancing splits a hot one.
-        of_range = F.shiftright(_HASH, 61 - shuffle_partitions(self.spark).bit_length())
         order, options = [_HASH], _PAGE_LAYOUT | (_BLOOM_FILTER if marker.folders else {})
         if self.grouped_by:
             order.insert(0, quoted(self.grouped_by))
             options[f"parquet.column.statistics.enabled#{self.grouped_by}"] = True
-        ordered = rows.withColumn("_range", of_range).hint("rebalance", "_range").sortWithinPartitions(*order)
-        writer = ordered.drop("_range").write.options(**options)
+        writer = rows.sortWithinPartitions(*order).write.options(**options)
         marker.folders[name] = stored_bytes(self.spark, write_output(self.spark, self.folder, name, writer.parquet))
 
     def _scan(self, marker: _Marker, names: Sequence[str]) -> DataFrame:
