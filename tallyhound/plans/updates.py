@@ -137,7 +137,8 @@ class IncrementalDedup:
 
         The records need not have been merged. The store is searched and not scanned, and is left as it is.
         """
-        return with_survivor(keep_first(_feed_rows(records), ["row_id"], ["row_id"]), self._table).selectExpr(
+        asked = _feed_rows(records).select("row_id", "block", "chip", "chip2", "postcode")
+        return with_survivor(keep_first(asked, ["row_id"], ["row_id"]), self._table).selectExpr(
             "row_id.id AS feed_id",
             "CASE survivor.row_id.from_feed WHEN true THEN 'feed' WHEN false THEN 'raw' END AS source",
             "survivor.row_id.id AS source_id",

@@ -87,3 +87,10 @@ def test_rows_among_keys_and_the_others_are_exact(spark, wanted):
     among, others = rows_among(rows, table, ["key"], spread_by=["key"]), rows_not_among(rows, table, ["key"])
     assert as_rows(among) == as_rows((key,) for key in keys if key in wanted)
     assert as_rows(others) == as_rows((key,) for key in keys if key not in wanted)
+
+
+def test_tracing_does_not_shuffle_the_store(spark, streamed, tmp_path):
+    with measured(spark, tmp_path) as seen:
+        traced = as_rows(streamed.store.trace(deaths(spark)).select("feed_id", "source_id", "status"))
+    assert traced == as_rows((number, number, "Dead") for number in range(DELIVERED))
+    assert seen.shuffled < RECORDS / 2
