@@ -94,3 +94,10 @@ def test_tracing_does_not_shuffle_the_store(spark, streamed, tmp_path):
         traced = as_rows(streamed.store.trace(deaths(spark)).select("feed_id", "source_id", "status"))
     assert traced == as_rows((number, number, "Dead") for number in range(DELIVERED))
     assert seen.shuffled < RECORDS / 2
+
+
+def test_reading_shuffles_only_what_may_have_changed(spark, streamed, tmp_path):
+    with measured(spark, tmp_path) as seen:
+        statuses = as_rows(streamed.store.read().groupBy("status").count())
+    assert statuses == [("Alive", RECORDS - DELIVERED), ("Dead", DELIVERED)]
+    assert seen.shuffled < RECORDS / 10
