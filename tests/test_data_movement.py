@@ -101,3 +101,10 @@ def test_reading_shuffles_only_what_may_have_changed(spark, streamed, tmp_path):
         statuses = as_rows(streamed.store.read().groupBy("status").count())
     assert statuses == [("Alive", RECORDS - DELIVERED), ("Dead", DELIVERED)]
     assert seen.shuffled < RECORDS / 10
+
+
+def test_the_changes_of_a_delivery_cost_about_one_shuffle_of_the_records(spark, streamed, tmp_path):
+    with measured(spark, tmp_path) as seen:
+        changes = as_rows(streamed.store.changes(after=0).groupBy("earlier_status", "status", "change").count())
+    assert changes == [("Alive", "Dead", "updated", DELIVERED)]
+    assert streamed.load.shuffled + streamed.batch.shuffled + seen.shuffled < 1.7 * RECORDS
