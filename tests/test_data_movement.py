@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from tallyhound.operators.joins import rows_among, rows_not_among
+from tallyhound.plans.updates import IncrementalDedup
 from tallyhound.session import BROADCAST_BYTES, session_settings
 from tallyhound.streaming.feed import CurrentDedup
 from tests.helpers import as_rows, frame
@@ -108,3 +109,13 @@ def test_the_changes_of_a_delivery_cost_about_one_shuffle_of_the_records(spark,
         changes = as_rows(streamed.store.changes(after=0).groupBy("earlier_status", "status", "change").count())
     assert changes == [("Alive", "Dead", "updated", DELIVERED)]
     assert streamed.load.shuffled + streamed.batch.shuffled + seen.shuffled < 1.7 * RECORDS
+
+
+def test_counts_after_a_delivery_cost_about_one_shuffle_of_the_records(spark, tmp_path):
+    store = IncrementalDedup(spark, str(tmp_path))
+    with measured(spark, tmp_path) as seen:
+        store.load(animals(spark, RECORDS))
+        store.merge(deaths(spark))
+        counts = as_rows(store.living_counts())
+    assert counts == [("P", "vets", RECORDS - DELIVERED)]
+    assert seen.shuffled < 1.7 * RECORDS
