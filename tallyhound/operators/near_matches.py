@@ -2,24 +2,33 @@
 
 Each record joins a group for every three of its four block fields, and one for all four. Its near matches follow from
 the sizes of these groups by inclusion and exclusion, and the best of them from the groups' first records. So a postcode
-with millions of look-alikes costs no more than as many records elsewhere.
+with millions of look-alikes costs no more than as many records elsewhere. No group spans postcodes, so the records of
+an ordinary postcode are shuffled once, and join their groups where they then lie.
 """
 
 from __future__ import annotations
 
 import string
 import unicodedata
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhound.operators.joins import lookup
+from tallyhound.operators.joins import Share, gather_groups, lookup
 from tallyhound.storage import checkpoint
 from tallyhound.tables import BLOCK_COLUMNS, require_columns
 
 _GROUP = ("postcode", "differs_in", "agreed")
+_GROUP_FIGURES = {
+    "size": "count(*)",
+    "n_chipless": "count_if(is_chipless)",
+    "first_id": "min(row_id)",
+    "first_chipless": "min(if(is_chipless, row_id, NULL))",
+}
+_HAS_MATCHES = "size > 1 AND n_chipless > 0"
 
 
 def plain_spelling(name: str) -> Column:
@@ -45,19 +54,8 @@ def near_matches(records: DataFrame) -> DataFrame:
     require_columns(records, ["row_id", "chip", "postcode", *BLOCK_COLUMNS], "the records")
     spelled = [plain_spelling(name).alias(name) for name in ("postcode", *BLOCK_COLUMNS)]
     plain = checkpoint(records.select("row_id", F.isnull("chip").alias("is_chipless"), *spelled))
-    keys = ", ".join(
-        f"struct('{left_out}' AS differs_in, array({', '.join(n for n in BLOCK_COLUMNS if n != left_out)}) AS agreed)"
-        for left_out in ("none", *BLOCK_COLUMNS)
-    )
-    entries = plain.selectExpr("row_id", "is_chipless", "postcode", f"inline(array({keys}))")
-    entries = entries.where("postcode IS NOT NULL AND size(array_compact(agreed)) = size(agreed)")
-    groups = entries.groupBy(*_GROUP).agg(
-        F.expr("count(*) AS size"),
-        F.expr("count_if(is_chipless) AS n_chipless"),
-        F.expr("min(row_id) AS first_id"),
-        F.expr("min(if(is_chipless, row_id, NULL)) AS first_chipless"),
-    )
-    members = lookup(entries, groups.where("size > 1 AND n_chipless > 0"), _GROUP, spread_by=["row_id"])
+    shares = gather_groups(plain.where("postcode IS NOT NULL"), ["postcode"])
+    members = reduce(DataFrame.unionByName, map(_group_members, shares))
 
     # A match in all four fields is met in all five groups, and is to count once.
     weight = f"if(differs_in = 'none', {1 - len(BLOCK_COLUMNS)}, 1) * if(is_chipless, size - 1, n_chipless)"
@@ -68,3 +66,19 @@ def near_matches(records: DataFrame) -> DataFrame:
     best = "min(struct(differs_in != 'none', other, differs_in)) FILTER (WHERE other IS NOT NULL) AS best"
     found = offers.where("record IS NOT NULL").groupBy("record").agg(F.sum("n").alias("n_matches"), F.expr(best))
     return found.selectExpr("record AS row_id", "n_matches", "best.other AS best_match", "best.differs_in")
+
+
+def _group_members(share: Share) -> DataFrame:
+    """Each record once for every group of its that holds a match, with that group's figures."""
+    keys = ", ".join(
+        f"struct('{left_out}' AS differs_in, array({', '.join(n for n in BLOCK_COLUMNS if n != left_out)}) AS agreed)"
+        for left_out in ("none", *BLOCK_COLUMNS)
+    )
+    entries = share.rows.selectExpr("row_id", "is_chipless", "postcode", f"inline(array({keys}))")
+    entries = entries.where("size(array_compact(agreed)) = size(agreed)")
+    if share.tasks:
+        group = f"PARTITION BY {', '.join(_GROUP)}"
+        figures = [f"{figure} OVER ({group}) AS {name}" for name, figure in _GROUP_FIGURES.items()]
+        return entries.selectExpr("*", *figures).where(_HAS_MATCHES)
+    groups = entries.groupBy(*_GROUP).agg(*(F.expr(f"{figure} AS {name}") for name, figure in _GROUP_FIGURES.items()))
+    return lookup(entries, groups.where(_HAS_MATCHES), _GROUP, spread_by=["row_id"])

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from tallyhound.operators.joins import rows_among, rows_not_among
+from tallyhound.operators.near_matches import near_matches
 from tallyhound.plans.updates import IncrementalDedup
 from tallyhound.session import BROADCAST_BYTES, session_settings
 from tallyhound.streaming.feed import CurrentDedup
@@ -119,3 +120,11 @@ def test_counts_after_a_delivery_cost_about_one_shuffle_of_the_records(spark, tm
         counts = as_rows(store.living_counts())
     assert counts == [("P", "vets", RECORDS - DELIVERED)]
     assert seen.shuffled < 1.7 * RECORDS
+
+
+def test_near_matches_shuffle_a_record_once_and_not_for_each_group(spark, tmp_path):
+    twin = animals(spark, 1).selectExpr("* EXCEPT (row_id, chip)", "-1L AS row_id", "string(NULL) AS chip")
+    with measured(spark, tmp_path) as seen:
+        matches = as_rows(near_matches(animals(spark, RECORDS).unionByName(twin)))
+    assert matches == [(-1, 1, 0, "none"), (0, 1, -1, "none")]
+    assert seen.shuffled < 1.2 * RECORDS
