@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhound.functions.names import listed, quoted
 from tallyhound.operators.components import connected_components
-from tallyhound.operators.joins import split_by_heat
+from tallyhound.operators.joins import sift, split_by_heat
 from tallyhound.operators.merging import NO_TALLIES, Tallies, keep_first, merge_records
 from tallyhound.storage import checkpoint
 
@@ -41,8 +41,16 @@ _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
 
 def drop_exact_copies(rows: DataFrame, tallies: Tallies = NO_TALLIES) -> DataFrame:
-    """Phase 1: of non-sparse rows with one ``fingerprint``, keep the first."""
-    return keep_first(rows, COPY_KEY, FIRST, tallies).drop("fingerprint")
+    """Phase 1: of non-sparse rows with one ``fingerprint``, keep the first.
+
+    Rows whose ``checksum`` does not recur pass without a shuffle. The rows are read three times, so give a scan.
+    """
+    # A filter on sparseness would name every field, and Spark would derive a constraint for each mix of their aliases.
+    counted = rows.groupBy("checksum").agg(F.expr("count_if(is_sparse IS NOT TRUE) AS n_filled"))
+    recurring = checkpoint(counted.where("n_filled > 1").select("checksum"))
+    suspects, others = sift(rows, recurring, ["checksum"])
+    kept = keep_first(suspects.drop("checksum"), COPY_KEY, FIRST, tallies)
+    return kept.unionByName(others.drop("checksum")).drop("fingerprint")
 
 
 def merge_same_chip(rows: DataFrame, tallies: Tallies = NO_TALLIES) -> DataFrame:

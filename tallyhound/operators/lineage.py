@@ -35,7 +35,7 @@ def trace_records(rows: DataFrame) -> DataFrame:
 
     Rows that share an anchor share their later fate, so the trail is worked out once for each anchor.
     """
-    rows = checkpoint(rows)
+    rows = checkpoint(rows.drop("checksum"))
     copies = with_group_aggregate(rows, ["fingerprint"], "min(row_id)", "first_copy_id", spread_by=["row_id"])
     fates = _anchor_fates(rows.drop("fingerprint"))
     traced = skew_join(with_anchor(copies), fates, ANCHOR, spread_by=["row_id"], key_source=with_anchor(rows))

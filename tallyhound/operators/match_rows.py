@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from tallyhound.functions.missing import fingerprint, missing_count, nan_as_null
+from tallyhound.functions.missing import checksum, fingerprint, missing_count, nan_as_null
 from tallyhound.functions.names import listed, quoted
 from tallyhound.operators.row_bitmaps import address_of, has_addresses, keep_addressed
 from tallyhound.tables import BLOCK_COLUMNS, require_columns
@@ -70,7 +70,7 @@ def match_rows(
     """Records as ``(row_id, is_sparse, block, chip, chip2, postcode, status, *carry)``.
 
     ``block`` is a struct, so blocks with null parts are equal in joins as they are in groups. With
-    ``fingerprints``, a digest of all fields follows, by which exact copies are found. With ``restorable``,
+    ``fingerprints``, a checksum and a digest of the fields follow, to find exact copies by. With ``restorable``,
     records from Parquet files also remember their address and status there, for ``restore_fields``.
     """
     require_columns(records, [*spec.roles, *carry], "the records")
@@ -80,13 +80,14 @@ def match_rows(
     if any(kind in ("float", "double") for name, kind in records.dtypes if name in spec.roles):
         records = nan_as_null(records)
     texts = {"chip": spec.chip, "chip2": spec.chip2, "postcode": spec.postcode, "status": spec.status}
+    digests = {"checksum": checksum, "fingerprint": fingerprint} if fingerprints else {}
     return records.select(
         F.expr(f"{quoted(spec.row_id)} AS row_id"),
         spec.is_sparse(records).alias("is_sparse"),
         F.expr(f"struct({listed(spec.block)}) AS block"),
         *[F.expr(f"string({quoted(column)}) AS {role}") for role, column in texts.items()],
         *map(quoted, carry),
-        *([fingerprint(spec.fields(records)).alias("fingerprint")] if fingerprints else []),
+        *[digest(spec.fields(records)).alias(name) for name, digest in digests.items()],
     )
 
 

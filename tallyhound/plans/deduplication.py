@@ -200,7 +200,8 @@ def dedup_phase_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Phase 1 alone: the kept rows, the copies that each stands for, and their order with sparse rows last."""
     rows = match_rows(load_table(spark, data_dir, "raw_records"), fingerprints=True)
-    kept = dedup.drop_exact_copies(with_row_tally(rows.select("row_id", "is_sparse", "fingerprint")), ROW_TALLY)
+    rows = rows.select("row_id", "is_sparse", "checksum", "fingerprint")
+    kept = dedup.drop_exact_copies(with_row_tally(rows), ROW_TALLY)
     return with_position(checkpoint(kept), dedup.FIRST, "new_position").withColumnRenamed("merged_rows", "copies")
 
 

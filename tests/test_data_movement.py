@@ -6,10 +6,13 @@ from types import SimpleNamespace
 
 import pytest
 
+from tallyhound.operators import dedup
 from tallyhound.operators.joins import rows_among, rows_not_among
+from tallyhound.operators.match_rows import match_rows
 from tallyhound.operators.near_matches import near_matches
 from tallyhound.plans.updates import IncrementalDedup
 from tallyhound.session import BROADCAST_BYTES, session_settings
+from tallyhound.sources.standard_csv import infer_column_types
 from tallyhound.streaming.feed import CurrentDedup
 from tests.helpers import as_rows, frame
 
@@ -128,3 +131,29 @@ def test_near_matches_shuffle_a_record_once_and_not_for_each_group(spark, tmp_pa
         matches = as_rows(near_matches(animals(spark, RECORDS).unionByName(twin)))
     assert matches == [(-1, 1, 0, "none"), (0, 1, -1, "none")]
     assert seen.shuffled < 1.2 * RECORDS
+
+
+def test_only_possible_copies_are_shuffled(spark, tmp_path):
+    copies = animals(spark, 100).selectExpr(f"row_id + {RECORDS} AS row_id", "* EXCEPT (row_id)")
+    weights = f"if(row_id % 2 = 0, if(row_id < {RECORDS}, 0D, -0D), if(row_id < {RECORDS}, NULL, double('nan')))"
+    records = animals(spark, RECORDS).union(copies).selectExpr("*", f"{weights} AS weight", "map(1, 2) AS extras")
+    with measured(spark, tmp_path) as seen:
+        kept = dedup.drop_exact_copies(match_rows(records, fingerprints=True))
+        assert as_rows(kept.selectExpr("count(*)", "max(row_id)")) == [(RECORDS, RECORDS - 1)]
+    # The checksums alone are counted, one for each record.
+    assert seen.shuffled < 1.1 * RECORDS
+    (tmp_path / "rows").mkdir()
+    with measured(spark, tmp_path / "rows") as seen:
+        assert len(as_rows(kept)) == RECORDS
+    assert seen.shuffled < RECORDS / 20
+
+
+def test_types_are_judged_by_values_far_beyond_the_first_rows(spark):
+    texts = spark.range(0, RECORDS, 1, 1).selectExpr(
+        "if(id = 0, 'x', '1') AS early_text",
+        f"if(id = {RECORDS - 1}, 'x', '1') AS late_text",
+        f"if(id = {RECORDS - 1}, '1.5', '1') AS late_fraction",
+        f"if(id = {RECORDS - 1}, '1', NULL) AS late_number",
+        "string(NULL) AS unknown",
+    )
+    assert list(infer_column_types(texts).values()) == ["string", "string", "double", "bigint", "string"]
