@@ -10,6 +10,7 @@ from tallyhound.operators import dedup
 from tallyhound.operators.joins import rows_among, rows_not_among
 from tallyhound.operators.match_rows import match_rows
 from tallyhound.operators.near_matches import near_matches
+from tallyhound.plans.profiling import split_sparse_records
 from tallyhound.plans.updates import IncrementalDedup
 from tallyhound.session import BROADCAST_BYTES, session_settings
 from tallyhound.sources.standard_csv import infer_column_types
@@ -157,3 +158,11 @@ def test_types_are_judged_by_values_far_beyond_the_first_rows(spark):
         "string(NULL) AS unknown",
     )
     assert list(infer_column_types(texts).values()) == ["string", "string", "double", "bigint", "string"]
+
+
+def test_splitting_sparse_records_holds_no_rows_in_memory(spark, tmp_path):
+    notes = [f"if(row_id % 4 = 0, NULL, 'x') AS note_{index}" for index in range(15)]
+    with measured(spark, tmp_path) as seen:
+        stored = split_sparse_records(animals(spark, RECORDS).selectExpr("*", *notes), str(tmp_path))
+    assert as_rows(stored.groupBy("is_sparse").count()) == [(False, RECORDS * 3 // 4), (True, RECORDS // 4)]
+    assert seen.memory == 0
