@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhound.functions.names import listed, quoted
 from tallyhound.operators.components import connected_components
-from tallyhound.operators.joins import sift, split_by_heat
+from tallyhound.operators.joins import gather_groups, sift, split_by_heat
 from tallyhound.operators.merging import NO_TALLIES, Tallies, keep_first, merge_records
 from tallyhound.storage import checkpoint
 
@@ -76,7 +76,10 @@ def merge_linked_chips(rows: DataFrame, tallies: Tallies = NO_TALLIES) -> DataFr
 
 def merge_same_postcode(rows: DataFrame, tallies: Tallies = NO_TALLIES) -> DataFrame:
     """Phase 4: within a block and postcode, chipless rows join the first chipped row, or else each other."""
-    return _merge_into_hosts(checkpoint(merge_records(rows, [*LOCALITY, "chip"], FIRST, tallies)), tallies)
+    shares = gather_groups(rows, LOCALITY)
+    ordinary, *crowded = (merge_records(share.rows, [*LOCALITY, "chip"], FIRST, tallies) for share in shares)
+    merged = _merge_in_one_task(ordinary, tallies)
+    return merged.unionByName(_merge_in_two_steps(checkpoint(*crowded), tallies)) if crowded else merged
 
 
 def deduplicate(rows: DataFrame, tallies: Tallies = NO_TALLIES) -> DataFrame:
@@ -143,10 +146,13 @@ def _merge_into_hosts(rows: DataFrame, tallies: Tallies) -> DataFrame:
     An ordinary locality is shuffled once, and finds its host and merges in the same task.
     """
     ordinary, crowded = split_by_heat(rows, LOCALITY)
+    return _merge_in_one_task(ordinary, tallies).unionByName(_merge_in_two_steps(crowded, tallies))
+
+
+def _merge_in_one_task(rows: DataFrame, tallies: Tallies) -> DataFrame:
     host = f"first(row_id) OVER (PARTITION BY {listed(LOCALITY)} ORDER BY {', '.join(CHIPPED_FIRST)} {_SO_FAR})"
-    directed = ordinary.selectExpr("*", f"if(chip IS NULL, {host}, row_id) AS host")
-    merged = merge_records(directed, ["host", *LOCALITY], CHIPPED_FIRST, tallies).drop("host")
-    return merged.unionByName(_merge_in_two_steps(crowded, tallies))
+    directed = rows.selectExpr("*", f"if(chip IS NULL, {host}, row_id) AS host")
+    return merge_records(directed, ["host", *LOCALITY], CHIPPED_FIRST, tallies).drop("host")
 
 
 def _merge_in_two_steps(rows: DataFrame, tallies: Tallies) -> DataFrame:

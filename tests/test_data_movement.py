@@ -166,3 +166,9 @@ def test_splitting_sparse_records_holds_no_rows_in_memory(spark, tmp_path):
         stored = split_sparse_records(animals(spark, RECORDS).selectExpr("*", *notes), str(tmp_path))
     assert as_rows(stored.groupBy("is_sparse").count()) == [(False, RECORDS * 3 // 4), (True, RECORDS // 4)]
     assert seen.memory == 0
+
+
+def test_the_postcode_phase_shuffles_its_rows_once(spark, tmp_path):
+    with measured(spark, tmp_path) as seen:
+        assert len(as_rows(dedup.merge_same_postcode(match_rows(animals(spark, RECORDS))))) == RECORDS
+    assert seen.shuffled < 1.2 * RECORDS
