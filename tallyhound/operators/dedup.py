@@ -35,7 +35,7 @@ COPY_KEY = ("fingerprint", "if(is_sparse, row_id, NULL)")
 
 # A row's anchor is what it is known by within its block: a chip, or failing that its postcode. The last
 # letter tells which, so that a chip never equals a postcode.
-_ANCHOR_OF_ROW = "coalesce(concat(coalesce(chip, chip2), 'c'), concat(postcode, 'p'), '')"
+ANCHOR_OF_ROW = "coalesce(concat(coalesce(chip, chip2), 'c'), concat(postcode, 'p'), '')"
 _HAS_IDENTIFIER = "coalesce(chip, chip2) IS NOT NULL"
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
@@ -89,7 +89,7 @@ def deduplicate(rows: DataFrame, tallies: Tallies = NO_TALLIES) -> DataFrame:
 
 def with_anchor(rows: DataFrame) -> DataFrame:
     """Add ``anchor``. Rows of one block with one anchor are certain to end up as one animal."""
-    return rows.selectExpr("*", f"{_ANCHOR_OF_ROW} AS anchor")
+    return rows.selectExpr("*", f"{ANCHOR_OF_ROW} AS anchor")
 
 
 def merge_same_anchor(
@@ -106,7 +106,7 @@ def merge_same_anchor(
     entries = (
         rows.selectExpr("*", "coalesce(chip != chip2, false) AS is_linked")
         .selectExpr("*", "explode_outer(if(is_linked, array(false, true), array(false))) AS is_mention")
-        .selectExpr("*", f"if(is_mention, concat(chip2, 'c'), {_ANCHOR_OF_ROW}) AS anchor")
+        .selectExpr("*", f"if(is_mention, concat(chip2, 'c'), {ANCHOR_OF_ROW}) AS anchor")
     )
     entries = _blank_where(entries, "is_mention", ["status", *tallies])
     groups = merge_records(entries, ANCHOR, ["is_mention", *order], {**tallies, "is_linked": "bool_or(is_linked)"})

@@ -36,7 +36,10 @@ from tallyhound.storage import checkpoint
 FILED_UNDER = ("place", "kind", "block")
 ENTRY_KEY = ("anchor", *FILED_UNDER)
 # Naming the kinds that can survive lets a scan skip the others.
-IS_SURVIVOR = "kind IN ('hosted', 'apart') AND survives"
+SURVIVING_KINDS = ("hosted", "apart")
+IS_SURVIVOR = f"kind IN {SURVIVING_KINDS} AND survives"
+# Unless chips are linked, an entry's key only repeats its chip or postcode, and need not be stored.
+USUAL_KEY = {"anchor": dedup.ANCHOR_OF_ROW, "place": f"if(kind IN {SURVIVING_KINDS}, postcode, anchor)"}
 # All that an entry says of its survivor, but for the block.
 SURVIVOR = "struct(row_id, provider, chip, chip2, postcode, final_status AS status)"
 _IS_CHIP = "endswith(anchor, 'c')"

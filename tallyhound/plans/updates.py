@@ -13,7 +13,9 @@ from tallyhound.operators.incremental import (
     ENTRY_KEY,
     FILED_UNDER,
     IS_SURVIVOR,
+    SURVIVING_KINDS,
     SURVIVOR,
+    USUAL_KEY,
     first_entries,
     revised_entries,
     with_survivor,
@@ -86,7 +88,8 @@ class IncrementalDedup:
     def load(self, records: DataFrame) -> None:
         """Deduplicate pooled records into a new store. It does nothing if the store exists."""
         if not self._table.next_version():
-            self._table.create(first_entries(_with_source(match_rows(records, carry=["provider"]), from_feed=False)))
+            rows = _with_source(match_rows(records, carry=["provider"]), from_feed=False)
+            self._table.create(first_entries(rows), implied=USUAL_KEY)
 
     def merge(self, delivery: DataFrame) -> None:
         """Redo the linked chips and the postcodes that feed records touch, and write only what changed there.
@@ -97,8 +100,8 @@ class IncrementalDedup:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The survivors, now or at a version. ``source`` is 'raw' or 'feed', and ``source_id`` the id there."""
-        survivors = self._table.read(None if version is None else version + 1).where(IS_SURVIVOR)
-        return survivors.withColumn("status", F.col("final_status")).selectExpr(*_SURVIVOR_COLUMNS)
+        entries = self._table.read(None if version is None else version + 1, groups=SURVIVING_KINDS)
+        return entries.where(IS_SURVIVOR).withColumn("status", F.col("final_status")).selectExpr(*_SURVIVOR_COLUMNS)
 
     def changes(self, after: int, until: int | None = None) -> DataFrame:
         """What the deliveries after one version, and up to another or the latest, did to the survivors on balance.

@@ -7,7 +7,7 @@ where Parquet skips row groups by their ranges and Bloom filters, and pages by t
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
@@ -55,6 +55,7 @@ class _Marker:
     """A finished version. ``folders`` gives the bytes of its snapshot, and then of each set of changes since.
 
     If the first rows came gathered into ``parts`` by some columns, every hash starts with the number of its part.
+    A column that is ``implied`` by an expression is null in the files wherever it equals that expression.
     """
 
     version: int
@@ -62,6 +63,7 @@ class _Marker:
     folders: dict[str, int]
     gathered_by: Sequence[str] = ()
     parts: int = 1
+    implied: Sequence[tuple[str, str]] = ()
 
     @property
     def part_bits(self) -> int:
@@ -99,15 +101,19 @@ class ChangeLogTable:
         marker = self._marker(before)
         return marker.version + 1 if marker else 0
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those before a version. Of the snapshot, only rows that may have changed move."""
+    def read(self, before: int | None = None, *, groups: Sequence[str] | None = None) -> DataFrame:
+        """The current rows, or those before a version. Of the snapshot, only rows that may have changed move.
+
+        With ``groups``, only the rows and the changes that have one of these values of ``grouped_by`` are read.
+        """
         marker = self._finished_marker(before)
         snapshot, *changes = marker.folders
-        rows = self._scan(marker, [snapshot])
+        is_wanted = F.lit(True) if groups is None else F.col(quoted(self.grouped_by)).isin(*groups)
+        rows = self._scan(marker, [snapshot]).where(is_wanted)
         if changes:
-            changed = self._scan(marker, changes).select(*map(quoted, self.keys))
-            untouched = rows_not_among(rows, changed, self.keys)
-            rows = untouched.unionByName(self._latest(self._scan(marker, changes), len(changes)))
+            changed = self._scan(marker, changes).where(is_wanted)
+            untouched = rows_not_among(rows, changed.select(*map(quoted, self.keys)), self.keys)
+            rows = untouched.unionByName(self._latest(changed, len(changes)))
         return rows.where(f"NOT {DELETED}").drop(DELETED, _VERSION, _HASH)
 
     def find(self, wanted: DataFrame, before: int | None = None, *, group: str | None = None) -> DataFrame:
@@ -139,15 +145,19 @@ class ChangeLogTable:
         wanted = [name for name in names if since <= int(name) <= marker.version]
         return self._scan(marker, wanted).drop(_VERSION, _HASH)
 
-    def create(self, shares: Sequence[Share]) -> None:
+    def create(self, shares: Sequence[Share], implied: Mapping[str, str] | None = None) -> None:
         """Write version 0 from the shares of ``gather_groups``, unless the table exists.
 
         They must be grouped by some of ``found_by``. The gathered rows are written where they lie, without a shuffle.
+
+        ``implied`` gives SQL for the usual value of some columns, from ordinary columns and from those named earlier.
+        Every version then stores only their other values. Such a column may be null only where its SQL is.
         """
         if self._marker():
             return
         gathered, *others = shares
         marker, name = _Marker(0, gathered.rows.schema.json(), {}, gathered.keys, gathered.tasks), version_name(0)
+        marker = replace(marker, implied=tuple((implied or {}).items()))
         dealt = [self._in_ranges(marker, self._stamped(marker, share.rows)) for share in others]
         self._add_folder(marker, name, reduce(DataFrame.union, dealt, self._stamped(marker, gathered.rows)))
         self._finish(marker)
@@ -169,7 +179,7 @@ class ChangeLogTable:
             rows = self._latest(self._scan(marker, crowded), len(crowded))
             marker = replace(marker, folders=dict(list(marker.folders.items())[: -len(crowded)]))
             rows = rows if marker.folders else rows.where(f"NOT {DELETED}")
-            self._add_folder(marker, f"{name}-compacted", self._in_ranges(marker, rows))
+            self._add_folder(marker, f"{name}-compacted", self._in_ranges(marker, _without_implied(marker, rows)))
         self._finish(marker)
 
     def _finish(self, marker: _Marker) -> None:
@@ -180,7 +190,7 @@ class ChangeLogTable:
         is_deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
         typed = [F.col(quoted(field.name)).cast(field.dataType.simpleString()) for field in marker.fields]
         rows = changes.select(*typed, is_deleted.alias(DELETED), F.lit(marker.version).cast("long").alias(_VERSION))
-        return rows.withColumn(_HASH, self._hash(marker))
+        return _without_implied(marker, rows.withColumn(_HASH, self._hash(marker)))
 
     def _hash(self, marker: _Marker) -> Column:
         of_key = F.xxhash64(*map(quoted, self.found_by or self.keys))
@@ -209,7 +219,10 @@ class ChangeLogTable:
 
     def _scan(self, marker: _Marker, names: Sequence[str]) -> DataFrame:
         schema = marker.fields.add(DELETED, "boolean").add(_VERSION, "long").add(_HASH, "long")
-        return self.spark.read.schema(schema).parquet(*(subfolder(self.folder, name) for name in names))
+        rows = self.spark.read.schema(schema).parquet(*(subfolder(self.folder, name) for name in names))
+        for name, usual in marker.implied:
+            rows = rows.withColumn(name, F.expr(f"coalesce({quoted(name)}, {usual})"))
+        return rows
 
     def _latest(self, rows: DataFrame, n_folders: int) -> DataFrame:
         return keep_last(rows, [_HASH, *map(quoted, self.keys)], [_VERSION]) if n_folders > 1 else rows
@@ -232,6 +245,12 @@ class ChangeLogTable:
         return None
 
 
+def _without_implied(marker: _Marker, rows: DataFrame) -> DataFrame:
+    for name, usual in reversed(marker.implied):
+        rows = rows.withColumn(name, F.expr(f"if({quoted(name)} = ({usual}), NULL, {quoted(name)})"))
+    return rows
+
+
 def _is_among(hashes: list[int]) -> str:
     """SQL for having one of the sorted hashes, as a balanced tree of short lists."""
     if len(hashes) > _HASHES_PER_LIST:

@@ -13,6 +13,7 @@ from tallyhound.operators.near_matches import near_matches
 from tallyhound.plans.profiling import split_sparse_records
 from tallyhound.plans.updates import IncrementalDedup
 from tallyhound.session import BROADCAST_BYTES, session_settings
+from tallyhound.sources.changelog import version_name
 from tallyhound.sources.standard_csv import infer_column_types
 from tallyhound.streaming.feed import CurrentDedup
 from tests.helpers import as_rows, frame
@@ -109,6 +110,19 @@ def test_reading_shuffles_only_what_may_have_changed(spark, streamed, tmp_path):
     assert seen.shuffled < RECORDS / 10
 
 
+@pytest.mark.parametrize(("version", "count"), [(0, RECORDS), (1, DELIVERED)])
+def test_keys_that_repeat_a_chip_or_postcode_are_not_written(spark, streamed, version, count):
+    written = spark.read.parquet(f"{streamed.store.folder}/entries/{version_name(version)}")
+    assert as_rows(written.selectExpr("count(*)", "count(anchor)", "count(place)")) == [(2 * count, 0, 0)]
+
+
+def test_reading_leaves_out_the_changes_to_entries_that_cannot_survive(spark, streamed, tmp_path):
+    with measured(spark, tmp_path) as seen:
+        assert len(as_rows(streamed.store.read())) == RECORDS
+    # A changed survivor moves as a hash, as a key and as the row that it hides.
+    assert seen.shuffled < 4 * DELIVERED
+
+
 def test_the_changes_of_a_delivery_cost_about_one_shuffle_of_the_records(spark, streamed, tmp_path):
     with measured(spark, tmp_path) as seen:
         changes = as_rows(streamed.store.changes(after=0).groupBy("earlier_status", "status", "change").count())

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from tallyhound.operators.joins import gather_groups
 from tallyhound.plans import updates, updates_sql
 from tallyhound.session import session_settings
 from tallyhound.sources import changelog
@@ -62,6 +63,20 @@ def test_change_log_inserts_updates_deletes_and_compacts(spark, tmp_path):
     assert [as_rows(table.find(wanted, before)) for before in (3, None)] == [[(None, 3)], [("a", 5)]]
 
 
+def test_implied_values_are_not_stored_and_come_back_after_compaction(spark, tmp_path):
+    table, schema = ChangeLogTable(spark, str(tmp_path), ["key"]), "key string, text string, title string"
+    rows = [("A", "a", "A!"), ("x", "b", "x!"), ("C", "c", "other"), ("y", None, ""), (None, None, None)]
+    implied = {"key": "upper(text)", "title": "key || '!'"}
+    table.create(gather_groups(frame(spark, rows[:1], schema), ["key"]), implied)
+    for row in rows[1:]:
+        table.commit(frame(spark, [row], schema))
+
+    compacted = spark.read.parquet(str(tmp_path / f"{version_name(4)}-compacted"))
+    assert as_rows(compacted.selectExpr("count(*)", "count(key)", "count(title)")) == [(5, 2, 2)]
+    for result in (table.read(), table.history(0).drop(DELETED), table.find(frame(spark, rows, schema))):
+        assert_same_rows(result, rows)
+
+
 def test_small_changes_merge_among_themselves_until_they_are_a_share_of_the_snapshot(spark, tmp_path):
     def folders():
         marker = tmp_path / version_name(table.next_version() - 1) / "_FINISHED"
