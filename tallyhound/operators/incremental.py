@@ -8,9 +8,9 @@ An entry is filed under a ``kind``, a ``place`` and a block:
 * 'apart', under a postcode: the other chipped animals there, which all survive.
 
 New records lead through the labels to the components that they touch, and only those are linked afresh. That
-also covers a component that falls apart, as when an earlier record displaces the one that held a link. Their
-animals then meet the hosted ones of their postcodes. Those apart are fetched only where a host has gone, so a
-crowded postcode is seldom read. The same entries lead from any record to the survivor that stands for it.
+also covers a component that falls apart, as when an earlier record displaces the one that held a link. The animals
+that have changed then meet the hosted ones of their postcodes. Those apart are fetched only where a host has gone, so
+a crowded postcode is seldom read. The same entries lead from any record to the survivor that stands for it.
 
 No rule looks beyond a block, so ordinary blocks are shuffled once and then worked on where they lie. Only crowded ones
 are dealt out afresh for each step.
@@ -66,10 +66,17 @@ def revised_entries(rows: DataFrame, store: ChangeLogTable) -> DataFrame:
     for share, members, animals in _link(shares, rows.columns):
         old_members = share.rows.where("component IS NOT NULL")
         changes.append(_differences(_by_component(old_members), _by_component(members), ENTRY_KEY))
-        states += [_merge_members(old_members).selectExpr("*", "true AS was"), animals.selectExpr("*", "false AS was")]
+        states.append(_changed_states(_merge_members(old_members), animals))
     return _together(*changes, *_revised_postcodes(checkpoint(_together(*states)), store))
 
 
+def _changed_states(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each animal as it ``was`` and as it is, unless the two are the same."""
+    both = _together(old.selectExpr("*", "true AS was"), new.selectExpr("*", "false AS was"))
+    compared = both.groupBy(new.columns).agg(F.expr("if(min(was) = max(was), min(was), NULL) AS was"))
+    return compared.where("was IS NOT NULL")
+
+
 def _revised_postcodes(states: DataFrame, store: ChangeLogTable) -> Iterator[DataFrame]:
     """The changes to 'hosted' and 'apart' entries, from each redone animal as it ``was`` and as it is."""
     columns = states.drop("was").columns

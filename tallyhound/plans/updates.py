@@ -109,7 +109,7 @@ class IncrementalDedup:
         The columns are those of ``read``, then ``earlier_status`` and ``change``: 'inserted', 'removed', or 'updated'
         in status. A removed survivor has no ``status``. Only those deliveries' files are read.
         """
-        moves = self._moves(after, self.version() if until is None else until)
+        moves = self._moves(after, self.version() if until is None else until).repartition("source", "source_id")
         columns = moves.drop("sign").columns
         net = moves.groupBy(columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
         return net.groupBy(columns[:-1]).agg(

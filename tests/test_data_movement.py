@@ -130,6 +130,12 @@ def test_the_changes_of_a_delivery_cost_about_one_shuffle_of_the_records(spark,
     assert streamed.load.shuffled + streamed.batch.shuffled + seen.shuffled < 1.7 * RECORDS
 
 
+def test_listing_changes_shuffles_each_old_and_new_survivor_once(spark, streamed, tmp_path):
+    with measured(spark, tmp_path) as seen:
+        assert len(as_rows(streamed.store.changes(after=0))) == DELIVERED
+    assert seen.shuffled <= 2 * DELIVERED
+
+
 def test_counts_after_a_delivery_cost_about_one_shuffle_of_the_records(spark, tmp_path):
     store = IncrementalDedup(spark, str(tmp_path))
     with measured(spark, tmp_path) as seen:

@@ -224,6 +224,18 @@ def test_a_record_in_a_crowded_block_redoes_only_its_own_chips_and_hosts(spark,
     assert read.rows == 6 and as_rows(traced) == [(1, "c"), (2, "b"), (3, "host")]
 
 
+def test_records_that_leave_their_animal_as_it_was_do_not_redo_its_postcode(spark, tmp_path, monkeypatch):
+    known = [{"chip": f"x{number}", "postcode": f"P{number}", "status": "Alive"} for number in range(50)]
+    feed = [*known[1:], known[0] | {"status": "Dead"}]
+    store = updates.IncrementalDedup(spark, str(tmp_path))
+    store.load(frame(spark, [fields | {"row_id": number} for number, fields in enumerate(known)], "raw_records"))
+    with counting_reads(spark, monkeypatch) as read:
+        store.merge(frame(spark, [fields | {"feed_id": number} for number, fields in enumerate(feed)], "record_feed"))
+
+    assert read.rows == len(known) + 1
+    assert as_rows(store.changes(after=0).select("source_id", "status", "change")) == [(0, "Dead", "updated")]
+
+
 def test_links_that_form_and_break_give_what_a_fresh_run_does(spark, tmp_path):
     pick = random.Random(7)
 
