@@ -148,10 +148,11 @@ def _fetch(store: ChangeLogTable, rows: DataFrame, kind: str, place: str, before
 
 
 def _touched_components(rows: DataFrame, store: ChangeLogTable) -> DataFrame:
+    """Where the rows' members may be filed. An anchor that has a label names no component, and so finds none."""
     anchors = "explode(array_compact(array(anchor, concat(chip2, 'c')))) AS anchor"
     named = dedup.with_anchor(rows).selectExpr("block", anchors)
-    labels = _fetch(store, named.where(_IS_CHIP), "label", "anchor").select(*dedup.ANCHOR, "component")
-    return _together(named, labels).groupBy(*dedup.ANCHOR).agg(F.expr("coalesce(max(component), anchor) AS component"))
+    labels = _fetch(store, named.where(_IS_CHIP), "label", "anchor").select(*dedup.COMPONENT)
+    return labels.unionByName(named.withColumnRenamed("anchor", "component"))
 
 
 def _link(shares: Sequence[Share], columns: Sequence[str]) -> Iterator[tuple[Share, DataFrame, DataFrame]]:
@@ -159,7 +160,7 @@ def _link(shares: Sequence[Share], columns: Sequence[str]) -> Iterator[tuple[Sha
     stored = [share.store(dedup.merge_same_anchor(share.rows.select(*columns))) for share in shares]
     labels = dedup.chip_components(_together(*stored))
     for share, anchors in zip(shares, stored):
-        linked = share.store(dedup.with_component(anchors, labels).drop("is_linked"))
+        linked = share.store(dedup.with_component(anchors, labels.where(share.condition)).drop("is_linked"))
         alone = anchors.where("NOT is_linked").drop("is_linked")
         members = alone.selectExpr("*", "anchor AS component").unionByName(linked)
         yield share, members, alone.unionByName(_merge_members(linked))

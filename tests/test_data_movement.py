@@ -82,6 +82,16 @@ def test_a_load_shuffles_its_records_once(streamed):
     assert RECORDS <= streamed.load.shuffled < 1.2 * RECORDS
 
 
+def test_a_load_leaves_linked_records_where_they_were_gathered(spark, tmp_path):
+    second_chip = "if(row_id % 2 = 0, concat('chip ', row_id + 1), NULL) AS chip2"
+    store = IncrementalDedup(spark, str(tmp_path))
+    with measured(spark, tmp_path) as seen:
+        store.load(animals(spark, RECORDS).selectExpr("* EXCEPT (chip2)", second_chip))
+    assert as_rows(store.living_counts()) == [("P", "vets", RECORDS // 2)]
+    # Each record and each chip's label move once, and each pair's link twice.
+    assert seen.shuffled < 3.2 * RECORDS
+
+
 def test_a_batch_does_not_shuffle_the_store(streamed):
     assert streamed.batch.shuffled < RECORDS / 2
 
